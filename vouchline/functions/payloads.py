@@ -7,18 +7,16 @@ holds JSON again: ``"{\\"affiliate_id\\":\\"R1\\"}"``. No payload makes these ex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An event's fields that the programme uses. A value that is no string is read as compact JSON.
-EVENT_TYPE = """struct<purchase: struct<
-    subscription_id: string,
-    card_funding: string,
-    contact: struct<cart_affiliate_id: string, utm_source: string, device: string>
->>"""
+# The fields of an event that attribution uses. A value that is no string is read as compact JSON.
+EVENT_TYPE = (
+    "struct<purchase: struct<subscription_id: string, contact: struct<cart_affiliate_id: string>>>"
+)
 
 # What a tag must contain to name a referrer. The separator varies between checkout pages.
 AFFILIATE_KEY_PATTERN = "(?s)affiliate.id"
 
-# The piece of a tag, split at double quotes and counted from 1, that holds its first string value.
-REFERRER_PIECE = 4
+# The piece of a tag, split at double quotes and counted from 0, that holds its first string value.
+REFERRER_PIECE = 3
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -50,7 +48,7 @@ def names_affiliate(tag: Column) -> Column:
 
 def is_unreadable_tag(tag: Column) -> Column:
     """Tell whether the tag mentions an affiliate id but holds no quoted value."""
-    return names_affiliate(tag) & (F.size(F.split(tag, '"')) < REFERRER_PIECE)
+    return names_affiliate(tag) & _first_value(tag).isNull()
 
 
 def referrer_by_position(tag: Column) -> Column:
@@ -58,8 +56,7 @@ def referrer_by_position(tag: Column) -> Column:
 
     This tolerates misspelt keys and ``=>``, but takes the wrong value if another key comes first.
     """
-    piece = F.split_part(tag, F.lit('"'), F.lit(REFERRER_PIECE))
-    return F.when(names_affiliate(tag), F.nullif(piece, F.lit("")))
+    return F.when(names_affiliate(tag), F.nullif(_first_value(tag), F.lit("")))
 
 
 def referrer_by_key(tag: Column) -> Column:
@@ -75,6 +72,10 @@ def referrer_by_key(tag: Column) -> Column:
     return F.nullif(F.when(is_json_object(tag), readable), F.lit(""))
 
 
+def _first_value(tag: Column) -> Column:
+    return F.get(F.split(tag, '"'), REFERRER_PIECE)
+
+
 def _sealed(text: Column) -> Column:
     """Wrap JSON text in an object that ends with ``"complete": true``.
 

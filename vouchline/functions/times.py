@@ -61,7 +61,7 @@ def utc_hour(timestamp: Column) -> Column:
 
 def utc_day(timestamp: Column) -> Column:
     """Return the UTC date of an instant."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY))
 
 
 def month_number(timestamp: Column) -> Column:

@@ -63,7 +63,8 @@ def score_abuse(referred: DataFrame, priced_verdicts: DataFrame, history: DataFr
             "main_signal": F.when(strongest["z"] > 0, strongest["name"]),
         }
     )
-    ranked = numbered(scored, [], [F.desc("abuse_score"), F.desc("points"), "referrer_id"], "review_rank")
+    urgency = [F.desc("abuse_score"), F.desc("points"), "referrer_id"]
+    ranked = numbered(scored, [], urgency, "review_rank")
     leading = ["referrer_id", "review_rank", "abuse_score", "main_signal", "points"]
     return ranked.select(*leading, *(name for name in ranked.columns if name not in leading))
 
@@ -94,7 +95,7 @@ def _order_counts(referred: DataFrame) -> DataFrame:
 
 
 def _trial_counts(priced_verdicts: DataFrame, history: DataFrame) -> DataFrame:
-    cancellations = current_versions(history).selectExpr("id AS billing_subscription_id", "canceled_at")
+    ends = current_versions(history).selectExpr("id AS billing_subscription_id", "canceled_at")
     stay = micros_between(F.col("dt"), F.col("canceled_at"))
     is_awarded = F.col("points").isNotNull()
     flags = {
@@ -104,7 +105,7 @@ def _trial_counts(priced_verdicts: DataFrame, history: DataFrame) -> DataFrame:
         "awards": is_awarded,
         "early_cancellations": is_awarded & (stay <= EARLY_CANCELLATION_DAYS * MICROS_PER_DAY),
     }
-    return lookup(priced_verdicts, cancellations, "billing_subscription_id").select(
+    return lookup(priced_verdicts, ends, "billing_subscription_id").select(
         "referrer_id", "points", *(flag.cast("int").alias(name) for name, flag in flags.items())
     )
 

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions.times import instant
-from vouchline.operators.attribution import unpack_orders
 from vouchline.operators.relational import lookup
 from vouchline.plans.program import Program
 from vouchline.sources.scratch import materialize
 
-SIGN_UP_FIELDS = ("card_funding", "utm_source", "device")
+SIGN_UP_FIELDS = {
+    "card_funding": "$.purchase.card_funding",
+    "utm_source": "$.purchase.contact.utm_source",
+    "device": "$.purchase.contact.device",
+}
 TRAINED_UNTIL = datetime(2025, 7, 1, tzinfo=UTC)
 
 # A referrer's record is pulled towards the average as if they had this many more average trials.
 PRIOR_TRIALS = 30
 FOLDS = 5
+HASHED_FEATURES = 2**12
 
 
 def score_trials(verdicts: DataFrame, trained_until: datetime) -> DataFrame:
@@ -29,11 +33,11 @@ def score_trials(verdicts: DataFrame, trained_until: datetime) -> DataFrame:
     are hashed, so a value that is missing or was never seen needs no special care.
     """
     trials = materialize(
-        unpack_orders(verdicts.where(F.col("dt").isNotNull())).select(
+        verdicts.where(F.col("dt").isNotNull()).select(
             "id_tracking_order",
             "referrer_id",
             "is_good_referral",
-            *SIGN_UP_FIELDS,
+            *(F.get_json_object("json", path).alias(name) for name, path in SIGN_UP_FIELDS.items()),
             (F.col("dt") < instant(trained_until)).alias("is_past"),
         )
     )
@@ -68,13 +72,15 @@ def _with_referrer_record(trials: DataFrame, good_share: float) -> DataFrame:
             F.count_if("is_past").alias("seen"),
             F.count_if(F.col("is_past") & (F.col("is_good_referral") == 1)).alias("good"),
         )
-        .select("referrer_id", "fold", ((good - seen * good_share) / (seen + PRIOR_TRIALS)).alias("record"))
+        .withColumn("record", (good - seen * good_share) / (seen + PRIOR_TRIALS))
+        .drop("seen", "good")
     )
     return lookup(folded, records, ["referrer_id", "fold"], "inner")
 
 
 def _fit_and_score(trials: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=[*SIGN_UP_FIELDS, "record"], outputCol="features", numFeatures=2**12)
+    inputs = [*SIGN_UP_FIELDS, "record"]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     features = hasher.transform(trials)
     model = LogisticRegression(labelCol="is_good_referral", regParam=0.01, tol=1e-5)
     scored = model.fit(features.where("is_past")).transform(features)

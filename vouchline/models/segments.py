@@ -30,7 +30,7 @@ SETTLED = 0.005
 
 
 def segment_by_outcome(verdicts: DataFrame, min_trials: int = MIN_TRIALS) -> DataFrame:
-    """Give each referrer with enough trials a ``segment`` and their ``distance`` from its centre."""
+    """Give each referrer with enough trials a ``segment``, and a ``distance`` to its centre."""
     counts = verdicts.groupBy("referrer_id").agg(*verdict_counts())
     shares = [
         (F.col(count) / F.col("trials")).alias(share)
@@ -43,8 +43,8 @@ def segment_by_outcome(verdicts: DataFrame, min_trials: int = MIN_TRIALS) -> Dat
     if not centres:
         return profiles.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     centres, means = _settle(profiles, centres)
-    distance = F.get(F.array(*map(_distance_to, means)), "segment")
-    return profiles.withColumn("segment", _nearest(centres)["segment"]).withColumn("distance", distance)
+    segmented = profiles.withColumn("segment", _nearest(centres)["segment"])
+    return segmented.withColumn("distance", F.get(F.array(*map(_distance_to, means)), "segment"))
 
 
 def segment_referrers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,12 +64,13 @@ def _starting_centres(profiles: DataFrame) -> list[Profile]:
 
 def _settle(profiles: DataFrame, centres: list[Profile]) -> tuple[list[Profile], list[Profile]]:
     """Move the centres until they settle. Returns them, and the means of the segments they make."""
+    mean = F.struct(*(F.avg(F.col(share).cast("decimal(19,18)")) for share in SHARES))
     while True:
         nearest = _nearest(centres)
         segments = (
             profiles.groupBy(nearest["segment"].alias("segment"))
             .agg(
-                F.struct(*(F.avg(F.col(share).cast("decimal(19,18)")) for share in SHARES)).alias("mean"),
+                mean.alias("mean"),
                 F.max(F.struct(nearest["distance"], *SHARES)).alias("outlier"),
             )
             .collect()
@@ -77,8 +78,8 @@ def _settle(profiles: DataFrame, centres: list[Profile]) -> tuple[list[Profile],
         means = [tuple(map(float, segment.mean)) for segment in sorted(segments)]
         if len(means) < len(centres):
             # A segment lost all its members. It starts again from the worst-placed profile.
-            outliers = sorted((segment.outlier for segment in segments), reverse=True)
-            means += [outliers[0][1:]] * (len(centres) - len(means))
+            _, *worst_placed = max(segment.outlier for segment in segments)
+            means += [tuple(worst_placed)] * (len(centres) - len(means))
         elif max(map(math.dist, centres, means)) <= SETTLED:
             return centres, means
         centres = means
@@ -93,4 +94,5 @@ def _nearest(centres: Sequence[Profile]) -> Column:
 
 
 def _distance_to(centre: Profile) -> Column:
-    return F.sqrt(sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre, strict=True)))
+    squares = (f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre, strict=True))
+    return F.expr(f"sqrt({' + '.join(squares)})")

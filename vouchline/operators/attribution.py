@@ -7,7 +7,7 @@ from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.functions.keys import surrogate_key
 from vouchline.functions.payloads import parse_event, strip_quotes
 from vouchline.functions.times import shift_to_utc, utc_day
-from vouchline.operators.relational import first_per_key
+from vouchline.operators.relational import computed_once, first_per_key
 from vouchline.sources.schemas import TRIALS
 
 # The order in which an email's orders claim its trial. An order without a time comes first.
@@ -15,21 +15,13 @@ ORDER_PRECEDENCE = ("dt", "id_tracking_order")
 
 
 def unpack_orders(orders: DataFrame) -> DataFrame:
-    """Add ``tag``, ``subscription_id``, ``card_funding``, ``utm_source`` and ``device``.
-
-    All come from the column ``json`` and are null if it is malformed. Parsing is the dearest part
-    of reading orders, so it sits in a one-row generator: the optimizer would copy a plain
-    projection into every filter on its result and parse each event several times.
-    """
-    purchase = F.when(F.col("_event.complete"), F.col("_event.value.purchase"))
+    """Add the ``tag`` and ``subscription_id`` of the column ``json``; null if it is malformed."""
+    purchase = "if(_event.complete, _event.value.purchase, NULL)"
     fields = {
-        "tag": purchase["contact"]["cart_affiliate_id"],
-        "subscription_id": strip_quotes(purchase["subscription_id"]),
-        "card_funding": purchase["card_funding"],
-        "utm_source": purchase["contact"]["utm_source"],
-        "device": purchase["contact"]["device"],
+        "tag": F.expr(f"{purchase}.contact.cart_affiliate_id"),
+        "subscription_id": strip_quotes(F.expr(f"{purchase}.subscription_id")),
     }
-    parsed = orders.withColumn("_event", F.explode(F.array(parse_event(F.col("json")))))
+    parsed = orders.withColumn("_event", parse_event(F.col("json")))
     return parsed.withColumns(fields).drop("_event")
 
 
@@ -45,7 +37,7 @@ def funnel_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.col("email").alias("email_orig"),
         shift_to_utc(F.col("dt"), rules.shift_hours).alias("dt"),
         "subscription_id",
-        rules.referrer_rule(F.col("tag")).alias("referrer_id"),
+        computed_once(rules.referrer_rule(F.col("tag"))).alias("referrer_id"),
         "json",
         "synced_at",
     )

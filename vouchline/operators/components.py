@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _simplified(edges.toDF("left", "right"))
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_targets(remaining, seed)))
-        remaining = _simplified(_relabel(_relabel(remaining, "left", merges[-1]), "right", merges[-1]))
+        targets = materialize(_merge_targets(remaining, seed))
+        merges.append(targets)
+        remaining = _simplified(_relabel(_relabel(remaining, "left", targets), "right", targets))
         if remaining.isEmpty():
             break
 

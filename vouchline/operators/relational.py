@@ -61,6 +61,15 @@ def join_ranges(
     return rows.join(banded, in_range).drop("_band")
 
 
+def computed_once(costly: Column) -> Column:
+    """Wrap a column that is selected and then filtered on, so that each row computes it once.
+
+    The optimizer copies a plain projection into the filters on its result, which would parse every
+    order several times. It does not look into a one-row generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

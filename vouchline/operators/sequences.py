@@ -34,7 +34,8 @@ def running_totals(
     carry = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*(total(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, _SLICE, *(F.sum(name).over(earlier).alias(carried[name]) for name in amounts))
+        .withColumns({carried[name]: F.sum(name).over(earlier) for name in amounts})
+        .drop(*amounts)
         .dropna(subset=list(carried.values()))
     )
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,7 +69,8 @@ def with_previous(
         .dropna(subset="_carried")
     )
     previous = F.coalesce(F.lag(row).over(_within_slice(keys, order)), "_carried")
-    return _with_carry(sliced, carry, keys).withColumn("previous", previous).drop(_SLICE, "_carried")
+    linked = _with_carry(sliced, carry, keys).withColumn("previous", previous)
+    return linked.drop(_SLICE, "_carried")
 
 
 def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

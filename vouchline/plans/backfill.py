@@ -126,18 +126,38 @@ class Backfill:
         spans = self._leaders(self._program.referred_orders, "email", rank)
         return spans.withColumn("day", utc_day(F.col("dt"))).drop("dt")
 
+    def _plan_spans(self) -> DataFrame:
+        """Return each item that was ever its subscription's latest, by its ``product``."""
+        items = self._sources.items.withColumnsRenamed(
+            {"subscription_id": "billing_subscription_id", "plan_id": "product"}
+        )
+        rank = F.struct(newest_first(F.col("created")).alias("age"), "product")
+        return self._leaders(items, "billing_subscription_id", rank).drop("age")
+
     def _version_spans(self) -> DataFrame:
-        """Return each subscription version once for every plan and email that it was seen with."""
-        items = self._sources.items.withColumnRenamed("subscription_id", "billing_subscription_id")
-        rank = F.struct(newest_first(F.col("created")).alias("age"), F.col("plan_id").alias("product"))
-        plans = self._leaders(items, "billing_subscription_id", rank).drop("age")
+        """Return the subscription versions, once for every plan and email they were seen with.
+
+        Versions that began on one day and arrived for one run are merged into the best of them.
+        """
+        versions = (
+            dated_versions(self._sources.history)
+            .groupBy(
+                "billing_subscription_id",
+                "customer_id",
+                utc_day(F.col("created")).alias("day"),
+                self._arrival.alias("version_from"),
+            )
+            .agg(
+                F.max(F.struct("ref_date", "created")).alias("best"),
+                utc_day(F.min("ref_date")).alias("first_end"),
+            )
+        )
         accounts = self._sources.customers.select(
             F.col("id").alias("customer_id"),
             self._rules.email_rule(F.col("email")).alias("account_email"),
             self._arrival.alias("account_from"),
         )
-        versions = dated_versions(self._sources.history).withColumn("version_from", self._arrival)
-        versions = lookup(versions, plans, "billing_subscription_id", "inner")
+        versions = lookup(versions, self._plan_spans(), "billing_subscription_id", "inner")
 
         # Until its account arrives, a version has no email.
         start = F.greatest("version_from", "from_run")
@@ -146,12 +166,9 @@ class Backfill:
             _phase(F.lit(None).cast("string"), start, F.least("until_run", named_from)),
             _phase(F.col("account_email"), F.greatest(start, named_from), F.col("until_run")),
         )
-        described = ("billing_subscription_id", "customer_id", "created", "ref_date", "product")
-        return (
-            lookup(versions, accounts, "customer_id")
-            .select(*described, utc_day(F.col("created")).alias("day"), F.inline(phases))
-            .where("from_run < until_run")
-        )
+        kept = ("billing_subscription_id", "customer_id", "product", "day", "first_end", "best.*")
+        spans = lookup(versions, accounts, "customer_id").select(*kept, F.inline(phases))
+        return spans.where("from_run < until_run")
 
     def _candidates(self, trials: DataFrame, versions: DataFrame) -> DataFrame:
         """Pair trials with eligible same-day versions, for the runs in which both count."""
@@ -185,8 +202,7 @@ class Backfill:
 
     def _blocks(self, trials: DataFrame, versions: DataFrame) -> DataFrame:
         """Find the run from which a trial is blocked. A version that blocks does so for good."""
-        ends = utc_day(F.col("ref_date"))
-        entry = F.struct("day", ends.alias("first_end"), ends.alias("last_end"))
+        entry = F.struct("day", "first_end", utc_day(F.col("ref_date")).alias("last_end"))
         months = F.lit(self._rules.lookback_months)
         days = trials.selectExpr("email", "id_tracking_order", "day AS trial_day")
         return (

@@ -8,7 +8,7 @@ anywhere is repaired by running it again.
 import logging
 import time
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -26,6 +26,7 @@ from vouchline.plans.program import Program
 from vouchline.plans.steps import Notifier, StepResult, record_run, require_success
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import no_rows
+from vouchline.sources.tables import ADDED, FULL
 from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -127,35 +128,33 @@ class Build:
         if READS.get(name, set()) & unusable:
             return [StepResult(name, "skipped"), *_skipped_checks(name)]
         try:
-            return self._extend(name) if name in INSERT_ONLY else self._replace(name)
+            return self._store(name)
         except Exception as error:
             logger.exception("Could not build %s", name)
             return [StepResult(name, "error", message=str(error)), *_skipped_checks(name)]
 
-    def _replace(self, name: str) -> list[StepResult]:
+    def _store(self, name: str) -> list[StepResult]:
+        """Write, check and only then publish: a bad award or credit would be there for good."""
         table = self.warehouse.table(name)
-        table.replace(self._rows(name))
-        if name == "trials" and table.read().isEmpty():
+        load = table.stage(self._rows(name), ADDED if self._keeps_rows(name) else FULL)
+        folder, written = table.folder_of(load), table.read(load)
+        checks = _check_key(name, self._kept(name).union(written)) if name in CHECKED_KEYS else []
+        if any(check.failed for check in checks):
+            return [StepResult(name, "skipped", message=f"withheld: {folder.path}"), *checks]
+        table.publish(load)
+        stored = StepResult(name, "success", stored_bytes=folder.size())
+        if name == "trials" and written.isEmpty():
             message = f"funnel {self.rules.funnel_id!r} has no referred orders"
-            return [StepResult(name, "warn", message=message)]
-        return [StepResult(name, "success"), *_check_key(name, table.read())]
+            stored = replace(stored, status="warn", message=message)
+        return [stored, *checks]
 
-    def _extend(self, name: str) -> list[StepResult]:
-        """Check before writing, since a bad row in an insert-only table would stay for good."""
-        table, new_rows = self.warehouse.table(name), self._rows(name)
-        checks = _check_key(name, self._kept(name).unionByName(new_rows, allowMissingColumns=True))
-        if any(check.failed for check in checks):
-            return [StepResult(name, "skipped", message="new rows were withheld"), *checks]
-        if self.full_refresh:
-            table.replace(new_rows)
-        else:
-            table.append(new_rows)
-        return [StepResult(name, "success"), *checks]
+    def _keeps_rows(self, name: str) -> bool:
+        return name in INSERT_ONLY and not self.full_refresh
 
     def _kept(self, name: str) -> DataFrame:
-        """Return the stored rows that stay in the table: none in a full refresh."""
+        """Return the stored rows that this run leaves in the table."""
         table = self.warehouse.table(name)
-        return no_rows(self.warehouse.spark, table.schema) if self.full_refresh else table.read()
+        return table.read() if self._keeps_rows(name) else no_rows(table.folder.spark, table.schema)
 
     def _rows(self, name: str) -> DataFrame:
         """Return all rows of a replaced table, or the new rows of an insert-only one."""
@@ -194,8 +193,6 @@ class Build:
 
 
 def _check_key(name: str, rows: DataFrame) -> list[StepResult]:
-    if name not in CHECKED_KEYS:
-        return []
     key = CHECKED_KEYS[name]
     counts = key_failures(rows, key).first()
     return [

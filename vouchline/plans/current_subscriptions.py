@@ -26,7 +26,8 @@ def changed_subscriptions(history: DataFrame, stored: DataFrame, load: int) -> D
         current_versions(history)
         .join(known, "id", "left")
         .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
-        .withColumns({"first_load": F.coalesce("first_load", F.lit(load)), "last_load": F.lit(load)})
+        .withColumn("first_load", F.coalesce("first_load", F.lit(load)))
+        .withColumn("last_load", F.lit(load))
         .drop("stored_version")
     )
 

@@ -62,12 +62,12 @@ def deliver_payouts(
     """
     acknowledge_accepted(warehouse, run_at)
     ledger = warehouse.read("ledger") if ledger is None else ledger
-    delivery = send_pending(warehouse, receiver, ledger, max_records)
-    if delivery is None:
+    answers = send_pending(warehouse, receiver, ledger, max_records)
+    if answers is None:
         logger.info("No payouts are pending")
         return 0
     acknowledge_accepted(warehouse, run_at)
-    return _require_acceptance(warehouse, delivery)
+    return _require_acceptance(answers)
 
 
 def send_pending(
@@ -75,10 +75,10 @@ def send_pending(
     receiver: Receiver,
     ledger: DataFrame,
     max_records: int = MAX_RECORDS_PER_REQUEST,
-) -> int | None:
+) -> DataFrame | None:
     """Fill the outbox, send it and store the answers, but acknowledge nothing.
 
-    Returns the delivery's number, or None if nothing is pending.
+    Returns the stored answers, or None if nothing is pending.
     """
     if warehouse.spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off: a speculative task would pay twice")
@@ -86,31 +86,40 @@ def send_pending(
     row_count = pending.count()
     if row_count == 0:
         return None
-    fits_one = row_count <= max_records
-    batched = pending.withColumn("batch_id", F.lit(0)) if fits_one else assign_batches(pending, max_records)
+    if row_count <= max_records:
+        batched = pending.withColumn("batch_id", F.lit(0))
+    else:
+        batched = assign_batches(pending, max_records)
 
-    outbox = warehouse.table("outbox")
-    delivery = outbox.next_version()
-    outbox.replace(batched.withColumn("delivery", F.lit(delivery)))
-    answers = send_requests(request_bodies(outbox.read()), receiver)
-    warehouse.table("answers").append(answers.withColumn("delivery", F.lit(delivery)))
-    return delivery
+    number = next_delivery(warehouse)
 
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table, numbered = warehouse.table(name), rows.withColumn("delivery", F.lit(number))
+        return table.read(table.append_once(numbered, f"delivery-{number}"))
+
+    return store("answers", send_requests(request_bodies(store("outbox", batched)), receiver))
 
-def acknowledge_accepted(warehouse: Warehouse, run_at: datetime) -> None:
-    """Acknowledge, once, each row of the outbox whose request was accepted."""
-    outbox = warehouse.table("outbox")
-    if not outbox.exists():
-        return
-    request = ["delivery", "batch_id"]
-    accepted = warehouse.read("answers").where(F.col("status_code") == ACCEPTED).select(*request)
-    paid = lookup(outbox.read(), accepted, request, "left_semi").select("pk")
-    warehouse.table("acknowledgements").insert_new(stamped(paid, run_at), "pk")
 
+def next_delivery(warehouse: Warehouse) -> int:
+    """Return the number that the next delivery gets in the outbox and the answers, from 1."""
+    return len(warehouse.table("outbox").loads()) + 1
 
-def _require_acceptance(warehouse: Warehouse, delivery: int) -> int:
+
+def acknowledge_accepted(warehouse: Warehouse, run_at: datetime) -> None:
+    """For each answered delivery, acknowledge once the rows of the requests that were accepted."""
+    outbox, answers = warehouse.table("outbox"), warehouse.table("answers")
+    acknowledgements = warehouse.table("acknowledgements")
+    sent = {load.label: load for load in outbox.loads()}
+    settled = {load.label for load in acknowledgements.loads()}
+    for load in answers.loads():
+        if load.label not in settled:
+            accepted = answers.read(load).where(F.col("status_code") == ACCEPTED).select("batch_id")
+            paid = lookup(outbox.read(sent[load.label]), accepted, "batch_id", "left_semi")
+            acknowledgements.append_once(stamped(paid, run_at), load.label)
+
+
+def _require_acceptance(answers: DataFrame) -> int:
     refused = ~F.col("status_code").eqNullSafe(ACCEPTED)
-    answers = warehouse.read("answers").where(F.col("delivery") == delivery)
     sent, refusals, first = answers.agg(
         F.count("*"),
         F.count_if(refused),
@@ -118,5 +127,5 @@ def _require_acceptance(warehouse: Warehouse, delivery: int) -> int:
     ).first()
     if refusals:
         raise DeliveryFailed(refusals, sent, first.status_code, first.response)
-    logger.info("Delivery %d: all %d requests were accepted", delivery, sent)
+    logger.info("All %d requests were accepted", sent)
     return sent

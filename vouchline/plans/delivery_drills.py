@@ -19,7 +19,7 @@ from vouchline.operators.payouts import (
     request_bodies,
 )
 from vouchline.operators.relational import union_all
-from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, send_pending
+from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, next_delivery, send_pending
 from vouchline.plans.program import LATEST_RUN
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import ACCEPTED, Receiver, echo_receiver
@@ -58,7 +58,7 @@ def retry_failed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     attempts = [(_NOVEMBER, 500), (_DECEMBER, 201), (None, ACCEPTED), (None, ACCEPTED)]
     received = []
     for attempt, (cutoff, status) in enumerate(attempts, start=1):
-        delivery = warehouse.table("outbox").next_version()
+        delivery = next_delivery(warehouse)
         _try_delivery(warehouse, echo_receiver(status), ledger=_backlog(spark, source_dir, cutoff))
         records = received_records(warehouse).where(F.col("delivery") == delivery)
         received.append(records.withColumn("attempt", F.lit(attempt)))
@@ -68,24 +68,19 @@ def retry_failed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_interrupted_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records of a delivery that stopped before acknowledging, and those of its restart."""
     warehouse = Warehouse.scratch(spark)
-    stopped = send_pending(warehouse, echo_receiver(), _backlog(spark, source_dir, _NOVEMBER))
+    send_pending(warehouse, echo_receiver(), _backlog(spark, source_dir, _NOVEMBER))
+    before_restart = F.col("delivery") < next_delivery(warehouse)
     deliver_payouts(warehouse, echo_receiver(), LATEST_RUN, ledger=_backlog(spark, source_dir))
 
-    def first_or_second(is_first):
-        return F.when(is_first, 1).otherwise(2)
-
     acknowledged = (
-        with_acknowledgement_counts(_backlog(spark, source_dir), warehouse)
-        .groupBy(
-            first_or_second(F.col("row_load_date_time") < instant(_NOVEMBER)).alias("delivery"),
-            F.col("referrer_id").alias("affiliate_code"),
-        )
+        with_acknowledgement_counts(warehouse.read("outbox"), warehouse)
+        .groupBy("delivery", F.col("referrer_id").alias("affiliate_code"))
         .agg(F.sum("acknowledgements").alias("acknowledged_rows"))
     )
     return (
         received_records(warehouse)
-        .withColumn("delivery", first_or_second(F.col("delivery") == F.lit(stopped)))
-        .join(acknowledged, ["delivery", "affiliate_code"], "left")
+        .join(acknowledged, ["delivery", "affiliate_code"])
+        .withColumn("delivery", F.when(before_restart, 1).otherwise(2))
         .select("delivery", *PAYOUT_RECORD.names, "acknowledged_rows")
     )
 

@@ -30,7 +30,7 @@ def find_faults(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return unpack_orders(orders).select(*orders.columns, reason.alias("reason"))
 
 
-def store_validated_orders(orders: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES) -> Table:
+def validate_orders(orders: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES) -> Table:
     """Store every distinct order once, whole, in a table partitioned by ``quarantined``.
 
     Both partitions come from one write, so no order can end up in both or in neither.
@@ -44,5 +44,5 @@ def store_validated_orders(orders: DataFrame, folder: Folder, rules: Rules = DEF
 def quarantine_bad_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders of all funnels that validation sets aside, with the reason."""
     orders = Sources(spark, source_dir).orders
-    stored = store_validated_orders(orders, scratch_folder(spark, "orders")).read()
+    stored = validate_orders(orders, scratch_folder(spark, "orders")).read()
     return stored.where("quarantined").select("id", "reason", "email", "funnel_id")

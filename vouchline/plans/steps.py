@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from vouchline.functions.times import as_utc
-from vouchline.operators.run_log import ERROR_STATUSES, WARN_STATUSES, run_summary, run_verdict
+from vouchline.operators.run_log import ERROR_STATUSES, run_summary, run_verdict
 from vouchline.parallel import side_by_side
 from vouchline.sources.schemas import RUN_RESULTS, RUNS, literal_rows
 from vouchline.sources.warehouse import Warehouse
@@ -26,6 +26,7 @@ class StepResult:
     check: str | None = None
     failures: int | None = None
     message: str | None = None
+    stored_bytes: int | None = None
 
     @property
     def name(self) -> str:
@@ -66,14 +67,18 @@ def record_run(
     elapsed_seconds: float,
     notify: Notifier,
 ) -> None:
-    """Store a build in the warehouse's log, log its summary and pass on any warnings."""
+    """Store a build in the warehouse's log, log its summary and pass on any warnings.
+
+    A step is billed for the bytes that it stored.
+    """
     spark, run_id = warehouse.spark, uuid.uuid4().hex
-    run = literal_rows(spark, RUNS, [(run_id, as_utc(started_at), succeeded(steps), elapsed_seconds)])
+    outcome = (run_id, as_utc(started_at), succeeded(steps), elapsed_seconds)
+    run = literal_rows(spark, RUNS, [outcome])
     results = literal_rows(
         spark,
         RUN_RESULTS,
         [
-            (run_id, seq, step.name, step.status, step.message, None)
+            (run_id, seq, step.name, step.status, step.message, step.stored_bytes)
             for seq, step in enumerate(steps, start=1)
         ],
     )

@@ -15,7 +15,7 @@ REACH_PRECISION_BITS = 14
 
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
-WAIT_PERCENTILES = (50, 90, 99)
+WAIT_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 # With this many counters, a key's count is off by less than 0.1% of all rows. So reporting from
 # 0.75% finds every key with 1% of the rows and none with under 0.5%, and there are under 200 such.
@@ -53,7 +53,7 @@ def estimate_reach(referred: DataFrame) -> DataFrame:
 def estimate_waits(verdicts: DataFrame) -> DataFrame:
     """Estimate by category the percentiles of the days from a good trial to its first payment."""
     days = micros_between(F.col("dt"), F.col("first_paid")) / MICROS_PER_DAY
-    shares = [percentile / 100 for percentile in WAIT_PERCENTILES]
+    shares = list(WAIT_QUANTILES.values())
     waits = (
         verdicts.where(is_good())
         .dropna(subset=["dt", "first_paid", "sub_category"])
@@ -63,7 +63,7 @@ def estimate_waits(verdicts: DataFrame) -> DataFrame:
             F.percentile_approx(days, shares, QUANTILE_ACCURACY).alias("days"),
         )
     )
-    named = {f"p{percentile}_days": F.col("days")[n] for n, percentile in enumerate(WAIT_PERCENTILES)}
+    named = {name: F.col("days")[position] for position, name in enumerate(WAIT_QUANTILES)}
     return waits.withColumns(named).drop("days")
 
 

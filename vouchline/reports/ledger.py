@@ -71,6 +71,7 @@ def reconcile(ledger: DataFrame, acknowledgements: DataFrame) -> DataFrame:
     acknowledged = acknowledgements.selectExpr("pk", "true AS acknowledged").distinct()
     delivered = F.col("acknowledged").isNotNull()
     balances = {amount: or_zero(closing_entry()[f"{amount}_agg_new"]) for amount in AMOUNTS}
+    excess = {amount: total(amount) - balances[amount] for amount in AMOUNTS}
     return (
         ledger.join(acknowledged, "pk", "left")
         .groupBy("referrer_id")
@@ -78,7 +79,7 @@ def reconcile(ledger: DataFrame, acknowledgements: DataFrame) -> DataFrame:
             *(balances[amount].alias(f"balance_{amount}") for amount in AMOUNTS),
             *(total_if(delivered, amount).alias(f"delivered_{amount}") for amount in AMOUNTS),
             *(total_if(~delivered, amount).alias(f"pending_{amount}") for amount in AMOUNTS),
-            *((total(amount) - balances[amount]).alias(f"{amount}_difference") for amount in AMOUNTS),
+            *(excess[amount].alias(f"{amount}_difference") for amount in AMOUNTS),
         )
     )
 
@@ -87,7 +88,7 @@ def draw_up_statements(ledger: DataFrame) -> DataFrame:
     """Give each referrer a statement for every month from their first to the ledger's last."""
     month = month_number(F.col("row_load_date_time"))
     last_month = ledger.agg(F.max(month)).scalar()
-    next_busy_month = F.lead("busy_month").over(Window.partitionBy("referrer_id").orderBy("busy_month"))
+    by_month = Window.partitionBy("referrer_id").orderBy("busy_month")
     months = (
         ledger.groupBy("referrer_id", month.alias("busy_month"))
         .agg(
@@ -95,7 +96,7 @@ def draw_up_statements(ledger: DataFrame) -> DataFrame:
             *(total(amount).alias(f"{amount}_added") for amount in AMOUNTS),
             closing_entry().alias("closing"),
         )
-        .withColumn("quiet_until", F.coalesce(next_busy_month - 1, last_month))
+        .withColumn("quiet_until", F.coalesce(F.lead("busy_month").over(by_month) - 1, last_month))
         .withColumn("month", F.explode(F.sequence("busy_month", "quiet_until")))
     )
     is_busy = F.col("month") == F.col("busy_month")

@@ -14,6 +14,8 @@ from vouchline.operators.subscriptions import current_versions, dated_versions,
 from vouchline.plans.program import Program
 
 RETENTION_MONTHS = 12
+FIRST_DAY = date(2024, 1, 1)
+LAST_DAY = date(2025, 12, 31)
 
 
 def follow_cohorts(
@@ -50,7 +52,9 @@ def follow_cohorts(
     )
 
 
-def count_active(history: DataFrame, verdicts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def count_active(
+    history: DataFrame, verdicts: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Count the subscriptions that run on each day, in all and from good trials.
 
     Each subscription adds 1 on its first day and takes it away on the day it ends. Only the daily
@@ -68,7 +72,10 @@ def count_active(history: DataFrame, verdicts: DataFrame, first_day: date, last_
     changes = (
         terms.selectExpr("referred", "stack(2, begins, 1, ends, -1) AS (active_day, change)")
         .groupBy("active_day")
-        .agg(total("change").alias("active"), total_if(F.col("referred"), "change").alias("active_referred"))
+        .agg(
+            total("change").alias("active"),
+            total_if(F.col("referred"), "change").alias("active_referred"),
+        )
     )
     days = history.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("active_day")
@@ -88,4 +95,4 @@ def referred_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 def daily_active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running subscriptions on each day of 2024 and 2025, and how many came from referrals."""
     program = Program.open(spark, source_dir)
-    return count_active(program.sources.history, program.verdicts, date(2024, 1, 1), date(2025, 12, 31))
+    return count_active(program.sources.history, program.verdicts, FIRST_DAY, LAST_DAY)

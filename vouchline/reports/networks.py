@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.operators.attribution import unpack_orders
 from vouchline.operators.components import connected_components
-from vouchline.operators.relational import lookup
+from vouchline.operators.relational import computed_once, lookup
 from vouchline.operators.subscriptions import customer_emails
 from vouchline.plans.program import Program
 from vouchline.sources.inputs import Sources
@@ -26,13 +26,14 @@ def group_identities(
     has_email = F.col("email") != ""
     buyers = orders.withColumn("email", rules.email_rule(F.col("email"))).where(has_email)
     accounts = customer_emails(customers, rules).where(has_email)
-    purchases = unpack_orders(buyers).select("subscription_id", "email").dropna().distinct()
+    purchased = computed_once(F.col("subscription_id")).alias("subscription_id")
+    purchases = unpack_orders(buyers).select(purchased, "email").dropna().distinct()
     owners = lookup(history, accounts, "customer_id", "inner").selectExpr("id", "email").distinct()
     parties = materialize(
         purchases.withColumn("is_owner", F.lit(False)).union(owners.select("*", F.lit(True)))
     )
 
-    # Linking all parties to one owner connects the same emails as linking every buyer to every owner.
+    # Linking all parties to one owner connects as much as linking each buyer to each owner.
     hubs = (
         parties.groupBy("subscription_id")
         .agg(

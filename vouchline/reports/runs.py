@@ -12,7 +12,9 @@ from vouchline.sources.inputs import Sources
 MIN_STREAK = 2
 
 
-def find_failure_streaks(runs: DataFrame, results: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
+def find_failure_streaks(
+    runs: DataFrame, results: DataFrame, min_length: int = MIN_STREAK
+) -> DataFrame:
     """Find the stretches in which a step kept failing, and when it next went through.
 
     A step that was skipped, or has an unknown status, neither extends nor ends a streak.

@@ -72,7 +72,8 @@ def count_missing_values(sources: Sources, required: Mapping[str, Sequence[str]]
             )
             for column in required[table]
         ]
-        return sources.table(table).agg(F.array(*columns).alias("counts")).select(F.inline("counts"))
+        counts = sources.table(table).agg(F.array(*columns).alias("counts"))
+        return counts.select(F.inline("counts"))
 
     status = F.when(F.col("null_rows") == 0, "pass").otherwise("fail")
     return union_all(map(counted, required)).withColumn("status", status)

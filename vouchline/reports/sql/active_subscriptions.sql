@@ -4,7 +4,8 @@ terms AS (
     SELECT
         created::DATE AS begins,
         coalesce(cancel_at, canceled_at, 'infinity')::DATE AS ends,
-        id IN (SELECT billing_subscription_id FROM {verdicts} WHERE is_good_referral = 1) AS referred
+        id IN (SELECT billing_subscription_id FROM {verdicts} WHERE is_good_referral = 1)
+            AS referred
     FROM {current_versions}
 )
 SELECT active_day, count(begins) AS active, count(*) FILTER (referred) AS active_referred

@@ -6,7 +6,7 @@ SELECT
     count(*) FILTER (EXISTS (
         FROM {qualifying_invoices}
         WHERE billing_subscription_id = trial.billing_subscription_id
-            AND date_trunc('month', due_date) = date_trunc('month', dt) + to_months(month_offset::INT)
+            AND date_diff('month', dt::DATE, due_date::DATE) = month_offset
     )) AS paying,
     paying / cohort_size AS paying_share
 FROM {verdicts} AS trial, range(13) AS offsets (month_offset)

@@ -1,6 +1,9 @@
 -- The nulls in the columns that link the source tables.
 WITH counts (table_name, row_count, filled) AS (
-    SELECT 'tracking_orders', count(*), MAP {'id': count(id), 'email': count(email), 'dt': count(dt)}
+    SELECT
+        'tracking_orders',
+        count(*),
+        MAP {'id': count(id), 'email': count(email), 'dt': count(dt)}
     FROM tracking_orders
     UNION ALL
     SELECT 'billing_customer', count(*), MAP {'id': count(id), 'email': count(email)}

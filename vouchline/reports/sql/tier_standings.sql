@@ -5,7 +5,7 @@ WITH referrers AS (
 placed AS (
     SELECT
         *,
-        (SELECT last(level ORDER BY points, level) FROM dim_credit WHERE points <= total) AS reached,
+        (SELECT last(level ORDER BY points, level) FROM dim_credit WHERE points <= total) AS held,
         (
             SELECT first(tier ORDER BY points, level)
             FROM dim_credit AS tier
@@ -16,7 +16,7 @@ placed AS (
 SELECT
     referrer_id,
     ifnull(total, 0) AS points,
-    reached AS current_level,
+    held AS current_level,
     ahead.level AS next_level,
     ahead.credits AS next_credits,
     ahead.points - ifnull(total, 0) AS points_needed

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.config import DEFAULT_RULES, Lookback, Rules
-from vouchline.functions.amounts import or_zero, total_if
+from vouchline.functions.amounts import or_zero
 from vouchline.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -16,6 +16,7 @@ from vouchline.functions.times import (
     micros_between,
     utc_day,
 )
+from vouchline.operators.awards import with_points
 from vouchline.operators.eligibility import (
     NO_MATCHING_SUBSCRIPTION,
     classify_trials,
@@ -25,7 +26,7 @@ from vouchline.operators.eligibility import (
     verdict_counts,
     with_calendar,
 )
-from vouchline.operators.relational import lookup, union_all
+from vouchline.operators.relational import lookup
 from vouchline.operators.subscriptions import first_payments, paid_invoices, qualifying_invoices
 from vouchline.plans.program import EARLIER_RUN, Program
 from vouchline.sources.schemas import INT, literal_rows, schema
@@ -75,7 +76,9 @@ def compare_lookback_rules(
     return paid.withColumns(reasons).drop(*payments.columns)
 
 
-def diagnose_unmatched(verdicts: DataFrame, subscriptions: DataFrame, history: DataFrame) -> DataFrame:
+def diagnose_unmatched(
+    verdicts: DataFrame, subscriptions: DataFrame, history: DataFrame
+) -> DataFrame:
     """Find the likeliest cause for each trial that was rejected for lack of a subscription.
 
     ``gap_seconds`` is how close the email's nearest eligible subscription came.
@@ -85,7 +88,8 @@ def diagnose_unmatched(verdicts: DataFrame, subscriptions: DataFrame, history: D
             "id_tracking_order", "referrer_id", "email", "dt", "subscription_id"
         )
     )
-    gap = F.when(F.col("is_good_subscription"), F.abs(micros_between(F.col("dt"), F.col("created"))))
+    distance = F.abs(micros_between(F.col("dt"), F.col("created")))
+    gap = F.when(F.col("is_good_subscription"), distance)
     own = (
         lookup(subscriptions, unmatched, "email", "inner")
         .groupBy("id_tracking_order")
@@ -95,11 +99,8 @@ def diagnose_unmatched(verdicts: DataFrame, subscriptions: DataFrame, history: D
             F.bool_or(F.col("billing_subscription_id") == F.col("subscription_id")).alias("owned"),
         )
     )
-    ids = union_all(
-        [
-            history.selectExpr("id AS subscription_id", "false AS has_item"),
-            subscriptions.selectExpr("billing_subscription_id AS subscription_id", "true AS has_item"),
-        ]
+    ids = history.selectExpr("id AS subscription_id", "false AS has_item").union(
+        subscriptions.selectExpr("billing_subscription_id", "true")
     )
     known = ids.groupBy("subscription_id").agg(F.bool_or("has_item").alias("has_item"))
     cause = (
@@ -150,12 +151,12 @@ def sweep_settings(
     The sources are read and joined once. A shift moves all orders alike, so the trials stay the
     same; only their day, and with it the match, differs.
     """
-    shift = F.col("shift_hours") - program.rules.shift_hours
-    day = utc_day(add_hours(F.col("dt"), shift))
+    sources, rules = program.sources, program.rules
+    day = utc_day(add_hours(F.col("dt"), F.col("shift_hours") - rules.shift_hours))
     blocks = [
         F.struct(
             F.lit(months).alias("lookback_months"),
-            is_blocked(F.col("day"), F.lit(months), program.rules.lookback).alias("is_blocked"),
+            is_blocked(F.col("day"), F.lit(months), rules.lookback).alias("is_blocked"),
         )
         for months in lookbacks
     ]
@@ -163,30 +164,36 @@ def sweep_settings(
         with_calendar(program.trials, program.subscriptions)
         .withColumn("shift_hours", F.explode(F.lit(list(shifts))))
         .withColumn("day", day)
-        .select("shift_hours", match_on(F.col("day")).alias("match"), F.array(*blocks).alias("blocks"))
+        .withColumns({"match": match_on(F.col("day")), "blocks": F.array(*blocks)})
         .select("shift_hours", "match.billing_subscription_id", "match.sub_category", "blocks")
     )
-    largest = paid_invoices(program.sources.invoices).groupBy("billing_subscription_id")
-    paid = lookup(matched, largest.agg(F.max("subtotal").alias("largest")), "billing_subscription_id")
+    payments = (
+        paid_invoices(sources.invoices)
+        .groupBy("billing_subscription_id")
+        .agg(F.max("subtotal").alias("largest"))
+    )
     reason = rejection_reason(
         F.col("is_blocked"),
         F.col("billing_subscription_id").isNotNull(),
         (F.col("largest") > F.col("min_subtotal")).eqNullSafe(True),
     )
-    counts = (
-        lookup(paid, program.sources.point_rules, "sub_category")
+    verdicts = (
+        lookup(matched, payments, "billing_subscription_id")
         .select("*", F.inline("blocks"))
         .withColumn("min_subtotal", F.explode(F.lit(list(thresholds))))
         .withColumn("rejection_reason", reason)
+    )
+    counts = (
+        with_points(verdicts, sources.point_rules)
         .groupBy(*SETTING.names)
-        .agg(*verdict_counts(), total_if(F.col("rejection_reason").isNull(), "points").alias("points"))
+        .agg(*verdict_counts(), F.sum("points").alias("points"))
     )
-    settings = literal_rows(program.sources.spark, SETTING, list(product(shifts, lookbacks, thresholds)))
+    settings = literal_rows(sources.spark, SETTING, list(product(shifts, lookbacks, thresholds)))
     return settings.join(counts, SETTING.names, "left").fillna(0)
 
 
 def overturned_verdicts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """List the emails of ``old`` whose trial is another order, or has another verdict, in ``new``."""
+    """List the emails whose trial in ``new`` is another order, or has another verdict."""
 
     def described(verdicts: DataFrame, side: str) -> DataFrame:
         return verdicts.selectExpr(
@@ -229,7 +236,7 @@ def ambiguous_subscription_matches(spark: SparkSession, source_dir: str) -> Data
 
 
 def eligibility_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How verdicts and points move with the clock shift, the look-back and the payment threshold."""
+    """How verdicts and points move with the clock shift, look-back and payment threshold."""
     return sweep_settings(
         Program.open(spark, source_dir), shifts=(7, 8), lookbacks=(0, 6, 12), thresholds=(0, 40, 80)
     )

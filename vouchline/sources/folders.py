@@ -36,6 +36,16 @@ class Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
+    def add_empty_file(self, name: str) -> None:
+        """Make an empty file in the folder. It is an error if there is one of that name."""
+        file_system, path = (self / name)._hadoop()
+        file_system.create(path, False).close()
+
+    def size(self) -> int:
+        """Return the bytes stored in and below the folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def make_temporary(self, prefix: str) -> Self:
         """Make a new subfolder with a random name, which is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

@@ -1,6 +1,11 @@
-"""Stored Parquet tables: replace, append, insert by key and upsert.
+"""Stored Parquet tables: replace, append and upsert.
 
-No write removes a file. Each table expects one writer at a time.
+Spark's own save modes are not safe for tables that decide payouts. ``overwrite`` removes the old
+rows before the new ones exist, and ``append`` can publish what a crashed job left behind, beside
+the same rows from its restart. So every write goes to a folder of its own, a *load*, which counts
+only once an empty marker file publishes it. Nothing is ever removed.
+
+Each table expects one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -10,79 +15,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.operators.relational import first_per_key, without_keys
+from vouchline.operators.relational import first_per_key
 from vouchline.sources.folders import Folder
 from vouchline.sources.schemas import BIGINT, BOOLEAN, conform, no_rows, schema
 
-_VERSION_PREFIX = "version="
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The label of a load that takes the place of all earlier ones, and that of a plain append.
+FULL = "full"
+ADDED = "added"
+
+_MARKERS = "_published"
+
+
+@dataclass(frozen=True, order=True)
+class Load:
+    """One write to a table, kept in the folder ``<number>-<label>``."""
+
+    number: int
+    label: str
+
+    def __str__(self) -> str:
+        return f"{self.number:06d}-{self.label}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose rows are in its newest complete ``version=<n>`` folder.
-
-    Replacing writes the next version beside the current one. So a job may read the table that it
-    replaces, and a job that dies half way leaves the old rows in force.
-    """
+    """A table whose rows are those of its last full load and of all published since."""
 
     folder: Folder
     schema: StructType
 
     def exists(self) -> bool:
         """Tell whether the table was ever written, if only with no rows."""
-        return self._current() is not None
+        return bool(self.loads())
 
-    def read(self) -> DataFrame:
-        """Read the rows stored at this moment; none if the table does not exist."""
-        spark, current = self.folder.spark, self._current()
-        if current is None:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(current.path).selectExpr(*self.schema.names)
+    def loads(self) -> list[Load]:
+        """List the published loads, oldest first."""
+        return _loads_in(self.folder / _MARKERS)
 
-    def next_version(self) -> int:
-        """Return the number that the next replacement gets, counting from 1."""
-        return max(self._versions(), default=0) + 1
+    def read(self, *loads: Load) -> DataFrame:
+        """Read the given loads or, without any, the table as it is at this moment."""
+        paths = [self.folder_of(load).path for load in loads or self._in_force()]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return rows.selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the table."""
-        writer = conform(rows, self.schema).write.options(**_MARK_SUCCESS)
-        writer.parquet(self._version(self.next_version()).path, partitionBy=list(partition_by))
+        """Make ``rows`` the whole content of the table. A partitioned table takes no appends."""
+        self.publish(self.stage(rows, FULL, partition_by))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to an unpartitioned table, creating it if need be."""
-        if current := self._current():
-            conform(rows, self.schema).write.mode("append").parquet(current.path)
-        else:
-            self.replace(rows)
-
-    def insert_new(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose key is not stored yet. Doing it again adds nothing."""
-        self.append(without_keys(rows, self.read(), key))
-
-    def superseded(self) -> list[str]:
-        """List the folders of older versions, for whoever manages the storage's retention."""
-        versions = [self._version(number) for number in self._versions()]
-        current = self._current()
-        return [old.path for old in versions[: versions.index(current)]] if current else []
-
-    def _versions(self) -> list[int]:
-        names = [name for name in self.folder.names() if name.startswith(_VERSION_PREFIX)]
-        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names)
-
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"{_VERSION_PREFIX}{number}"
-
-    def _current(self) -> Folder | None:
-        newest_first = map(self._version, reversed(self._versions()))
-        return next((folder for folder in newest_first if (folder / "_SUCCESS").exists()), None)
+        """Add ``rows``, creating the table if need be."""
+        self.publish(self.stage(rows, ADDED))
+
+    def append_once(self, rows: DataFrame, label: str) -> Load:
+        """Add ``rows`` unless a load with this label is published, and return that load."""
+        load = next((load for load in self.loads() if load.label == label), None)
+        if load is None:
+            load = self.stage(rows, label)
+            self.publish(load)
+        return load
+
+    def stage(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Load:
+        """Write a load without publishing it, so that it can be read and checked first."""
+        number = max((load.number for load in _loads_in(self.folder)), default=0) + 1
+        load = Load(number, label)
+        writer = conform(rows, self.schema).write.partitionBy(*partition_by)
+        writer.parquet(self.folder_of(load).path)
+        return load
+
+    def publish(self, load: Load) -> None:
+        """Make a staged load part of the table, all of its rows at once."""
+        (self.folder / _MARKERS).add_empty_file(str(load))
+
+    def folder_of(self, load: Load) -> Folder:
+        """Return the folder that holds a load's files."""
+        return self.folder / str(load)
+
+    def compact(self) -> None:
+        """Rewrite the table as one load, if it has several."""
+        if len(self._in_force()) > 1:
+            self.replace(self.read())
+
+    def unused_paths(self) -> list[str]:
+        """List the replaced and abandoned loads, for whoever manages the storage's retention."""
+        in_force = self._in_force()
+        earlier = [load for load in _loads_in(self.folder) if in_force and load < in_force[-1]]
+        return [self.folder_of(load).path for load in earlier if load not in in_force]
+
+    def _in_force(self) -> list[Load]:
+        loads = self.loads()
+        last_full = max((load.number for load in loads if load.label == FULL), default=0)
+        return [load for load in loads if load.number >= last_full]
 
 
 class UpsertTable:
     """A table with one current row per key, kept as appended revisions.
 
-    A write costs as much as the rows that changed, however large the table is. Writing the same
-    revision twice is harmless, which is what makes a retried micro-batch or load safe.
+    A write costs as much as the rows that changed, however large the table is. Writing a revision
+    again changes nothing, which is what makes a retried micro-batch safe.
     """
 
     def __init__(
@@ -93,26 +124,27 @@ class UpsertTable:
         self._compact_every = compact_every
         self._revisions = Table(folder, schema(*declared, revision=BIGINT, removed=BOOLEAN))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the current row of every key, leaving out revision ``before`` and later ones."""
-        return self._current(before).select(*self._columns)
+    def read(self) -> DataFrame:
+        """Read the current row of every key."""
+        return self._current().select(*self._columns)
 
     def upsert(self, rows: DataFrame, revision: int, remove: DataFrame | None = None) -> None:
         """Drop the stored rows ``remove``, then insert or update ``rows``.
 
         A key may occur once in ``rows``, and ``revision`` must grow from one change to the next.
         """
-        if revision and revision % self._compact_every == 0:
-            unsettled = self._revisions.read().where(F.col("revision") >= revision)
-            self._revisions.replace(self._current(before=revision).union(unsettled))
-        changes = rows.select(*self._columns, F.lit(False).alias("removed"))
+        changes = rows.selectExpr(*self._columns, "false AS removed")
         if remove is not None:
-            changes = changes.union(remove.select(*self._columns, F.lit(True)))
+            changes = changes.union(remove.selectExpr(*self._columns, "true"))
         self._revisions.append(changes.withColumn("revision", F.lit(revision)))
+        if revision and revision % self._compact_every == 0:
+            self._revisions.replace(self._current())
+
+    def _current(self) -> DataFrame:
+        newest = first_per_key(self._revisions.read(), self._keys, [F.desc("revision"), "removed"])
+        return newest.where("NOT removed")
+
 
-    def _current(self, before: int | None) -> DataFrame:
-        revisions = self._revisions.read()
-        if before is not None:
-            revisions = revisions.where(F.col("revision") < before)
-        newest = first_per_key(revisions, self._keys, [F.desc("revision"), "removed"])
-        return newest.where(~F.col("removed"))
+def _loads_in(folder: Folder) -> list[Load]:
+    parts = (name.partition("-") for name in folder.names())
+    return sorted(Load(int(number), label) for number, _, label in parts if number.isdecimal())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.awards import earned_credits, total_points
 from vouchline.operators.eligibility import match_trials
-from vouchline.operators.relational import lookup
+from vouchline.operators.relational import lookup, without_keys
 from vouchline.operators.subscriptions import qualifying_invoices
 from vouchline.plans.program import Program
 from vouchline.sources.schemas import BIGINT, STRING, schema
@@ -23,10 +23,8 @@ PROSPECTS = schema(
     sub_category=STRING,
     points=BIGINT,
 )
-LIVE_AWARDS = schema(*PROSPECTS, invoice_id=STRING, batch_id=BIGINT)
-LIVE_CREDITS = schema(
-    pk=STRING, referrer_id=STRING, level=BIGINT, points=BIGINT, credits=BIGINT, batch_id=BIGINT
-)
+LIVE_AWARDS = schema(*PROSPECTS, invoice_id=STRING)
+LIVE_CREDITS = schema(pk=STRING, referrer_id=STRING, level=BIGINT, points=BIGINT, credits=BIGINT)
 
 
 class PointStream(StreamJob):
@@ -46,20 +44,25 @@ class PointStream(StreamJob):
     def _prospects(self) -> DataFrame:
         """The trials that lack nothing for an award but a payment."""
         program = Program(self.sources, self.rules)
-        unblocked = match_trials(program.trials, program.subscriptions, self.rules).where("NOT is_blocked")
-        priced = lookup(unblocked, self.sources.point_rules, "sub_category", "inner")
-        return materialize(priced.select(*PROSPECTS.names))
+        matched = match_trials(program.trials, program.subscriptions, self.rules)
+        priced = lookup(matched, self.sources.point_rules, "sub_category", "inner")
+        return materialize(priced.where("NOT is_blocked").select(*PROSPECTS.names))
 
     def transform(self, invoices: DataFrame) -> DataFrame:
         return qualifying_invoices(invoices, self.rules).select("billing_subscription_id", "id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        paid = batch.groupBy("billing_subscription_id").agg(F.min("id").alias("invoice_id"))
-        earned = self._prospects.join(paid, "billing_subscription_id")
-        self._awards.insert_new(earned.withColumn("batch_id", F.lit(batch_id)), "id_tracking_order")
+        self._award(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._awards.read().drop("batch_id")
+        return self._awards.read()
+
+    def _award(self, invoices: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the batch's awards, which a retried batch finds stored already."""
+        paid = invoices.groupBy("billing_subscription_id").agg(F.min("id").alias("invoice_id"))
+        earned = self._prospects.join(paid, "billing_subscription_id")
+        new_awards = without_keys(earned, self._awards.read(), "id_tracking_order")
+        return self.append_batch(self._awards, new_awards, batch_id)
 
 
 class CreditStream(PointStream):
@@ -70,16 +73,13 @@ class CreditStream(PointStream):
         return Table(self.folder / "credits", LIVE_CREDITS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
-        # Taken from the stored awards, so a batch that is retried after storing them still counts.
-        awards = self._awards.read()
-        earners = awards.where(F.col("batch_id") == batch_id).select("referrer_id").distinct()
-        totals = total_points(lookup(awards, earners, "referrer_id", "left_semi"))
+        earners = self._award(batch, batch_id).select("referrer_id").distinct()
+        totals = total_points(lookup(self._awards.read(), earners, "referrer_id", "left_semi"))
         reached = earned_credits(totals, self.sources.tiers)
-        self._credits.insert_new(reached.withColumn("batch_id", F.lit(batch_id)), "pk")
+        self.append_batch(self._credits, without_keys(reached, self.read(), "pk"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._credits.read().drop("batch_id")
+        return self._credits.read()
 
 
 def stream_award_points(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import SOURCE_SCHEMAS
+from vouchline.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -42,6 +43,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """Read the stored result."""
 
+    @staticmethod
+    def append_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows to a table, unless an earlier attempt did, and read them back."""
+        return table.read(table.append_once(rows, f"batch-{batch_id}"))
+
     def start(
         self, landing: Folder, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
     ) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, utc_hour
 from vouchline.operators.attribution import ORDER_PRECEDENCE, funnel_orders, referred_orders
 from vouchline.operators.bursts import MAX_GAP_MINUTES, MIN_BURST_EMAILS, find_bursts
+from vouchline.operators.relational import lookup
 from vouchline.sources.schemas import BIGINT, STRING, TIMESTAMP, schema
 from vouchline.sources.scratch import materialized
 from vouchline.sources.tables import Table, UpsertTable
@@ -18,9 +19,7 @@ LIVE_TRIALS = schema(
     id_tracking_order=BIGINT, email=STRING, dt=TIMESTAMP, subscription_id=STRING, referrer_id=STRING
 )
 HOURLY_COUNTS = schema(hour_start=TIMESTAMP, order_count=BIGINT, referred=BIGINT, referrers=BIGINT)
-SEEN_ORDERS = schema(
-    id_tracking_order=BIGINT, email=STRING, dt=TIMESTAMP, referrer_id=STRING, batch_id=BIGINT
-)
+SEEN_ORDERS = schema(id_tracking_order=BIGINT, email=STRING, dt=TIMESTAMP, referrer_id=STRING)
 BURSTS = schema(
     referrer_id=STRING,
     burst_start=TIMESTAMP,
@@ -31,7 +30,7 @@ BURSTS = schema(
 
 
 class TrialStream(StreamJob):
-    """Keeps each email's first referred order. An earlier order replaces it however late it comes."""
+    """Keeps each email's first referred order. An earlier one replaces it, however late."""
 
     streamed = ("tracking_orders",)
 
@@ -109,26 +108,20 @@ class BurstStream(StreamJob):
 
     def transform(self, orders: DataFrame) -> DataFrame:
         timed = referred_orders(orders, self.rules).where(F.col("dt").isNotNull())
-        return timed.select("id_tracking_order", "email", "dt", "referrer_id")
+        return timed.select(*SEEN_ORDERS.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._orders.append(batch.withColumn("batch_id", F.lit(batch_id)))
-        orders = self._orders.read()
-        arrived = orders.where(F.col("batch_id") == batch_id)
-
-        place = ["referrer_id", "hour"]
+        arrived = self.append_batch(self._orders, batch, batch_id)
+        place, spanned = ["referrer_id", "hour"], _hours("burst_start", "burst_end")
         near = arrived.select("referrer_id", _hours("dt", "dt", MAX_GAP_MINUTES)).distinct()
-        spanned = _hours("burst_start", "burst_end")
-        touched = self._bursts.read(before=batch_id).select("*", spanned).join(near, place, "left_semi")
+        touched = self._bursts.read().select("*", spanned).join(near, place, "left_semi")
         with materialized(self.spark, touched.drop("hour").distinct()) as reopened:
-            members = (
-                orders.withColumn("hour", floor_div(F.unix_micros("dt"), MICROS_PER_HOUR))
-                .join(reopened.select("*", spanned), place)
-                .where(F.col("dt").between(F.col("burst_start"), F.col("burst_end")))
+            orders = self._orders.read().select("*", _hours("dt", "dt"))
+            members = lookup(orders, reopened.select("*", spanned), place, "inner").where(
+                "dt BETWEEN burst_start AND burst_end"
             )
-            affected = members.select(*batch.columns).union(arrived.select(*batch.columns))
-            revised = find_bursts(affected.distinct(), min_emails=0)
-            self._bursts.upsert(revised, batch_id, remove=reopened)
+            affected = members.select(*SEEN_ORDERS.names).union(arrived).distinct()
+            self._bursts.upsert(find_bursts(affected, min_emails=0), batch_id, remove=reopened)
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("emails") >= MIN_BURST_EMAILS)

@@ -40,9 +40,11 @@ class PlanStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        eligible = self.sources.products.selectExpr("product AS plan_id", "true AS listed").distinct()
-        plans = lookup(batch, eligible, "plan_id")
-        self._plans.upsert(plans.withColumn("is_good_subscription", F.col("listed").isNotNull()), batch_id)
+        eligible = self.sources.products.selectExpr(
+            "product AS plan_id", "true AS is_good_subscription"
+        )
+        plans = lookup(batch, eligible.distinct(), "plan_id")
+        self._plans.upsert(plans.fillna({"is_good_subscription": False}), batch_id)
 
     def read(self) -> DataFrame:
         return self._plans.read()

@@ -30,9 +30,8 @@ SEEN_VERSIONS = schema(
     product=STRING,
     sub_category=STRING,
     is_good_subscription=BOOLEAN,
-    batch_id=BIGINT,
 )
-SEEN_PAYMENTS = schema(billing_subscription_id=STRING, due_date=TIMESTAMP, batch_id=BIGINT)
+SEEN_PAYMENTS = schema(billing_subscription_id=STRING, due_date=TIMESTAMP)
 LIVE_VERDICTS = schema(
     id_tracking_order=BIGINT,
     email=STRING,
@@ -79,14 +78,14 @@ class VerdictStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, batch) as arrived:
-            self._add_evidence(arrived, batch_id)
-        with materialized(self.spark, self._emails_concerned(batch_id)) as emails:
+            news = self._add_evidence(arrived, batch_id)
+        with materialized(self.spark, self._emails_concerned(*news)) as emails:
             self._verdicts.upsert(self._judge(emails), batch_id)
 
     def read(self) -> DataFrame:
         return self._verdicts.read()
 
-    def _add_evidence(self, arrived: DataFrame, batch_id: int) -> None:
+    def _add_evidence(self, arrived: DataFrame, batch_id: int) -> list[DataFrame]:
         orders, history, payments = (
             arrived.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in arrived.columns
         )
@@ -95,28 +94,29 @@ class VerdictStream(StreamJob):
         versions = build_subscriptions(history, items, customers, self.sources.products, self.rules)
         news = (first_order_per_email(orders), versions, payments)
         appends = [
-            partial(table.append, rows.withColumn("batch_id", F.lit(batch_id)))
+            partial(self.append_batch, table, rows, batch_id)
             for table, rows in zip(self._evidence, news, strict=True)
         ]
-        side_by_side(self.spark, *appends)
-
-    def _emails_concerned(self, batch_id: int) -> DataFrame:
-        orders, versions, payments = (table.read() for table in self._evidence)
-        is_new = F.col("batch_id") == batch_id
-        newly_paid = _among(versions, payments.where(is_new).select("billing_subscription_id"))
-        concerned = (orders.where(is_new), versions.where(is_new), newly_paid)
+        return side_by_side(self.spark, *appends)
+
+    def _emails_concerned(
+        self, new_orders: DataFrame, new_versions: DataFrame, new_payments: DataFrame
+    ) -> DataFrame:
+        _, versions, _ = self._evidence
+        newly_paid = _among(versions.read(), new_payments.select("billing_subscription_id"))
+        concerned = (new_orders, new_versions, newly_paid)
         return union_all(rows.select("email") for rows in concerned).distinct()
 
     def _judge(self, emails: DataFrame) -> DataFrame:
         orders, versions, payments = (table.read() for table in self._evidence)
-        trials = first_order_per_email(lookup(orders, emails, "email", "left_semi", nulls_match=True))
-        subscriptions = lookup(versions, emails, "email", "left_semi", nulls_match=True)
-        paid = first_payments(_among(payments, subscriptions.select("billing_subscription_id")))
-        return judge(match_trials(trials, subscriptions, self.rules), paid)
+        orders = lookup(orders, emails, "email", "left_semi", nulls_match=True)
+        versions = lookup(versions, emails, "email", "left_semi", nulls_match=True)
+        paid = first_payments(_among(payments, versions.select("billing_subscription_id")))
+        return judge(match_trials(first_order_per_email(orders), versions, self.rules), paid)
 
 
 def stream_classify_trials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every trial's verdict, after all orders, subscription versions and invoices have streamed in."""
+    """Every trial's verdict, after all orders, subscriptions and invoices have streamed in."""
     return replay_sources(VerdictStream, spark, source_dir)
 
 
