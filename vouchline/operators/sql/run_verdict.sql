@@ -1,20 +1,10 @@
 -- Each run's problem digest, and whether it alerts or blocks delivery.
-WITH digests AS (
-    SELECT
-        run_id,
-        success IS TRUE AS succeeded,
-        count(seq) AS steps,
-        string_agg(node_name || ': ' || ifnull(message, 'None') || chr(10), '' ORDER BY seq)
-            FILTER (status IN ('error', 'fail', 'warn')) AS digest
-    FROM runs
-    LEFT JOIN (SELECT DISTINCT * FROM run_results) USING (run_id)
-    GROUP BY run_id, success
-)
 SELECT
     run_id,
     digest,
     succeeded AND digest IS NOT NULL AS alert,
-    (succeeded AND steps = 0) OR (NOT succeeded AND digest IS NOT NULL) AS raises,
+    (succeeded AND digests.run_id IS NULL) OR (NOT succeeded AND digest IS NOT NULL) AS raises,
     NOT succeeded AND digest IS NULL AS silent_failure,
     raises OR silent_failure AS blocks_delivery
-FROM digests
+FROM (SELECT run_id, success IS TRUE AS succeeded FROM runs)
+LEFT JOIN {run_digest} AS digests USING (run_id)

@@ -7,8 +7,9 @@ from vouchline.functions.amounts import or_zero, total
 from vouchline.functions.emails import drop_plus_tag
 from vouchline.operators.attribution import ORDER_PRECEDENCE
 from vouchline.operators.eligibility import is_good
-from vouchline.operators.relational import lookup, without_keys
+from vouchline.operators.relational import first_per_key, lookup, without_keys
 from vouchline.plans.program import EARLIER_RUN, Program
+from vouchline.sources.inputs import Sources
 from vouchline.sources.scratch import materialize_all
 
 
@@ -77,6 +78,32 @@ def find_alias_abuse(priced_verdicts: DataFrame) -> DataFrame:
     )
 
 
+def weigh_plan_changes(priced_verdicts: DataFrame, sources: Sources) -> DataFrame:
+    """Count the good trials by the plan that they signed up for and the other one they are on now.
+
+    ``points`` is what they earn, and ``sign_up_points`` what their first plan is worth. Of items
+    that tie, and of a plan's categories, the same one counts as in a verdict.
+    """
+    attached = sources.items.where(F.col("subscription_id").isNotNull())
+    first_plans = first_per_key(attached, ["subscription_id"], ["created", "plan_id"]).selectExpr(
+        "subscription_id AS billing_subscription_id", "plan_id AS sign_up_product"
+    )
+    categories = first_per_key(sources.products, ["product"], ["sub_category"])
+    worth = categories.join(sources.point_rules, "sub_category").selectExpr(
+        "product AS sign_up_product", "points AS sign_up_points"
+    )
+    changed = lookup(priced_verdicts.where(is_good()), first_plans, "billing_subscription_id")
+    return (
+        lookup(changed.where("sign_up_product IS DISTINCT FROM product"), worth, "sign_up_product")
+        .groupBy("sign_up_product", "product")
+        .agg(
+            F.count("*").alias("referrals"),
+            total("sign_up_points").alias("sign_up_points"),
+            total("points").alias("points"),
+        )
+    )
+
+
 def award_drift_from_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """The permanent awards of two yearly runs that a rebuild would no longer give."""
     program = Program.open(spark, source_dir)
@@ -99,3 +126,9 @@ def unrewarded_good_referrals(spark: SparkSession, source_dir: str) -> DataFrame
 def email_alias_abuse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mailboxes that started several trials under plus-tagged addresses."""
     return find_alias_abuse(Program.open(spark, source_dir).priced_verdicts)
+
+
+def plan_change_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How upgrades and downgrades move points, since the latest plan decides an award."""
+    program = Program.open(spark, source_dir)
+    return weigh_plan_changes(program.priced_verdicts, program.sources)

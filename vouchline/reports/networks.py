@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.config import DEFAULT_RULES, Rules
+from vouchline.functions.times import utc_day
 from vouchline.operators.attribution import unpack_orders
 from vouchline.operators.components import connected_components
+from vouchline.operators.eligibility import is_blocked, with_calendar
 from vouchline.operators.relational import computed_once, lookup
 from vouchline.operators.subscriptions import customer_emails
 from vouchline.plans.program import Program
@@ -51,6 +53,34 @@ def group_identities(
     )
 
 
+def find_returning_members(
+    priced_verdicts: DataFrame,
+    subscriptions: DataFrame,
+    identities: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the trials that the look-back rule lets pass by email, but would block by identity."""
+    shared = materialize(identities.where(F.col("identity_size") > 1))
+
+    def by_identity(rows: DataFrame) -> DataFrame:
+        known = lookup(rows, shared, "email", "inner").withColumnRenamed("email", "own_email")
+        return known.withColumn("email", F.col("identity_email"))
+
+    passed = priced_verdicts.where("NOT is_blocked")
+    return (
+        with_calendar(by_identity(passed), by_identity(subscriptions))
+        .where(is_blocked(utc_day(F.col("dt")), F.lit(rules.lookback_months), rules.lookback))
+        .selectExpr(
+            "id_tracking_order",
+            "referrer_id",
+            "own_email AS email",
+            "identity_email",
+            "rejection_reason",
+            "points",
+        )
+    )
+
+
 def find_rings(referred: DataFrame, max_claimants: int = MAX_CLAIMANTS) -> DataFrame:
     """Group the referrers who are tied together, directly or not, by claiming the same emails."""
     claims = referred.where(F.col("email") != "").select("email", "referrer_id").distinct()
@@ -69,11 +99,18 @@ def find_rings(referred: DataFrame, max_claimants: int = MAX_CLAIMANTS) -> DataF
 
 
 def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every email with the person or household behind it, exposing members who come back anew."""
+    """Every email with the person or household behind it."""
     sources = Sources(spark, source_dir)
     return group_identities(sources.orders, sources.history, sources.customers)
 
 
+def returning_member_trials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Former members who slipped past the look-back rule under a new email, and what they drew."""
+    program = Program.open(spark, source_dir)
+    identities = resolve_customer_identities(spark, source_dir)
+    return find_returning_members(program.priced_verdicts, program.subscriptions, identities)
+
+
 def referrer_rings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Circles of referrers who claim the same people."""
     return find_rings(Program.open(spark, source_dir).referred_orders)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.amounts import or_zero, total, total_if
 from vouchline.functions.times import month_number, month_text
+from vouchline.operators.awards import total_points
 from vouchline.operators.eligibility import is_good, verdict_counts
 from vouchline.operators.relational import lookup
 from vouchline.operators.sequences import numbered
@@ -93,6 +94,31 @@ def weigh_revenue(priced_verdicts: DataFrame, invoices: DataFrame) -> DataFrame:
     return referrers.withColumn("revenue_per_point", per_point)
 
 
+def find_code_variants(priced_verdicts: DataFrame, tiers: DataFrame) -> DataFrame:
+    """List the codes that are spelt in several ways, differing in case or outer spaces.
+
+    Each spelling earns on its own. ``credits`` is what they earn that way, and ``merged_credits``
+    what they would as one referrer, which may be more or less.
+    """
+    codes = (
+        with_standing(total_points(priced_verdicts), tiers)
+        .groupBy(F.upper(F.trim("referrer_id")).alias("code"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("total_points").alias("total_points"),
+            F.sum("total_credits").alias("credits"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return with_standing(codes, tiers).select(
+        "code",
+        "spellings",
+        or_zero("total_points").alias("points"),
+        "credits",
+        F.col("total_credits").alias("merged_credits"),
+    )
+
+
 def referrer_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each referrer's trials, rejections by reason, conversion rate and rewards."""
     program = Program.open(spark, source_dir)
@@ -113,3 +139,9 @@ def referrer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue that each referrer brought in, in all and per point."""
     program = Program.open(spark, source_dir)
     return weigh_revenue(program.priced_verdicts, program.sources.invoices)
+
+
+def referrer_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The referrers whose points are split over misspelt codes, and what that does to credits."""
+    program = Program.open(spark, source_dir)
+    return find_code_variants(program.priced_verdicts, program.sources.tiers)

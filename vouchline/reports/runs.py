@@ -54,6 +54,11 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_log.run_summary(sources.runs, sources.run_results)
 
 
+def run_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The errors and warnings of every build that logged steps, also if its run row was lost."""
+    return run_log.run_digest(Sources(spark, source_dir).run_results)
+
+
 def run_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every build's problem digest, and whether it alerts or blocks delivery."""
     sources = Sources(spark, source_dir)

@@ -27,7 +27,12 @@ from vouchline.operators.eligibility import (
     with_calendar,
 )
 from vouchline.operators.relational import lookup
-from vouchline.operators.subscriptions import first_payments, paid_invoices, qualifying_invoices
+from vouchline.operators.subscriptions import (
+    current_versions,
+    first_payments,
+    paid_invoices,
+    qualifying_invoices,
+)
 from vouchline.plans.program import EARLIER_RUN, Program
 from vouchline.sources.schemas import INT, literal_rows, schema
 from vouchline.sources.scratch import materialize
@@ -246,3 +251,15 @@ def trial_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The verdicts of a year ago that rows arriving since have overturned."""
     program = Program.open(spark, source_dir)
     return overturned_verdicts(program.as_of(EARLIER_RUN).verdicts, program.verdicts)
+
+
+def superseded_version_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The verdicts that rest on an outdated subscription version, like a withdrawn cancellation."""
+    program = Program.open(spark, source_dir)
+    current = program.sources.using(subscription_history=current_versions(program.sources.history))
+    return overturned_verdicts(program.verdicts, Program(current).verdicts).selectExpr(
+        "old_order AS id_tracking_order",
+        "old_referrer AS referrer_id",
+        "old_verdict AS verdict",
+        "new_verdict AS verdict_if_current",
+    )

@@ -1,6 +1,7 @@
 """Reading the hand-kept CSV files that hold the reward rules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting. A header that differs from the schema, or a value that does not fit its type,
@@ -17,5 +18,14 @@ _CSV_OPTIONS = {
 
 
 def read_seed(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read a CSV file with a header row and LF or CRLF line ends, keeping text as it is."""
-    return spark.read.schema(declared).options(**_CSV_OPTIONS).csv(path)
+    """Read a CSV file with a header row and LF or CRLF line ends, keeping text as it is.
+
+    A number that is left blank is an error too.
+    """
+    rows = spark.read.schema(declared).options(**_CSV_OPTIONS).csv(path)
+    required = {
+        name: F.coalesce(name, F.raise_error(f"{path} has a row without {name}"))
+        for name, kind in rows.dtypes
+        if kind != "string"
+    }
+    return rows.withColumns(required)
