@@ -7,8 +7,9 @@ from email.message import Message
 
 import pytest
 
-from tests.support.rows import rows_of, settings, utc, values_of
+from tests.support.rows import rows_of, utc, values_of
 from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, send_pending
+from vouchline.session import changed_settings
 from vouchline.sources.receivers import Answer, HttpReceiver, Request
 from vouchline.sources.schemas import LEDGER, literal_rows
 
@@ -102,8 +103,8 @@ def test_a_restart_acknowledges_what_was_accepted_without_sending_it(warehouse,
 def test_speculative_tasks_are_refused(spark, warehouse, enter, inbox):
     enter(("k1", "R1", 1, 1, 1))
     with (
-        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}),
-        settings(spark, {"spark.speculation": True}),
+        changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}),
+        changed_settings(spark, {"spark.speculation": True}),
         pytest.raises(RuntimeError, match="spark.speculation"),
     ):
         deliver_payouts(warehouse, inbox.receiver(), NOW)

@@ -9,19 +9,26 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import frame, rows_of, settings, utc, values_of
+from tests.support.rows import frame, rows_of, utc, values_of
 from vouchline.operators.bursts import find_bursts
 from vouchline.operators.checks import check_not_null, check_unique, key_failures
 from vouchline.operators.components import connected_components
-from vouchline.operators.relational import join_ranges, lookup, without_keys
+from vouchline.operators.relational import (
+    COPIES_PER_CHUNK,
+    join_ranges,
+    lookup,
+    repeat_rows,
+    without_keys,
+)
 from vouchline.operators.sequences import lower_medians, numbered, running_totals, with_previous
+from vouchline.session import changed_settings
 
 
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging small partitions, so that groups really span several slices."""
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {"spark.sql.shuffle.partitions": 13, **unmerged}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 13, **unmerged}):
         yield
 
 
@@ -63,6 +70,12 @@ def test_join_ranges_finds_each_pair_once(spark):
     assert rows_of(joined) == expected
 
 
+def test_rows_are_repeated_across_chunks(spark):
+    counts = [(None, 1), ("a", COPIES_PER_CHUNK), ("b", 2 * COPIES_PER_CHUNK + 1)]
+    repeated = repeat_rows(frame(spark, "key string, copies long", counts), "copies")
+    assert rows_of(repeated.groupBy(*repeated.columns).count()) == counts
+
+
 def test_key_checks(spark):
     keys = frame(spark, "key int", [(1,), (1,), (1,), (2,), (None,), (None,)])
     assert rows_of(check_unique(keys, "key")) == [(1, 3)]

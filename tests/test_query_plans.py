@@ -5,15 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.rows import settings
 from vouchline.operators.awards import earned_credits, total_points
 from vouchline.operators.relational import lookup
 from vouchline.plans.program import Program
+from vouchline.session import changed_settings
 
 
 @pytest.fixture
 def program(spark, small_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield Program.open(spark, small_dir)
 
 
@@ -61,7 +61,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, program, plan_of, h
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with settings(spark, at_a_small_scale):
+    with changed_settings(spark, at_a_small_scale):
         joined = lookup(rows, table, "key").groupBy("key").agg({"detail": "max", "count": "sum"})
         assert len(joined.collect()) == 60_001
         assert "skew=true" in plan_of(joined)

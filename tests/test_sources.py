@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.rows import frame, rows_of, settings, values_of, write_table
+from tests.support.rows import frame, rows_of, values_of, write_table
 from tests.support.worked_example import RUN_TIMES
 from vouchline.config import DEVELOPMENT, Target
 from vouchline.plans.reward_rules import list_reward_rules, load_reward_rules
 from vouchline.plans.steps import BuildFailed
+from vouchline.session import changed_settings
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import INT, STRING, schema
 from vouchline.sources.scratch import materialize, materialized, scratch_folder
@@ -140,7 +141,8 @@ def test_upserts_insert_update_and_remove(folder, pairs):
 def test_scratch_tables_lie_in_the_configured_folder(spark, pairs, tmp_path):
     (tmp_path / "of-another-job").mkdir()
     allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
-    with settings(spark, allowed), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    shared_folder = {"spark.checkpoint.dir": str(tmp_path)}
+    with changed_settings(spark, allowed), changed_settings(spark, shared_folder):
         with materialized(spark, pairs(("a", 1))) as passing:
             assert rows_of(passing) == [("a", 1)]
         assert list(tmp_path.iterdir()) == [tmp_path / "of-another-job"]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BIGINT = 2**63 - 1
+COPIES_PER_CHUNK = 20_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -61,6 +62,17 @@ def join_ranges(
     return rows.join(banded, in_range).drop("_band")
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, at least once, and drop that column.
+
+    A row with very many copies is first cut into chunks, which different tasks write out.
+    """
+    chunk_starts = F.expr(f"explode(sequence(1L, {copies}, {COPIES_PER_CHUNK}L))")
+    chunk = F.expr(f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK} - 1, {copies})))")
+    spread = rows.withColumn("_start", chunk_starts).repartition(*rows.columns, "_start")
+    return spread.withColumn("_copy", chunk).drop("_start", "_copy", copies)
+
+
 def computed_once(costly: Column) -> Column:
     """Wrap a column that is selected and then filtered on, so that each row computes it once.
 

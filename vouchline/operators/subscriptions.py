@@ -63,14 +63,21 @@ def build_subscriptions(
 ) -> DataFrame:
     """Give every subscription version its latest plan, customer email, end and eligibility.
 
-    A subscription without items is left out. A plan is eligible if it is among ``products``, and a
-    version appears once for each row that lists its plan there.
+    Equal versions become one row, which counts them as ``copies``. A subscription without items
+    is left out. A plan is eligible if it is among ``products``, and a version appears once for each
+    row that lists its plan there.
     """
+    # Copies compress so well that a join's skew handling, which goes by bytes, would miss them.
+    versions = (
+        dated_versions(history)
+        .groupBy("billing_subscription_id", "customer_id", "created", "cancel_date", "ref_date")
+        .agg(F.count("*").alias("copies"))
+    )
     plans = latest_items(items).selectExpr(
         "subscription_id AS billing_subscription_id", "plan_id AS product"
     )
     eligible = products.selectExpr("product", "sub_category", "true AS listed")
-    versions = lookup(dated_versions(history), plans, "billing_subscription_id", "inner")
+    versions = lookup(versions, plans, "billing_subscription_id", "inner")
     versions = lookup(versions, customer_emails(customers, rules), "customer_id")
     return lookup(versions, eligible, "product").select(
         "billing_subscription_id",
@@ -83,6 +90,7 @@ def build_subscriptions(
         "product",
         "sub_category",
         F.col("listed").isNotNull().alias("is_good_subscription"),
+        "copies",
     )
 
 

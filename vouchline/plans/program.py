@@ -47,7 +47,7 @@ class Program:
 
     @property
     def subscriptions(self) -> DataFrame:
-        """Every subscription version with its plan, email, end and eligibility."""
+        """Every distinct subscription version with its plan, email, end and eligibility."""
         sources = self.sources
         return build_subscriptions(
             sources.history, sources.items, sources.customers, sources.products, self.rules

@@ -1,7 +1,6 @@
 """Rehearsals of whole runs: on real sources, in a scratch warehouse, paying a stand-in receiver."""
 
 import logging
-from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.amounts import total, total_if
 from vouchline.operators.ledger import closing_entry
 from vouchline.operators.relational import union_all
-from vouchline.plans.build import CHECKED_KEYS, LedgerRefreshRefused, run_build
+from vouchline.plans.build import CHECKED_KEYS, TABLES, Build, LedgerRefreshRefused, run_build
 from vouchline.plans.daily import run_daily
 from vouchline.plans.delivery_drills import received_records, with_acknowledgement_counts
 from vouchline.plans.program import EARLIER_RUN, LATEST_RUN, yearly_runs
@@ -56,7 +55,8 @@ def restart_interrupted_build(spark: SparkSession, source_dir: str) -> DataFrame
     """Each referrer's holdings after a second run stopped before the credits and was restarted."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     run_build(sources.as_of(EARLIER_RUN), warehouse, EARLIER_RUN)
-    run_build(sources, warehouse, LATEST_RUN, exclude=("credits", "ledger"))
+    # Like a job that dies, the second run gets no further than the awards and logs nothing.
+    Build(sources, warehouse, LATEST_RUN).run(TABLES[: TABLES.index("credits")])
     run_build(sources, warehouse, _NEXT_HOUR)
 
     entries = warehouse.read("ledger").selectExpr(
@@ -85,9 +85,11 @@ def full_refresh_keep_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each referrer's rebuilt totals beside the ledger, which a full refresh must leave alone."""
     sources = Sources(spark, source_dir)
     warehouse = _after_yearly_runs(sources)
-    with suppress(LedgerRefreshRefused):
+    try:
         run_build(sources, warehouse, _NEXT_HOUR, full_refresh=True)
-    run_build(sources, warehouse, _NEXT_HOUR, full_refresh=True, exclude=("ledger",))
+    except LedgerRefreshRefused as refusal:
+        logger.info("Refused, as rehearsed: %s", refusal)
+        run_build(sources, warehouse, _NEXT_HOUR, full_refresh=True, exclude=("ledger",))
 
     balances = (
         warehouse.read("ledger")

@@ -13,6 +13,7 @@ from vouchline.config import DEVELOPMENT, Rules
 from vouchline.functions.emails import normalize_mailbox
 from vouchline.functions.payloads import referrer_by_key
 from vouchline.functions.times import utc_text
+from vouchline.operators.relational import repeat_rows
 from vouchline.plans.build import READS, Build
 from vouchline.plans.program import LATEST_RUN, Program, yearly_runs
 from vouchline.plans.steps import require_success
@@ -39,12 +40,12 @@ def attribute_trials(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every subscription version with its latest plan, customer email, end and eligibility.
+    """Every row of the subscription history with its latest plan, email, end and eligibility.
 
     ``ref_date`` is shown as text, because the open end lies beyond what pandas can hold.
     """
     subscriptions = Program.open(spark, source_dir).subscriptions
-    return subscriptions.withColumn("ref_date", utc_text(F.col("ref_date")))
+    return repeat_rows(subscriptions, "copies").withColumn("ref_date", utc_text(F.col("ref_date")))
 
 
 def classify_trials(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,15 +66,12 @@ class VerdictStream(StreamJob):
         return UpsertTable(self.folder / "verdicts", LIVE_VERDICTS, ["email"])
 
     def transform(self, orders: DataFrame, history: DataFrame, invoices: DataFrame) -> DataFrame:
-        order = F.struct("id_tracking_order", "email", "dt", "referrer_id")
-        payment = F.struct("billing_subscription_id", "due_date")
-        return union_all(
-            [
-                referred_orders(orders, self.rules).select(order.alias("order")),
-                history.select(F.struct("*").alias("version")),
-                qualifying_invoices(invoices, self.rules).select(payment.alias("payment")),
-            ]
-        )
+        kinds = {
+            "order": referred_orders(orders, self.rules).select(*SEEN_ORDERS.names),
+            "version": history,
+            "payment": qualifying_invoices(invoices, self.rules).select(*SEEN_PAYMENTS.names),
+        }
+        return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, batch) as arrived:
@@ -87,12 +84,13 @@ class VerdictStream(StreamJob):
 
     def _add_evidence(self, arrived: DataFrame, batch_id: int) -> list[DataFrame]:
         orders, history, payments = (
-            arrived.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in arrived.columns
+            arrived.where(F.col("kind") == kind) for kind in ("order", "version", "payment")
         )
         items = _among(self.sources.items, history.selectExpr("id AS subscription_id"))
         customers = _among(self.sources.customers, history.selectExpr("customer_id AS id"))
         versions = build_subscriptions(history, items, customers, self.sources.products, self.rules)
-        news = (first_order_per_email(orders), versions, payments)
+        earliest = first_payments(payments).withColumnRenamed("first_paid", "due_date")
+        news = (first_order_per_email(orders), versions, earliest)
         appends = [
             partial(self.append_batch, table, rows, batch_id)
             for table, rows in zip(self._evidence, news, strict=True)
