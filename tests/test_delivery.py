@@ -8,7 +8,7 @@ from email.message import Message
 import pytest
 
 from tests.support.rows import rows_of, utc, values_of
-from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, send_pending
+from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, fill_outbox, send_outbox
 from vouchline.session import changed_settings
 from vouchline.sources.receivers import Answer, HttpReceiver, Request
 from vouchline.sources.schemas import LEDGER, literal_rows
@@ -93,13 +93,28 @@ def test_only_the_same_rows_share_an_idempotency_key(warehouse, enter, inbox):
 
 def test_a_restart_acknowledges_what_was_accepted_without_sending_it(warehouse, enter, inbox):
     enter(("k1", "R1", 1, 10, 10))
-    send_pending(warehouse, inbox.receiver(), warehouse.read("ledger"))
+    fill_outbox(warehouse, warehouse.read("ledger"))
+    send_outbox(warehouse, inbox.receiver())
     assert inbox.take_records() == [("R1", 100, 10, 10)] and acknowledged(warehouse) == []
     enter(("k2", "R1", 2, 5, 15))
     deliver_payouts(warehouse, inbox.receiver(), NOW)
     assert inbox.take_records() == [("R1", 200, 5, 15)] and acknowledged(warehouse) == ["k1", "k2"]
 
 
+def test_a_request_whose_answer_was_lost_is_repeated_unchanged(warehouse, enter, inbox):
+    def worker_dies(request: Request) -> int:
+        raise SystemExit("killed on purpose")
+
+    enter(("k1", "R1", 1, 10, 10))
+    with pytest.raises(Exception, match="killed on purpose"):
+        deliver_payouts(warehouse, inbox.receiver(worker_dies), NOW)
+    (unanswered,) = inbox.take_requests()
+    enter(("k2", "R1", 2, 5, 15))
+    assert deliver_payouts(warehouse, inbox.receiver(), NOW) == 2
+    assert inbox.take_requests().count(unanswered) == 1
+    assert acknowledged(warehouse) == ["k1", "k2"]
+
+
 def test_speculative_tasks_are_refused(spark, warehouse, enter, inbox):
     enter(("k1", "R1", 1, 1, 1))
     with (

@@ -7,7 +7,8 @@ A delivery stores three things in turn, and can be started again after stopping
 3. An *acknowledgement* for each ledger row of an accepted request.
 
 Delivery is at least once. A task or job that dies after a request was accepted but before the
-answer was stored sends it again; the receiver can recognise the repeat by its idempotency key.
+answer was stored sends it again, unchanged and ahead of any newer rows, so that the receiver can
+recognise the repeat by its idempotency key.
 """
 
 import logging
@@ -47,7 +48,7 @@ def deliver_payouts(
     ledger: DataFrame | None = None,
     max_records: int = MAX_RECORDS_PER_REQUEST,
 ) -> int:
-    """Pay every pending ledger row, and return the number of requests sent.
+    """Finish any interrupted delivery, pay every pending row, and count the requests sent.
 
     Args:
         warehouse: Holds the outbox, the answers and the acknowledgements.
@@ -60,44 +61,28 @@ def deliver_payouts(
         DeliveryFailed: A request was not answered with 200. Its rows stay pending, while those of
             the accepted requests are acknowledged.
     """
-    acknowledge_accepted(warehouse, run_at)
-    ledger = warehouse.read("ledger") if ledger is None else ledger
-    answers = send_pending(warehouse, receiver, ledger, max_records)
-    if answers is None:
-        logger.info("No payouts are pending")
-        return 0
-    acknowledge_accepted(warehouse, run_at)
-    return _require_acceptance(answers)
+    sent = _complete_deliveries(warehouse, receiver, run_at)
+    fill_outbox(warehouse, warehouse.read("ledger") if ledger is None else ledger, max_records)
+    sent += _complete_deliveries(warehouse, receiver, run_at)
+    logger.info("Sent %d requests; no payouts are pending", sent)
+    return sent
 
 
-def send_pending(
-    warehouse: Warehouse,
-    receiver: Receiver,
-    ledger: DataFrame,
-    max_records: int = MAX_RECORDS_PER_REQUEST,
-) -> DataFrame | None:
-    """Fill the outbox, send it and store the answers, but acknowledge nothing.
-
-    Returns the stored answers, or None if nothing is pending.
-    """
-    if warehouse.spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("Turn spark.speculation off: a speculative task would pay twice")
+def fill_outbox(
+    warehouse: Warehouse, ledger: DataFrame, max_records: int = MAX_RECORDS_PER_REQUEST
+) -> None:
+    """Open a delivery of the pending ledger rows, if there are any."""
     pending = pending_rows(ledger, warehouse.read("acknowledgements"))
     row_count = pending.count()
     if row_count == 0:
-        return None
+        return
     if row_count <= max_records:
         batched = pending.withColumn("batch_id", F.lit(0))
     else:
         batched = assign_batches(pending, max_records)
-
     number = next_delivery(warehouse)
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table, numbered = warehouse.table(name), rows.withColumn("delivery", F.lit(number))
-        return table.read(table.append_once(numbered, f"delivery-{number}"))
-
-    return store("answers", send_requests(request_bodies(store("outbox", batched)), receiver))
+    rows = batched.withColumn("delivery", F.lit(number))
+    warehouse.table("outbox").append_once(rows, f"delivery-{number}")
 
 
 def next_delivery(warehouse: Warehouse) -> int:
@@ -105,6 +90,21 @@ def next_delivery(warehouse: Warehouse) -> int:
     return len(warehouse.table("outbox").loads()) + 1
 
 
+def send_outbox(warehouse: Warehouse, receiver: Receiver) -> list[DataFrame]:
+    """Send each delivery that has no stored answers, and store and return its answers."""
+    if warehouse.spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("Turn spark.speculation off: a speculative task would pay twice")
+    outbox, answers = warehouse.table("outbox"), warehouse.table("answers")
+    answered = {load.label for load in answers.loads()}
+    stored = []
+    for number, load in enumerate(outbox.loads(), start=1):
+        if load.label not in answered:
+            replies = send_requests(request_bodies(outbox.read(load)), receiver)
+            rows = replies.withColumn("delivery", F.lit(number))
+            stored.append(answers.read(answers.append_once(rows, load.label)))
+    return stored
+
+
 def acknowledge_accepted(warehouse: Warehouse, run_at: datetime) -> None:
     """For each answered delivery, acknowledge once the rows of the requests that were accepted."""
     outbox, answers = warehouse.table("outbox"), warehouse.table("answers")
@@ -118,6 +118,12 @@ def acknowledge_accepted(warehouse: Warehouse, run_at: datetime) -> None:
             acknowledgements.append_once(stamped(paid, run_at), load.label)
 
 
+def _complete_deliveries(warehouse: Warehouse, receiver: Receiver, run_at: datetime) -> int:
+    answers = send_outbox(warehouse, receiver)
+    acknowledge_accepted(warehouse, run_at)
+    return sum(map(_require_acceptance, answers))
+
+
 def _require_acceptance(answers: DataFrame) -> int:
     refused = ~F.col("status_code").eqNullSafe(ACCEPTED)
     sent, refusals, first = answers.agg(
@@ -127,5 +133,4 @@ def _require_acceptance(answers: DataFrame) -> int:
     ).first()
     if refusals:
         raise DeliveryFailed(refusals, sent, first.status_code, first.response)
-    logger.info("All %d requests were accepted", sent)
     return sent

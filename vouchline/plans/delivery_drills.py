@@ -19,7 +19,13 @@ from vouchline.operators.payouts import (
     request_bodies,
 )
 from vouchline.operators.relational import union_all
-from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, next_delivery, send_pending
+from vouchline.plans.delivery import (
+    DeliveryFailed,
+    deliver_payouts,
+    fill_outbox,
+    next_delivery,
+    send_outbox,
+)
 from vouchline.plans.program import LATEST_RUN
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import ACCEPTED, Receiver, echo_receiver
@@ -68,7 +74,8 @@ def retry_failed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_interrupted_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records of a delivery that stopped before acknowledging, and those of its restart."""
     warehouse = Warehouse.scratch(spark)
-    send_pending(warehouse, echo_receiver(), _backlog(spark, source_dir, _NOVEMBER))
+    fill_outbox(warehouse, _backlog(spark, source_dir, _NOVEMBER))
+    send_outbox(warehouse, echo_receiver())
     before_restart = F.col("delivery") < next_delivery(warehouse)
     deliver_payouts(warehouse, echo_receiver(), LATEST_RUN, ledger=_backlog(spark, source_dir))
 
