@@ -1,4 +1,4 @@
-"""Seventeen orders over four daily runs, each made up to show one rule of the programme."""
+"""Seventeen orders over four daily runs, each made up to show one rule of the program."""
 
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -8,7 +8,7 @@ from tests.support.rows import referred_by, utc
 # The fourth run finds nothing new.
 RUN_TIMES = {run: utc(f"2024-{run + 3:02d}-01 05:00") for run in (1, 2, 3, 4)}
 
-# The programme's reward rules: points by category, and the tiers as level, points and credits.
+# The program's reward rules: points by category, and the tiers as level, points and credits.
 POINT_RULES = [("97 membership", 1000), ("997 membership", 3000)]
 TIERS = [
     (1, 1000, 100),
@@ -31,7 +31,7 @@ PRODUCTS = [
 
 # The first run that sees the order, its id, email, local time, funnel and referrer.
 ORDERS = [
-    (1, 1, "A@Example.com", "2024-03-01 10:00", "100", "R1"),  # the email needs normalising
+    (1, 1, "A@Example.com", "2024-03-01 10:00", "100", "R1"),  # the email needs normalizing
     (1, 2, "a@example.com", "2024-03-05 10:00", "100", "R2"),  # not this email's first order
     (1, 3, "b@example.com", "2024-03-01 17:00", "100", "R1"),  # the shift reaches the next day
     (1, 4, "c@example.com", "2024-03-01 10:00", "100", "R2"),  # was a member until 2020

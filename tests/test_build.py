@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tests.support.rows import frame, rows_of, values_of
+from tests.support.rows import frame, rows_of, utc, values_of
 from tests.support.worked_example import RUN_TIMES
 from vouchline.config import Rules
 from vouchline.operators.run_log import run_summary, run_verdict
@@ -89,6 +89,16 @@ def test_the_ledger_takes_no_entries_out_of_order(sources, warehouse):
     assert warehouse.read("ledger").count() == 3
 
 
+def test_a_foreign_ledger_is_brought_up_to_date_once(spark, messy_dir, warehouse):
+    sources = Sources(spark, messy_dir)
+    warehouse.table("ledger").replace(sources.ledger)
+    run_build(sources, warehouse, utc("2026-01-01"))
+    extended = rows_of(warehouse.read("ledger"))
+    assert set(rows_of(sources.ledger)) < set(extended)
+    run_build(sources, warehouse, utc("2026-01-02"), select=["ledger"])
+    assert rows_of(warehouse.read("ledger")) == extended
+
+
 def test_new_point_rules_revise_awards_only_in_a_full_refresh(spark, sources, warehouse):
     run_build(sources, warehouse, RUN_TIMES[1])
     awards, ledger = rows_of(warehouse.read("referrals")), rows_of(warehouse.read("ledger"))

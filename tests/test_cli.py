@@ -40,7 +40,7 @@ def test_nothing_is_built_without_a_receiver(places, warehouse, monkeypatch):
     assert not warehouse.table("trials").exists()
 
 
-def test_build_takes_the_terms_of_the_programme(places, warehouse):
+def test_build_takes_the_terms_of_the_program(places, warehouse):
     terms = ["--funnel-id", "200", "--email-rule", "pyspark.sql.functions:upper"]
     assert cli.main(["build", *places, *terms, "--select", "trials"]) == 0
     assert values_of(warehouse.read("trials"), "email") == ["H@EXAMPLE.COM"]

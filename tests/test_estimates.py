@@ -69,3 +69,12 @@ def test_dominant_keys_include_all_large_ones_and_no_small_ones(spark, source_di
         for key, (estimate, total_rows) in reported.items():
             assert total_rows == size
             assert abs(estimate - counts[key]) <= 0.005 * size <= counts[key]
+
+
+def test_dominant_keys_stand_out_from_more_keys_than_a_sketch_holds(spark):
+    orders = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'large' WHEN id % 201 = 0 THEN 'small' ELSE string(id) END",
+        "string(NULL)",
+    )
+    (found,) = rows_of(estimates.estimate_dominant_keys(orders.toDF("email", "json")))
+    assert found == ("email", "large", pytest.approx(4_000, abs=400), 400_000)

@@ -15,7 +15,7 @@ def assert_maps(spark, function, cases: dict, kind: str = "string") -> None:
     assert dict(rows_of(given.withColumn("result", function(F.col("given"))))) == cases
 
 
-def test_normalising_drops_only_outer_spaces_and_case(spark):
+def test_normalizing_drops_only_outer_spaces_and_case(spark):
     cases = {" A@Example.com  ": "a@example.com", "ZOË @x\t": "zoë @x\t", "  ": "", None: None}
     assert_maps(spark, emails.normalize_email, cases)
 

@@ -29,7 +29,7 @@ def plan_of(capsys):
 def test_orders_are_filtered_in_the_scan_and_parsed_once(program, plan_of):
     plan = plan_of(program.trials)
     assert "EqualTo(funnel_id,100)" in plan
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(value,") == 1
 
 
 def test_a_hot_email_is_reduced_before_the_shuffle(program, plan_of):

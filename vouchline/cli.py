@@ -97,7 +97,7 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a warehouse from the Parquet exports of an existing programme's tables."""
+    """Start a warehouse from the Parquet exports of an existing program's tables."""
     exports = {name: spark.read.parquet(getattr(options, name)) for name in ADOPTABLE}
     adopt_tables(Warehouse(spark, options.warehouse), exports)
 
@@ -177,7 +177,7 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _rule_options(parser: argparse.ArgumentParser) -> None:
-    rules = parser.add_argument_group("terms of the programme")
+    rules = parser.add_argument_group("terms of the program")
     rules.add_argument("--funnel-id")
     rules.add_argument("--shift-hours", type=int)
     rules.add_argument("--lookback-months", type=int)

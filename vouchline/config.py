@@ -28,7 +28,7 @@ class Lookback(StrEnum):
 
 @dataclass(frozen=True)
 class Rules:
-    """The terms of the referral programme.
+    """The terms of the referral program.
 
     Attributes:
         funnel_id: The sales funnel whose orders are trials. It is compared as text.

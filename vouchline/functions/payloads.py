@@ -1,9 +1,12 @@
 """Reading the raw order event.
 
 The event is JSON, and its *tag*, ``purchase.contact.cart_affiliate_id``, is usually a string that
-holds JSON again: ``"{\\"affiliate_id\\":\\"R1\\"}"``. No payload makes these expressions fail.
+holds JSON again: ``"{\\"affiliate_id\\":\\"R1\\"}"``. No payload makes these expressions fail, and
+a malformed one yields nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,22 +21,22 @@ AFFILIATE_KEY_PATTERN = "(?s)affiliate.id"
 # The piece of a tag, split at double quotes and counted from 0, that holds its first string value.
 REFERRER_PIECE = 3
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubt",
+}
 
-def parse_event(text: Column) -> Column:
-    """Parse an order event into ``struct<value, complete>``.
 
-    ``value`` may be trusted only where ``complete`` is true, that is, where all of the text was
-    one well-formed JSON value.
-    """
-    return F.from_json(_sealed(text), f"value {EVENT_TYPE}, complete boolean", _STRICT_JSON)
+def read_purchase(event: Column) -> Column:
+    """Parse the ``purchase`` of an order event, with the fields of :data:`EVENT_TYPE`."""
+    return _parse_object(event, EVENT_TYPE, lambda value: value["purchase"])
 
 
 def is_json_object(text: Column) -> Column:
     """Tell whether all of the text is one well-formed JSON object. Never null."""
     complete = F.from_json(_sealed(text), "complete boolean", _STRICT_JSON)["complete"]
-    return F.coalesce(F.when(text.rlike(r"^\s*\{"), complete), F.lit(False))
+    return F.when(text.rlike(r"^\s*\{"), complete).isNotNull()
 
 
 def strip_quotes(text: Column) -> Column:
@@ -64,18 +67,33 @@ def referrer_by_key(tag: Column) -> Column:
 
     Only a non-empty string or a whole number counts; anything else gives null.
     """
-    value = F.try_variant_get(F.try_parse_json(tag), "$.affiliate_id", "variant")
-    text = F.get_json_object(tag, "$.affiliate_id")
-    readable = F.when(F.schema_of_variant(value) == "STRING", text).otherwise(
-        F.regexp_extract(text, r"\A-?\d+\z", 0)
-    )
-    return F.nullif(F.when(is_json_object(tag), readable), F.lit(""))
+
+    def code_in(fields: Column) -> Column:
+        code = fields["affiliate_id"]
+        return F.when(F.to_json(code).rlike(r'(?s)\A(".+"|-?\d+)\z'), code.try_cast("string"))
+
+    return _parse_object(tag, "struct<affiliate_id: variant>", code_in)
 
 
 def _first_value(tag: Column) -> Column:
     return F.get(F.split(tag, '"'), REFERRER_PIECE)
 
 
+def _parse_object(text: Column, struct_type: str, pick: Callable[[Column], Column]) -> Column:
+    """Parse a JSON object and ``pick`` from it; null unless all of the text is well-formed.
+
+    Spark reports a field of another type and a syntax error that it read past in the same way, so
+    those few rows are read a second time. The one-element array makes the rest be parsed only once.
+    """
+
+    def checked(parsed: Column) -> Column:
+        is_sound = parsed["complete"] & (parsed["doubt"].isNull() | is_json_object(text))
+        return F.when(is_sound, pick(parsed["value"]))
+
+    fields = f"value {struct_type}, complete boolean, doubt string"
+    return F.transform(F.array(F.from_json(_sealed(text), fields, _STRICT_JSON)), checked)[0]
+
+
 def _sealed(text: Column) -> Column:
     """Wrap JSON text in an object that ends with ``"complete": true``.
 

@@ -1,8 +1,8 @@
 """Which referrers to look into before paying them.
 
 Each *signal* is a rate: so many suspicious cases among so many chances. A referrer's rate is
-measured in standard deviations above the programme's, and the score is the length of the vector of
-those excesses. Doing better than the programme on one signal excuses nothing on another.
+measured in standard deviations above the program's, and the score is the length of the vector of
+those excesses. Doing better than the program on one signal excuses nothing on another.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,10 +48,10 @@ def score_abuse(referred: DataFrame, priced_verdicts: DataFrame, history: DataFr
     evidence = union_all([_order_counts(referred), _trial_counts(priced_verdicts, history)])
     sums = [total(name).alias(name) for name in evidence.columns if name != "referrer_id"]
     counts = materialize(evidence.groupBy("referrer_id").agg(*sums))
-    programme = counts.agg(*sums).first()
+    program = counts.agg(*sums).first()
 
     excesses = {
-        f"{signal}_z": _excess(cases, chances, programme[cases] / max(programme[chances], 1))
+        f"{signal}_z": _excess(cases, chances, program[cases] / max(program[chances], 1))
         for signal, (cases, chances) in SIGNALS.items()
     }
     strongest = F.greatest(

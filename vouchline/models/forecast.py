@@ -70,10 +70,10 @@ def _describe_quarters(trials: DataFrame, quarter_start: date) -> DataFrame:
     def quarters_since(earlier: Column) -> Column:
         return F.datediff(start, earlier) / DAYS_PER_QUARTER
 
-    programme_age = F.greatest(quarters_since(daily.agg(F.min(day)).scalar()), F.lit(1.0))
+    program_age = F.greatest(quarters_since(daily.agg(F.min(day)).scalar()), F.lit(1.0))
     measures = (
         F.col("baseline"),
-        F.col("active_days") / programme_age,
+        F.col("active_days") / program_age,
         quarters_since(F.col("first_day")),
         quarters_since(F.col("last_day")),
     )

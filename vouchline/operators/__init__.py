@@ -1 +1 @@
-"""The programme's logic, as functions from frames to frames."""
+"""The program's logic, as functions from frames to frames."""

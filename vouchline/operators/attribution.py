@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.functions.keys import surrogate_key
-from vouchline.functions.payloads import parse_event, strip_quotes
+from vouchline.functions.payloads import read_purchase, strip_quotes
 from vouchline.functions.times import shift_to_utc, utc_day
 from vouchline.operators.relational import computed_once, first_per_key
 from vouchline.sources.schemas import TRIALS
@@ -16,17 +16,16 @@ ORDER_PRECEDENCE = ("dt", "id_tracking_order")
 
 def unpack_orders(orders: DataFrame) -> DataFrame:
     """Add the ``tag`` and ``subscription_id`` of the column ``json``; null if it is malformed."""
-    purchase = "if(_event.complete, _event.value.purchase, NULL)"
     fields = {
-        "tag": F.expr(f"{purchase}.contact.cart_affiliate_id"),
-        "subscription_id": strip_quotes(F.expr(f"{purchase}.subscription_id")),
+        "tag": F.col("_purchase.contact.cart_affiliate_id"),
+        "subscription_id": strip_quotes(F.col("_purchase.subscription_id")),
     }
-    parsed = orders.withColumn("_event", parse_event(F.col("json")))
-    return parsed.withColumns(fields).drop("_event")
+    parsed = orders.withColumn("_purchase", read_purchase(F.col("json")))
+    return parsed.withColumns(fields).drop("_purchase")
 
 
 def funnel_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the trial funnel's orders, with a normalised email, a UTC time and their referrer.
+    """Keep the trial funnel's orders, with a normalized email, a UTC time and their referrer.
 
     ``referrer_id`` is null for an order that nobody referred. Repeated rows stay.
     """

@@ -36,7 +36,7 @@ def problem_counts() -> list[Column]:
 
 
 def run_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Summarise each run: step outcomes, time, gigabytes billed, and its errors and warnings.
+    """Summarize each run: step outcomes, time, gigabytes billed, and its errors and warnings.
 
     ``is_success`` is 1 if no step did anything but succeed, so also for a run without steps.
     """

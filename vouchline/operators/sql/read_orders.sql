@@ -1,4 +1,4 @@
--- Every distinct order with its normalised email, UTC time and what its payload says.
+-- Every distinct order with its normalized email, UTC time and what its payload says.
 SELECT
     id AS id_tracking_order,
     funnel_id,

@@ -48,7 +48,7 @@ def dated_versions(history: DataFrame) -> DataFrame:
 
 
 def customer_emails(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Return ``customer_id`` and the account's normalised ``email``."""
+    """Return ``customer_id`` and the account's normalized ``email``."""
     return customers.select(
         F.col("id").alias("customer_id"), rules.email_rule(F.col("email")).alias("email")
     )

@@ -84,7 +84,7 @@ def run_build(
         sources: The input tables.
         warehouse: Where the tables are stored. Whether they exist tells a first run from others.
         run_at: The load time of every row that this run adds.
-        rules: The terms of the programme.
+        rules: The terms of the program.
         select: The tables to build. The others are read as they are stored.
         exclude: Tables to leave out of ``select``.
         full_refresh: Rebuild referrers, referrals and credits as if none were stored.

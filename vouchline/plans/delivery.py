@@ -8,7 +8,7 @@ A delivery stores three things in turn, and can be started again after stopping
 
 Delivery is at least once. A task or job that dies after a request was accepted but before the
 answer was stored sends it again, unchanged and ahead of any newer rows, so that the receiver can
-recognise the repeat by its idempotency key.
+recognize the repeat by its idempotency key.
 """
 
 import logging

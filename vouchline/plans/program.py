@@ -1,4 +1,4 @@
-"""The programme's derived frames, straight from the sources and without storing anything."""
+"""The program's derived frames, straight from the sources and without storing anything."""
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -14,7 +14,7 @@ from vouchline.operators.subscriptions import build_subscriptions
 from vouchline.sources.inputs import Sources
 
 # The run times that jobs of the form ``(spark, source_dir)`` use: the runs that close the
-# programme's first and second year.
+# program's first and second year.
 EARLIER_RUN = datetime(2025, 1, 1, 5, tzinfo=UTC)
 LATEST_RUN = datetime(2026, 1, 1, 5, tzinfo=UTC)
 
@@ -32,7 +32,7 @@ class Program:
         return cls(Sources(spark, source_dir))
 
     def as_of(self, cutoff: datetime) -> Self:
-        """Return the programme as a run at ``cutoff`` saw it."""
+        """Return the program as a run at ``cutoff`` saw it."""
         return replace(self, sources=self.sources.as_of(cutoff))
 
     @property

@@ -17,9 +17,9 @@ _NEVER_COMPACTED = ("outbox", "answers")
 
 
 def adopt_tables(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> None:
-    """Fill an empty warehouse with the :data:`ADOPTABLE` tables of a programme that already runs.
+    """Fill an empty warehouse with the :data:`ADOPTABLE` tables of a program that already runs.
 
-    The next run then awards and pays only what that programme has not. The exports need the
+    The next run then awards and pays only what that program has not. The exports need the
     columns of the stored tables, but for the two flags that are the same in every award.
     """
     if exports.keys() != set(ADOPTABLE):

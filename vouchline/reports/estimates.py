@@ -14,7 +14,7 @@ from vouchline.sources.inputs import Sources
 REACH_PRECISION_BITS = 14
 
 # A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 WAIT_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 # With this many counters, a key's count is off by less than 0.1% of all rows. So reporting from
@@ -23,6 +23,9 @@ TRACKED_KEYS = 4_000
 DOMINANT_SHARE = 0.0075
 MAX_DOMINANT_KEYS = 200
 
+# Each task that scans orders makes its own sketches. They are merged in this many groups first.
+MERGE_GROUPS = 512
+
 
 def estimate_reach(referred: DataFrame) -> DataFrame:
     """Count each referrer's orders and estimate their distinct emails, by month and for ``all``."""
@@ -73,12 +76,17 @@ def estimate_dominant_keys(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         rules.email_rule(F.col("email")).alias("email"),
         rules.referrer_rule(F.col("tag")).alias("referrer"),
     )
-    frequent = F.expr(f"approx_top_k(key_value, {MAX_DOMINANT_KEYS}, {TRACKED_KEYS})")
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {MAX_DOMINANT_KEYS})")
     return (
         keys.unpivot([], ["email", "referrer"], "key_type", "key_value")
         .where(F.col("key_value") != "")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("key_type", "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("key_type")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select("key_type", F.inline("frequent").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= DOMINANT_SHARE * F.col("total_rows"))
     )

@@ -31,7 +31,7 @@ def read_payloads(orders: DataFrame) -> DataFrame:
 def count_spellings(
     orders: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count each normalised email's raw spellings, distinct orders and billing accounts."""
+    """Count each normalized email's raw spellings, distinct orders and billing accounts."""
     uses = union_all(
         [
             orders.select("id", "email").distinct().selectExpr("email", "true AS is_order"),

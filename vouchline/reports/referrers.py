@@ -1,4 +1,4 @@
-"""Reports on how referrers, and the programme as a whole, perform."""
+"""Reports on how referrers, and the program as a whole, perform."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

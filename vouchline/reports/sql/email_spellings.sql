@@ -1,4 +1,4 @@
--- Each normalised email's raw spellings, distinct orders and billing accounts.
+-- Each normalized email's raw spellings, distinct orders and billing accounts.
 SELECT
     lower(trim(spelling, ' ')) AS email,
     count(DISTINCT spelling) AS spellings,

@@ -1,5 +1,5 @@
 """Streaming versions of the batch jobs.
 
-None uses a watermark: the programme honours an order or payment however late it arrives. The
+None uses a watermark: the program honours an order or payment however late it arrives. The
 stored results do not depend on batch boundaries, arrival order, repeated rows or restarts.
 """
