@@ -20,10 +20,11 @@ from vouchline.sources.warehouse import Warehouse
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session far from UTC and with daylight saving, which no result may depend on."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = open_session("local[4]", settings)
+    session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -70,6 +70,11 @@ def test_a_build_without_steps_fails(sources, warehouse):
     assert values_of(warehouse.read("runs"), "success") == [False]
 
 
+def test_a_table_is_not_built_from_tables_that_do_not_exist(sources, warehouse):
+    with pytest.raises(BuildFailed, match="ledger: The table referrers has to be built first"):
+        run_build(sources, warehouse, RUN_TIMES[1], select=["ledger"])
+
+
 def test_an_unknown_table_is_an_error(sources, warehouse):
     with pytest.raises(ValueError, match="ledgers"):
         run_build(sources, warehouse, RUN_TIMES[1], exclude=["ledgers"])

@@ -1,5 +1,8 @@
 """Each job returns what its plain SQL definition states."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support.sql import assert_matches, query
@@ -109,24 +112,32 @@ DEFINITIONS = {
     stream_step_health: "step_health",
 }
 
-each_job = pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """Start the selected comparisons together. On tiny tables one job leaves most cores idle."""
+
+    def compare(job, source_dir: str) -> None:
+        assert_matches(job(spark, source_dir), source_dir, definition(DEFINITIONS[job]))
 
-@each_job
-def test_on_messy_rows(spark, messy_dir, job):
-    sql = definition(DEFINITIONS[job])
-    assert query(messy_dir, sql), "the messy rows must give the job something to find"
-    assert_matches(job(spark, messy_dir), messy_dir, sql)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        started = {}
+        for test in request.session.items:
+            if "comparisons" in test.fixturenames:
+                job, tables = test.callspec.params["job"], test.callspec.params["tables"]
+                started[test.nodeid] = pool.submit(compare, job, request.getfixturevalue(tables))
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_matches(job(spark, small_dir), small_dir, definition(DEFINITIONS[job]))
+@pytest.mark.parametrize("tables", ["messy_dir", "small_dir", "empty_dir"])
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_a_job_matches_its_definition(comparisons, request, job, tables):
+    comparisons[request.node.nodeid].result()
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches(job(spark, empty_dir), empty_dir, definition(DEFINITIONS[job]))
+def test_the_messy_rows_give_every_job_something_to_find(messy_dir):
+    assert [name for name in DEFINITIONS.values() if not query(messy_dir, definition(name))] == []
 
 
 def test_an_unknown_definition_is_an_error():

@@ -156,9 +156,15 @@ class Build:
         table = self.warehouse.table(name)
         return table.read() if self._keeps_rows(name) else no_rows(table.folder.spark, table.schema)
 
+    def _upstream(self, name: str) -> DataFrame:
+        table = self.warehouse.table(name)
+        if not table.exists():
+            raise LookupError(f"The table {name} has to be built first")
+        return table.read()
+
     def _rows(self, name: str) -> DataFrame:
         """Return all rows of a replaced table, or the new rows of an insert-only one."""
-        program, stored = Program(self.sources, self.rules), self.warehouse.read
+        program, stored = Program(self.sources, self.rules), self._upstream
         match name:
             case "trials":
                 return program.trials
@@ -179,7 +185,7 @@ class Build:
                 return self.sources.table(name)
 
     def _ledger_rows(self) -> DataFrame:
-        stored, table = self.warehouse.read, self.warehouse.table("ledger")
+        stored, table = self._upstream, self.warehouse.table("ledger")
         totals = referrer_totals(stored("referrers"), stored("referrals"), stored("credits"))
         if not table.exists():
             return ledger_initial(totals, self.run_at)
