@@ -17,6 +17,7 @@ from vouchline.operators.relational import (
     COPIES_PER_CHUNK,
     join_ranges,
     lookup,
+    lookup_sparse,
     repeat_rows,
     without_keys,
 )
@@ -54,6 +55,13 @@ def test_lookup_matches_nulls_only_on_request(spark):
     assert rows_of(matched) == [(None, 2), ("a", 1), ("a", 1)]
 
 
+def test_a_salt_is_never_taken_for_a_key(spark):
+    rows = frame(spark, "key string, id int", [("7", 1), ("8", 2), (None, 7), (None, None)])
+    table = frame(spark, "key string, value int", [("7", 70), (None, 0)])
+    joined = lookup_sparse(rows, table, "key", salt="id")
+    assert rows_of(joined) == [(None, None, None), (None, 7, None), ("7", 1, 70), ("8", 2, None)]
+
+
 def test_a_null_key_is_never_known(spark):
     rows = frame(spark, "key int", [(1,), (2,), (2,), (None,)])
     known = frame(spark, "key int", [(1,), (1,), (None,)])

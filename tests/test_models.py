@@ -137,7 +137,7 @@ def test_each_kind_of_abuse_ranks_above_all_honest_referrers(spark):
             email = f"me+{turn}@example.com" if referrer == "aliases" else f"{number}@example.com"
             rejected = referrer == "rejections" or turn < 3
             outcome = ("no_good_payment", None) if rejected else (None, 100)
-            trials.append((referrer, email, at, f"s{number}", *outcome))
+            trials.append((referrer, email, at, number, f"s{number}", *outcome))
             stay = timedelta(days=20 if referrer == "early_cancellations" or turn == 5 else 300)
             history.append((f"s{number}", None, at, None, at + stay, at))
             if referrer == "shared_people":
@@ -146,7 +146,7 @@ def test_each_kind_of_abuse_ranks_above_all_honest_referrers(spark):
     order = "referrer_id string, email string, dt timestamp"
     verdict = "billing_subscription_id string, rejection_reason string, points long"
     referred = frame(spark, order, [trial[:3] for trial in trials] + rivals)
-    priced = frame(spark, f"{order}, {verdict}", trials)
+    priced = frame(spark, f"{order}, id_tracking_order long, {verdict}", trials)
     scores = abuse.score_abuse(referred, priced, literal_rows(spark, HISTORY, history))
     ranked = rows_of(scores, "review_rank", "referrer_id", "main_signal")
     assert [row[0] for row in ranked] == list(range(1, 31))

@@ -44,6 +44,11 @@ def test_verdicts_read_each_source_once_and_only_what_they_need(program, plan_of
     assert not re.search(r"\) Exchange\nInput.*\bjson#", plan)
 
 
+def test_unmatched_trials_are_not_shuffled_to_one_task(program, plan_of):
+    salted = "hashpartitioning.*billing_subscription_id.*id_tracking_order"
+    assert re.search(salted, plan_of(program.verdicts))
+
+
 def test_credits_need_no_nested_loop_and_no_python(program, plan_of):
     plan = plan_of(earned_credits(total_points(program.awards), program.sources.tiers))
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)

@@ -14,7 +14,7 @@ from vouchline.functions.times import MICROS_PER_DAY, micros_between
 from vouchline.operators.attribution import first_order_per_email
 from vouchline.operators.awards import with_points
 from vouchline.operators.bursts import find_bursts
-from vouchline.operators.eligibility import classify_trials
+from vouchline.operators.eligibility import classify_trials, with_match_facts
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import numbered
 from vouchline.operators.subscriptions import current_versions
@@ -105,7 +105,7 @@ def _trial_counts(priced_verdicts: DataFrame, history: DataFrame) -> DataFrame:
         "awards": is_awarded,
         "early_cancellations": is_awarded & (stay <= EARLY_CANCELLATION_DAYS * MICROS_PER_DAY),
     }
-    return lookup(priced_verdicts, ends, "billing_subscription_id").select(
+    return with_match_facts(priced_verdicts, ends).select(
         "referrer_id", "points", *(flag.cast("int").alias(name) for name, flag in flags.items())
     )
 

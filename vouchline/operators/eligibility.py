@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vouchline.config import DEFAULT_RULES, Lookback, Rules
 from vouchline.functions.times import newest_first, utc_day
-from vouchline.operators.relational import lookup
+from vouchline.operators.relational import lookup_sparse
 from vouchline.operators.subscriptions import first_payments, qualifying_invoices
 
 # The reasons for which a trial is rejected, in the order in which they are tested.
@@ -66,7 +66,12 @@ def judge(matched: DataFrame, payments: DataFrame) -> DataFrame:
         "is_good_referral": reason.isNull().cast("int"),
         "rejection_reason": reason,
     }
-    return lookup(matched, payments, "billing_subscription_id").withColumns(verdict)
+    return with_match_facts(matched, payments).withColumns(verdict)
+
+
+def with_match_facts(matched: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to trials what ``facts`` holds about their subscription. Many trials have none."""
+    return lookup_sparse(matched, facts, "billing_subscription_id", salt="id_tracking_order")
 
 
 def with_calendar(trials: DataFrame, subscriptions: DataFrame) -> DataFrame:

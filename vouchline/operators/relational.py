@@ -43,6 +43,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def lookup_sparse(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
+    """A left :func:`lookup` on a text key that is null in a large share of the rows.
+
+    Those rows match nothing, so they are shuffled by their column ``salt`` and never meet.
+    """
+    same_key = F.expr(f"coalesce({key}, string({salt})) <=> _lookup_key AND {key} IS NOT NULL")
+    joined = rows.join(table.withColumnRenamed(key, "_lookup_key"), same_key, "left")
+    return joined.drop("_lookup_key")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key is absent from ``known``. A null key is never known."""
     return rows.join(known.select(key).distinct(), key, "left_anti")

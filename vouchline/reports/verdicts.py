@@ -25,8 +25,9 @@ from vouchline.operators.eligibility import (
     rejection_reason,
     verdict_counts,
     with_calendar,
+    with_match_facts,
 )
-from vouchline.operators.relational import lookup
+from vouchline.operators.relational import lookup, lookup_sparse
 from vouchline.operators.subscriptions import (
     current_versions,
     first_payments,
@@ -77,8 +78,7 @@ def compare_lookback_rules(
         "reason_as_written": rejection_reason(F.col("blocked_as_written"), *evidence),
         "reason_if_recent": rejection_reason(F.col("blocked_if_recent"), *evidence),
     }
-    paid = lookup(judged, payments, "billing_subscription_id")
-    return paid.withColumns(reasons).drop(*payments.columns)
+    return with_match_facts(judged, payments).withColumns(reasons).drop(*payments.columns)
 
 
 def diagnose_unmatched(
@@ -115,8 +115,11 @@ def diagnose_unmatched(
         .when(~F.col("has_item"), "no_item")
         .otherwise("unexplained")
     )
-    evidence = lookup(unmatched, known, "subscription_id").join(own, "id_tracking_order", "left")
-    return evidence.select("id_tracking_order", "referrer_id", cause.alias("cause"), "gap_seconds")
+    return (
+        lookup_sparse(unmatched, known, "subscription_id", salt="id_tracking_order")
+        .join(own, "id_tracking_order", "left")
+        .select("id_tracking_order", "referrer_id", cause.alias("cause"), "gap_seconds")
+    )
 
 
 def find_ambiguous_matches(
@@ -137,7 +140,7 @@ def find_ambiguous_matches(
     )
     trials = verdicts.withColumn("day", utc_day(F.col("dt"))).drop("first_paid", "is_paid")
     ambiguous = lookup(trials, crowded_days, ["email", "day"], "inner", nulls_match=True)
-    return lookup(ambiguous, payments, "billing_subscription_id").select(
+    return with_match_facts(ambiguous, payments).select(
         "id_tracking_order",
         "referrer_id",
         "billing_subscription_id",
@@ -170,7 +173,7 @@ def sweep_settings(
         .withColumn("shift_hours", F.explode(F.lit(list(shifts))))
         .withColumn("day", day)
         .withColumns({"match": match_on(F.col("day")), "blocks": F.array(*blocks)})
-        .select("shift_hours", "match.billing_subscription_id", "match.sub_category", "blocks")
+        .select("id_tracking_order", "shift_hours", "match.*", "blocks")
     )
     payments = (
         paid_invoices(sources.invoices)
@@ -183,7 +186,7 @@ def sweep_settings(
         (F.col("largest") > F.col("min_subtotal")).eqNullSafe(True),
     )
     verdicts = (
-        lookup(matched, payments, "billing_subscription_id")
+        with_match_facts(matched, payments)
         .select("*", F.inline("blocks"))
         .withColumn("min_subtotal", F.explode(F.lit(list(thresholds))))
         .withColumn("rejection_reason", reason)
