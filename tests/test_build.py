@@ -1,6 +1,7 @@
 """What a build does when things go wrong, and how a warehouse is looked after."""
 
 import logging
+import shutil
 
 import pytest
 
@@ -15,7 +16,9 @@ from vouchline.plans.quarantine import validate_orders
 from vouchline.plans.steps import BuildFailed
 from vouchline.plans.upkeep import ADOPTABLE, adopt_tables, compact_warehouse
 from vouchline.reports.ledger import store_statements
+from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
+from vouchline.sources.tables import unused_folders
 from vouchline.sources.warehouse import LAYOUT, Warehouse
 
 
@@ -133,10 +136,12 @@ def test_adopted_and_compacted_tables_are_not_paid_again(spark, sources, warehou
     assert inbox.take_records() == [("R1", 0, 1000, 6000)]
 
     stored = {name: rows_of(warehouse.read(name)) for name in LAYOUT}
-    unused = compact_warehouse(warehouse)
+    compact_warehouse(warehouse)
+    unused = unused_folders(Folder(spark, warehouse.root))
+    assert unused
+    for path in unused:
+        shutil.rmtree(path.removeprefix("file:"))
     assert {name: rows_of(warehouse.read(name)) for name in LAYOUT} == stored
-    in_use = [path for name in LAYOUT for path in warehouse.read(name).inputFiles()]
-    assert unused and not any(folder in path for folder in unused for path in in_use)
     run_daily(sources, warehouse, inbox.receiver(), RUN_TIMES[4])
     assert inbox.take_requests() == []
     assert rows_of(warehouse.read("acknowledgements")) == stored["acknowledgements"]

@@ -5,6 +5,7 @@ import pytest
 from tests.support.rows import rows_of, values_of, write_table
 from tests.support.worked_example import example_tables
 from vouchline import cli
+from vouchline.plans.upkeep import ADOPTABLE
 
 
 @pytest.fixture
@@ -63,3 +64,16 @@ def test_a_stream_catches_up_and_stops(spark, example_dir, tmp_path):
     folders = ["--landing", f"{tmp_path}/in", "--state", f"{tmp_path}/state"]
     assert cli.main(["stream", "plans", "--sources", example_dir, *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/state/plans/0*").count() == 17
+
+
+def test_a_warehouse_is_adopted_compacted_and_listed(spark, warehouse, tmp_path, capsys):
+    exports = []
+    for name in ADOPTABLE:
+        warehouse.read(name).write.parquet(f"{tmp_path}/{name}")
+        exports += [f"--{name}", f"{tmp_path}/{name}"]
+    assert cli.main(["adopt", "--warehouse", warehouse.root, *exports]) == 0
+    warehouse.table("ledger").append(warehouse.read("ledger"))
+    assert cli.main(["compact", "--warehouse", warehouse.root]) == 0
+    assert cli.main(["unused", warehouse.root]) == 0
+    unused = [line.partition("/marts/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["ledger/000001-full", "ledger/000002-added"]

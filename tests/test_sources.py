@@ -14,7 +14,7 @@ from vouchline.session import changed_settings
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import INT, STRING, schema
 from vouchline.sources.scratch import materialize, materialized, scratch_folder
-from vouchline.sources.tables import ADDED, FULL, Table, UpsertTable
+from vouchline.sources.tables import ADDED, FULL, Table, UpsertTable, unused_folders
 
 PAIRS = schema(key=STRING, value=INT)
 POINTS_CSV = 'sub_category,points\n97 membership,1000\n" café, ""plus"" ",3000\n"",1'
@@ -111,12 +111,12 @@ def test_a_table_can_be_replaced_from_its_own_rows(folder, pairs):
 
 
 def test_what_a_dead_job_wrote_never_counts(folder, pairs):
-    table = Table(folder, PAIRS)
+    table = Table(folder / "pairs", PAIRS)
     table.append(pairs(("a", 1)))
     abandoned = [table.stage(pairs(("b", 2)), label) for label in (ADDED, FULL)]
     table.append(pairs(("b", 2)))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert table.unused_paths() == [table.folder_of(load).path for load in abandoned]
+    assert unused_folders(folder) == [f"file:{table.folder_of(load).path}" for load in abandoned]
 
 
 def test_a_labelled_load_is_added_once_even_after_compaction(folder, pairs):

@@ -38,7 +38,11 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("job_type", FINAL_TABLES)
-def test_random_arrival_with_a_crash_before_a_commit(spark, messy_dir, folder, land, job_type):
+def test_random_arrival_with_compaction_and_a_crash_before_a_commit(
+    spark, messy_dir, folder, land, monkeypatch, job_type
+):
+    monkeypatch.setattr("vouchline.streaming.job.MAX_LOADS", 1)
+
     class Crashing(job_type):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)

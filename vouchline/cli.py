@@ -21,6 +21,7 @@ from vouchline.session import open_session
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import HttpReceiver
+from vouchline.sources.tables import unused_folders
 from vouchline.sources.warehouse import Warehouse
 from vouchline.streaming.awards import CreditStream, PointStream
 from vouchline.streaming.orders import BurstStream, HourlyCountStream, TrialStream
@@ -103,8 +104,13 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge each growing table into one load, and print the folders that are no longer read."""
-    for path in compact_warehouse(Warehouse(spark, options.warehouse)):
+    """Merge the small files of each growing table."""
+    compact_warehouse(Warehouse(spark, options.warehouse))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of a warehouse or stream that are no longer read."""
+    for path in unused_folders(Folder(spark, options.root)):
         print(path)
 
 
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add_command(_job, _job_options)
     add_command(_adopt, _warehouse_option, _export_options)
     add_command(_compact, _warehouse_option)
+    add_command(_unused, _root_argument)
     return parser
 
 
@@ -192,6 +199,10 @@ def _warehouse_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
 
+def _root_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("root", help="a warehouse, or the state folder of a stream")
+
+
 def _run_options(parser: argparse.ArgumentParser) -> None:
     _warehouse_option(parser)
     parser.add_argument(

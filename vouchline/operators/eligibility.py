@@ -33,7 +33,10 @@ MATCH_COLUMNS = (
 def classify_trials(
     trials: DataFrame, subscriptions: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give each trial its verdict. See :func:`match_trials` and :func:`judge` for the columns."""
+    """Give each trial its verdict. See :func:`match_trials` and :func:`judge` for the columns.
+
+    ``subscriptions`` are merged and described versions, as ``Program.subscriptions`` makes them.
+    """
     payments = first_payments(qualifying_invoices(invoices, rules))
     return judge(match_trials(trials, subscriptions, rules), payments)
 
@@ -91,7 +94,7 @@ def with_calendar(trials: DataFrame, subscriptions: DataFrame) -> DataFrame:
         subscriptions.withColumnRenamed("created", "subscription_created")
         .groupBy("email", utc_day(F.col("subscription_created")).alias("day"))
         .agg(
-            utc_day(F.min("ref_date")).alias("first_end"),
+            utc_day(F.min("earliest_ref_date")).alias("first_end"),
             utc_day(F.max("ref_date")).alias("last_end"),
             F.min(F.when(F.col("is_good_subscription"), candidate)).alias("match"),
         )

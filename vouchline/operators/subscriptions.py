@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.functions.keys import surrogate_key
 from vouchline.functions.times import instant, utc_day
-from vouchline.operators.relational import first_per_key, lookup
+from vouchline.operators.relational import first_per_key, lookup, repeat_rows
 
 # The end that stands in for "not cancelled" wherever ends are compared.
 OPEN_END = datetime(9000, 12, 31, tzinfo=UTC)
@@ -54,32 +54,58 @@ def customer_emails(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def build_subscriptions(
-    history: DataFrame,
+def merged_versions(history: DataFrame) -> DataFrame:
+    """Merge the versions that differ only in their end, which is all that verdicts need of them.
+
+    ``ref_date`` is the latest of their ends, and ``earliest_ref_date`` the earliest.
+    """
+    return (
+        dated_versions(history)
+        .groupBy("billing_subscription_id", "customer_id", "created")
+        .agg(F.max("ref_date").alias("ref_date"), F.min("ref_date").alias("earliest_ref_date"))
+    )
+
+
+def describe_versions(
+    versions: DataFrame,
     items: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Give every subscription version its latest plan, customer email, end and eligibility.
+    """Add the latest plan as ``product``, ``email``, ``sub_category`` and ``is_good_subscription``.
 
-    Equal versions become one row, which counts them as ``copies``. A subscription without items
-    is left out. A plan is eligible if it is among ``products``, and a version appears once for each
-    row that lists its plan there.
+    A subscription without items is left out. A plan is eligible if it is among ``products``, and a
+    version appears once for each row that lists its plan there.
     """
-    # Copies compress so well that a join's skew handling, which goes by bytes, would miss them.
-    versions = (
-        dated_versions(history)
-        .groupBy("billing_subscription_id", "customer_id", "created", "cancel_date", "ref_date")
-        .agg(F.count("*").alias("copies"))
-    )
     plans = latest_items(items).selectExpr(
         "subscription_id AS billing_subscription_id", "plan_id AS product"
     )
-    eligible = products.selectExpr("product", "sub_category", "true AS listed")
+    eligible = products.selectExpr("product", "sub_category", "true AS is_good_subscription")
     versions = lookup(versions, plans, "billing_subscription_id", "inner")
     versions = lookup(versions, customer_emails(customers, rules), "customer_id")
-    return lookup(versions, eligible, "product").select(
+    return lookup(versions, eligible, "product").fillna({"is_good_subscription": False})
+
+
+def build_subscriptions(
+    history: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Apply :func:`describe_versions` to every row of the history, repeats included.
+
+    Repeats are counted before the joins and written out after them. They compress so well that a
+    join's skew handling, which goes by bytes, would leave them all to one task.
+    """
+    counted = (
+        dated_versions(history)
+        .groupBy("billing_subscription_id", "customer_id", "created", "cancel_date", "ref_date")
+        .count()
+    )
+    described = describe_versions(counted, items, customers, products, rules)
+    return repeat_rows(described, "count").select(
         "billing_subscription_id",
         "created",
         "cancel_date",
@@ -89,8 +115,7 @@ def build_subscriptions(
         surrogate_key(F.col("email"), utc_day(F.col("created"))).alias("uq_email_created"),
         "product",
         "sub_category",
-        F.col("listed").isNotNull().alias("is_good_subscription"),
-        "copies",
+        "is_good_subscription",
     )
 
 

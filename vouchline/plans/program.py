@@ -10,7 +10,7 @@ from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.operators.attribution import attribute_trials, referred_orders
 from vouchline.operators.awards import earned_awards, with_points
 from vouchline.operators.eligibility import classify_trials
-from vouchline.operators.subscriptions import build_subscriptions
+from vouchline.operators.subscriptions import describe_versions, merged_versions
 from vouchline.sources.inputs import Sources
 
 # The run times that jobs of the form ``(spark, source_dir)`` use: the runs that close the
@@ -47,10 +47,10 @@ class Program:
 
     @property
     def subscriptions(self) -> DataFrame:
-        """Every distinct subscription version with its plan, email, end and eligibility."""
-        sources = self.sources
-        return build_subscriptions(
-            sources.history, sources.items, sources.customers, sources.products, self.rules
+        """The merged subscription versions, with their plan, email and eligibility."""
+        sources, versions = self.sources, merged_versions(self.sources.history)
+        return describe_versions(
+            versions, sources.items, sources.customers, sources.products, self.rules
         )
 
     @property

@@ -13,7 +13,7 @@ from vouchline.config import DEVELOPMENT, Rules
 from vouchline.functions.emails import normalize_mailbox
 from vouchline.functions.payloads import referrer_by_key
 from vouchline.functions.times import utc_text
-from vouchline.operators.relational import repeat_rows
+from vouchline.operators import subscriptions
 from vouchline.plans.build import READS, Build
 from vouchline.plans.program import LATEST_RUN, Program, yearly_runs
 from vouchline.plans.steps import require_success
@@ -44,8 +44,10 @@ def build_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``ref_date`` is shown as text, because the open end lies beyond what pandas can hold.
     """
-    subscriptions = Program.open(spark, source_dir).subscriptions
-    return repeat_rows(subscriptions, "copies").withColumn("ref_date", utc_text(F.col("ref_date")))
+    sources = Sources(spark, source_dir)
+    billing = sources.history, sources.items, sources.customers, sources.products
+    versions = subscriptions.build_subscriptions(*billing)
+    return versions.withColumn("ref_date", utc_text(F.col("ref_date")))
 
 
 def classify_trials(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,13 +34,8 @@ def adopt_tables(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> None
         table.publish(loads[name])
 
 
-def compact_warehouse(warehouse: Warehouse) -> list[str]:
-    """Merge each table's loads into one, and list the folders that are no longer read.
-
-    Run it between daily runs. The folders are left for the storage's own retention to remove.
-    """
-    tables = {name: warehouse.table(name) for name in LAYOUT}
-    for name, table in tables.items():
+def compact_warehouse(warehouse: Warehouse) -> None:
+    """Merge each table's loads into one. Run it between daily runs."""
+    for name in LAYOUT:
         if name not in _NEVER_COMPACTED:
-            table.compact()
-    return [path for table in tables.values() for path in table.unused_paths()]
+            warehouse.table(name).compact()

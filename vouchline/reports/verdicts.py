@@ -232,7 +232,7 @@ def lookback_rule_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_trial_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why trials found no subscription, near misses across midnight included."""
     program = Program.open(spark, source_dir)
-    subscriptions = materialize(program.subscriptions.drop("uq_email_created", "cancel_date"))
+    subscriptions = materialize(program.subscriptions)
     verdicts = classify_trials(program.trials, subscriptions, program.sources.invoices)
     return diagnose_unmatched(verdicts, subscriptions, program.sources.history)
 

@@ -31,6 +31,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def parents_of(self, pattern: str) -> list[Self]:
+        """List the folders that hold an entry matching a glob pattern below this one."""
+        file_system, path = (self / pattern)._hadoop()
+        parents = (status.getPath().getParent() for status in file_system.globStatus(path) or ())
+        return [type(self)(self.spark, parent.toString()) for parent in parents]
+
     def create(self) -> None:
         """Make the folder and its parents."""
         file_system, path = self._hadoop()

@@ -23,6 +23,9 @@ from vouchline.sources.schemas import BIGINT, BOOLEAN, conform, no_rows, schema
 FULL = "full"
 ADDED = "added"
 
+# A table that is written continuously is compacted whenever it has grown by this many loads.
+MAX_LOADS = 50
+
 _MARKERS = "_published"
 
 
@@ -54,7 +57,7 @@ class Table:
 
     def read(self, *loads: Load) -> DataFrame:
         """Read the given loads or, without any, the table as it is at this moment."""
-        paths = [self.folder_of(load).path for load in loads or self._in_force()]
+        paths = [self.folder_of(load).path for load in loads or _in_force(self.folder)]
         if not paths:
             return no_rows(self.folder.spark, self.schema)
         rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
@@ -92,22 +95,11 @@ class Table:
         """Return the folder that holds a load's files."""
         return self.folder / str(load)
 
-    def compact(self) -> None:
-        """Rewrite the table as one load, if it has several."""
-        if len(self._in_force()) > 1:
+    def compact(self, max_loads: int = 1) -> None:
+        """Rewrite the table as one load if it has more than ``max_loads``."""
+        if len(_in_force(self.folder)) > max_loads:
             self.replace(self.read())
 
-    def unused_paths(self) -> list[str]:
-        """List the replaced and abandoned loads, for whoever manages the storage's retention."""
-        in_force = self._in_force()
-        earlier = [load for load in _loads_in(self.folder) if in_force and load < in_force[-1]]
-        return [self.folder_of(load).path for load in earlier if load not in in_force]
-
-    def _in_force(self) -> list[Load]:
-        loads = self.loads()
-        last_full = max((load.number for load in loads if load.label == FULL), default=0)
-        return [load for load in loads if load.number >= last_full]
-
 
 class UpsertTable:
     """A table with one current row per key, kept as appended revisions.
@@ -117,7 +109,11 @@ class UpsertTable:
     """
 
     def __init__(
-        self, folder: Folder, declared: StructType, keys: Sequence[str], compact_every: int = 50
+        self,
+        folder: Folder,
+        declared: StructType,
+        keys: Sequence[str],
+        compact_every: int = MAX_LOADS,
     ) -> None:
         self._columns = declared.names
         self._keys = list(keys)
@@ -145,6 +141,25 @@ class UpsertTable:
         return newest.where("NOT removed")
 
 
+def unused_folders(root: Folder) -> list[str]:
+    """List the replaced and abandoned loads of a warehouse's or a stream's tables.
+
+    No job that starts from now on reads them, so the storage's retention policy may remove them.
+    """
+    unused = []
+    for table in root.parents_of(f"{{*,*/*}}/{_MARKERS}"):
+        in_force = _in_force(table)
+        earlier = [load for load in _loads_in(table) if in_force and load < in_force[-1]]
+        unused += [(table / str(load)).path for load in earlier if load not in in_force]
+    return unused
+
+
+def _in_force(table: Folder) -> list[Load]:
+    loads = _loads_in(table / _MARKERS)
+    last_full = max((load.number for load in loads if load.label == FULL), default=0)
+    return [load for load in loads if load.number >= last_full]
+
+
 def _loads_in(folder: Folder) -> list[Load]:
     parts = (name.partition("-") for name in folder.names())
     return sorted(Load(int(number), label) for number, _, label in parts if number.isdecimal())

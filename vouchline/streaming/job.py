@@ -10,7 +10,7 @@ from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import SOURCE_SCHEMAS
-from vouchline.sources.tables import Table
+from vouchline.sources.tables import MAX_LOADS, Table
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -46,6 +46,7 @@ class StreamJob(ABC):
     @staticmethod
     def append_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows to a table, unless an earlier attempt did, and read them back."""
+        table.compact(MAX_LOADS)
         return table.read(table.append_once(rows, f"batch-{batch_id}"))
 
     def start(

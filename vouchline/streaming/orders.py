@@ -93,7 +93,7 @@ class BurstStream(StreamJob):
     """Keeps every referrer's bursts of orders, and shows those that involve several emails.
 
     A late order may extend or unite stored bursts. A batch therefore reopens the bursts near its
-    orders and works those out again; the rest of a referrer's history is not shuffled.
+    orders and works out only those again, however long a referrer's history is.
     """
 
     streamed = ("tracking_orders",)

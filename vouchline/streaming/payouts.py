@@ -12,6 +12,7 @@ from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import Receiver, echo_receiver
 from vouchline.sources.scratch import scratch_folder
+from vouchline.sources.tables import MAX_LOADS
 from vouchline.sources.warehouse import Warehouse
 from vouchline.streaming.job import StreamJob
 from vouchline.streaming.replay import replay
@@ -34,6 +35,7 @@ class PayoutStream(StreamJob):
         return ledger
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.table("acknowledgements").compact(MAX_LOADS)
         unpaid = pending_rows(batch, self.sources.applied)
         deliver_payouts(self.warehouse, self.receiver, datetime.now(UTC), ledger=unpaid)
 

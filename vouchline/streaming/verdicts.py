@@ -1,6 +1,7 @@
 """Verdicts that stay current while orders, subscriptions and invoices arrive independently."""
 
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from vouchline.operators.attribution import first_order_per_email, referred_orde
 from vouchline.operators.eligibility import judge, match_trials
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.subscriptions import (
-    build_subscriptions,
+    describe_versions,
     first_payments,
+    merged_versions,
     qualifying_invoices,
 )
 from vouchline.parallel import side_by_side
@@ -25,6 +27,7 @@ SEEN_VERSIONS = schema(
     billing_subscription_id=STRING,
     created=TIMESTAMP,
     ref_date=TIMESTAMP,
+    earliest_ref_date=TIMESTAMP,
     customer_id=STRING,
     email=STRING,
     product=STRING,
@@ -44,6 +47,14 @@ LIVE_VERDICTS = schema(
 )
 
 
+class Evidence(NamedTuple):
+    """The stored rows from which an email's verdict can be worked out at any time."""
+
+    orders: Table
+    versions: Table
+    payments: Table
+
+
 class VerdictStream(StreamJob):
     """Stores what each batch says about an email, and judges again the emails that it concerns.
 
@@ -54,8 +65,8 @@ class VerdictStream(StreamJob):
     streamed = ("tracking_orders", "subscription_history", "invoice")
 
     @cached_property
-    def _evidence(self) -> tuple[Table, Table, Table]:
-        return (
+    def _evidence(self) -> Evidence:
+        return Evidence(
             Table(self.folder / "orders", SEEN_ORDERS),
             Table(self.folder / "versions", SEEN_VERSIONS),
             Table(self.folder / "payments", SEEN_PAYMENTS),
@@ -88,7 +99,9 @@ class VerdictStream(StreamJob):
         )
         items = _among(self.sources.items, history.selectExpr("id AS subscription_id"))
         customers = _among(self.sources.customers, history.selectExpr("customer_id AS id"))
-        versions = build_subscriptions(history, items, customers, self.sources.products, self.rules)
+        versions = describe_versions(
+            merged_versions(history), items, customers, self.sources.products, self.rules
+        )
         earliest = first_payments(payments).withColumnRenamed("first_paid", "due_date")
         news = (first_order_per_email(orders), versions, earliest)
         appends = [
@@ -100,8 +113,8 @@ class VerdictStream(StreamJob):
     def _emails_concerned(
         self, new_orders: DataFrame, new_versions: DataFrame, new_payments: DataFrame
     ) -> DataFrame:
-        _, versions, _ = self._evidence
-        newly_paid = _among(versions.read(), new_payments.select("billing_subscription_id"))
+        versions = self._evidence.versions.read()
+        newly_paid = _among(versions, new_payments.select("billing_subscription_id"))
         concerned = (new_orders, new_versions, newly_paid)
         return union_all(rows.select("email") for rows in concerned).distinct()
 
