@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# This is the only Python that runs on executors. Shipping it with the tasks saves installing the
-# package there.
+# Receivers run on executors. Shipping this module with the tasks saves installing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The only status that means "paid". Even 201 or 204 leaves the rows pending.

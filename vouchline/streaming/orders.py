@@ -13,6 +13,7 @@ from vouchline.sources.schemas import BIGINT, STRING, TIMESTAMP, schema
 from vouchline.sources.scratch import materialized
 from vouchline.sources.tables import Table, UpsertTable
 from vouchline.streaming.job import StreamJob
+from vouchline.streaming.repeats import first_copies
 from vouchline.streaming.replay import replay_sources
 
 LIVE_TRIALS = schema(
@@ -73,7 +74,7 @@ class HourlyCountStream(StreamJob):
         )
         of_order, is_referred = F.col("order").isNotNull(), F.col("referrer_id").isNotNull()
         return (
-            sightings.dropDuplicates()
+            first_copies(sightings)
             .groupBy("hour_start")
             .agg(
                 F.count_if(of_order).alias("order_count"),

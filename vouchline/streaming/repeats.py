@@ -1,0 +1,21 @@
+"""Dropping a stream's repeated rows without sending all copies of one to a single task."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once, whichever batches its copies come in.
+
+    Unlike an aggregate, streaming deduplication does nothing before its shuffle. So each task first
+    drops the repeats within the Arrow batches that it reads.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable()).dropDuplicates()
