@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """Return the full address, with the scheme of the session's default file system if need be."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether anything is stored under this path."""
         file_system, path = self._hadoop()
