@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.llm import language, packing, quality, simhash, token_files
+from vouchline.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+)
+from vouchline.llm.secret_examples import starter_findings
+from vouchline.llm.secret_patterns import CERTAIN_KINDS
 from vouchline.llm.tokenizing import Vocabulary
 from vouchline.sources.folders import Folder
 from vouchline.sources.scratch import scratch_folder
@@ -21,6 +34,16 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs
 
 
+def read_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the evaluation items that training data must not contain."""
+    return spark.read.parquet(f"{source_dir}/benchmark.parquet")
+
+
+def read_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the labels that some documents have."""
+    return spark.read.parquet(f"{source_dir}/labels.parquet")
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters that are not held out."""
     docs, held_out = read_documents(spark, source_dir), _in_fold(2, folds=4)
@@ -37,6 +60,12 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licenses of which each document carries a notice."""
+    templates = licenses.standard_templates(spark)
+    return licenses.scan_licenses(read_documents(spark, source_dir), templates)
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place and checksum of every piece of the corpus in sequences of 2,048 tokens."""
     return pack_for_training(read_documents(spark, source_dir))
@@ -49,12 +78,37 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return packed.placed("doc_id", "start", "length", checksum, "doc_tokens")
 
 
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    model = secret_scan.train_secret_model(starter_findings(spark))
+    return secret_scan.scan_secrets(read_documents(spark, source_dir), model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and the least id of its group of near copies."""
     groups = simhash.group_near_duplicates(read_documents(spark, source_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    docs = read_documents(spark, source_dir)
+    return decontamination.find_leaks(docs, read_benchmark(spark, source_dir))
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's basic counts, whether they alone reject it, and whether all rules keep it."""
     docs = read_documents(spark, source_dir)
@@ -65,6 +119,20 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, failed.alias("base_failed"), "kept")
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of the four fifths that are not held out."""
+    docs, held_out = read_documents(spark, source_dir), _in_fold(0, folds=5)
+    model = toxicity.train_toxicity(docs, read_labels(spark, source_dir).where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def texts_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text, less the runs of lines that occur earlier in the corpus."""
+    texts = read_documents(spark, source_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_chunks(texts)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Assign documents to folds by a checksum of their id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
