@@ -57,7 +57,7 @@ def find_leaks(
     """Return a row for each ``doc_id`` and ``item_id`` of ``benchmark`` that the document contains.
 
     ``similarity`` is the share, by weight, of the item's shingles in the best passage, at least
-    ``threshold``. ``first_word`` is where that passage starts, the earliest on a tie. Case, punctuation
+    ``threshold``. ``first_word`` is where it starts by the nearest fingerprint, the earliest on a tie. Case, punctuation
     and spacing are ignored. A shingle weighs more the longer it is and the fewer items have it, so
     wording that many items share counts little. An item shorter than a shingle must occur whole.
 
@@ -80,7 +80,7 @@ def find_leaks(
 
     weights = _shingle_weights(items, sum(lengths.values()), shingle_words)
     verified = _similarities(passages, weights, shingle_words).where(F.col("similarity") >= threshold)
-    best = F.max_by("first_word", F.struct("similarity", -F.col("first_word")))
+    best = F.max_by("first_word", F.expr("struct(similarity, -distance, -first_word)"))
     return verified.groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity"), F.greatest(best, F.lit(0)).alias("first_word")
     )
@@ -192,13 +192,13 @@ def _index(item_windows: DataFrame, flips: list[int]) -> DataFrame:
 
 
 def _passages_at_hits(probes: DataFrame, index: DataFrame, radius: int, threshold: float) -> DataFrame:
-    near = F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius
+    distance = F.expr("bit_count(fingerprint ^ item_fingerprint)")
     first_word = F.col("start") - F.col("offset")
     passage = passage_at("words", first_word, F.col("item_words"), threshold)
-    hits = probes.join(F.broadcast(index), "key").where(near)
-    return hits.select(
+    hits = probes.join(F.broadcast(index), "key").where(distance <= radius)
+    return hits.groupBy(
         "doc_id", "item", "item_words", first_word.alias("first_word"), passage.alias("words")
-    ).distinct()
+    ).agg(F.min(distance).alias("distance"))
 
 
 def _shingles(shingle_words: int) -> Column:
@@ -217,7 +217,7 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
 
 
 def _similarities(passages: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
-    place = ["doc_id", "item", "first_word"]
+    place = ["doc_id", "item", "first_word", "distance"]
     shingles = passages.distinct().select(
         *place, F.xxhash64("words").alias("passage"), _shingles(shingle_words)
     )
