@@ -46,6 +46,8 @@ def test_referrers_by_position_and_by_name(spark):
         '{"affiliate_id":""}': (None, None),
         '{"affiliate_id":null}': (None, None),
         '{"affiliate_id":77}': (None, "77"),
+        f'{{"affiliate_id":{10**39}}}': (None, str(10**39)),
+        '{"affiliate_id":"A1"},"more":2': ("A1", None),
         '{"affiliate_id":7.5}': (None, None),
         '{"affiliate_id":true}': (None, None),
         '{"affiliate_id":"true"}': ("true", "true"),
@@ -67,6 +69,7 @@ def test_referrers_by_position_and_by_name(spark):
 def test_only_a_whole_object_is_a_json_object(spark):
     objects = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"complete": false}']
     others = ["", "null", "[{}]", '"{}"', "{", "{}}", "{}{}", "{} x", "{'a': 1}", '{"a": NaN}']
+    others += ['{},"a":1', '{},"complete":true} junk', '{},"value":{}', "{}] ["]
     cases = dict.fromkeys(objects, True) | dict.fromkeys([*others, None], False)
     assert_maps(spark, payloads.is_json_object, cases)
 
@@ -81,6 +84,9 @@ def test_a_malformed_event_yields_nothing(spark):
         **{sound[:length]: (None, None) for length in range(len(sound))},
         sound + "}": (None, None),
         sound + sound: (None, None),
+        sound + ',"event":"purchase"': (None, None),
+        sound + ',"complete":true} junk': (None, None),
+        '{},"value":' + sound: (None, None),
         f"[{sound}]": (None, None),
         None: (None, None),
     }

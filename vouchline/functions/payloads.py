@@ -36,7 +36,7 @@ def read_purchase(event: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Tell whether all of the text is one well-formed JSON object. Never null."""
     complete = F.from_json(_sealed(text), "complete boolean", _STRICT_JSON)["complete"]
-    return F.when(text.rlike(r"^\s*\{"), complete).isNotNull()
+    return F.when(text.rlike(r"^\s*\{") & _is_one_value(text), complete).isNotNull()
 
 
 def strip_quotes(text: Column) -> Column:
@@ -70,7 +70,10 @@ def referrer_by_key(tag: Column) -> Column:
 
     def code_in(fields: Column) -> Column:
         code = fields["affiliate_id"]
-        return F.when(F.to_json(code).rlike(r'(?s)\A(".+"|-?\d+)\z'), code.try_cast("string"))
+        is_exact = F.to_json(code).rlike(r'(?s)\A(".+"|-?\d+)\z')
+        # A number of over 38 digits is parsed as a float, so its digits are taken from the text.
+        digits = F.regexp_substr(F.get_json_object(tag, "$.affiliate_id"), F.lit(r"\A-?\d+\z"))
+        return F.when(is_exact, code.try_cast("string")).otherwise(digits)
 
     return _parse_object(tag, "struct<affiliate_id: variant>", code_in)
 
@@ -87,13 +90,18 @@ def _parse_object(text: Column, struct_type: str, pick: Callable[[Column], Colum
     """
 
     def checked(parsed: Column) -> Column:
-        is_sound = parsed["complete"] & (parsed["doubt"].isNull() | is_json_object(text))
-        return F.when(is_sound, pick(parsed["value"]))
+        is_whole = F.when(parsed["doubt"].isNull(), _is_one_value(text)).otherwise(is_json_object(text))
+        return F.when(parsed["complete"] & is_whole, pick(parsed["value"]))
 
     fields = f"value {struct_type}, complete boolean, doubt string"
     return F.transform(F.array(F.from_json(_sealed(text), fields, _STRICT_JSON)), checked)[0]
 
 
+def _is_one_value(text: Column) -> Column:
+    """Rule out a text like ``{},"more":1``, which would fit into the wrapper of :func:`_sealed`."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def _sealed(text: Column) -> Column:
     """Wrap JSON text in an object that ends with ``"complete": true``.
 
