@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
+from random import Random
 from statistics import fmean
 
 import pandas as pd
@@ -83,14 +84,32 @@ def test_the_verdicts_of_scored_trials_do_not_move_their_scores(verdicts):
     assert scores(flipped.repartition(3)) == scores(verdicts)
 
 
-def test_the_forecast_beats_repeating_the_last_quarter(spark, medium_dir):
-    forecasts = rows_of(forecast.forecast_referrer_trials(spark, medium_dir))
-    assert [row[:3] for row in forecasts] == sorted(query(medium_dir, "FROM {quarterly_trials}"))
+def error_against_baseline(forecasts: list[tuple]) -> float:
     naive, model = (
         fmean((math.log1p(row[column]) - math.log1p(row[2])) ** 2 for row in forecasts)
         for column in (1, 3)
     )
-    assert model <= 0.7 * naive
+    return model / naive
+
+
+def test_the_forecast_beats_repeating_the_last_quarter(spark, medium_dir):
+    forecasts = rows_of(forecast.forecast_referrer_trials(spark, medium_dir))
+    assert [row[:3] for row in forecasts] == sorted(query(medium_dir, "FROM {quarterly_trials}"))
+    assert error_against_baseline(forecasts) <= 0.7
+
+
+@pytest.mark.parametrize(("trials_per_quarter", "bound"), [(0.5, 0.7), (5, 0.8)])
+def test_the_forecast_needs_no_complete_past_quarter(spark, trials_per_quarter, bound):
+    """For the busier referrers, even the true distribution of their paces reaches only 0.76."""
+    random, trials = Random(3), []
+    for number in range(500):
+        day, pace = random.uniform(0, 91), random.gammavariate(2, trials_per_quarter / 2)
+        while day < 184:
+            trials.append((f"R{number}", utc("2025-07-01") + timedelta(days=day)))
+            day += 91 * random.expovariate(pace)
+    recent = frame(spark, "referrer_id string, dt timestamp", trials)
+    forecasts = rows_of(forecast.forecast_trials(recent, forecast.FORECAST_QUARTER))
+    assert len(forecasts) == 500 and error_against_baseline(forecasts) <= bound
 
 
 def test_the_forecast_does_not_look_into_its_quarter(verdicts):

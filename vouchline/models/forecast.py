@@ -2,41 +2,42 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.amounts import total_if
+from vouchline.functions.amounts import total, total_if
 from vouchline.functions.times import utc_day
 from vouchline.plans.program import Program
 from vouchline.sources.scratch import materialize
 
 FORECAST_QUARTER = date(2025, 10, 1)
-TRAINING_QUARTERS = 2
-MIN_TRAINING_ROWS = 30
 DAYS_PER_QUARTER = 91
-FEATURES = ("last_quarter", "regularity", "age", "silence")
+
+# The past quarters to learn from, by how many months before the forecast each of them begins.
+TRAINING_ORIGINS = (3, 4, 5, 6)
+
+# A referrer's own pace counts as much as the program's once it has been seen for so many quarters.
+PRIOR_QUARTERS = 0.5
+RIDGE_PENALTY = 2.0
+FEATURES = ("constant", "prior", "last_quarter", "regularity", "age", "silence")
 
 
 def forecast_trials(trials: DataFrame, quarter_start: date) -> DataFrame:
     """Forecast each known referrer's trials in the three months from ``quarter_start``.
 
-    The model is a linear regression on logarithms. It learns from the two quarters before, each
-    described as it looked on its first day. With too little history to learn from, the forecast is
-    the ``baseline``, the last quarter's count. ``actual`` is for comparison only.
+    The prior is the referrer's pace since their first trial, drawn towards the typical pace. A ridge
+    regression on logarithms corrects it, learning from rolling past quarters, each described as it
+    looked on its first day. The less history there is, the smaller the correction. ``baseline`` is
+    the last quarter's count, and like ``actual`` it is there for comparison.
     """
-    quarters = materialize(_describe_quarters(trials, quarter_start))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(quarters)
-    past = assembled.where("quarters_back > 0").withColumn("label", F.log1p("actual"))
-    coming = assembled.where("quarters_back = 0")
-    if past.count() < MIN_TRAINING_ROWS:
-        forecast = F.col("baseline").cast("double")
-    else:
-        coming = LinearRegression(solver="normal", regParam=1e-3).fit(past).transform(coming)
-        # The last digits depend on the order in which tasks finish.
-        forecast = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 6)
-    return coming.select("referrer_id", "baseline", "actual", forecast.alias("forecast"))
+    quarters = materialize(_with_features(_count_quarters(trials, quarter_start)))
+    past = quarters.where("months_back > 0").withColumn("miss", F.log1p("actual") - F.col("prior"))
+    weights = _ridge(past, "miss")
+    estimate = sum((weight * F.col(name) for name, weight in weights.items()), F.col("prior"))
+    # The last digits depend on the order in which tasks finish.
+    forecast = F.round(F.expm1(F.greatest(estimate, F.lit(0.0))), 6).alias("forecast")
+    return quarters.where("months_back = 0").select("referrer_id", "baseline", "actual", forecast)
 
 
 def forecast_referrer_trials(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,37 +45,52 @@ def forecast_referrer_trials(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_trials(Program.open(spark, source_dir).trials, FORECAST_QUARTER)
 
 
-def _describe_quarters(trials: DataFrame, quarter_start: date) -> DataFrame:
+def _ridge(rows: DataFrame, target: str) -> dict[str, float]:
+    """Sum up the normal equations in Spark, and solve them. Without rows all weights are 0."""
+    products = [total(F.col(one) * F.col(other)) for one in FEATURES for other in (*FEATURES, target)]
+    sums = np.reshape(rows.agg(*products).first(), (len(FEATURES), -1))
+    weights = np.linalg.solve(sums[:, :-1] + RIDGE_PENALTY * np.eye(len(FEATURES)), sums[:, -1])
+    return dict(zip(FEATURES, weights.tolist(), strict=True))
+
+
+def _count_quarters(trials: DataFrame, quarter_start: date) -> DataFrame:
     """Return, per referrer and quarter, its ``actual`` trials and what was known before it."""
-    day = F.col("day")
-    daily = materialize(
+    day, start = F.col("day"), F.col("start")
+    known_day = F.when(day < start, day)
+    return materialize(
         trials.where(F.col("dt").isNotNull())
         .groupBy("referrer_id", utc_day(F.col("dt")).alias("day"))
         .count()
-    )
-    start = F.add_months(F.lit(quarter_start), -3 * F.col("quarters_back"))
-    known_day = F.when(day < start, day)
-    counts = (
-        daily.withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
-        .groupBy("referrer_id", "quarters_back")
+        .withColumn("months_back", F.explode(F.lit([0, *TRAINING_ORIGINS])))
+        .withColumn("start", F.add_months(F.lit(quarter_start), -F.col("months_back")))
+        .groupBy("referrer_id", "months_back")
         .agg(
             total_if(known_day >= F.add_months(start, -3), "count").alias("baseline"),
             total_if((day >= start) & (day < F.add_months(start, 3)), "count").alias("actual"),
+            (total_if(day < start, "count") - 1).alias("further_trials"),
             F.count(known_day).alias("active_days"),
-            F.min(known_day).alias("first_day"),
-            F.max(known_day).alias("last_day"),
+            (F.max(F.datediff(start, known_day)) / DAYS_PER_QUARTER).alias("quarters_known"),
+            (F.min(F.datediff(start, known_day)) / DAYS_PER_QUARTER).alias("quarters_silent"),
         )
         .where("active_days > 0")
     )
 
-    def quarters_since(earlier: Column) -> Column:
-        return F.datediff(start, earlier) / DAYS_PER_QUARTER
 
-    program_age = F.greatest(quarters_since(daily.agg(F.min(day)).scalar()), F.lit(1.0))
-    measures = (
-        F.col("baseline"),
-        F.col("active_days") / program_age,
-        quarters_since(F.col("first_day")),
-        quarters_since(F.col("last_day")),
+def _with_features(counts: DataFrame) -> DataFrame:
+    known = F.col("quarters_known")
+    # Averaging logarithms keeps one dominant referrer from setting the typical pace.
+    log_pace = F.log1p(F.col("further_trials") / known)
+    per_quarter = counts.groupBy("months_back").agg(
+        F.expm1(F.sum(known * log_pace) / F.sum(known)).alias("typical_pace"),
+        F.greatest(F.max(known), F.lit(1.0)).alias("program_age"),
     )
-    return counts.withColumns(dict(zip(FEATURES, map(F.log1p, measures), strict=True)))
+    pace = (F.col("further_trials") + PRIOR_QUARTERS * F.col("typical_pace")) / (known + PRIOR_QUARTERS)
+    measures = "baseline", F.col("active_days") / F.col("program_age"), known, "quarters_silent"
+    features = F.lit(1.0), _expected_log_count(pace), *map(F.log1p, measures)
+    described = counts.join(F.broadcast(per_quarter), "months_back")
+    return described.withColumns(dict(zip(FEATURES, features, strict=True)))
+
+
+def _expected_log_count(rate: Column) -> Column:
+    """Approximate the mean of ``log(1 + n)`` for a Poisson count ``n``, to second order."""
+    return F.log1p(rate) - rate / (2 * (1 + rate) ** 2)
