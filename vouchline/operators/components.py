@@ -6,13 +6,14 @@ hops, until no edge is left. That takes a logarithmic number of passes even for
 one for a star. A hub costs no more than other nodes, since neighbours are only ever aggregated.
 """
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.relational import lookup
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns one row per ``node`` that has a neighbour other than itself, with ``component``, the
     smallest node that it is connected to, and ``size``, the number of the component's nodes.
     """
-    remaining = _simplified(edges.toDF("left", "right"))
-    merges = []
-    for seed in count():
-        targets = materialize(_merge_targets(remaining, seed))
-        merges.append(targets)
-        remaining = _simplified(_relabel(_relabel(remaining, "left", targets), "right", targets))
-        if remaining.isEmpty():
-            break
+    merges, remaining = [], edges.toDF("left", "right")
+    with ExitStack() as stored_edges:
+        for seed in count():
+            # The edges of the pass before are released as soon as these are written.
+            with stored_edges.pop_all():
+                simple = materialized(edges.sparkSession, _simplified(remaining))
+                remaining = stored_edges.enter_context(simple)
+            if merges and remaining.isEmpty():
+                break
+            targets = materialize(_merge_targets(remaining, seed))
+            merges.append(targets)
+            remaining = _relabel(_relabel(remaining, "left", targets), "right", targets)
 
     # The later merges are the smaller ones, so they are composed first.
     labels = merges.pop()
@@ -45,7 +50,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     """Store each edge once and drop the loops."""
     proper = edges.where(F.col("left") != F.col("right"))
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(proper.select(*ends).distinct())
+    return proper.select(*ends).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
