@@ -5,6 +5,7 @@ All addresses, payloads and messages here, the corrupt ones included, are made u
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from hashlib import md5
 from random import Random
 
 from tests.support.rows import event, referred_by, utc
@@ -60,6 +61,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         maker.add_run()
     for rows in maker.tables.values():
         maker.random.shuffle(rows)
+    maker.add_stored_rewards()
     return maker.tables | {"dim_products": PRODUCTS, "dim_points": POINT_RULES, "dim_credit": TIERS}
 
 
@@ -131,6 +133,18 @@ class _Maker:
                 delivered = written + timedelta(hours=self.pick(1, 24, 25))
                 self.add("reward_ledger_applied", (self.mostly(pk, "unknown"), delivered))
 
+    def add_stored_rewards(self) -> None:
+        orders = sorted({order[0] for order in self.tables["tracking_orders"]})
+        for order in self.random.sample(orders, 120):
+            award = (self.mostly(self.pick(*REFERRERS), "gone"), "monthly", self.pick(10, 50))
+            self.add("reward_awards", (order, self.email(order), None, *award, self.moment()))
+        for referrer in [*dict.fromkeys(REFERRERS), "idle", "honoured"]:
+            if self.random.random() < 0.8:
+                self.add("reward_referrers", (referrer, self.moment()))
+            for level, points, credits in self.random.sample(TIERS, self.pick(0, 1, 3)):
+                pk = md5(f"{referrer}-{level}".encode()).hexdigest()
+                self.add("reward_credits", (pk, referrer, level, points, credits, self.moment()))
+
     def add_run(self) -> None:
         name = f"run{next(self.ids)}"
         outcome = (self.pick(True, True, False, None), self.pick(1.5, None))

@@ -2,22 +2,26 @@
 
 import logging
 import shutil
+from pathlib import Path
 
 import pytest
 
-from tests.support.rows import frame, rows_of, utc, values_of
+from tests.support.rows import frame, referred_by, rows_of, utc, values_of
 from tests.support.worked_example import RUN_TIMES
 from vouchline.config import Rules
+from vouchline.operators.attribution import attribute_trials
 from vouchline.operators.run_log import run_summary, run_verdict
 from vouchline.plans.build import LedgerRefreshRefused, run_build
 from vouchline.plans.current_subscriptions import apply_load
 from vouchline.plans.daily import run_daily
 from vouchline.plans.quarantine import validate_orders
+from vouchline.plans.run_drills import log_data_processed
 from vouchline.plans.steps import BuildFailed
 from vouchline.plans.upkeep import ADOPTABLE, adopt_tables, compact_warehouse
 from vouchline.reports.ledger import store_statements
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
+from vouchline.sources.schemas import LEDGER, ORDERS, literal_rows
 from vouchline.sources.tables import unused_folders
 from vouchline.sources.warehouse import LAYOUT, Warehouse
 
@@ -40,6 +44,20 @@ def test_a_sound_build_logs_its_steps_and_a_summary(sources, warehouse, caplog):
     assert rows_of(summary, "is_success", "num_total", "errors") == [(1, 16, "")]
 
 
+def test_a_step_is_billed_for_what_it_read(spark, example_dir):
+    logged = {name: sizes for name, *sizes in rows_of(log_data_processed(spark, example_dir))}
+    assert {name: sizes[:2] for name, sizes in logged.items()} == {
+        "trials": [17, 14],
+        "verdicts": [14 + 17 + 20 + 15 + 4 + 15, 14],
+        "referrers": [14, 5],
+        "referrals": [14 + 2, 7],
+        "credits": [5 + 7 + 10, 7],
+        "ledger": [5 + 7 + 7, 4],
+    }
+    assert logged["trials"][2] == Path(example_dir, "tracking_orders.parquet").stat().st_size
+    assert all(billed > 0 and gigabytes == 0 for *_, billed, gigabytes in logged.values())
+
+
 def test_a_failed_key_check_withholds_its_rows_and_all_payouts(sources, warehouse, inbox):
     doubled = sources.using(dim_points=sources.point_rules.union(sources.point_rules))
     with pytest.raises(BuildFailed, match="referrals.unique: 7 failures") as failure:
@@ -51,6 +69,9 @@ def test_a_failed_key_check_withholds_its_rows_and_all_payouts(sources, warehous
     }
     assert not any(warehouse.table(name).exists() for name in ("referrals", "credits", "ledger"))
     assert inbox.take_requests() == []
+    assert rows_of(warehouse.read("failed_keys")) == [
+        (RUN_TIMES[3], "referrals", "unique", order, 2) for order in "1 16 17 3 5 7 9".split()
+    ]
     verdict = run_verdict(warehouse.read("runs"), warehouse.read("run_results"))
     assert rows_of(verdict, "raises", "blocks_delivery") == [(True, True)]
 
@@ -97,6 +118,14 @@ def test_the_ledger_takes_no_entries_out_of_order(sources, warehouse):
     assert warehouse.read("ledger").count() == 3
 
 
+def test_a_later_entry_of_another_referrer_stops_nothing(spark, sources, warehouse):
+    entry = ("k1", "unrelated", 1, 0, 1, 1, 0, 1, RUN_TIMES[2])
+    warehouse.table("ledger").append(literal_rows(spark, LEDGER, [entry]))
+    run_build(sources.as_of(RUN_TIMES[1]), warehouse, RUN_TIMES[1])
+    ledger = spark.read.parquet(f"{warehouse.root}/marts/ledger")
+    assert values_of(ledger, "referrer_id") == ["R1", "R2", "R4", "unrelated"]
+
+
 def test_a_foreign_ledger_is_brought_up_to_date_once(spark, messy_dir, warehouse):
     sources = Sources(spark, messy_dir)
     warehouse.table("ledger").replace(sources.ledger)
@@ -129,13 +158,12 @@ def test_adopted_and_compacted_tables_are_not_paid_again(spark, sources, warehou
     run_daily(sources.as_of(RUN_TIMES[2]), former, inbox.receiver(), RUN_TIMES[2])
     inbox.take_requests()
     exports = {name: former.read(name).drop("is_blocked", "is_paid") for name in ADOPTABLE}
-    adopt_tables(warehouse, exports)
-    with pytest.raises(ValueError, match="already has a ledger"):
-        adopt_tables(warehouse, exports)
+    assert adopt_tables(warehouse, exports)
     run_daily(sources, warehouse, inbox.receiver(), RUN_TIMES[3])
     assert inbox.take_records() == [("R1", 0, 1000, 6000)]
 
     stored = {name: rows_of(warehouse.read(name)) for name in LAYOUT}
+    assert not adopt_tables(warehouse, exports)
     compact_warehouse(warehouse)
     unused = unused_folders(Folder(spark, warehouse.root))
     assert unused
@@ -149,13 +177,24 @@ def test_adopted_and_compacted_tables_are_not_paid_again(spark, sources, warehou
 
 def test_every_distinct_order_is_stored_whole_and_once(spark, messy_dir, folder):
     orders = Sources(spark, messy_dir).orders
-    stored = validate_orders(orders, folder).read()
+    stored = validate_orders(orders, folder / "orders").read()
     assert rows_of(stored, *orders.columns) == rows_of(orders.distinct())
 
 
+def test_an_event_with_text_after_it_is_quarantined_and_starts_no_trial(spark, folder):
+    # These corrupt events are made up for the test.
+    sound = referred_by("R1")
+    events = [sound + ',"event":"purchase"', sound + ',"complete":true} junk', '{},"value":' + sound]
+    at = RUN_TIMES[1]
+    rows = [(n, f"{n}@example.com", at.replace(tzinfo=None), "100", e, at) for n, e in enumerate(events)]
+    orders = literal_rows(spark, ORDERS, rows)
+    assert values_of(validate_orders(orders, folder / "orders").read(), "reason") == ["bad_json"] * 3
+    assert attribute_trials(orders).isEmpty()
+
+
 def test_an_old_load_of_subscriptions_changes_nothing(spark, messy_dir, folder):
     sources = Sources(spark, messy_dir)
-    first = sources.as_of(RUN_TIMES[4]).history
+    first, folder = sources.as_of(RUN_TIMES[4]).history, folder / "subscriptions"
     apply_load(first, folder, load=1)
     current = rows_of(apply_load(sources.history, folder, load=2).read())
     assert rows_of(apply_load(sources.history, folder, load=2).read()) == current
@@ -164,6 +203,7 @@ def test_an_old_load_of_subscriptions_changes_nothing(spark, messy_dir, folder):
 
 def test_statements_are_replaced_month_by_month(spark, messy_dir, folder):
     ledger = Sources(spark, messy_dir).ledger
-    first = store_statements(ledger, folder).read()
-    assert all("/statement_month=20" in path for path in first.inputFiles())
-    assert rows_of(store_statements(ledger, folder).read()) == rows_of(first)
+    first = rows_of(store_statements(ledger, folder / "statements").read())
+    second = store_statements(ledger, folder / "statements").read()
+    assert all("/statement_month=20" in path for path in second.inputFiles())
+    assert rows_of(second) == first

@@ -63,7 +63,7 @@ def test_a_stream_catches_up_and_stops(spark, example_dir, tmp_path):
     write_table(tmp_path / "in" / "subscription_item" / "0.parquet", "subscription_item", items)
     folders = ["--landing", f"{tmp_path}/in", "--state", f"{tmp_path}/state"]
     assert cli.main(["stream", "plans", "--sources", example_dir, *folders]) == 0
-    assert spark.read.parquet(f"{tmp_path}/state/plans/0*").count() == 17
+    assert spark.read.parquet(f"{tmp_path}/state/plans").count() == 17
 
 
 def test_a_warehouse_is_adopted_compacted_and_listed(spark, warehouse, tmp_path, capsys):
@@ -75,5 +75,5 @@ def test_a_warehouse_is_adopted_compacted_and_listed(spark, warehouse, tmp_path,
     warehouse.table("ledger").append(warehouse.read("ledger"))
     assert cli.main(["compact", "--warehouse", warehouse.root]) == 0
     assert cli.main(["unused", warehouse.root]) == 0
-    unused = [line.partition("/marts/")[2] for line in capsys.readouterr().out.splitlines()]
-    assert unused == ["ledger/000001-full", "ledger/000002-added"]
+    unused = [line.partition("/marts/_retired/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert [name.partition("-")[0] for name in unused] == ["credits", "ledger", "referrals", "referrers"]

@@ -9,6 +9,7 @@ from tests.support.sql import assert_matches, query
 from vouchline.definitions import definition
 from vouchline.plans import (
     backfill,
+    change_drills,
     current_subscriptions,
     delivery_drills,
     quarantine,
@@ -24,15 +25,13 @@ from vouchline.reports import (
     referrers,
     runs,
     source_quality,
+    stored_state,
     tiers,
     verdicts,
 )
 from vouchline.streaming.awards import stream_award_credits
-from vouchline.streaming.orders import (
-    stream_attribute_trials,
-    stream_referral_bursts,
-    stream_referred_order_counts,
-)
+from vouchline.streaming.bursts import stream_referral_bursts
+from vouchline.streaming.orders import stream_attribute_trials, stream_referred_order_counts
 from vouchline.streaming.runs import stream_step_health
 from vouchline.streaming.subscriptions import stream_latest_plan
 from vouchline.streaming.verdicts import stream_classify_trials
@@ -43,6 +42,7 @@ DEFINITIONS = {
     run_drills.consecutive_daily_runs: "yearly_ledger",
     run_drills.restart_interrupted_build: "holdings_after_restart",
     run_drills.full_refresh_keep_ledger: "rebuilt_and_ledger_totals",
+    change_drills.adopt_existing_program: "payouts_after_adoption",
     stages.attribute_trials: "trials",
     stages.build_subscriptions: "subscription_versions",
     stages.classify_trials: "classified_trials",
@@ -92,6 +92,7 @@ DEFINITIONS = {
     ledger.monthly_ledger_statements: "monthly_statements",
     ledger.payout_backlog_aging: "backlog_ages",
     ledger.acknowledgement_audit: "acknowledgement_findings",
+    stored_state.stored_rewards_audit: "stored_state_findings",
     source_quality.check_unique_keys: "repeated_keys",
     source_quality.check_not_null_keys: "missing_values",
     source_quality.source_orphans: "orphan_counts",

@@ -115,6 +115,31 @@ def test_a_request_whose_answer_was_lost_is_repeated_unchanged(warehouse, enter,
     assert acknowledged(warehouse) == ["k1", "k2"]
 
 
+def test_a_request_that_timed_out_is_repeated_unchanged_until_accepted(warehouse, enter, inbox):
+    def times_out(request: Request) -> int:
+        raise TimeoutError("no reply")
+
+    enter(("k1", "R1", 1, 10, 10))
+    with pytest.raises(DeliveryFailed):
+        deliver_payouts(warehouse, inbox.receiver(times_out), NOW)
+    (doubtful,) = inbox.take_requests()
+    enter(("k2", "R1", 2, 5, 15))
+    with pytest.raises(DeliveryFailed):
+        deliver_payouts(warehouse, inbox.receiver(503), NOW)
+    assert inbox.take_requests() == [doubtful]
+    assert deliver_payouts(warehouse, inbox.receiver(), NOW) == 2
+    (newer,) = set(inbox.take_requests()) - {doubtful}
+    assert '"credits":200,"points":5' in newer.body and acknowledged(warehouse) == ["k1", "k2"]
+
+
+def test_a_backlog_of_any_size_is_one_request_by_default(spark, warehouse, inbox):
+    ledger = spark.range(100_001).selectExpr(
+        "string(id) AS pk", "pk AS referrer_id", "1L AS credits", "1L AS points", "1L AS points_agg_new"
+    )
+    assert deliver_payouts(warehouse, inbox.receiver(), NOW, ledger=ledger) == 1
+    assert len(inbox.take_records()) == 100_001
+
+
 def test_speculative_tasks_are_refused(spark, warehouse, enter, inbox):
     enter(("k1", "R1", 1, 1, 1))
     with (

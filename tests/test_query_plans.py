@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from vouchline.operators.awards import earned_credits, total_points
+from vouchline.operators.eligibility import judge_trials, with_match_facts
 from vouchline.operators.relational import lookup
 from vouchline.plans.program import Program
 from vouchline.session import changed_settings
+from vouchline.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -44,9 +46,17 @@ def test_verdicts_read_each_source_once_and_only_what_they_need(program, plan_of
     assert not re.search(r"\) Exchange\nInput.*\bjson#", plan)
 
 
+def test_the_stored_verdicts_shuffle_the_raw_event_once(program, plan_of):
+    plan = plan_of(judge_trials(materialize(program.trials), program.billed_subscriptions))
+    shuffles = re.findall(r"\) Exchange\nInput(.*)\nArguments: (.*)", plan)
+    assert sum("json#" in columns for columns, _ in shuffles) == 1
+    assert sum("product#" not in keys for _, keys in shuffles) == 9
+
+
 def test_unmatched_trials_are_not_shuffled_to_one_task(program, plan_of):
+    ends = program.sources.history.selectExpr("id AS billing_subscription_id", "canceled_at")
     salted = "hashpartitioning.*billing_subscription_id.*id_tracking_order"
-    assert re.search(salted, plan_of(program.verdicts))
+    assert re.search(salted, plan_of(with_match_facts(program.verdicts, ends)))
 
 
 def test_credits_need_no_nested_loop_and_no_python(program, plan_of):

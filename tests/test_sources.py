@@ -11,10 +11,11 @@ from vouchline.config import DEVELOPMENT, Target
 from vouchline.plans.reward_rules import list_reward_rules, load_reward_rules
 from vouchline.plans.steps import BuildFailed
 from vouchline.session import changed_settings
+from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import INT, STRING, schema
 from vouchline.sources.scratch import materialize, materialized, scratch_folder
-from vouchline.sources.tables import ADDED, FULL, Table, UpsertTable, unused_folders
+from vouchline.sources.tables import Table, unused_folders
 
 PAIRS = schema(key=STRING, value=INT)
 POINTS_CSV = 'sub_category,points\n97 membership,1000\n" café, ""plus"" ",3000\n"",1'
@@ -26,6 +27,18 @@ def pairs(spark):
     return lambda *rows: frame(spark, "key string, value int", rows)
 
 
+@pytest.fixture
+def table(folder) -> Table:
+    return Table(folder / "pairs", PAIRS)
+
+
+def published(table: Table) -> list[tuple]:
+    """Read a table as any other tool would, and require the library to see the same."""
+    plain = rows_of(table.folder.spark.read.parquet(table.folder.path).drop("load"))
+    assert rows_of(table.read()) == plain
+    return plain
+
+
 @pytest.fixture
 def seeds(spark, tmp_path) -> Sources:
     (tmp_path / "points.csv").write_bytes(POINTS_CSV.encode())
@@ -92,50 +105,52 @@ def test_a_bad_seed_fails_and_leaves_the_old_rules(seeds, warehouse, tmp_path, b
     assert values_of(warehouse.read("dim_credit"), "level") == [1, 10]
 
 
-def test_an_empty_table_differs_from_a_missing_one(folder, pairs):
-    table = Table(folder, PAIRS)
+def test_an_empty_table_differs_from_a_missing_one(table, pairs):
     assert not table.exists() and table.read().schema == PAIRS
     table.append(pairs())
-    assert table.exists() and table.read().isEmpty()
+    assert table.exists() and published(table) == []
 
 
-def test_a_table_can_be_replaced_from_its_own_rows(folder, pairs):
-    table = Table(folder, PAIRS)
+def test_a_table_can_be_replaced_from_its_own_rows(spark, folder, table, pairs):
     table.append(pairs(("a", 1)))
     table.append(pairs(("b", 2)))
-    before = table.read()
-    table.replace(before.selectExpr("key", "value * 10 AS value"))
+    table.replace(table.read().selectExpr("key", "value * 10 AS value"))
     table.append(pairs(("c", 3)))
-    assert rows_of(table.read()) == [("a", 10), ("b", 20), ("c", 3)]
-    assert rows_of(before) == [("a", 1), ("b", 2)]
+    assert published(table) == [("a", 10), ("b", 20), ("c", 3)]
+    assert rows_of(spark.read.parquet(*unused_folders(folder)).drop("load")) == [("a", 1), ("b", 2)]
 
 
-def test_what_a_dead_job_wrote_never_counts(folder, pairs):
-    table = Table(folder / "pairs", PAIRS)
+def test_staged_rows_count_only_once_they_are_published(folder, table, pairs):
     table.append(pairs(("a", 1)))
-    abandoned = [table.stage(pairs(("b", 2)), label) for label in (ADDED, FULL)]
-    table.append(pairs(("b", 2)))
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert unused_folders(folder) == [f"file:{table.folder_of(load).path}" for load in abandoned]
+    with table.staged(pairs(("b", 2))) as load:
+        assert rows_of(load.table.read()) == [("b", 2)] and published(table) == [("a", 1)]
+    assert published(table) == [("a", 1)] and unused_folders(folder) == []
+
+
+@pytest.mark.parametrize(("moves", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_replacement_that_dies_leaves_one_whole_version(table, pairs, monkeypatch, moves, survivor):
+    move, allowed = Folder.move_to, iter(range(moves))
+
+    def dying(source: Folder, destination: Folder) -> None:
+        if next(allowed, None) is None:
+            raise OSError("killed on purpose")
+        move(source, destination)
+
+    table.append(pairs(("old", 1)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Folder, "move_to", dying)
+        table.replace(pairs(("new", 1)))
+    table.append(pairs(("later", 2)))
+    assert published(table) == [("later", 2), (survivor, 1)]
+    table.replace(pairs(("last", 3)))
+    assert published(table) == [("last", 3)]
 
 
-def test_a_labelled_load_is_added_once_even_after_compaction(folder, pairs):
-    table = Table(folder, PAIRS)
+def test_a_named_load_is_added_once(table, pairs):
     table.append(pairs(("a", 1)))
-    first = table.append_once(pairs(("b", 2)), "batch-7")
-    table.compact()
-    assert table.append_once(pairs(("b", 3)), "batch-7") == first
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-
-
-def test_upserts_insert_update_and_remove(folder, pairs):
-    table = UpsertTable(folder, PAIRS, ["key"], compact_every=2)
-    table.upsert(pairs(("a", 1), ("b", 1), ("c", 1), (None, 1)), revision=1)
-    for _ in range(2):
-        table.upsert(pairs(("a", None), (None, 2)), revision=2, remove=pairs(("a", 1), ("b", 1)))
-        assert rows_of(table.read()) == [(None, 2), ("a", None), ("c", 1)]
-    table.upsert(pairs(("b", 3)), revision=3)
-    assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 3), ("c", 1)]
+    for value in (2, 3):
+        assert rows_of(table.append_once(pairs(("b", value)), "batch-7")) == [("b", 2)]
+    assert published(table) == [("a", 1), ("b", 2)]
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark, pairs, tmp_path):

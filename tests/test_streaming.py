@@ -1,20 +1,28 @@
 """Streaming results do not depend on arrival order, batch boundaries, crashes or restarts."""
 
+from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.messy import messy_tables
-from tests.support.rows import referred_by, rows_of, utc, values_of, write_table
+from tests.support.rows import referred_by, rows_of, utc, values_of, write_sources, write_table
 from tests.support.sql import assert_matches, query
+from vouchline.config import Lookback, Rules
+from vouchline.plans.program import Program
 from vouchline.sources.inputs import Sources
+from vouchline.sources.receivers import echo_receiver
 from vouchline.streaming.awards import CreditStream, PointStream, stream_award_points
-from vouchline.streaming.orders import BurstStream, HourlyCountStream, TrialStream
+from vouchline.streaming.bursts import BurstStream
+from vouchline.streaming.job import Step
+from vouchline.streaming.orders import HourlyCountStream, TrialStream
 from vouchline.streaming.payouts import PayoutStream, stream_deliver_payouts
+from vouchline.streaming.replay import replay
 from vouchline.streaming.runs import StepHealthStream
 from vouchline.streaming.subscriptions import PlanStream
-from vouchline.streaming.verdicts import VerdictStream
+from vouchline.streaming.verdicts import LIVE_VERDICTS, VerdictStream
 
 FINAL_TABLES = {
     TrialStream: "FROM {live_trials}",
@@ -38,28 +46,104 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("job_type", FINAL_TABLES)
-def test_random_arrival_with_compaction_and_a_crash_before_a_commit(
-    spark, messy_dir, folder, land, monkeypatch, job_type
+def test_random_arrival_and_a_crash_before_a_commit_of_every_step(
+    spark, messy_dir, folder, tmp_path, land, job_type
 ):
-    monkeypatch.setattr("vouchline.streaming.job.MAX_LOADS", 1)
+    crashed = set()
 
-    class Crashing(job_type):
-        def store(self, batch, batch_id):
-            super().store(batch, batch_id)
-            if batch_id == 1:
+    def crashing_once(step: Step) -> Step:
+        def store(batch, batch_id):
+            step.store(batch, batch_id)
+            if batch_id == 1 and step.name not in crashed:
+                crashed.add(step.name)
                 raise RuntimeError("crashed on purpose")
 
+        return Step(step.name, step.rows, store)
+
+    class Crashing(job_type):
+        def steps(self, *streams):
+            return map(crashing_once, super().steps(*streams))
+
+    def catches_up() -> bool:
+        try:
+            Crashing(sources, folder / "job").run(folder / "landing")
+        except StreamingQueryException as failure:
+            assert "crashed on purpose" in str(failure)
+            return False
+        return True
+
     tables, sources = messy_tables(seed=1), Sources(spark, messy_dir)
     for name in job_type.streamed:
         Random(name).shuffle(tables[name])
-        for part in range(3):
+    for part in range(3):
+        for name in job_type.streamed:
             land(name, tables[name][part::3])
-
-    with pytest.raises(StreamingQueryException, match="crashed on purpose"):
-        Crashing(sources, folder / "job").start(folder / "landing", max_files=1).awaitTermination()
-    job = job_type(sources, folder / "job")
-    job.start(folder / "landing", max_files=1).awaitTermination()
-    assert_matches(job.read().drop("invoice_id"), messy_dir, FINAL_TABLES[job_type])
+        assert any(catches_up() for _ in range(4))
+
+    result = job_type(sources, folder / "job").read()
+    assert_matches(result.drop("invoice_id"), messy_dir, FINAL_TABLES[job_type])
+    assert crashed == {checkpoint.name for checkpoint in tmp_path.glob("job/checkpoints/*")}
+    for state in tmp_path.glob("job/checkpoints/*/state"):
+        assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
+
+
+def test_streamed_verdicts_follow_the_chosen_lookback_rule(spark, messy_dir, folder):
+    sources, rules = Sources(spark, messy_dir), Rules(lookback=Lookback.RECENT)
+    streamed = replay(VerdictStream(sources, folder, rules), parts=2)
+    assert rows_of(streamed) == rows_of(Program(sources, rules).verdicts, *LIVE_VERDICTS.names)
+
+
+def sign_ups(numbers: range) -> dict[str, list[tuple]]:
+    """Make up one paid, referred sign-up and one ledger row every four hours."""
+    times = {n: utc("2024-01-01 09:00") + timedelta(hours=4 * n) for n in numbers}
+    local = {n: at.replace(tzinfo=None) - timedelta(hours=7) for n, at in times.items()}
+    makers = {
+        "tracking_orders": lambda n: (n, f"{n}@example.com", local[n], "100", referred_by("R")),
+        "billing_customer": lambda n: (f"c{n}", f"{n}@example.com"),
+        "subscription_history": lambda n: (f"s{n}", f"c{n}", times[n], None, None),
+        "subscription_item": lambda n: (f"i{n}", f"s{n}", "plan", times[n]),
+        "invoice": lambda n: (f"in{n}", f"s{n}", "paid", Decimal(97), times[n]),
+        "reward_ledger": lambda n: (f"k{n}", "R", 1, 0, 1, 1, 0, 1),
+    }
+    return {name: [(*make(n), times[n]) for n in numbers] for name, make in makers.items()}
+
+
+def records_read(spark, after_stage: int = -1) -> tuple[int, int]:
+    """Return the latest stage of the application, and the records read from files since another."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    latest, records = after_stage, 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > after_stage:
+        latest, records = max(latest, stage.stageId()), records + stage.inputRecords()
+        if after_stage < 0:
+            break
+    return latest, records
+
+
+@pytest.mark.parametrize("job_type", [VerdictStream, BurstStream, CreditStream, PayoutStream])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(
+    spark, folder, tmp_path, land, job_type
+):
+    rules = {
+        "dim_products": [("plan", "monthly", "subscription")],
+        "dim_points": [("monthly", 1)],
+        "dim_credit": [(1, 50, 5)],
+    }
+    sources = Sources(spark, write_sources(tmp_path / "sources", sign_ups(range(1010)) | rules))
+    job = job_type(sources, folder / "job", *[echo_receiver()] * (job_type is PayoutStream))
+
+    def reads_for(numbers: range) -> int:
+        for name in job.streamed:
+            land(name, sign_ups(numbers)[name])
+        before, _ = records_read(spark)
+        job.run(folder / "landing")
+        return records_read(spark, after_stage=before)[1]
+
+    parts = range(100), range(100, 105), range(105, 1005), range(1005, 1010)
+    _, early, _, late = map(reads_for, parts)
+    assert 0 < early and late < early + 200
 
 
 def test_a_late_order_unites_two_bursts(spark, empty_dir, folder, land):
@@ -71,7 +155,7 @@ def test_a_late_order_unites_two_bursts(spark, empty_dir, folder, land):
         ]
         land("tracking_orders", orders)
         job = BurstStream(Sources(spark, empty_dir), folder / "job")
-        job.start(folder / "landing").awaitTermination()
+        job.run(folder / "landing")
         return rows_of(job.read(), "burst_start", "order_count")
 
     first, second = utc("2025-01-01 10:41"), utc("2025-01-01 11:05")
@@ -102,7 +186,7 @@ def test_a_refusal_stops_the_payout_stream_until_it_is_restarted(
 ):
     def run(status: int) -> PayoutStream:
         job = PayoutStream(Sources(spark, empty_dir), folder / "job", inbox.receiver(status))
-        job.start(folder / "landing").awaitTermination()
+        job.run(folder / "landing")
         return job
 
     entry = ("k1", "R1", 1, 0, 1, 10, 0, 10, utc("2025-01-01"))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from vouchline.config import DEFAULT_RULES, DEVELOPMENT, PRODUCTION, Lookback, Rules
 from vouchline.plans.build import TABLES, LedgerRefreshRefused, run_build
 from vouchline.plans.daily import run_daily
-from vouchline.plans.delivery import MAX_RECORDS_PER_REQUEST, DeliveryFailed, deliver_payouts
+from vouchline.plans.delivery import DeliveryFailed, deliver_payouts
 from vouchline.plans.steps import BuildFailed
 from vouchline.plans.upkeep import ADOPTABLE, adopt_tables, compact_warehouse
 from vouchline.session import open_session
@@ -24,7 +24,8 @@ from vouchline.sources.receivers import HttpReceiver
 from vouchline.sources.tables import unused_folders
 from vouchline.sources.warehouse import Warehouse
 from vouchline.streaming.awards import CreditStream, PointStream
-from vouchline.streaming.orders import BurstStream, HourlyCountStream, TrialStream
+from vouchline.streaming.bursts import BurstStream
+from vouchline.streaming.orders import HourlyCountStream, TrialStream
 from vouchline.streaming.payouts import PayoutStream
 from vouchline.streaming.runs import StepHealthStream
 from vouchline.streaming.subscriptions import PlanStream
@@ -119,7 +120,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type = STREAMS[options.name]
     setting = _receiver() if job_type is PayoutStream else _rules(options)
     job = job_type(_sources(spark, options), Folder(spark, options.state), setting)
-    job.start(Folder(spark, options.landing), options.interval).awaitTermination()
+    job.run(Folder(spark, options.landing), options.interval)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -220,9 +221,7 @@ def _selection_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _delivery_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--max-records", type=int, default=MAX_RECORDS_PER_REQUEST, help="referrers per request"
-    )
+    parser.add_argument("--max-records", type=int, help="referrers per request (default: all)")
 
 
 def _export_options(parser: argparse.ArgumentParser) -> None:

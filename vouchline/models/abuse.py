@@ -14,7 +14,7 @@ from vouchline.functions.times import MICROS_PER_DAY, micros_between
 from vouchline.operators.attribution import first_order_per_email
 from vouchline.operators.awards import with_points
 from vouchline.operators.bursts import find_bursts
-from vouchline.operators.eligibility import classify_trials, with_match_facts
+from vouchline.operators.eligibility import judge_trials, with_match_facts
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import numbered
 from vouchline.operators.subscriptions import current_versions
@@ -76,7 +76,7 @@ def referrer_abuse_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         program.referred_orders.select("id_tracking_order", "email", "dt", "referrer_id").distinct()
     )
     sources, trials = program.sources, first_order_per_email(referred)
-    verdicts = classify_trials(trials, program.subscriptions, sources.invoices)
+    verdicts = judge_trials(trials, program.billed_subscriptions)
     return score_abuse(referred, with_points(verdicts, sources.point_rules), sources.history)
 
 

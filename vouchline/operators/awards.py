@@ -6,7 +6,7 @@ so a refund, a later rejection or an edit of the rules takes nothing back.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions.keys import surrogate_key
@@ -60,10 +60,15 @@ def reached_tiers(totals: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def earned_credits(totals: DataFrame, tiers: DataFrame) -> DataFrame:
     """Return one keyed row per referrer and reached tier. ``points`` is the tier's threshold."""
-    pk = surrogate_key(F.col("referrer_id"), F.col("level")).alias("pk")
+    pk = credit_key().alias("pk")
     return reached_tiers(totals, tiers).select(pk, "referrer_id", "level", "points", "credits")
 
 
+def credit_key() -> Column:
+    """The key under which a ``referrer_id`` is credited for a ``level``, once."""
+    return surrogate_key(F.col("referrer_id"), F.col("level"))
+
+
 def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
     """Add ``row_load_date_time``, the time of the run that stores the rows."""
     return rows.withColumn("row_load_date_time", instant(run_at))

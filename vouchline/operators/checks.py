@@ -18,12 +18,25 @@ def check_not_null(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNull())
 
 
+def failed_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Return what fails either check: ``check_name``, ``key_value`` as text, and its ``copies``."""
+    missing = F.col(key).isNull()
+    return (
+        _copies(rows, key)
+        .where(missing | (F.col("copies") > 1))
+        .select(
+            F.when(missing, "not_null").otherwise("unique").alias("check_name"),
+            F.col(key).cast("string").alias("key_value"),
+            "copies",
+        )
+    )
+
+
 def key_failures(rows: DataFrame, key: str) -> DataFrame:
     """Count the failures of both checks in one pass: one row, with a column per check."""
-    missing = F.col(key).isNull()
-    return _copies(rows, key).agg(
-        F.count_if(~missing & (F.col("copies") > 1)).alias("unique"),
-        total_if(missing, "copies").alias("not_null"),
+    return failed_keys(rows, key).agg(
+        F.count("key_value").alias("unique"),
+        total_if(F.isnull("key_value"), "copies").alias("not_null"),
     )
 
 

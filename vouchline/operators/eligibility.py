@@ -1,9 +1,9 @@
 """Eligibility: whether a trial earns its referrer a reward, and if not, why.
 
 A trial qualifies if its email took out an eligible subscription on the same day, paid for it, and
-had no earlier subscription that blocks. Subscriptions are reduced to one row per email and
-invoices to one row per subscription before they meet the trials, so no join fans out, not even
-for a placeholder address or a house account.
+had no earlier subscription that blocks. Subscriptions, with their payments, are reduced to one row
+per email before they meet the trials. So the trials are shuffled once, and no join fans out, not
+even for a placeholder address or a house account.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from vouchline.config import DEFAULT_RULES, Lookback, Rules
 from vouchline.functions.times import newest_first, utc_day
 from vouchline.operators.relational import lookup_sparse
-from vouchline.operators.subscriptions import first_payments, qualifying_invoices
 
 # The reasons for which a trial is rejected, in the order in which they are tested.
 RECENT_SUBSCRIPTION = "recent_subscription"
@@ -20,7 +19,7 @@ NO_MATCHING_SUBSCRIPTION = "no_matching_subscription"
 NO_GOOD_PAYMENT = "no_good_payment"
 REJECTION_REASONS = (RECENT_SUBSCRIPTION, NO_MATCHING_SUBSCRIPTION, NO_GOOD_PAYMENT)
 
-# What a verdict shows of the matched subscription. The order also breaks ties between candidates.
+# What a verdict shows of the matched subscription.
 MATCH_COLUMNS = (
     "billing_subscription_id",
     "customer_id",
@@ -28,40 +27,39 @@ MATCH_COLUMNS = (
     "product",
     "subscription_created",
 )
+PAYMENT_COLUMNS = ("first_paid", "is_paid")
 
 
-def classify_trials(
-    trials: DataFrame, subscriptions: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES
+def judge_trials(
+    trials: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give each trial its verdict. See :func:`match_trials` and :func:`judge` for the columns.
+    """Give each trial the columns of :func:`match_trials` and of :func:`with_verdict`.
 
-    ``subscriptions`` are merged and described versions, as ``Program.subscriptions`` makes them.
+    ``subscriptions`` are merged versions with payments, like ``Program.billed_subscriptions``.
     """
-    payments = first_payments(qualifying_invoices(invoices, rules))
-    return judge(match_trials(trials, subscriptions, rules), payments)
+    return with_verdict(match_trials(trials, subscriptions, rules))
 
 
 def match_trials(
     trials: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add to each trial the :data:`MATCH_COLUMNS`, null without a match, and ``is_blocked``."""
+    """Add to each trial the :data:`MATCH_COLUMNS`, null without a match, and ``is_blocked``.
+
+    If the subscriptions have :data:`PAYMENT_COLUMNS`, those of the match are added too.
+    """
     day = utc_day(F.col("dt"))
     findings = {
         "match": match_on(day),
         "is_blocked": is_blocked(day, F.lit(rules.lookback_months), rules.lookback),
     }
     found = with_calendar(trials, subscriptions).withColumns(findings)
-    match_columns = [f"match.{column}" for column in MATCH_COLUMNS]
-    return found.selectExpr(*trials.columns, *match_columns, "is_blocked")
-
+    shown = MATCH_COLUMNS + (PAYMENT_COLUMNS if _have_payments(subscriptions) else ())
+    return found.selectExpr(*trials.columns, *(f"match.{name}" for name in shown), "is_blocked")
 
-def judge(matched: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add ``first_paid``, ``is_paid``, ``is_good_referral`` and ``rejection_reason``.
 
-    The match was chosen before payments are looked at: an open, unpaid subscription beats a
-    cancelled, paid one, and the trial is then rejected.
-    """
-    is_paid = F.col("is_paid").isNotNull()
+def with_verdict(matched: DataFrame) -> DataFrame:
+    """Add ``is_good_referral`` and ``rejection_reason``. Without a match, ``is_paid`` becomes false."""
+    is_paid = F.col("is_paid").eqNullSafe(True)
     is_matched = F.col("billing_subscription_id").isNotNull()
     reason = rejection_reason(F.col("is_blocked"), is_matched, is_paid)
     verdict = {
@@ -69,7 +67,26 @@ def judge(matched: DataFrame, payments: DataFrame) -> DataFrame:
         "is_good_referral": reason.isNull().cast("int"),
         "rejection_reason": reason,
     }
-    return with_match_facts(matched, payments).withColumns(verdict)
+    return matched.withColumns(verdict)
+
+
+def candidate(with_payment: bool) -> Column:
+    """Describe an eligible subscription version so that the least of several is the best match.
+
+    That is the one which ends last, then the newest. Payments come after the subscription's id, so
+    they play no part in the choice: an open, unpaid subscription beats a cancelled, paid one. Of
+    two states of one subscription, that with the earlier payment is the lesser.
+    """
+    fields = [
+        newest_first(F.col("ref_date")).alias("end_rank"),
+        newest_first(F.col("created")).alias("start_rank"),
+        *MATCH_COLUMNS[:-1],
+        F.col("created").alias("subscription_created"),
+    ]
+    if with_payment:
+        payment_rank = F.when(F.isnotnull("first_paid"), 0).when(F.col("is_paid"), 1).otherwise(2)
+        fields += [payment_rank.alias("payment_rank"), *PAYMENT_COLUMNS]
+    return F.when(F.col("is_good_subscription"), F.struct(*fields))
 
 
 def with_match_facts(matched: DataFrame, facts: DataFrame) -> DataFrame:
@@ -81,22 +98,16 @@ def with_calendar(trials: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add ``calendar``: one entry for each day on which the trial's email began subscriptions.
 
     An entry has the ``day``, the ``first_end`` and ``last_end`` of those subscriptions, and the
-    ``match`` among the eligible ones: that which ends last, then the newest. So the array is
-    bounded by the number of days, however many subscriptions an email has. A trial without an
-    email gets the calendar of the subscriptions without one.
+    best :func:`candidate` among them as ``match``. So the array is bounded by the number of days,
+    however many subscriptions an email has. A trial without an email gets the calendar of the
+    subscriptions without one.
     """
-    candidate = F.struct(
-        newest_first(F.col("ref_date")).alias("end_rank"),
-        newest_first(F.col("subscription_created")).alias("start_rank"),
-        *MATCH_COLUMNS,
-    )
     calendars = (
-        subscriptions.withColumnRenamed("created", "subscription_created")
-        .groupBy("email", utc_day(F.col("subscription_created")).alias("day"))
+        subscriptions.groupBy("email", utc_day(F.col("created")).alias("day"))
         .agg(
             utc_day(F.min("earliest_ref_date")).alias("first_end"),
             utc_day(F.max("ref_date")).alias("last_end"),
-            F.min(F.when(F.col("is_good_subscription"), candidate)).alias("match"),
+            F.min(candidate(_have_payments(subscriptions))).alias("match"),
         )
         .groupBy(F.struct("email").alias("person"))
         .agg(F.collect_list(F.struct("day", "first_end", "last_end", "match")).alias("calendar"))
@@ -152,3 +163,7 @@ def verdict_counts() -> list[Column]:
         F.count_if(reason.isNull()).alias("good"),
         *(F.count_if(reason == name).alias(name) for name in REJECTION_REASONS),
     ]
+
+
+def _have_payments(subscriptions: DataFrame) -> bool:
+    return set(PAYMENT_COLUMNS) <= set(subscriptions.columns)

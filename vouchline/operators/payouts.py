@@ -23,8 +23,10 @@ def payout_records(pending: DataFrame) -> DataFrame:
     return pending.groupBy(F.col("referrer_id").alias("affiliate_code")).agg(*_record_amounts())
 
 
-def assign_batches(pending: DataFrame, max_records: int) -> DataFrame:
-    """Add ``batch_id``, cutting the sorted referrers into runs of ``max_records``, from 0."""
+def assign_batches(pending: DataFrame, max_records: int | None) -> DataFrame:
+    """Add ``batch_id``, from 0: one batch, or the sorted referrers in runs of ``max_records``."""
+    if max_records is None:
+        return pending.withColumn("batch_id", F.lit(0))
     if max_records < 1:
         raise ValueError("A request must have room for at least one record")
     referrers = numbered(pending.select("referrer_id").distinct(), [], ["referrer_id"], "position")

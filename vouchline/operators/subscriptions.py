@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.functions.keys import surrogate_key
-from vouchline.functions.times import instant, utc_day
-from vouchline.operators.relational import first_per_key, lookup, repeat_rows
+from vouchline.functions.times import instant, newest_first, utc_day
+from vouchline.operators.relational import first_per_key, lookup, repeat_rows, union_all
 
 # The end that stands in for "not cancelled" wherever ends are compared.
 OPEN_END = datetime(9000, 12, 31, tzinfo=UTC)
@@ -72,15 +72,15 @@ def describe_versions(
     customers: DataFrame,
     products: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    invoices: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest plan as ``product``, ``email``, ``sub_category`` and ``is_good_subscription``.
 
     A subscription without items is left out. A plan is eligible if it is among ``products``, and a
-    version appears once for each row that lists its plan there.
+    version appears once for each row that lists its plan there. Given ``invoices``, ``is_paid``
+    and ``first_paid`` are added too.
     """
-    plans = latest_items(items).selectExpr(
-        "subscription_id AS billing_subscription_id", "plan_id AS product"
-    )
+    plans = _plans(items) if invoices is None else _plans_and_payments(items, invoices, rules)
     eligible = products.selectExpr("product", "sub_category", "true AS is_good_subscription")
     versions = lookup(versions, plans, "billing_subscription_id", "inner")
     versions = lookup(versions, customer_emails(customers, rules), "customer_id")
@@ -139,3 +139,27 @@ def first_payments(qualifying: DataFrame) -> DataFrame:
     return qualifying.groupBy("billing_subscription_id").agg(
         F.min("due_date").alias("first_paid"), F.lit(True).alias("is_paid")
     )
+
+
+def _plans(items: DataFrame) -> DataFrame:
+    return latest_items(items).selectExpr(
+        "subscription_id AS billing_subscription_id", "plan_id AS product"
+    )
+
+
+def _plans_and_payments(items: DataFrame, invoices: DataFrame, rules: Rules) -> DataFrame:
+    """Reduce items and invoices in one aggregate, so that payments cost no join of their own."""
+    item = F.struct(newest_first(F.col("created")), "plan_id").alias("item")
+    attached = items.select(F.col("subscription_id").alias("billing_subscription_id"), item)
+    payments = qualifying_invoices(invoices, rules).select("billing_subscription_id", "due_date")
+    return (
+        union_all([attached, payments])
+        .groupBy("billing_subscription_id")
+        .agg(
+            F.min("item").alias("latest"),
+            F.bool_or(F.isnull("item")).alias("is_paid"),
+            F.min("due_date").alias("first_paid"),
+        )
+        .where("latest IS NOT NULL")
+        .selectExpr("billing_subscription_id", "latest.plan_id AS product", "is_paid", "first_paid")
+    )

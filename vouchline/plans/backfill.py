@@ -41,7 +41,7 @@ MONTHLY_RUNS = tuple(
 
 def backfill_reward_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger that 24 monthly runs would have written, stored apart from any live ledger."""
-    table = Table(scratch_folder(spark, "backfill"), REWARD_HISTORY)
+    table = Table(scratch_folder(spark, "backfill") / "history", REWARD_HISTORY)
     table.replace(Backfill(Program.open(spark, source_dir), MONTHLY_RUNS).ledger())
     return table.read()
 

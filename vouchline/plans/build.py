@@ -11,6 +11,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,15 @@ from pyspark.sql import functions as F
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.functions.times import instant
 from vouchline.operators.awards import award_credits, award_points, register_referrers
-from vouchline.operators.checks import KEY_CHECKS, key_failures
-from vouchline.operators.eligibility import classify_trials
+from vouchline.operators.checks import KEY_CHECKS, failed_keys, key_failures
+from vouchline.operators.eligibility import judge_trials
 from vouchline.operators.ledger import ledger_delta, ledger_initial, referrer_totals
 from vouchline.parallel import side_by_side
 from vouchline.plans.program import Program
 from vouchline.plans.steps import Notifier, StepResult, record_run, require_success
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import no_rows
-from vouchline.sources.tables import ADDED, FULL
+from vouchline.sources.sizes import file_bytes, row_counts
 from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ STAGES = (
 )
 TABLES = tuple(table for stage in STAGES for table in stage)
 
+# The stored tables, and the sources, that each table is made from.
 READS = {
     "verdicts": {"trials"},
     "referrers": {"trials"},
@@ -48,6 +50,18 @@ READS = {
     "credits": {"referrers", "referrals", "dim_credit"},
     "ledger": {"referrers", "referrals", "credits"},
 }
+SOURCES_READ = {
+    "dim_points": {"dim_points"},
+    "dim_credit": {"dim_credit"},
+    "trials": {"tracking_orders"},
+    "verdicts": {
+        "subscription_history",
+        "subscription_item",
+        "billing_customer",
+        "dim_products",
+        "invoice",
+    },
+}
 CHECKED_KEYS = {
     "verdicts": "id_tracking_order",
     "referrers": "referrer_id",
@@ -97,7 +111,8 @@ def run_build(
     if unknown := sorted({*select, *exclude} - set(TABLES)):
         raise ValueError(f"Unknown tables: {', '.join(unknown)}")
     started = time.monotonic()
-    steps = Build(sources, warehouse, run_at, rules, full_refresh).run(set(select) - set(exclude))
+    build = Build(sources, warehouse, run_at, rules, full_refresh)
+    steps = build.with_sizes(build.run(set(select) - set(exclude)))
     record_run(warehouse, steps, run_at, time.monotonic() - started, notify)
     return require_success(steps)
 
@@ -124,6 +139,29 @@ class Build:
                 steps += results
         return steps
 
+    def with_sizes(self, steps: list[StepResult]) -> list[StepResult]:
+        """Add to each step that stored a table the size of its whole inputs, and its new rows."""
+        stored = [step for step in steps if step.load]
+        if not stored:
+            return steps
+        inputs = [self._inputs(step.table) for step in stored]
+        outputs = [self.warehouse.table(step.table).read(step.load) for step in stored]
+        counts = iter(row_counts([*outputs, *chain(*inputs)]))
+        measured = {
+            step: replace(
+                step,
+                output_rows=output_rows,
+                input_rows=sum(islice(counts, len(read))),
+                input_bytes=sum(map(file_bytes, read)),
+            )
+            for step, read, output_rows in zip(stored, inputs, list(islice(counts, len(stored))))
+        }
+        return [measured.get(step, step) for step in steps]
+
+    def _inputs(self, name: str) -> list[DataFrame]:
+        sources = map(self.sources.as_of(None).table, SOURCES_READ.get(name, ()))
+        return [*sources, *map(self.warehouse.read, READS.get(name, ()))]
+
     def _attempt(self, name: str, unusable: set[str]) -> list[StepResult]:
         if READS.get(name, set()) & unusable:
             return [StepResult(name, "skipped"), *_skipped_checks(name)]
@@ -136,18 +174,40 @@ class Build:
     def _store(self, name: str) -> list[StepResult]:
         """Write, check and only then publish: a bad award or credit would be there for good."""
         table = self.warehouse.table(name)
-        load = table.stage(self._rows(name), ADDED if self._keeps_rows(name) else FULL)
-        folder, written = table.folder_of(load), table.read(load)
-        checks = _check_key(name, self._kept(name).union(written)) if name in CHECKED_KEYS else []
-        if any(check.failed for check in checks):
-            return [StepResult(name, "skipped", message=f"withheld: {folder.path}"), *checks]
-        table.publish(load)
-        stored = StepResult(name, "success", stored_bytes=folder.size())
-        if name == "trials" and written.isEmpty():
-            message = f"funnel {self.rules.funnel_id!r} has no referred orders"
-            stored = replace(stored, status="warn", message=message)
+        with table.staged(self._rows(name)) as load:
+            written = load.table.read()
+            checks = self._check_key(name, written) if name in CHECKED_KEYS else []
+            if any(check.failed for check in checks):
+                return [StepResult(name, "skipped", message="withheld; see failed_keys"), *checks]
+            if name == "ledger" and table.exists():
+                self._require_newest(written, table.read())
+            stored = StepResult(name, "success", load=load.name)
+            if name == "trials" and written.isEmpty():
+                message = f"funnel {self.rules.funnel_id!r} has no referred orders"
+                stored = replace(stored, status="warn", message=message)
+            table.publish(load, replacing=not self._keeps_rows(name))
         return [stored, *checks]
 
+    def _check_key(self, name: str, written: DataFrame) -> list[StepResult]:
+        """Check stored and new rows together, and keep the keys that fail for whoever repairs them."""
+        rows, key = self._kept(name).union(written), CHECKED_KEYS[name]
+        counts = key_failures(rows, key).first()
+        if any(counts):
+            origin = {"run_at": instant(self.run_at), "table_name": F.lit(name)}
+            self.warehouse.table("failed_keys").append(failed_keys(rows, key).withColumns(origin))
+        return [
+            StepResult(name, "fail", check, counts[check], f"{counts[check]} failures on {key}")
+            if counts[check]
+            else StepResult(name, "pass", check, 0)
+            for check in KEY_CHECKS
+        ]
+
+    def _require_newest(self, entries: DataFrame, ledger: DataFrame) -> None:
+        """An entry that is not its referrer's newest would be entered, and paid, by every run."""
+        not_earlier = ledger.where(F.col("row_load_date_time") >= instant(self.run_at))
+        if clash := not_earlier.join(entries, "referrer_id", "left_semi").select("referrer_id").first():
+            raise ValueError(f"{clash.referrer_id} already has entries at or after {self.run_at}")
+
     def _keeps_rows(self, name: str) -> bool:
         return name in INSERT_ONLY and not self.full_refresh
 
@@ -169,8 +229,7 @@ class Build:
             case "trials":
                 return program.trials
             case "verdicts":
-                billing = program.subscriptions, self.sources.invoices
-                return classify_trials(stored("trials"), *billing, self.rules)
+                return judge_trials(stored("trials"), program.billed_subscriptions, self.rules)
             case "referrers":
                 return register_referrers(stored("trials"), self._kept(name), self.run_at)
             case "referrals":
@@ -189,24 +248,7 @@ class Build:
         totals = referrer_totals(stored("referrers"), stored("referrals"), stored("credits"))
         if not table.exists():
             return ledger_initial(totals, self.run_at)
-        ledger = table.read()
-        new_rows = ledger_delta(totals, ledger, self.run_at)
-        # An entry that is not its referrer's newest would be entered, and paid, again by every run.
-        not_earlier = ledger.where(F.col("row_load_date_time") >= instant(self.run_at))
-        if not not_earlier.isEmpty() and not new_rows.isEmpty():
-            raise ValueError(f"The ledger already has entries at or after {self.run_at}")
-        return new_rows
-
-
-def _check_key(name: str, rows: DataFrame) -> list[StepResult]:
-    key = CHECKED_KEYS[name]
-    counts = key_failures(rows, key).first()
-    return [
-        StepResult(name, "fail", check, counts[check], f"{counts[check]} failures on {key}")
-        if counts[check]
-        else StepResult(name, "pass", check, 0)
-        for check in KEY_CHECKS
-    ]
+        return ledger_delta(totals, table.read(), self.run_at)
 
 
 def _skipped_checks(name: str) -> list[StepResult]:

@@ -4,44 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.times import instant
-from vouchline.operators.subscriptions import VERSION_ORDER, current_versions
+from vouchline.operators.subscriptions import VERSION_ORDER
 from vouchline.plans.program import EARLIER_RUN
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import HISTORY, INT, schema
 from vouchline.sources.scratch import scratch_folder
-from vouchline.sources.tables import UpsertTable
+from vouchline.sources.tables import Table
 
 CURRENT_SUBSCRIPTIONS = schema(*HISTORY, first_load=INT, last_load=INT)
 
 
-def changed_subscriptions(history: DataFrame, stored: DataFrame, load: int) -> DataFrame:
-    """Return the rows that a load inserts or replaces: its versions that beat the stored ones.
+def merge_subscriptions(history: DataFrame, stored: DataFrame, load: int) -> DataFrame:
+    """Return the stored rows after a load has inserted its versions, or replaced older ones.
 
     A row is replaced whole, so a withdrawn cancellation becomes null again.
     """
-    version = F.struct(*VERSION_ORDER)
-    known = stored.select("id", version.alias("stored_version"), "first_load")
+    arrived = history.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+    version = F.struct(*VERSION_ORDER, -F.col("last_load"), "last_load")
     return (
-        current_versions(history)
-        .join(known, "id", "left")
-        .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
-        .withColumn("first_load", F.coalesce("first_load", F.lit(load)))
-        .withColumn("last_load", F.lit(load))
-        .drop("stored_version")
+        stored.unionByName(arrived)
+        .groupBy("id")
+        .agg(F.max(version).alias("current"), F.min("first_load").alias("first_load"))
+        .select("id", "current.*", "first_load")
+        .select(*CURRENT_SUBSCRIPTIONS.names)
     )
 
 
-def apply_load(history: DataFrame, folder: Folder, load: int) -> UpsertTable:
+def apply_load(history: DataFrame, folder: Folder, load: int) -> Table:
     """Merge history rows into the table in ``folder``. Applying a load again changes nothing."""
-    table = UpsertTable(folder, CURRENT_SUBSCRIPTIONS, ["id"])
-    table.upsert(changed_subscriptions(history, table.read(), load), revision=load)
+    table = Table(folder, CURRENT_SUBSCRIPTIONS)
+    table.replace(merge_subscriptions(history, table.read(), load))
     return table
 
 
 def upsert_current_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each subscription's current version, after loading the history in two yearly parts."""
-    history, folder = Sources(spark, source_dir).history, scratch_folder(spark, "subscriptions")
+    history, folder = Sources(spark, source_dir).history, scratch_folder(spark, "loads") / "current"
     in_first_load = F.col("synced_at") < instant(EARLIER_RUN)
     apply_load(history.where(in_first_load), folder, load=1)
     return apply_load(history.where(~in_first_load), folder, load=2).read()

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.plans.build import run_build
-from vouchline.plans.delivery import MAX_RECORDS_PER_REQUEST, deliver_payouts
+from vouchline.plans.delivery import deliver_payouts
 from vouchline.plans.steps import Notifier, StepResult
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import Receiver
@@ -21,7 +21,7 @@ def run_daily(
     run_at: datetime,
     rules: Rules = DEFAULT_RULES,
     *,
-    max_records: int = MAX_RECORDS_PER_REQUEST,
+    max_records: int | None = None,
     notify: Notifier = logger.warning,
 ) -> list[StepResult]:
     """Go from raw orders and billing rows to delivered payouts, and return the build's steps.

@@ -6,12 +6,13 @@ A delivery stores three things in turn, and can be started again after stopping
 2. The receiver's *answers*.
 3. An *acknowledgement* for each ledger row of an accepted request.
 
-Delivery is at least once. A task or job that dies after a request was accepted but before the
-answer was stored sends it again, unchanged and ahead of any newer rows, so that the receiver can
-recognize the repeat by its idempotency key.
+Delivery is at least once. A request whose answer never came, or was lost with its task, may have
+been paid. It is therefore sent again until it is accepted, unchanged and ahead of any newer rows,
+so that the receiver can recognize the repeat by its idempotency key.
 """
 
 import logging
+from bisect import bisect_left
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,6 @@ from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A backlog of up to this many referrers, about 10 MB of JSON, goes out as a single request.
-MAX_RECORDS_PER_REQUEST = 100_000
-
 
 class DeliveryFailed(RuntimeError):
     """Some requests were refused. ``status_code`` and ``response`` are those of the first."""
@@ -46,7 +44,8 @@ def deliver_payouts(
     run_at: datetime,
     *,
     ledger: DataFrame | None = None,
-    max_records: int = MAX_RECORDS_PER_REQUEST,
+    max_records: int | None = None,
+    since_delivery: int | None = None,
 ) -> int:
     """Finish any interrupted delivery, pay every pending row, and count the requests sent.
 
@@ -55,73 +54,101 @@ def deliver_payouts(
         receiver: Called on the executors with each request.
         run_at: The load time of the acknowledgements.
         ledger: The rows to pay, if not those of the warehouse's own ledger.
-        max_records: The most referrers in one request.
+        max_records: The most referrers in one request. Without it the whole backlog is one
+            request, which succeeds or fails as a whole and has to fit one task's memory.
+        since_delivery: The first delivery that can have held any of the rows, if that is known.
+            Earlier acknowledgements are then not read.
 
     Raises:
         DeliveryFailed: A request was not answered with 200. Its rows stay pending, while those of
             the accepted requests are acknowledged.
     """
-    sent = _complete_deliveries(warehouse, receiver, run_at)
-    fill_outbox(warehouse, warehouse.read("ledger") if ledger is None else ledger, max_records)
-    sent += _complete_deliveries(warehouse, receiver, run_at)
+    sent = _complete_delivery(warehouse, receiver, run_at)
+    if _repeat_doubtful_requests(warehouse):
+        sent += _complete_delivery(warehouse, receiver, run_at)
+    rows = warehouse.read("ledger") if ledger is None else ledger
+    if fill_outbox(warehouse, rows, max_records, since_delivery):
+        sent += _complete_delivery(warehouse, receiver, run_at)
     logger.info("Sent %d requests; no payouts are pending", sent)
     return sent
 
 
 def fill_outbox(
-    warehouse: Warehouse, ledger: DataFrame, max_records: int = MAX_RECORDS_PER_REQUEST
-) -> None:
-    """Open a delivery of the pending ledger rows, if there are any."""
-    pending = pending_rows(ledger, warehouse.read("acknowledgements"))
-    row_count = pending.count()
-    if row_count == 0:
-        return
-    if row_count <= max_records:
-        batched = pending.withColumn("batch_id", F.lit(0))
-    else:
-        batched = assign_batches(pending, max_records)
-    number = next_delivery(warehouse)
-    rows = batched.withColumn("delivery", F.lit(number))
-    warehouse.table("outbox").append_once(rows, f"delivery-{number}")
+    warehouse: Warehouse,
+    ledger: DataFrame,
+    max_records: int | None = None,
+    since_delivery: int | None = None,
+) -> bool:
+    """Open a delivery of the pending ledger rows, and tell whether there were any."""
+    acknowledgements = warehouse.table("acknowledgements")
+    if since_delivery is None:
+        ledger = pending_rows(ledger, acknowledgements.read())
+    elif recent := range(since_delivery, next_delivery(warehouse)):
+        ledger = pending_rows(ledger, acknowledgements.read(*map(_load, recent)))
+    return _open_delivery(warehouse, assign_batches(ledger, max_records), is_repeat=False)
 
 
 def next_delivery(warehouse: Warehouse) -> int:
-    """Return the number that the next delivery gets in the outbox and the answers, from 1."""
-    return len(warehouse.table("outbox").loads()) + 1
+    """Return the number that the next delivery gets, from 1, without listing all earlier ones."""
+    outbox, bound = warehouse.table("outbox"), 1
+
+    def is_free(number: int) -> bool:
+        return not outbox.has_load(_load(number))
+
+    while not is_free(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free)
 
 
-def send_outbox(warehouse: Warehouse, receiver: Receiver) -> list[DataFrame]:
-    """Send each delivery that has no stored answers, and store and return its answers."""
+def send_outbox(warehouse: Warehouse, receiver: Receiver) -> DataFrame:
+    """Send the latest delivery unless its answers are stored, and return its answers."""
     if warehouse.spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off: a speculative task would pay twice")
-    outbox, answers = warehouse.table("outbox"), warehouse.table("answers")
-    answered = {load.label for load in answers.loads()}
-    stored = []
-    for number, load in enumerate(outbox.loads(), start=1):
-        if load.label not in answered:
-            replies = send_requests(request_bodies(outbox.read(load)), receiver)
-            rows = replies.withColumn("delivery", F.lit(number))
-            stored.append(answers.read(answers.append_once(rows, load.label)))
-    return stored
-
-
-def acknowledge_accepted(warehouse: Warehouse, run_at: datetime) -> None:
-    """For each answered delivery, acknowledge once the rows of the requests that were accepted."""
-    outbox, answers = warehouse.table("outbox"), warehouse.table("answers")
-    acknowledgements = warehouse.table("acknowledgements")
-    sent = {load.label: load for load in outbox.loads()}
-    settled = {load.label for load in acknowledgements.loads()}
-    for load in answers.loads():
-        if load.label not in settled:
-            accepted = answers.read(load).where(F.col("status_code") == ACCEPTED).select("batch_id")
-            paid = lookup(outbox.read(sent[load.label]), accepted, "batch_id", "left_semi")
-            acknowledgements.append_once(stamped(paid, run_at), load.label)
+    number = next_delivery(warehouse) - 1
+    requests = request_bodies(warehouse.table("outbox").read(_load(number)))
+    replies = send_requests(requests, receiver).withColumn("delivery", F.lit(number))
+    return warehouse.table("answers").append_once(replies, _load(number))
+
+
+def _load(delivery: int) -> str:
+    """Name a delivery's load, which is the same in all three tables."""
+    return f"delivery-{delivery}"
+
+
+def _open_delivery(warehouse: Warehouse, batched: DataFrame, is_repeat: bool) -> bool:
+    outbox, number = warehouse.table("outbox"), next_delivery(warehouse)
+    rows = batched.withColumns({"delivery": F.lit(number), "is_repeat": F.lit(is_repeat)})
+    with outbox.staged(rows, _load(number)) as load:
+        if has_rows := not load.table.read().isEmpty():
+            outbox.publish(load)
+    return has_rows
 
 
-def _complete_deliveries(warehouse: Warehouse, receiver: Receiver, run_at: datetime) -> int:
+def _complete_delivery(warehouse: Warehouse, receiver: Receiver, run_at: datetime) -> int:
+    """Send and acknowledge the latest delivery. No earlier one can be incomplete."""
+    outbox, acknowledgements = warehouse.table("outbox"), warehouse.table("acknowledgements")
+    load = _load(next_delivery(warehouse) - 1)
+    if not outbox.has_load(load) or acknowledgements.has_load(load):
+        return 0
+    was_answered = warehouse.table("answers").has_load(load)
     answers = send_outbox(warehouse, receiver)
-    acknowledge_accepted(warehouse, run_at)
-    return sum(map(_require_acceptance, answers))
+    accepted = answers.where(F.col("status_code") == ACCEPTED).select("batch_id")
+    paid = lookup(outbox.read(load), accepted, "batch_id", "left_semi")
+    acknowledgements.append_once(stamped(paid, run_at), load)
+    return 0 if was_answered else _require_acceptance(answers)
+
+
+def _repeat_doubtful_requests(warehouse: Warehouse) -> bool:
+    """Open a delivery of the last one's requests that may or may not have been paid, if any."""
+    outbox, load = warehouse.table("outbox"), _load(next_delivery(warehouse) - 1)
+    if not outbox.has_load(load):
+        return False
+    answers = warehouse.table("answers").read(load).select("batch_id", "status_code")
+    refused = answers.where(~F.col("status_code").eqNullSafe(ACCEPTED))
+    if refused.isEmpty():
+        return False
+    unpaid = lookup(outbox.read(load), refused, "batch_id", "inner")
+    return _open_delivery(warehouse, unpaid.where("status_code IS NULL OR is_repeat"), is_repeat=True)
 
 
 def _require_acceptance(answers: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchline.config import DEFAULT_RULES, Rules
 from vouchline.operators.attribution import attribute_trials, referred_orders
 from vouchline.operators.awards import earned_awards, with_points
-from vouchline.operators.eligibility import classify_trials
+from vouchline.operators.eligibility import judge_trials
 from vouchline.operators.subscriptions import describe_versions, merged_versions
 from vouchline.sources.inputs import Sources
 
@@ -48,15 +48,17 @@ class Program:
     @property
     def subscriptions(self) -> DataFrame:
         """The merged subscription versions, with their plan, email and eligibility."""
-        sources, versions = self.sources, merged_versions(self.sources.history)
-        return describe_versions(
-            versions, sources.items, sources.customers, sources.products, self.rules
-        )
+        return self._described(invoices=None)
+
+    @property
+    def billed_subscriptions(self) -> DataFrame:
+        """The :attr:`subscriptions` with ``is_paid`` and ``first_paid``."""
+        return self._described(self.sources.invoices)
 
     @property
     def verdicts(self) -> DataFrame:
         """The trials with their matches and verdicts."""
-        return classify_trials(self.trials, self.subscriptions, self.sources.invoices, self.rules)
+        return judge_trials(self.trials, self.billed_subscriptions, self.rules)
 
     @property
     def priced_verdicts(self) -> DataFrame:
@@ -68,6 +70,12 @@ class Program:
         """The verdicts that earn points."""
         return earned_awards(self.verdicts, self.sources.point_rules)
 
+    def _described(self, invoices: DataFrame | None) -> DataFrame:
+        sources, versions = self.sources, merged_versions(self.sources.history)
+        return describe_versions(
+            versions, sources.items, sources.customers, sources.products, self.rules, invoices
+        )
+
 
 def yearly_runs(sources: Sources) -> list[tuple[Sources, datetime]]:
     """Return what the two closing runs see, and when. The latest sees every row."""

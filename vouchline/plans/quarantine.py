@@ -44,5 +44,5 @@ def validate_orders(orders: DataFrame, folder: Folder, rules: Rules = DEFAULT_RU
 def quarantine_bad_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders of all funnels that validation sets aside, with the reason."""
     orders = Sources(spark, source_dir).orders
-    stored = validate_orders(orders, scratch_folder(spark, "orders")).read()
+    stored = validate_orders(orders, scratch_folder(spark, "validation") / "orders").read()
     return stored.where("quarantined").select("id", "reason", "email", "funnel_id")

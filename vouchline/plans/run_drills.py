@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from vouchline.functions.amounts import total, total_if
 from vouchline.operators.ledger import closing_entry
 from vouchline.operators.relational import union_all
+from vouchline.operators.run_log import run_summary
 from vouchline.plans.build import CHECKED_KEYS, TABLES, Build, LedgerRefreshRefused, run_build
 from vouchline.plans.daily import run_daily
 from vouchline.plans.delivery_drills import received_records, with_acknowledgement_counts
 from vouchline.plans.program import EARLIER_RUN, LATEST_RUN, yearly_runs
-from vouchline.plans.steps import BuildFailed
+from vouchline.plans.steps import BuildFailed, StepResult
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import echo_receiver
 from vouchline.sources.schemas import BIGINT, LEDGER, PAYOUT_RECORD, STRING, literal_rows, schema
@@ -42,6 +43,18 @@ def build_reward_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(_measure(warehouse, name, key) for name, key in _TABLE_KEYS.items())
 
 
+def log_data_processed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each step of a first build read and stored, by its log, and the gigabytes of the run."""
+    warehouse = Warehouse.scratch(spark)
+    run_build(Sources(spark, source_dir), warehouse, LATEST_RUN)
+    steps = warehouse.read("run_results")
+    summary = run_summary(warehouse.read("runs"), steps).select("run_id", "gb_processed")
+    tables = steps.where(F.col("node_name").isin(*_TABLE_KEYS)).join(summary, "run_id")
+    return tables.selectExpr(
+        "node_name AS table_name", "input_rows", "output_rows", "bytes_billed", "gb_processed"
+    )
+
+
 def consecutive_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger after two runs on growing input and a third that finds nothing new."""
     sources = Sources(spark, source_dir)
@@ -113,13 +126,7 @@ def full_refresh_keep_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def rehearse_key_checks(sources: Sources) -> DataFrame:
     """Try a daily run, as after an edit of the rules: how its checks end, and whether it pays."""
     warehouse = Warehouse.scratch(sources.spark)
-    try:
-        steps = run_daily(sources, warehouse, echo_receiver(), LATEST_RUN)
-    except BuildFailed as failure:
-        steps = failure.steps
-        if any(step.failed and not step.check for step in steps):
-            raise
-        logger.warning("The run would fail: %s", failure)
+    steps = try_daily_run(sources, warehouse)
     requests_sent = warehouse.read("answers").count()
     checks = [
         (step.table, step.check, step.status, step.failures, requests_sent)
@@ -129,6 +136,17 @@ def rehearse_key_checks(sources: Sources) -> DataFrame:
     return literal_rows(sources.spark, CHECK_OUTCOMES, checks)
 
 
+def try_daily_run(sources: Sources, warehouse: Warehouse) -> list[StepResult]:
+    """Make a daily run that is allowed to fail its key checks, and return its steps."""
+    try:
+        return run_daily(sources, warehouse, echo_receiver(), LATEST_RUN)
+    except BuildFailed as failure:
+        if any(step.failed and not step.check for step in failure.steps):
+            raise
+        logger.warning("The run would fail: %s", failure)
+        return failure.steps
+
+
 def _after_yearly_runs(sources: Sources) -> Warehouse:
     warehouse = Warehouse.scratch(sources.spark)
     for seen, run_at in yearly_runs(sources):

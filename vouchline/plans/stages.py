@@ -16,7 +16,7 @@ from vouchline.functions.times import utc_text
 from vouchline.operators import subscriptions
 from vouchline.plans.build import READS, Build
 from vouchline.plans.program import LATEST_RUN, Program, yearly_runs
-from vouchline.plans.steps import require_success
+from vouchline.plans.steps import StepResult, require_success
 from vouchline.sources.inputs import Sources
 from vouchline.sources.warehouse import Warehouse
 
@@ -97,8 +97,8 @@ def ledger_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows that a run appends to a copy of the ledger among the sources."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     warehouse.table("ledger").replace(sources.ledger)
-    _build_up_to("ledger", sources, warehouse, LATEST_RUN)
-    return warehouse.read("ledger").join(sources.ledger, "pk", "left_anti")
+    *_, ledger_step = _build_up_to("ledger", sources, warehouse, LATEST_RUN)
+    return warehouse.table("ledger").read(ledger_step.load)
 
 
 def _after_one_run(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -114,8 +114,10 @@ def _after_two_runs(spark: SparkSession, source_dir: str, table: str) -> DataFra
     return warehouse.read(table)
 
 
-def _build_up_to(table: str, sources: Sources, warehouse: Warehouse, run_at: datetime) -> None:
-    require_success(Build(sources, warehouse, run_at).run(_with_inputs(table)))
+def _build_up_to(
+    table: str, sources: Sources, warehouse: Warehouse, run_at: datetime
+) -> list[StepResult]:
+    return require_success(Build(sources, warehouse, run_at).run(_with_inputs(table)))
 
 
 def _with_inputs(table: str) -> Collection[str]:

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from operator import attrgetter
 
 from vouchline.functions.times import as_utc
 from vouchline.operators.run_log import ERROR_STATUSES, run_summary, run_verdict
 from vouchline.parallel import side_by_side
-from vouchline.sources.schemas import RUN_RESULTS, RUNS, literal_rows
+from vouchline.sources.schemas import LOGGED_STEPS, RUNS, literal_rows
 from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -19,14 +20,20 @@ Notifier = Callable[[str], None]
 
 @dataclass(frozen=True)
 class StepResult:
-    """How the making of a table, or one ``check`` of its key, ended."""
+    """How the making of a table, or one ``check`` of its key, ended.
+
+    A table that was stored has the name of its new ``load``, and in a logged build its sizes.
+    """
 
     table: str
     status: str
     check: str | None = None
     failures: int | None = None
     message: str | None = None
-    stored_bytes: int | None = None
+    load: str | None = None
+    input_bytes: int | None = None
+    input_rows: int | None = None
+    output_rows: int | None = None
 
     @property
     def name(self) -> str:
@@ -69,19 +76,14 @@ def record_run(
 ) -> None:
     """Store a build in the warehouse's log, log its summary and pass on any warnings.
 
-    A step is billed for the bytes that it stored.
+    A step is billed for the bytes of the tables that it read.
     """
     spark, run_id = warehouse.spark, uuid.uuid4().hex
     outcome = (run_id, as_utc(started_at), succeeded(steps), elapsed_seconds)
     run = literal_rows(spark, RUNS, [outcome])
-    results = literal_rows(
-        spark,
-        RUN_RESULTS,
-        [
-            (run_id, seq, step.name, step.status, step.message, step.stored_bytes)
-            for seq, step in enumerate(steps, start=1)
-        ],
-    )
+    logged = attrgetter("name", "status", "message", "input_bytes", "input_rows", "output_rows")
+    rows = [(run_id, seq, *logged(step)) for seq, step in enumerate(steps, start=1)]
+    results = literal_rows(spark, LOGGED_STEPS, rows)
     summary, _, _ = side_by_side(
         spark,
         lambda: run_summary(run, results).first(),

@@ -1,41 +1,62 @@
 """Looking after a warehouse: starting it from existing tables, and keeping its files few."""
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.sources.tables import FULL
+from vouchline.parallel import side_by_side
+from vouchline.sources.schemas import REFERRALS, STORED_AWARDS
 from vouchline.sources.warehouse import LAYOUT, Warehouse
 
-# The state that cannot be worked out again from the sources. The ledger comes last: without its
-# acknowledgements, all of it would look unpaid.
-ADOPTABLE = ("referrers", "referrals", "credits", "acknowledgements", "ledger")
+logger = logging.getLogger(__name__)
 
-# Delivery reads these load by load, so their loads must stay apart.
-_NEVER_COMPACTED = ("outbox", "answers")
+# The state that cannot be worked out again from the sources, and the source table that exports each.
+ADOPTABLE = {
+    "referrers": "reward_referrers",
+    "referrals": "reward_awards",
+    "credits": "reward_credits",
+    "acknowledgements": "reward_ledger_applied",
+    "ledger": "reward_ledger",
+}
 
+# What holds for the verdict behind any award.
+_AWARDED = {"is_blocked": False, "is_paid": True, "is_good_referral": 1}
 
-def adopt_tables(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> None:
-    """Fill an empty warehouse with the :data:`ADOPTABLE` tables of a program that already runs.
 
-    The next run then awards and pays only what that program has not. The exports need the
-    columns of the stored tables, but for the two flags that are the same in every award.
+def adopt_tables(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> bool:
+    """Fill a warehouse with the :data:`ADOPTABLE` tables of a program that already runs.
+
+    The next run then awards and pays only what that program has not. Details of an award's verdict
+    that the export lacks are stored as null. A warehouse that has a ledger is left as it is, and
+    False is returned.
     """
-    if exports.keys() != set(ADOPTABLE):
+    if exports.keys() != ADOPTABLE.keys():
         raise ValueError(f"Adopt exactly these tables together: {', '.join(ADOPTABLE)}")
-    tables = {name: warehouse.table(name) for name in ADOPTABLE}
-    if tables["ledger"].exists():
-        raise ValueError(f"The warehouse at {warehouse.root} already has a ledger")
-    awards = exports["referrals"].withColumns({"is_blocked": F.lit(False), "is_paid": F.lit(True)})
-    rows = {**exports, "referrals": awards}
-    loads = {name: table.stage(rows[name], FULL) for name, table in tables.items()}
-    for name, table in tables.items():
-        table.publish(loads[name])
+    if warehouse.table("ledger").exists():
+        logger.warning("Nothing is adopted: %s already has a ledger", warehouse.root)
+        return False
+    awards = exports["referrals"]
+    lacking = set(REFERRALS.names) - {*STORED_AWARDS.names, *awards.columns}
+    awards = awards.withColumns({name: F.lit(_AWARDED.get(name)) for name in lacking})
+    copies = {
+        name: partial(warehouse.table(name).replace, rows)
+        for name, rows in {**exports, "referrals": awards}.items()
+    }
+    # The ledger comes last: without its acknowledgements, all of it would look unpaid.
+    copy_ledger = copies.pop("ledger")
+    side_by_side(warehouse.spark, *copies.values())
+    copy_ledger()
+    return True
 
 
 def compact_warehouse(warehouse: Warehouse) -> None:
-    """Merge each table's loads into one. Run it between daily runs."""
-    for name in LAYOUT:
-        if name not in _NEVER_COMPACTED:
-            warehouse.table(name).compact()
+    """Merge the loads of each mart and log. Run it between daily runs.
+
+    The tables of delivery are read load by load, so theirs stay apart.
+    """
+    for name, (area, _) in LAYOUT.items():
+        if area in ("marts", "log") and (table := warehouse.table(name)).exists():
+            table.replace(table.read())

@@ -178,7 +178,7 @@ def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_ledger_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each referrer's monthly changes and closing balances, quiet months included."""
     ledger = Sources(spark, source_dir).ledger
-    return store_statements(ledger, scratch_folder(spark, "statements")).read()
+    return store_statements(ledger, scratch_folder(spark, "report") / "statements").read()
 
 
 def payout_backlog_aging(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from vouchline.functions.times import (
 from vouchline.operators.awards import with_points
 from vouchline.operators.eligibility import (
     NO_MATCHING_SUBSCRIPTION,
-    classify_trials,
     is_blocked,
+    judge_trials,
     match_on,
     rejection_reason,
     verdict_counts,
@@ -28,12 +28,7 @@ from vouchline.operators.eligibility import (
     with_match_facts,
 )
 from vouchline.operators.relational import lookup, lookup_sparse
-from vouchline.operators.subscriptions import (
-    current_versions,
-    first_payments,
-    paid_invoices,
-    qualifying_invoices,
-)
+from vouchline.operators.subscriptions import current_versions, paid_invoices
 from vouchline.plans.program import EARLIER_RUN, Program
 from vouchline.sources.schemas import INT, literal_rows, schema
 from vouchline.sources.scratch import materialize
@@ -42,9 +37,9 @@ SETTING = schema(shift_hours=INT, lookback_months=INT, min_subtotal=INT)
 
 
 def compare_lookback_rules(
-    trials: DataFrame, subscriptions: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES
+    trials: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Judge each trial under both readings of the look-back rule."""
+    """Judge each trial against billed subscriptions under both readings of the look-back rule."""
     day, months = utc_day(F.col("dt")), F.lit(rules.lookback_months)
     starts = (
         subscriptions.where(F.col("email").isNotNull())
@@ -69,16 +64,15 @@ def compare_lookback_rules(
             or_zero(earlier).alias("earlier_subscriptions"),
             is_blocked(day, months, Lookback.AS_WRITTEN).alias("blocked_as_written"),
             is_blocked(day, months, Lookback.RECENT).alias("blocked_if_recent"),
-            match_on(day)["billing_subscription_id"].alias("billing_subscription_id"),
+            match_on(day)["is_paid"].alias("is_paid"),
         )
     )
-    payments = first_payments(qualifying_invoices(invoices, rules))
-    evidence = F.col("billing_subscription_id").isNotNull(), F.col("is_paid").isNotNull()
+    evidence = F.col("is_paid").isNotNull(), F.col("is_paid")
     reasons = {
         "reason_as_written": rejection_reason(F.col("blocked_as_written"), *evidence),
         "reason_if_recent": rejection_reason(F.col("blocked_if_recent"), *evidence),
     }
-    return with_match_facts(judged, payments).withColumns(reasons).drop(*payments.columns)
+    return judged.withColumns(reasons).drop("is_paid")
 
 
 def diagnose_unmatched(
@@ -122,31 +116,24 @@ def diagnose_unmatched(
     )
 
 
-def find_ambiguous_matches(
-    verdicts: DataFrame, subscriptions: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """List the trials that had several subscriptions to match, and whether a paid one lost."""
-    payments = first_payments(qualifying_invoices(invoices, rules))
-    candidates = (
+def find_ambiguous_matches(verdicts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """List the trials that had several billed subscriptions to match, and whether a paid one lost."""
+    crowded_days = (
         subscriptions.where("is_good_subscription")
-        .select("email", utc_day(F.col("created")).alias("day"), "billing_subscription_id")
+        .select("email", utc_day(F.col("created")).alias("day"), "billing_subscription_id", "is_paid")
         .distinct()
-    )
-    crowded_days = (
-        lookup(candidates, payments, "billing_subscription_id")
         .groupBy("email", "day")
-        .agg(F.count("*").alias("candidates"), F.count("is_paid").alias("paid_candidates"))
+        .agg(F.count("*").alias("candidates"), F.count_if("is_paid").alias("paid_candidates"))
         .where(F.col("candidates") > 1)
     )
-    trials = verdicts.withColumn("day", utc_day(F.col("dt"))).drop("first_paid", "is_paid")
-    ambiguous = lookup(trials, crowded_days, ["email", "day"], "inner", nulls_match=True)
-    return with_match_facts(ambiguous, payments).select(
+    trials = verdicts.withColumn("day", utc_day(F.col("dt")))
+    return lookup(trials, crowded_days, ["email", "day"], "inner", nulls_match=True).select(
         "id_tracking_order",
         "referrer_id",
         "billing_subscription_id",
         "candidates",
         "paid_candidates",
-        (F.col("is_paid").isNull() & (F.col("paid_candidates") > 0)).alias("paid_passed_over"),
+        (~F.col("is_paid") & (F.col("paid_candidates") > 0)).alias("paid_passed_over"),
         "rejection_reason",
     )
 
@@ -226,21 +213,22 @@ def overturned_verdicts(old: DataFrame, new: DataFrame) -> DataFrame:
 def lookback_rule_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trial's verdict under the look-back rule as written and as its label suggests."""
     program = Program.open(spark, source_dir)
-    return compare_lookback_rules(program.trials, program.subscriptions, program.sources.invoices)
+    return compare_lookback_rules(program.trials, materialize(program.billed_subscriptions))
 
 
 def unmatched_trial_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why trials found no subscription, near misses across midnight included."""
     program = Program.open(spark, source_dir)
-    subscriptions = materialize(program.subscriptions)
-    verdicts = classify_trials(program.trials, subscriptions, program.sources.invoices)
+    subscriptions = materialize(program.billed_subscriptions)
+    verdicts = judge_trials(program.trials, subscriptions)
     return diagnose_unmatched(verdicts, subscriptions, program.sources.history)
 
 
 def ambiguous_subscription_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trials with several same-day subscriptions, flagged where an unpaid one beat a paid one."""
     program = Program.open(spark, source_dir)
-    return find_ambiguous_matches(program.verdicts, program.subscriptions, program.sources.invoices)
+    subscriptions = materialize(program.billed_subscriptions)
+    return find_ambiguous_matches(judge_trials(program.trials, subscriptions), subscriptions)
 
 
 def eligibility_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +248,9 @@ def superseded_version_verdicts(spark: SparkSession, source_dir: str) -> DataFra
     """The verdicts that rest on an outdated subscription version, like a withdrawn cancellation."""
     program = Program.open(spark, source_dir)
     current = program.sources.using(subscription_history=current_versions(program.sources.history))
-    return overturned_verdicts(program.verdicts, Program(current).verdicts).selectExpr(
+    trials = materialize(program.trials.select("id_tracking_order", "email", "dt", "referrer_id"))
+    verdicts = (judge_trials(trials, seen.billed_subscriptions) for seen in (program, Program(current)))
+    return overturned_verdicts(*verdicts).selectExpr(
         "old_order AS id_tracking_order",
         "old_referrer AS referrer_id",
         "old_verdict AS verdict",

@@ -1,9 +1,11 @@
 """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -19,48 +21,46 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path.rstrip("/"))
+
+    @property
+    def parent(self) -> Self:
+        """The folder that holds this one."""
+        return type(self)(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
     def uri(self) -> str:
-        """Return the full address, with the scheme of the session's default file system if need be."""
-        file_system, path = self._hadoop()
+        """Return the full address, also of a path on the default file system."""
+        file_system, path = self._hadoop
         return file_system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Tell whether anything is stored under this path."""
-        file_system, path = self._hadoop()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """List the folder's entries; none if it does not exist."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-    def parents_of(self, pattern: str) -> list[Self]:
-        """List the folders that hold an entry matching a glob pattern below this one."""
-        file_system, path = (self / pattern)._hadoop()
-        parents = (status.getPath().getParent() for status in file_system.globStatus(path) or ())
-        return [type(self)(self.spark, parent.toString()) for parent in parents]
+    def matching(self, pattern: str) -> list[Self]:
+        """List what matches a glob pattern below this folder."""
+        file_system, path = (self / pattern)._hadoop
+        found = file_system.globStatus(path) or ()
+        return [type(self)(self.spark, status.getPath().toString()) for status in found]
 
     def create(self) -> None:
         """Make the folder and its parents."""
-        file_system, path = self._hadoop()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
 
-    def add_empty_file(self, name: str) -> None:
-        """Make an empty file in the folder. It is an error if there is one of that name."""
-        file_system, path = (self / name)._hadoop()
-        file_system.create(path, False).close()
-
     def size(self) -> int:
         """Return the bytes stored in and below the folder."""
-        file_system, path = self._hadoop()
+        file_system, path = self._hadoop
         return file_system.getContentSummary(path).getLength()
 
     def make_temporary(self, prefix: str) -> Self:
         """Make a new subfolder with a random name, which is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = folder._hadoop()
+        file_system, path = folder._hadoop
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
@@ -72,16 +72,18 @@ class Folder:
         try:
             yield folder
         finally:
-            file_system, path = folder._hadoop()
+            file_system, path = folder._hadoop
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)
 
     def move_to(self, destination: Self) -> None:
         """Give the folder a new path, which must be free."""
-        file_system, path = self._hadoop()
-        if destination.exists() or not file_system.rename(path, destination._hadoop()[1]):
+        file_system, path = self._hadoop
+        destination.parent.create()
+        if destination.exists() or not file_system.rename(path, destination._hadoop[1]):
             raise OSError(f"Could not move {self.path} to {destination.path}")
 
+    @cached_property
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -94,6 +94,15 @@ VERDICTS = schema(
 )
 REFERRERS = schema(referrer_id=STRING, row_load_date_time=TIMESTAMP)
 REFERRALS = schema(*VERDICTS, points=BIGINT, row_load_date_time=TIMESTAMP)
+STORED_AWARDS = schema(
+    id_tracking_order=BIGINT,
+    email=STRING,
+    dt=TIMESTAMP,
+    referrer_id=STRING,
+    sub_category=STRING,
+    points=BIGINT,
+    row_load_date_time=TIMESTAMP,
+)
 CREDITS = schema(
     pk=STRING,
     referrer_id=STRING,
@@ -117,6 +126,7 @@ LEDGER = schema(
 OUTBOX = schema(
     delivery=INT,
     batch_id=BIGINT,
+    is_repeat=BOOLEAN,
     pk=STRING,
     referrer_id=STRING,
     credits=BIGINT,
@@ -140,6 +150,10 @@ RUNS = schema(run_id=STRING, started_at=TIMESTAMP, success=BOOLEAN, elapsed_time
 RUN_RESULTS = schema(
     run_id=STRING, seq=INT, node_name=STRING, status=STRING, message=STRING, bytes_billed=BIGINT
 )
+LOGGED_STEPS = schema(*RUN_RESULTS, input_rows=BIGINT, output_rows=BIGINT)
+FAILED_KEYS = schema(
+    run_at=TIMESTAMP, table_name=STRING, check_name=STRING, key_value=STRING, copies=BIGINT
+)
 
 SOURCE_SCHEMAS = {
     "tracking_orders": ORDERS,
@@ -150,6 +164,9 @@ SOURCE_SCHEMAS = {
     "dim_products": PRODUCTS,
     "dim_points": POINT_RULES,
     "dim_credit": TIERS,
+    "reward_referrers": REFERRERS,
+    "reward_awards": STORED_AWARDS,
+    "reward_credits": CREDITS,
     "reward_ledger": LEDGER,
     "reward_ledger_applied": ACKNOWLEDGEMENTS,
     "runs": RUNS,

@@ -1,165 +1,133 @@
-"""Stored Parquet tables: replace, append and upsert.
+"""Stored tables: ordinary folders of Parquet files, partitioned by the ``load`` that wrote them.
 
 Spark's own save modes are not safe for tables that decide payouts. ``overwrite`` removes the old
-rows before the new ones exist, and ``append`` can publish what a crashed job left behind, beside
-the same rows from its restart. So every write goes to a folder of its own, a *load*, which counts
-only once an empty marker file publishes it. Nothing is ever removed.
+rows before the new ones exist, ``append`` can publish what a crashed job left behind, and neither
+lets rows be checked first. So rows are written outside the table and then moved into it by one
+rename. Any Parquet reader sees exactly the published rows.
 
-Each table expects one writer at a time.
+A table needs a file system that renames folders atomically, and one writing job at a time.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.operators.relational import first_per_key
 from vouchline.sources.folders import Folder
-from vouchline.sources.schemas import BIGINT, BOOLEAN, conform, no_rows, schema
+from vouchline.sources.schemas import conform, no_rows
 
-# The label of a load that takes the place of all earlier ones, and that of a plain append.
-FULL = "full"
-ADDED = "added"
-
-# A table that is written continuously is compacted whenever it has grown by this many loads.
-MAX_LOADS = 50
-
-_MARKERS = "_published"
-
-
-@dataclass(frozen=True, order=True)
-class Load:
-    """One write to a table, kept in the folder ``<number>-<label>``."""
-
-    number: int
-    label: str
-
-    def __str__(self) -> str:
-        return f"{self.number:06d}-{self.label}"
+_PUBLISHING = Lock()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose rows are those of its last full load and of all published since."""
+    """A table with a declared schema. Its work folders lie beside it, and start with ``_``."""
 
     folder: Folder
     schema: StructType
 
     def exists(self) -> bool:
         """Tell whether the table was ever written, if only with no rows."""
-        return bool(self.loads())
+        with _PUBLISHING:
+            return self._is_in_place()
 
-    def loads(self) -> list[Load]:
-        """List the published loads, oldest first."""
-        return _loads_in(self.folder / _MARKERS)
+    def has_load(self, load: str) -> bool:
+        """Tell whether a load of this name is part of the table."""
+        return (self.folder / f"load={load}").exists()
 
-    def read(self, *loads: Load) -> DataFrame:
+    def read(self, *loads: str) -> DataFrame:
         """Read the given loads or, without any, the table as it is at this moment."""
-        paths = [self.folder_of(load).path for load in loads or _in_force(self.folder)]
-        if not paths:
-            return no_rows(self.folder.spark, self.schema)
-        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
-        return rows.selectExpr(*self.schema.names)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the table. A partitioned table takes no appends."""
-        self.publish(self.stage(rows, FULL, partition_by))
+        spark = self.folder.spark
+        if not self.exists():
+            return no_rows(spark, self.schema)
+        paths = [(self.folder / f"load={load}").path for load in loads] or [self.folder.path]
+        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
-        self.publish(self.stage(rows, ADDED))
-
-    def append_once(self, rows: DataFrame, label: str) -> Load:
-        """Add ``rows`` unless a load with this label is published, and return that load."""
-        load = next((load for load in self.loads() if load.label == label), None)
-        if load is None:
-            load = self.stage(rows, label)
+        with self.staged(rows) as load:
             self.publish(load)
-        return load
-
-    def stage(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Load:
-        """Write a load without publishing it, so that it can be read and checked first."""
-        number = max((load.number for load in _loads_in(self.folder)), default=0) + 1
-        load = Load(number, label)
-        writer = conform(rows, self.schema).write.partitionBy(*partition_by)
-        writer.parquet(self.folder_of(load).path)
-        return load
 
-    def publish(self, load: Load) -> None:
-        """Make a staged load part of the table, all of its rows at once."""
-        (self.folder / _MARKERS).add_empty_file(str(load))
+    def append_once(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``rows`` unless the table has a load of this name, and read that load."""
+        if not self.has_load(name):
+            with self.staged(rows, name) as load:
+                self.publish(load)
+        return self.read(name)
 
-    def folder_of(self, load: Load) -> Folder:
-        """Return the folder that holds a load's files."""
-        return self.folder / str(load)
-
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the table as one load if it has more than ``max_loads``."""
-        if len(_in_force(self.folder)) > max_loads:
-            self.replace(self.read())
-
-
-class UpsertTable:
-    """A table with one current row per key, kept as appended revisions.
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of the table. A partitioned table takes no appends."""
+        with self.staged(rows, partition_by=partition_by) as load:
+            self.publish(load, replacing=True)
+
+    @contextmanager
+    def staged(
+        self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()
+    ) -> Iterator["Load"]:
+        """Write a load outside the table. Unless the block publishes it, it is discarded."""
+        name = name or _unique_name()
+        with (self.folder.parent / "_staging").temporary(self.folder.name) as workspace:
+            alone = Table(workspace / self.folder.name, self.schema)
+            writer = conform(rows, self.schema).write.partitionBy(*partition_by)
+            writer.parquet((alone.folder / f"load={name}").path)
+            yield Load(name, alone)
+
+    def publish(self, load: "Load", replacing: bool = False) -> None:
+        """Move a staged load into the table, beside its other rows or in their place.
+
+        Replaced files are kept, in the folder ``_retired``.
+        """
+        with _PUBLISHING:
+            if not self._is_in_place():
+                load.table.folder.move_to(self.folder)
+            elif not replacing:
+                partition = f"load={load.name}"
+                (load.table.folder / partition).move_to(self.folder / partition)
+            else:
+                if self._successor.exists():
+                    self._retire(self._successor)
+                load.table.folder.move_to(self._successor)
+                self._retire(self.folder)
+                self._successor.move_to(self.folder)
+
+    @property
+    def _successor(self) -> Folder:
+        return self.folder.parent / "_next" / self.folder.name
+
+    def _is_in_place(self) -> bool:
+        """Finish a replacement that stopped between its two moves, and look for the table."""
+        if self.folder.exists():
+            return True
+        if interrupted := self._successor.exists():
+            self._successor.move_to(self.folder)
+        return interrupted
+
+    def _retire(self, version: Folder) -> None:
+        version.move_to(self.folder.parent / "_retired" / f"{self.folder.name}-{_unique_name()}")
 
-    A write costs as much as the rows that changed, however large the table is. Writing a revision
-    again changes nothing, which is what makes a retried micro-batch safe.
-    """
 
-    def __init__(
-        self,
-        folder: Folder,
-        declared: StructType,
-        keys: Sequence[str],
-        compact_every: int = MAX_LOADS,
-    ) -> None:
-        self._columns = declared.names
-        self._keys = list(keys)
-        self._compact_every = compact_every
-        self._revisions = Table(folder, schema(*declared, revision=BIGINT, removed=BOOLEAN))
-
-    def read(self) -> DataFrame:
-        """Read the current row of every key."""
-        return self._current().select(*self._columns)
-
-    def upsert(self, rows: DataFrame, revision: int, remove: DataFrame | None = None) -> None:
-        """Drop the stored rows ``remove``, then insert or update ``rows``.
-
-        A key may occur once in ``rows``, and ``revision`` must grow from one change to the next.
-        """
-        changes = rows.selectExpr(*self._columns, "false AS removed")
-        if remove is not None:
-            changes = changes.union(remove.selectExpr(*self._columns, "true"))
-        self._revisions.append(changes.withColumn("revision", F.lit(revision)))
-        if revision and revision % self._compact_every == 0:
-            self._revisions.replace(self._current())
+@dataclass(frozen=True)
+class Load:
+    """Rows that are written but not yet published. ``table`` holds them alone."""
 
-    def _current(self) -> DataFrame:
-        newest = first_per_key(self._revisions.read(), self._keys, [F.desc("revision"), "removed"])
-        return newest.where("NOT removed")
+    name: str
+    table: Table
 
 
 def unused_folders(root: Folder) -> list[str]:
-    """List the replaced and abandoned loads of a warehouse's or a stream's tables.
+    """List the replaced tables, and what dead jobs had staged, below a warehouse or a stream.
 
-    No job that starts from now on reads them, so the storage's retention policy may remove them.
+    While no job runs there, the storage's retention policy may remove them.
     """
-    unused = []
-    for table in root.parents_of(f"{{*,*/*}}/{_MARKERS}"):
-        in_force = _in_force(table)
-        earlier = [load for load in _loads_in(table) if in_force and load < in_force[-1]]
-        unused += [(table / str(load)).path for load in earlier if load not in in_force]
-    return unused
-
-
-def _in_force(table: Folder) -> list[Load]:
-    loads = _loads_in(table / _MARKERS)
-    last_full = max((load.number for load in loads if load.label == FULL), default=0)
-    return [load for load in loads if load.number >= last_full]
+    patterns = (f"{area}{work}/*" for area in ("", "*/") for work in ("_retired", "_staging"))
+    return [folder.path for pattern in patterns for folder in root.matching(pattern)]
 
 
-def _loads_in(folder: Folder) -> list[Load]:
-    parts = (name.partition("-") for name in folder.names())
-    return sorted(Load(int(number), label) for number, _, label in parts if number.isdecimal())
+def _unique_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -24,7 +24,8 @@ LAYOUT = {
     "answers": ("delivery", schemas.ANSWERS),
     "acknowledgements": ("delivery", schemas.ACKNOWLEDGEMENTS),
     "runs": ("log", schemas.RUNS),
-    "run_results": ("log", schemas.RUN_RESULTS),
+    "run_results": ("log", schemas.LOGGED_STEPS),
+    "failed_keys": ("log", schemas.FAILED_KEYS),
 }
 
 

@@ -1,37 +1,41 @@
 """Points and credits that are granted as soon as the payment behind them arrives."""
 
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.awards import earned_credits, total_points
+from vouchline.functions.amounts import total_if
+from vouchline.operators.awards import credit_key, reached_tiers
 from vouchline.operators.eligibility import match_trials
-from vouchline.operators.relational import lookup, without_keys
+from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.subscriptions import qualifying_invoices
 from vouchline.plans.program import Program
 from vouchline.sources.schemas import BIGINT, STRING, schema
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialized
 from vouchline.sources.tables import Table
-from vouchline.streaming.job import StreamJob
+from vouchline.streaming.job import Step, StreamJob
 from vouchline.streaming.replay import replay_sources
+from vouchline.streaming.sinks import append_batch
+from vouchline.streaming.state import first_in_this_batch, with_batch_time
 
-PROSPECTS = schema(
+LIVE_AWARDS = schema(
     id_tracking_order=BIGINT,
     referrer_id=STRING,
     billing_subscription_id=STRING,
     sub_category=STRING,
     points=BIGINT,
+    invoice_id=STRING,
 )
-LIVE_AWARDS = schema(*PROSPECTS, invoice_id=STRING)
 LIVE_CREDITS = schema(pk=STRING, referrer_id=STRING, level=BIGINT, points=BIGINT, credits=BIGINT)
 
 
 class PointStream(StreamJob):
     """Awards a trial, once, with the batch that brings its first qualifying invoice.
 
-    Orders and subscriptions are static: they are matched when the first batch arrives, and that
-    result serves for as long as this job object does.
+    Orders and subscriptions are static. They are matched when the job first runs, and the trials
+    that lack only a payment then wait in the state of their subscription.
     """
 
     streamed = ("invoice",)
@@ -40,29 +44,30 @@ class PointStream(StreamJob):
     def _awards(self) -> Table:
         return Table(self.folder / "awards", LIVE_AWARDS)
 
-    @cached_property
-    def _prospects(self) -> DataFrame:
-        """The trials that lack nothing for an award but a payment."""
-        program = Program(self.sources, self.rules)
-        matched = match_trials(program.trials, program.subscriptions, self.rules)
-        priced = lookup(matched, self.sources.point_rules, "sub_category", "inner")
-        return materialize(priced.where("NOT is_blocked").select(*PROSPECTS.names))
-
-    def transform(self, invoices: DataFrame) -> DataFrame:
-        return qualifying_invoices(invoices, self.rules).select("billing_subscription_id", "id")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._award(batch, batch_id)
+    def steps(self, invoices: DataFrame) -> Iterator[Step]:
+        payments = qualifying_invoices(invoices, self.rules).select("billing_subscription_id", "id")
+        awards = (
+            with_batch_time(union_all([self.preload("prospects", self._prospects()), payments]))
+            .groupBy("billing_subscription_id")
+            .agg(
+                F.collect_list("prospect").alias("prospects"),
+                F.min("id").alias("invoice_id"),
+                first_in_this_batch(F.col("prospect").isNull()).alias("is_newly_paid"),
+            )
+            .where("is_newly_paid")
+            .select("billing_subscription_id", "invoice_id", F.inline("prospects"))
+        )
+        yield Step("awards", awards, partial(append_batch, self._awards))
 
     def read(self) -> DataFrame:
         return self._awards.read()
 
-    def _award(self, invoices: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the batch's awards, which a retried batch finds stored already."""
-        paid = invoices.groupBy("billing_subscription_id").agg(F.min("id").alias("invoice_id"))
-        earned = self._prospects.join(paid, "billing_subscription_id")
-        new_awards = without_keys(earned, self._awards.read(), "id_tracking_order")
-        return self.append_batch(self._awards, new_awards, batch_id)
+    def _prospects(self) -> DataFrame:
+        program = Program(self.sources, self.rules)
+        matched = match_trials(program.trials, program.subscriptions, self.rules)
+        priced = lookup(matched, self.sources.point_rules, "sub_category", "inner")
+        trial = F.struct("id_tracking_order", "referrer_id", "sub_category", "points")
+        return priced.where("NOT is_blocked").select("billing_subscription_id", trial.alias("prospect"))
 
 
 class CreditStream(PointStream):
@@ -72,15 +77,30 @@ class CreditStream(PointStream):
     def _credits(self) -> Table:
         return Table(self.folder / "credits", LIVE_CREDITS)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        earners = self._award(batch, batch_id).select("referrer_id").distinct()
-        totals = total_points(lookup(self._awards.read(), earners, "referrer_id", "left_semi"))
-        reached = earned_credits(totals, self.sources.tiers)
-        self.append_batch(self._credits, without_keys(reached, self.read(), "pk"), batch_id)
+    def steps(self, invoices: DataFrame) -> Iterator[Step]:
+        yield from super().steps(invoices)
+        # Each award is summed twice: within its batch, and over all time, where the time is null.
+        sums = (
+            with_batch_time(self.follow(self._awards))
+            .withColumn("batch_time", F.explode(F.array("batch_time", F.lit(None))))
+            .groupBy("referrer_id", "batch_time")
+            .agg(F.sum("points").alias("points"))
+        )
+        yield Step("credits", sums, self._credit)
 
     def read(self) -> DataFrame:
         return self._credits.read()
 
+    def _credit(self, batch: DataFrame, batch_id: int) -> None:
+        with materialized(self.spark, batch) as sums:
+            totals = sums.groupBy("referrer_id").agg(
+                total_if(F.isnull("batch_time"), "points").alias("total_points"),
+                total_if(F.isnotnull("batch_time"), "points").alias("added"),
+            )
+            reached = reached_tiers(totals, self.sources.tiers)
+            crossed = reached.where("points > total_points - added OR total_points = added")
+            append_batch(self._credits, crossed.withColumn("pk", credit_key()), batch_id)
+
 
 def stream_award_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every award with the invoice that earned it, after all invoices have streamed in."""

@@ -1,25 +1,55 @@
-"""What all streaming jobs share: their sources, checkpoint and way of being started."""
+"""What all streaming jobs share: their steps, checkpoints and way of being run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vouchline.config import DEFAULT_RULES, Rules
+from vouchline.session import changed_settings
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import SOURCE_SCHEMAS
-from vouchline.sources.tables import MAX_LOADS, Table
+from vouchline.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 1_000
 
+# No row is dropped for lateness, so state never expires. It is kept on disk rather than on the
+# heap, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A query copies the session's settings as it starts. Jobs take turns at changing them for that.
+_STARTING = Lock()
+
+
+@dataclass(frozen=True)
+class Step:
+    """One streaming query of a job, which keeps state under one key.
+
+    ``store`` gets each micro-batch of ``rows`` with its number. After a failure the same batch comes
+    again, and must count once.
+    """
+
+    name: str
+    rows: DataFrame
+    store: Callable[[DataFrame, int], None]
+
 
 class StreamJob(ABC):
     """Keeps a stored table current from the files that arrive in a landing folder.
 
     The tables in :attr:`streamed` are read from ``<landing>/<table name>``, and any others from
-    ``sources``. The checkpoint and all stored state are below ``folder``, so a job that is started
+    ``sources``. The checkpoints and all stored state are below ``folder``, so a job that is run
     again on that folder goes on where it stopped.
     """
 
@@ -32,38 +62,62 @@ class StreamJob(ABC):
         self.rules = rules
 
     @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        """Turn the streams of :attr:`streamed` into the rows that :meth:`store` gets."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a micro-batch. After a failure the same batch comes again, and must count once."""
+    def steps(self, *streams: DataFrame) -> Iterator[Step]:
+        """Turn the streams of :attr:`streamed` into steps. One may follow an earlier one's table."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """Read the stored result."""
 
-    @staticmethod
-    def append_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows to a table, unless an earlier attempt did, and read them back."""
-        table.compact(MAX_LOADS)
-        return table.read(table.append_once(rows, f"batch-{batch_id}"))
+    def run(
+        self,
+        landing: Folder,
+        interval: str | None = None,
+        max_files: int = MAX_FILES_PER_BATCH,
+        settings: Mapping[str, object] | None = None,
+    ) -> None:
+        """Run until the job has caught up or, given a trigger ``interval``, until a step ends.
 
-    def start(
-        self, landing: Folder, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
-    ) -> StreamingQuery:
-        """Start the job: for good if given a trigger ``interval``, else until it has caught up."""
+        ``settings`` apply to the job's queries alone.
+        """
         streams = [
-            self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-            .options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
-            .parquet((landing / name).path)
+            self._files(landing / name, SOURCE_SCHEMAS[name], maxFilesPerTrigger=max_files)
             for name in self.streamed
         ]
+        running: list[StreamingQuery] = []
+        try:
+            for step in self.steps(*streams):
+                running.append(self._start(step, interval, {**STATE_SETTINGS, **(settings or {})}))
+                if not interval:
+                    running[-1].awaitTermination()
+            while not any(query.awaitTermination(timeout=1) for query in running):
+                pass
+        finally:
+            for query in running:
+                query.stop()
+
+    def follow(self, table: Table) -> DataFrame:
+        """Stream the loads that an earlier step appends to a table."""
+        table.folder.create()
+        return self._files(table.folder, table.schema)
+
+    def preload(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stream static rows in a step's first batch, so that they become part of its keyed state.
+
+        Later batches then look them up instead of scanning them. They are read when the job first
+        runs, and never again.
+        """
+        table = Table(self.folder / name, rows.schema)
+        table.append_once(rows, "preloaded")
+        return self.follow(table)
+
+    def _files(self, folder: Folder, declared: StructType, **options) -> DataFrame:
+        reader = self.spark.readStream.schema(declared).options(recursiveFileLookup=True, **options)
+        return reader.parquet(folder.path)
+
+    def _start(self, step: Step, interval: str | None, settings: Mapping) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start(checkpointLocation=(self.folder / "checkpoint").path)
-        )
+        writer = step.rows.writeStream.outputMode("update").foreachBatch(step.store)
+        checkpoint = self.folder / "checkpoints" / step.name
+        with _STARTING, changed_settings(self.spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)

@@ -1,33 +1,24 @@
-"""Jobs on the stream of orders: attribution, hourly counts and bursts."""
+"""Jobs on the stream of orders: attribution and hourly counts."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, utc_hour
+from vouchline.functions.times import utc_hour
 from vouchline.operators.attribution import ORDER_PRECEDENCE, funnel_orders, referred_orders
-from vouchline.operators.bursts import MAX_GAP_MINUTES, MIN_BURST_EMAILS, find_bursts
-from vouchline.operators.relational import lookup
 from vouchline.sources.schemas import BIGINT, STRING, TIMESTAMP, schema
-from vouchline.sources.scratch import materialized
-from vouchline.sources.tables import Table, UpsertTable
-from vouchline.streaming.job import StreamJob
-from vouchline.streaming.repeats import first_copies
+from vouchline.sources.tables import Table
+from vouchline.streaming.job import Step, StreamJob
 from vouchline.streaming.replay import replay_sources
+from vouchline.streaming.sinks import Revisions, add_to_totals
+from vouchline.streaming.state import first_copies
 
 LIVE_TRIALS = schema(
     id_tracking_order=BIGINT, email=STRING, dt=TIMESTAMP, subscription_id=STRING, referrer_id=STRING
 )
 HOURLY_COUNTS = schema(hour_start=TIMESTAMP, order_count=BIGINT, referred=BIGINT, referrers=BIGINT)
-SEEN_ORDERS = schema(id_tracking_order=BIGINT, email=STRING, dt=TIMESTAMP, referrer_id=STRING)
-BURSTS = schema(
-    referrer_id=STRING,
-    burst_start=TIMESTAMP,
-    burst_end=TIMESTAMP,
-    order_count=BIGINT,
-    emails=BIGINT,
-)
 
 
 class TrialStream(StreamJob):
@@ -36,19 +27,16 @@ class TrialStream(StreamJob):
     streamed = ("tracking_orders",)
 
     @cached_property
-    def _trials(self) -> UpsertTable:
-        return UpsertTable(self.folder / "trials", LIVE_TRIALS, ["email"])
+    def _trials(self) -> Revisions:
+        return Revisions(self.folder / "trials", LIVE_TRIALS, ["email"])
 
-    def transform(self, orders: DataFrame) -> DataFrame:
+    def steps(self, orders: DataFrame) -> Iterator[Step]:
         first = F.min(F.struct(*ORDER_PRECEDENCE, "subscription_id", "referrer_id")).alias("first")
         by_email = referred_orders(orders, self.rules).groupBy("email")
-        return by_email.agg(first).select("email", "first.*")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._trials.upsert(batch, batch_id)
+        yield Step("trials", by_email.agg(first).select("email", "first.*"), self._trials.upsert)
 
     def read(self) -> DataFrame:
-        return self._trials.read()
+        return self._trials.current()
 
 
 class HourlyCountStream(StreamJob):
@@ -57,10 +45,10 @@ class HourlyCountStream(StreamJob):
     streamed = ("tracking_orders",)
 
     @cached_property
-    def _hours(self) -> UpsertTable:
-        return UpsertTable(self.folder / "hours", HOURLY_COUNTS, ["hour_start"])
+    def _hours(self) -> Table:
+        return Table(self.folder / "hours", HOURLY_COUNTS)
 
-    def transform(self, orders: DataFrame) -> DataFrame:
+    def steps(self, orders: DataFrame) -> Iterator[Step]:
         # A stream cannot count distinct values. So each order reports two sightings, of itself and
         # of its referrer in that hour, and only the first of each sighting reaches the counters.
         sightings = (
@@ -72,60 +60,19 @@ class HourlyCountStream(StreamJob):
                 F.explode(F.array("id_tracking_order", F.lit(None))).alias("order"),
             )
         )
-        of_order, is_referred = F.col("order").isNotNull(), F.col("referrer_id").isNotNull()
-        return (
-            first_copies(sightings)
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(of_order).alias("order_count"),
-                F.count_if(of_order & is_referred).alias("referred"),
-                F.count_if(~of_order & is_referred).alias("referrers"),
-            )
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, batch_id)
+        yield Step("sightings", first_copies(sightings), self._count)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
-
-class BurstStream(StreamJob):
-    """Keeps every referrer's bursts of orders, and shows those that involve several emails.
-
-    A late order may extend or unite stored bursts. A batch therefore reopens the bursts near its
-    orders and works out only those again, however long a referrer's history is.
-    """
-
-    streamed = ("tracking_orders",)
-
-    @cached_property
-    def _orders(self) -> Table:
-        return Table(self.folder / "orders", SEEN_ORDERS)
-
-    @cached_property
-    def _bursts(self) -> UpsertTable:
-        return UpsertTable(self.folder / "bursts", BURSTS, ["referrer_id", "burst_start"])
-
-    def transform(self, orders: DataFrame) -> DataFrame:
-        timed = referred_orders(orders, self.rules).where(F.col("dt").isNotNull())
-        return timed.select(*SEEN_ORDERS.names)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.append_batch(self._orders, batch, batch_id)
-        place, spanned = ["referrer_id", "hour"], _hours("burst_start", "burst_end")
-        near = arrived.select("referrer_id", _hours("dt", "dt", MAX_GAP_MINUTES)).distinct()
-        touched = self._bursts.read().select("*", spanned).join(near, place, "left_semi")
-        with materialized(self.spark, touched.drop("hour").distinct()) as reopened:
-            orders = self._orders.read().select("*", _hours("dt", "dt"))
-            members = lookup(orders, reopened.select("*", spanned), place, "inner").where(
-                "dt BETWEEN burst_start AND burst_end"
-            )
-            affected = members.select(*SEEN_ORDERS.names).union(arrived).distinct()
-            self._bursts.upsert(find_bursts(affected, min_emails=0), batch_id, remove=reopened)
-
-    def read(self) -> DataFrame:
-        return self._bursts.read().where(F.col("emails") >= MIN_BURST_EMAILS)
+    def _count(self, sightings: DataFrame, batch_id: int) -> None:
+        of_order, is_referred = F.col("order").isNotNull(), F.col("referrer_id").isNotNull()
+        counts = sightings.groupBy("hour_start").agg(
+            F.count_if(of_order).alias("order_count"),
+            F.count_if(of_order & is_referred).alias("referred"),
+            F.count_if(~of_order & is_referred).alias("referrers"),
+        )
+        add_to_totals(self._hours, ["hour_start"], counts, batch_id)
 
 
 def stream_attribute_trials(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,16 +83,3 @@ def stream_attribute_trials(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_referred_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trial funnel hour by hour, where a break in referral tracking shows at once."""
     return replay_sources(HourlyCountStream, spark, source_dir)
-
-
-def stream_referral_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bursts of sign-ups under one referrer code, after all orders have streamed in."""
-    return replay_sources(BurstStream, spark, source_dir)
-
-
-def _hours(start: str, end: str, margin_minutes: int = 0) -> Column:
-    """Generator: the number of each ``hour`` that a period, widened by a margin, touches."""
-    margin = margin_minutes * MICROS_PER_MINUTE
-    first = floor_div(F.unix_micros(start) - margin, MICROS_PER_HOUR)
-    last = floor_div(F.unix_micros(end) + margin, MICROS_PER_HOUR)
-    return F.explode(F.sequence(first, last)).alias("hour")

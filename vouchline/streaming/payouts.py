@@ -1,27 +1,35 @@
 """Continuous delivery of ledger changes."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.payouts import pending_rows
-from vouchline.plans.delivery import deliver_payouts
+from vouchline.operators.relational import union_all
+from vouchline.plans.delivery import deliver_payouts, next_delivery
 from vouchline.plans.delivery_drills import received_records, with_acknowledgement_counts
 from vouchline.sources.folders import Folder
 from vouchline.sources.inputs import Sources
 from vouchline.sources.receivers import Receiver, echo_receiver
+from vouchline.sources.schemas import INT, LEDGER, schema
 from vouchline.sources.scratch import scratch_folder
-from vouchline.sources.tables import MAX_LOADS
+from vouchline.sources.tables import Table
 from vouchline.sources.warehouse import Warehouse
-from vouchline.streaming.job import StreamJob
+from vouchline.streaming.job import Step, StreamJob
 from vouchline.streaming.replay import replay
+from vouchline.streaming.sinks import append_batch
+from vouchline.streaming.state import first_in_this_batch, with_batch_time
+
+DUE_ROWS = schema(*LEDGER, first_delivery=INT)
 
 
 class PayoutStream(StreamJob):
-    """Delivers each batch of ledger rows that neither the sources nor this job has acknowledged.
+    """Delivers each ledger row with the batch that first brings it, unless it was paid before.
 
-    A refusal stops the stream before the batch is committed, so a restart sends what is left of it.
+    The state knows every key that has come, and those that the sources showed as delivered when the
+    job first ran. A refusal stops the stream before the batch is committed, so a restart sends what
+    is left of it.
     """
 
     streamed = ("reward_ledger",)
@@ -31,17 +39,30 @@ class PayoutStream(StreamJob):
         self.receiver = receiver
         self.warehouse = Warehouse(self.spark, folder.path)
 
-    def transform(self, ledger: DataFrame) -> DataFrame:
-        return ledger
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.table("acknowledgements").compact(MAX_LOADS)
-        unpaid = pending_rows(batch, self.sources.applied)
-        deliver_payouts(self.warehouse, self.receiver, datetime.now(UTC), ledger=unpaid)
+    def steps(self, ledger: DataFrame) -> Iterator[Step]:
+        paid_before = self.preload("paid_before", self.sources.applied.select("pk"))
+        due = (
+            with_batch_time(union_all([ledger.select("pk", F.struct("*").alias("entry")), paid_before]))
+            .groupBy("pk")
+            .agg(
+                F.min("entry").alias("entry"),
+                (first_in_this_batch() & F.every(F.isnotnull("entry"))).alias("is_due"),
+            )
+            .where("is_due")
+        )
+        yield Step("ledger", due.select("entry.*"), self._pay)
 
     def read(self) -> DataFrame:
         return self.warehouse.read("acknowledgements")
 
+    def _pay(self, batch: DataFrame, batch_id: int) -> None:
+        """Only earlier attempts at this batch can have paid its rows, so it notes where they began."""
+        rows = batch.withColumn("first_delivery", F.lit(next_delivery(self.warehouse)))
+        due = append_batch(Table(self.folder / "due", DUE_ROWS), rows, batch_id)
+        if first := due.select("first_delivery").first():
+            now = datetime.now(UTC)
+            deliver_payouts(self.warehouse, self.receiver, now, ledger=due, since_delivery=first[0])
+
 
 def stream_deliver_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a stand-in receiver has got for each referrer, after the ledger has streamed in."""

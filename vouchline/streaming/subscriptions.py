@@ -1,5 +1,6 @@
 """Each subscription's latest plan, kept current from the stream of its items."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from vouchline.functions.times import newest_first
 from vouchline.operators.relational import lookup
 from vouchline.sources.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema
-from vouchline.sources.tables import UpsertTable
-from vouchline.streaming.job import StreamJob
+from vouchline.streaming.job import Step, StreamJob
 from vouchline.streaming.replay import replay_sources
+from vouchline.streaming.sinks import Revisions
 
 LATEST_PLANS = schema(
     subscription_id=STRING,
@@ -27,28 +28,29 @@ class PlanStream(StreamJob):
     streamed = ("subscription_item",)
 
     @cached_property
-    def _plans(self) -> UpsertTable:
-        return UpsertTable(self.folder / "plans", LATEST_PLANS, ["subscription_id"])
+    def _plans(self) -> Revisions:
+        return Revisions(self.folder / "plans", LATEST_PLANS, ["subscription_id"])
 
-    def transform(self, items: DataFrame) -> DataFrame:
+    def steps(self, items: DataFrame) -> Iterator[Step]:
         item = F.struct(newest_first(F.col("created")).alias("age"), "plan_id", "created")
-        return (
+        latest = (
             items.where(F.col("subscription_id").isNotNull())
             .groupBy("subscription_id")
             .agg(F.min(item).alias("latest"), F.count("*").alias("item_count"))
             .select("subscription_id", "latest.plan_id", "latest.created", "item_count")
         )
+        yield Step("plans", latest, self._store)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def read(self) -> DataFrame:
+        return self._plans.current()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         eligible = self.sources.products.selectExpr(
             "product AS plan_id", "true AS is_good_subscription"
         )
         plans = lookup(batch, eligible.distinct(), "plan_id")
         self._plans.upsert(plans.fillna({"is_good_subscription": False}), batch_id)
 
-    def read(self) -> DataFrame:
-        return self._plans.read()
-
 
 def stream_latest_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each subscription's latest plan, after all items have streamed in."""

@@ -1,40 +1,35 @@
-"""Verdicts that stay current while orders, subscriptions and invoices arrive independently."""
+"""Verdicts that stay current while orders, subscriptions and invoices arrive independently.
 
+Three steps keep the evidence in keyed state, and each passes on only the keys that changed:
+
+1. By subscription: its versions and its first payment.
+2. By email and day: the first order, and the best of the subscriptions that began that day.
+3. By email: the first order of all with its day's match, and what could block it.
+
+Later evidence can only make an order earlier, a match better or a payment sooner. So each step keeps
+minima, and neither the order of arrival nor a repeated row matters.
+"""
+
+from collections.abc import Iterator
 from functools import cached_property, partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.attribution import first_order_per_email, referred_orders
-from vouchline.operators.eligibility import judge, match_trials
+from vouchline.config import Lookback
+from vouchline.functions.times import utc_day
+from vouchline.operators.attribution import ORDER_PRECEDENCE, referred_orders
+from vouchline.operators.eligibility import candidate, is_blocked, with_verdict
 from vouchline.operators.relational import lookup, union_all
-from vouchline.operators.subscriptions import (
-    describe_versions,
-    first_payments,
-    merged_versions,
-    qualifying_invoices,
-)
-from vouchline.parallel import side_by_side
-from vouchline.sources.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, schema
+from vouchline.operators.subscriptions import dated_versions, describe_versions, qualifying_invoices
+from vouchline.sources.schemas import BIGINT, INT, STRING, TIMESTAMP, no_rows, schema
 from vouchline.sources.scratch import materialized
-from vouchline.sources.tables import Table, UpsertTable
-from vouchline.streaming.job import StreamJob
-from vouchline.streaming.orders import SEEN_ORDERS
+from vouchline.sources.tables import Table
+from vouchline.streaming.job import Step, StreamJob
 from vouchline.streaming.replay import replay_sources
+from vouchline.streaming.sinks import Revisions, append_batch
+from vouchline.streaming.state import with_batch_time
 
-SEEN_VERSIONS = schema(
-    billing_subscription_id=STRING,
-    created=TIMESTAMP,
-    ref_date=TIMESTAMP,
-    earliest_ref_date=TIMESTAMP,
-    customer_id=STRING,
-    email=STRING,
-    product=STRING,
-    sub_category=STRING,
-    is_good_subscription=BOOLEAN,
-)
-SEEN_PAYMENTS = schema(billing_subscription_id=STRING, due_date=TIMESTAMP)
 LIVE_VERDICTS = schema(
     id_tracking_order=BIGINT,
     email=STRING,
@@ -47,83 +42,109 @@ LIVE_VERDICTS = schema(
 )
 
 
-class Evidence(NamedTuple):
-    """The stored rows from which an email's verdict can be worked out at any time."""
-
-    orders: Table
-    versions: Table
-    payments: Table
-
-
 class VerdictStream(StreamJob):
-    """Stores what each batch says about an email, and judges again the emails that it concerns.
+    """Judges again the emails that a batch concerns, without reading any earlier batch.
 
-    Repeated evidence changes no verdict, so it is simply appended. Verdicts are kept by email,
-    which is how a trial that an earlier order displaces leaves the table.
+    Verdicts are kept by email, which is how a trial that an earlier order displaces leaves the table.
     """
 
     streamed = ("tracking_orders", "subscription_history", "invoice")
 
     @cached_property
-    def _evidence(self) -> Evidence:
-        return Evidence(
-            Table(self.folder / "orders", SEEN_ORDERS),
-            Table(self.folder / "versions", SEEN_VERSIONS),
-            Table(self.folder / "payments", SEEN_PAYMENTS),
-        )
+    def _verdicts(self) -> Revisions:
+        return Revisions(self.folder / "verdicts", LIVE_VERDICTS, ["email"])
 
-    @cached_property
-    def _verdicts(self) -> UpsertTable:
-        return UpsertTable(self.folder / "verdicts", LIVE_VERDICTS, ["email"])
-
-    def transform(self, orders: DataFrame, history: DataFrame, invoices: DataFrame) -> DataFrame:
-        kinds = {
-            "order": referred_orders(orders, self.rules).select(*SEEN_ORDERS.names),
-            "version": history,
-            "payment": qualifying_invoices(invoices, self.rules).select(*SEEN_PAYMENTS.names),
-        }
-        return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(self.spark, batch) as arrived:
-            news = self._add_evidence(arrived, batch_id)
-        with materialized(self.spark, self._emails_concerned(*news)) as emails:
-            self._verdicts.upsert(self._judge(emails), batch_id)
+    def steps(self, orders: DataFrame, history: DataFrame, invoices: DataFrame) -> Iterator[Step]:
+        changed = self._changed_versions(history, invoices)
+        described = self._describe(no_rows(self.spark, changed.schema))
+        starts = Table(self.folder / "starts", described.schema)
+        yield Step("subscriptions", changed, partial(self._store_described, starts))
+
+        by_day = self._by_day(orders, self.follow(starts))
+        days = Table(self.folder / "days", by_day.schema)
+        yield Step("days", by_day, partial(append_batch, days))
+        yield Step("emails", self._judged(self.follow(days)), self._verdicts.upsert)
 
     def read(self) -> DataFrame:
-        return self._verdicts.read()
+        return self._verdicts.current()
+
+    def _changed_versions(self, history: DataFrame, invoices: DataFrame) -> DataFrame:
+        """Give out a subscription's versions when one arrives or its first payment changes."""
+        version = F.struct("customer_id", "created", "ref_date").alias("version")
+        payment = F.struct(F.isnull("due_date"), "due_date", "batch_time").alias("payment")
+        versions = with_batch_time(dated_versions(history)).select("*", version)
+        payments = with_batch_time(qualifying_invoices(invoices, self.rules)).select("*", payment)
+        return (
+            union_all([versions, payments])
+            .groupBy("billing_subscription_id")
+            .agg(
+                F.collect_set("version").alias("versions"),
+                F.min("payment").alias("payment"),
+                F.max(F.when(F.isnotnull("version"), F.col("batch_time"))).alias("version_time"),
+                F.max("batch_time").alias("batch_time"),
+            )
+            .where("batch_time IN (version_time, payment.batch_time)")
+            .selectExpr(
+                "billing_subscription_id",
+                "inline(versions)",
+                "payment.due_date AS first_paid",
+                "payment IS NOT NULL AS is_paid",
+            )
+        )
+
+    def _store_described(self, table: Table, batch: DataFrame, batch_id: int) -> None:
+        with materialized(self.spark, batch) as versions:
+            append_batch(table, self._describe(versions), batch_id)
+
+    def _describe(self, versions: DataFrame) -> DataFrame:
+        """Look up plans and emails in the static tables, of which only the matches are shuffled."""
+        subscriptions = versions.selectExpr("billing_subscription_id AS subscription_id")
+        items = _among(self.sources.items, subscriptions)
+        customers = _among(self.sources.customers, versions.selectExpr("customer_id AS id"))
+        return describe_versions(versions, items, customers, self.sources.products, self.rules).select(
+            "email",
+            utc_day(F.col("created")).alias("day"),
+            utc_day(F.col("ref_date")).alias("end"),
+            candidate(with_payment=True).alias("match"),
+        )
 
-    def _add_evidence(self, arrived: DataFrame, batch_id: int) -> list[DataFrame]:
-        orders, history, payments = (
-            arrived.where(F.col("kind") == kind) for kind in ("order", "version", "payment")
+    def _by_day(self, orders: DataFrame, starts: DataFrame) -> DataFrame:
+        order = F.struct(*ORDER_PRECEDENCE, "referrer_id").alias("trial")
+        referred = referred_orders(orders, self.rules)
+        return (
+            union_all([referred.select("email", utc_day(F.col("dt")).alias("day"), order), starts])
+            .groupBy("email", "day")
+            .agg(
+                F.min("trial").alias("trial"),
+                F.min("match").alias("match"),
+                F.min("end").alias("first_end"),
+                F.max("end").alias("last_end"),
+            )
         )
-        items = _among(self.sources.items, history.selectExpr("id AS subscription_id"))
-        customers = _among(self.sources.customers, history.selectExpr("customer_id AS id"))
-        versions = describe_versions(
-            merged_versions(history), items, customers, self.sources.products, self.rules
+
+    def _judged(self, days: DataFrame) -> DataFrame:
+        matched_trial = F.when(F.isnotnull("trial"), F.struct("trial", F.isnull("match"), "match"))
+        months = F.lit(self.rules.lookback_months)
+        trials = (
+            days.groupBy("email")
+            .agg(F.min(matched_trial).alias("best"), self._blocking_days().alias("calendar"))
+            .where("best IS NOT NULL")
+            .select("email", "calendar", "best.trial.*", "best.match.*")
+            .withColumn("is_blocked", is_blocked(utc_day(F.col("dt")), months, self.rules.lookback))
         )
-        earliest = first_payments(payments).withColumnRenamed("first_paid", "due_date")
-        news = (first_order_per_email(orders), versions, earliest)
-        appends = [
-            partial(self.append_batch, table, rows, batch_id)
-            for table, rows in zip(self._evidence, news, strict=True)
-        ]
-        return side_by_side(self.spark, *appends)
-
-    def _emails_concerned(
-        self, new_orders: DataFrame, new_versions: DataFrame, new_payments: DataFrame
-    ) -> DataFrame:
-        versions = self._evidence.versions.read()
-        newly_paid = _among(versions, new_payments.select("billing_subscription_id"))
-        concerned = (new_orders, new_versions, newly_paid)
-        return union_all(rows.select("email") for rows in concerned).distinct()
-
-    def _judge(self, emails: DataFrame) -> DataFrame:
-        orders, versions, payments = (table.read() for table in self._evidence)
-        orders = lookup(orders, emails, "email", "left_semi", nulls_match=True)
-        versions = lookup(versions, emails, "email", "left_semi", nulls_match=True)
-        paid = first_payments(_among(payments, versions.select("billing_subscription_id")))
-        return judge(match_trials(first_order_per_email(orders), versions, self.rules), paid)
+        return with_verdict(trials)
+
+    def _blocking_days(self) -> Column:
+        """Aggregate: enough of an email's calendar to tell whether a trial on any day is blocked.
+
+        As written, a subscription blocks all trials from some day on, so the one that does so first
+        stands for all. The other reading needs every distinct pair of start and end days.
+        """
+        is_start = F.isnotnull("day") & F.isnotnull("last_end")
+        if self.rules.lookback == Lookback.RECENT:
+            return F.collect_set(F.when(is_start, F.struct("day", "last_end")))
+        since = F.greatest("day", F.add_months("first_end", -self.rules.lookback_months))
+        return F.array(F.min(F.when(is_start, F.struct(since, "day", "first_end"))))
 
 
 def stream_classify_trials(spark: SparkSession, source_dir: str) -> DataFrame:
