@@ -1,14 +1,15 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The machine is trained on labelled sentences, with each sentence as a bag of words: no word of a clean
-sentence may offend, and the most telling word of a toxic one must (Andrews, Tsochantaridis and Hofmann,
-"Support Vector Machines for Multiple-Instance Learning", 2002). There is no word list.
+The machine is trained on labelled sentences, with each sentence as a bag of words: no word of a
+clean sentence may offend, and the most telling word of a toxic one must (Andrews, Tsochantaridis
+and Hofmann, "Support Vector Machines for Multiple-Instance Learning", 2002). There is no word list.
 
-Labels may be given for whole documents. All sentences of a clean document are then clean, and a toxic
-document's label goes to its sentences with the words that are most peculiar to toxic documents.
+Labels may be given for whole documents. All sentences of a clean document are then clean, and a
+toxic document's label goes to its sentences with the words that are most peculiar to toxic
+documents.
 
-A text's margin is the mean of those of its worst hundredth of words. It is calibrated on the labelled
-documents, so the labels also decide how many insults make a text toxic.
+A text's margin is the mean of those of its two worst words, so that a long text does not dilute its
+insults and a single lookalike weighs less. It is calibrated on the labelled documents.
 """
 
 import re
@@ -36,6 +37,7 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _CUE_SYMBOLS = 5
 _CUES_PER_DOCUMENT = 4
 _STRONG_CUE = 5
+_WORST_WORDS = 2
 _PASSES = 4
 _NEGATIVES_PER_PASS = 400
 _MISSPELLINGS = 3
@@ -51,7 +53,7 @@ class ToxicityModel:
     identity: uuid.UUID = field(default_factory=uuid.uuid4)
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a text is toxic. A null text, or one without letters, has 0."""
+        """Return the probability that a text is toxic; 0 if it is null or has no letter."""
         return map_texts(text, lambda texts: pa.array(self.probabilities(texts)), "double")
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
@@ -71,12 +73,12 @@ def train_toxicity(
     landmarks: int = 512,
     cost: float = 30.0,
 ) -> ToxicityModel:
-    """Learn from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1), and those documents' texts.
+    """Learn from the texts of the documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
     The machine is fitted in this process on a sample, chosen by hash, of at most ``rows_per_label``
-    documents and ``bytes_per_label`` bytes for each label. ``cost`` is the penalty on margin errors.
-    Null labels and ids are ignored, and copies of a text count once. If no word tells the labels apart,
-    or one label has no words, the model finds nothing toxic.
+    documents and ``bytes_per_label`` bytes for each label. ``cost`` is the penalty on margin
+    errors. Null labels and ids are ignored, and copies of a text count once. If no word tells the
+    labels apart, or one label has no words, the model finds nothing toxic.
     """
     sentences = _LabelledSentences(_sample(docs, labels, rows_per_label, bytes_per_label))
     clean = np.flatnonzero(sentences.clean_documents)
@@ -161,7 +163,8 @@ class _LabelledSentences:
         cues = _cues(self.vocabulary, *documents)
         witnessed = np.zeros(len(self.vocabulary))
         for document in np.flatnonzero(self._labels & (np.diff(self._document_bounds) > 0)):
-            witnessed[[bag[cues[bag].argmax()] for bag in self._toxic_sentences(document, cues)]] += 1
+            bags = self._toxic_sentences(document, cues)
+            witnessed[[bag[cues[bag].argmax()] for bag in bags]] += 1
         evidence = np.sqrt(witnessed) * np.minimum(cues / _STRONG_CUE, 1) ** 2
         self.witnesses = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence)]
         self.evidence = evidence[self.witnesses]
@@ -172,7 +175,7 @@ class _LabelledSentences:
         return _text_margins(margins[self._words], self._document_bounds), labels
 
     def _toxic_sentences(self, document: int, cues: np.ndarray) -> list[np.ndarray]:
-        """Pick the sentences with the document's few best cues, but none far below its very best."""
+        """Pick the sentences with the document's few best cues, but none far below the best."""
         first, stop = self._document_bounds[document : document + 2]
         words, places = np.unique(self._words[first:stop], return_index=True)
         best = np.argsort(-cues[words], kind="stable")[:_CUES_PER_DOCUMENT]
@@ -182,9 +185,9 @@ class _LabelledSentences:
 
 
 def _text_margins(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Give each text with words the mean of the top hundredth of its margins, and at least two."""
+    """Give each text that has words the mean of its highest word margins."""
     texts = (margins[first:stop] for first, stop in pairwise(bounds.tolist()) if stop > first)
-    return np.array([fmean(np.sort(own)[-max(len(own) // 100, 2) :].tolist()) for own in texts])
+    return np.array([fmean(np.sort(own)[-_WORST_WORDS:].tolist()) for own in texts])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
@@ -192,7 +195,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows)
         for label in (0, 1)
     ).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").dropna()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = labelled.drop("doc_id").dropna()
     texts = materialize(texts.withColumn("digest", F.xxhash64("text")))
     sizes = texts.select("toxic", "digest", F.octet_length("text").alias("size")).distinct()
     so_far = F.expr("sum(size) OVER (PARTITION BY toxic ORDER BY digest)")
@@ -244,7 +248,8 @@ def _with_insertions(words: pa.Array, random: np.random.Generator) -> pa.Array:
     spelt = words.to_pylist()
     letters = random.choice(list(b"".join(spelt)), len(spelt))
     places = random.integers(1, [len(word) + 1 for word in spelt])
-    changed = (word[:at] + bytes([new]) + word[at:] for word, new, at in zip(spelt, letters, places))
+    edits = zip(spelt, letters, places)
+    changed = (word[:at] + bytes([letter]) + word[at:] for word, letter, at in edits)
     return pa.array(changed, pa.large_binary())
 
 
