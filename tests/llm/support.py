@@ -24,7 +24,8 @@ CLASHING = (
 def prose(seed: object, words: int, language: str = "en") -> str:
     random = Random(f"{seed} {language}")
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    spelt = ("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    return " ".join(spelt)
 
 
 def lines(seed: object, count: int) -> list[str]:
@@ -46,7 +47,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
-    """Make a frame of ``doc_id`` and ``text`` in several partitions, with clashing extra columns."""
+    """Make a frame of ``doc_id`` and ``text`` in two partitions, with clashing extra columns."""
     docs = frame(spark, "doc_id long, text string", rows).coalesce(2)
     return docs.withColumns({name: F.lit(name) for name in CLASHING})
 

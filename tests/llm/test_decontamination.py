@@ -25,15 +25,15 @@ def signed(bits: int) -> int:
 
 def test_the_adders_take_the_majority_of_every_bit(spark):
     random = Random(0)
-    windows = [[random.getrandbits(64) for _ in range(size)] for size in range(1, 64, 2)]
+    windows = [[random.getrandbits(64) for _ in range(size)] for size in range(1, 64)]
     rows = [(number, list(map(signed, window))) for number, window in enumerate(windows)]
     majorities = [
         signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in w) > len(w)))
         for w in windows
     ]
     for longest in (1, 21, 39, 63):
-        fitting = frame(spark, "number int, window array<long>", rows[: longest // 2 + 1])
-        assert rows_of(with_simhash(fitting, longest)) == [*enumerate(majorities)][: longest // 2 + 1]
+        fitting = frame(spark, "number int, window array<long>", rows[:longest])
+        assert rows_of(with_simhash(fitting, longest)) == [*enumerate(majorities)][:longest]
 
 
 @pytest.mark.parametrize("radius", [3, 7])
@@ -42,7 +42,8 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     item = random.getrandbits(64)
     masks = [sum(1 << bit for bit in random.sample(range(64), radius)) for _ in range(500)]
     prints = [(5, signed(item ^ mask)) for mask in masks]
-    probes = decontamination._with_blocks(frame(spark, "window_words int, fingerprint long", prints))
+    near = frame(spark, "window_words int, fingerprint long", prints)
+    probes = decontamination._with_blocks(near)
     columns = "item int, item_words int, offset int, window_words int, fingerprint long"
     windows = frame(spark, columns, [(0, 5, 0, 5, signed(item))])
     index = decontamination._index(windows, decontamination._flips(radius // 4))
@@ -59,13 +60,13 @@ def test_every_item_holds_a_window_at_any_offset():
 def test_copies_are_found_at_every_offset(spark, written_plans, max_broadcast_rows):
     planted = [(length, offset) for length in ITEMS for offset in range(24)]
     rows = [
-        (number, f'{prose(number, offset)} "{ITEMS[length].upper()}",\n{prose(-number, offset % 3)}')
-        for number, (length, offset) in enumerate(planted)
+        (n, f'{prose(n, offset)} "{ITEMS[length].upper()}",\n{prose(-n, offset % 3)}')
+        for n, (length, offset) in enumerate(planted)
     ]
     items = benchmark(spark, [*ITEMS.items(), *ITEMS.items(), (1, None), (2, "?!")])
     docs = documents(spark, rows + rows[:3] + ODD_ROWS)
     leaks = materialize(find_leaks(docs, items, max_broadcast_rows=max_broadcast_rows))
-    assert rows_of(leaks) == [(n, length, 1.0, offset) for n, (length, offset) in enumerate(planted)]
+    assert rows_of(leaks) == [(n, length, 1.0, at) for n, (length, at) in enumerate(planted)]
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
@@ -87,14 +88,15 @@ def test_edits_are_tolerated_but_not_fragments_or_shuffled_words(spark):
         return sum(map(len, shingles(words) & shingles(text))) / sum(map(len, shingles(words)))
 
     leaks = find_leaks(docs, benchmark(spark, list(ITEMS.items())))
-    expected = [(number, pytest.approx(similarity(texts[number]), abs=0.003)) for number in range(3)]
+    expected = [(n, pytest.approx(similarity(texts[n]), abs=0.003)) for n in range(3)]
     assert rows_of(leaks, "doc_id", "similarity") == expected
 
 
 def test_wording_that_all_items_share_is_no_leak(spark):
     instructions = prose("instructions", 70)
     items = [(number, f"{instructions} {prose(number, 8)}") for number in range(20)]
-    rows = [(1, f"{instructions} {prose('own', 8)}"), (2, items[7][1]), (None, items[8][1]), (3, None)]
+    unrelated = f"{instructions} {prose('own', 8)}"
+    rows = [(1, unrelated), (2, items[7][1]), (None, items[8][1]), (3, None)]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, items)).cache()
     assert values_of(kept, "doc_id") == [1, 3]
     assert_extras_untouched(kept)

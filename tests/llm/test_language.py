@@ -68,5 +68,6 @@ def test_nothing_is_learned_from_an_empty_table(spark):
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
     judged = document_languages(spark, medium_dir).join(read_documents(spark, medium_dir), "doc_id")
-    right, total = judged.where("held_out").agg(F.expr("count_if(lang = lang_pred)"), F.count("*")).first()
+    outcomes = F.expr("count_if(lang = lang_pred)"), F.count("*")
+    right, total = judged.where("held_out").agg(*outcomes).first()
     assert total > 200 and right >= 0.98 * total

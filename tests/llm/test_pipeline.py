@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, ODD_ROWS, documents, lines, prose
+from tests.llm.support import ODD_ROWS, documents, lines, prose
 from tests.support.rows import frame, rows_of, values_of
 from vouchline.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def write_corpus(spark, folder, rows) -> str:
     docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{folder}/documents.parquet")
     marks = [(doc_id, int(doc_id >= 100)) for doc_id, _ in rows if doc_id in range(20, 115)]
     frame(spark, "doc_id long, toxic int", marks).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

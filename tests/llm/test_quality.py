@@ -34,7 +34,8 @@ def counts_by_definition(text: str | None) -> tuple[int, ...]:
     worded = [line for line in text.split("\n") if re.search(word, line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = {at + step for at in starts for step in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     return len(words), len("".join(words)), symbols, len(worded) - len(set(worded)), len(repeated)
 
@@ -42,7 +43,8 @@ def counts_by_definition(text: str | None) -> tuple[int, ...]:
 @given(st.lists(st.sampled_from(["a ", "a ", "a ", "é\n", "\n", "#\x1c ", " \r"]), max_size=80))
 def test_the_counts_follow_their_definitions(pieces):
     measures = Measures("".join(pieces).encode())
-    assert tuple(getattr(measures, name) for name in COUNTS) == counts_by_definition("".join(pieces))
+    counts = tuple(getattr(measures, name) for name in COUNTS)
+    assert counts == counts_by_definition("".join(pieces))
 
 
 def test_each_rule_rejects_its_junk_and_prose_is_kept(spark):

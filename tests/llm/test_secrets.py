@@ -17,8 +17,11 @@ from vouchline.llm.secret_examples import made_up_lines, starter_findings
 from vouchline.llm.secret_patterns import CERTAIN_KINDS, find_all
 from vouchline.llm.secret_scan import list_findings, scan_secrets, train_secret_model
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PIECES = ["token", "ſecret", "API_key", "=", ": ", '"', "AKIA", "QW3RT7", "0123456789abcdef", "🙂", "\n"]
+ASSIGNMENT = (
+    r"(?ai)(password|passwd|secret|token|api_?key)"
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PIECES = [*"token ſecret API_key = AKIA QW3RT7 0123456789abcdef 🙂".split(), ": ", '"', "\n"]
 
 
 def certain_spans(text: str) -> list[tuple]:
@@ -35,7 +38,8 @@ def model(spark):
 
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_the_certain_patterns_follow_their_definitions(text):
-    found = [finding[:3] for finding in find_all([text.encode()])[0] if finding.kind in CERTAIN_KINDS]
+    (findings,) = find_all([text.encode()])
+    found = [finding[:3] for finding in findings if finding.kind in CERTAIN_KINDS]
     assert found == certain_spans(text)
 
 
@@ -117,5 +121,6 @@ def test_the_sample_corpus(spark, medium_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in CERTAIN_KINDS]
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    expected = [summary(*row) for row in rows_of(read_documents(spark, medium_dir), "doc_id", "text")]
+    docs = rows_of(read_documents(spark, medium_dir), "doc_id", "text")
+    expected = [summary(*row) for row in docs]
     assert rows_of(secret_spans(spark, medium_dir)) == expected

@@ -63,7 +63,8 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(monkeypatch, size):
     monkeypatch.setattr(gray_index, "_PATHS_AT_ONCE", 100)
     prints = np.array(clustered_fingerprints(), np.uint64)
     indexed = prints[np.argsort(gray_rank(prints))][:size]
-    found = [pair for some in gray_index.GrayIndex(indexed).search(prints, 4) for pair in zip(*some)]
+    portions = gray_index.GrayIndex(indexed).search(prints, 4)
+    found = [pair for some in portions for pair in zip(*some)]
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(prints[:, None] ^ indexed) <= 4)))
 
 
@@ -89,7 +90,7 @@ def test_near_copies_and_odd_rows(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(None, "a b"), (None, "alone"), (5, "A B"), (4, "a  b"), (4, "a  b"), (8, None), (9, "")]
+    rows = [(None, "a b"), (None, "alone"), (5, "A B"), *[(4, "a  b")] * 2, (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows)).cache()
     assert values_of(kept, "doc_id") == [4, 8]
     assert_extras_untouched(kept)

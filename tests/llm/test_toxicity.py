@@ -40,18 +40,20 @@ def kernel_by_definition(one: str, other: str) -> float:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, sentence(n, INSULTS[n // 5 % 4] if n % 5 == 0 else "")) for n in range(600)]
-    marks = [(n, int(n % 5 == 0)) for n in range(600)] + [(None, 1), (9001, 1), (9002, 1), (1, None)]
+    marks = [(n, int(n % 5 == 0)) for n in range(600)]
+    marks += [(None, 1), (9001, 1), (9002, 1), (1, None)]
     return train_toxicity(documents(spark, rows + ODD_ROWS), labels(spark, marks + marks[:9]))
 
 
 def test_the_kernel_and_its_approximation():
-    landmarks, words = ["dimwit", "banana", "a"], ["dimmwit", "dmwt", "bandana", "aaaaaaa", "z", "a"]
+    landmarks, words = "dimwit banana a".split(), "dimmwit dmwt bandana aaaaaaa z a".split()
     nystrom, spelt = NystromMap(spell(landmarks)[0]), spell(words)[0]
     exact = np.array([[kernel_by_definition(word, mark) for mark in landmarks] for word in words])
     assert nystrom.kernel(spelt) == pytest.approx(exact, abs=1e-5)
     assert nystrom(spelt) @ nystrom(spell(landmarks)[0]).T == pytest.approx(exact, abs=1e-5)
     weights = np.array([1.0, -2.0, 0.5])
-    assert nystrom.as_kernel_sum(weights)(spelt) == pytest.approx(nystrom(spelt) @ weights, abs=1e-5)
+    folded = nystrom.as_kernel_sum(weights)
+    assert folded(spelt) == pytest.approx(nystrom(spelt) @ weights, abs=1e-5)
 
 
 def test_spelling_undoes_fillers_and_spacing():
@@ -78,7 +80,8 @@ def test_disguised_insults_are_found_and_clean_texts_are_not(spark, model):
 
 
 def test_toxic_documents_are_dropped(spark, model):
-    kept = drop_toxic(documents(spark, [(1, sentence(1, "dimwit")), (2, sentence(2)), (3, None)]), model)
+    rows = [(1, sentence(1, "dimwit")), (2, sentence(2)), (3, None)]
+    kept = drop_toxic(documents(spark, rows), model)
     assert values_of(kept, "doc_id") == [2, 3]
     assert_extras_untouched(kept)
 

@@ -41,8 +41,8 @@ class Calibration(NamedTuple):
 def recall_threshold(positive_scores: np.ndarray, recall: float) -> float:
     """Return the highest threshold that a new positive reaches with probability ``recall`` or more.
 
-    A new score is equally likely to fall into any gap between held-out ones. With too few of them to
-    promise the recall, the threshold is 0.
+    A new score is equally likely to fall into any gap between held-out ones. With too few of them
+    to promise the recall, the threshold is 0.
     """
     may_miss = int((1 - recall) * (len(positive_scores) + 1) + 1e-9)
     return float(np.sort(positive_scores)[may_miss - 1]) if may_miss else 0.0

@@ -1,11 +1,11 @@
 """A small convolutional network over the characters of a string and of its context, in numpy.
 
-Characters are embedded and convolved. The responses are pooled separately before, within and after the
-string, by maximum and by mean, and a linear layer turns them into one margin.
+Characters are embedded and convolved. The responses are pooled separately before, within and after
+the string, by maximum and by mean, and a linear layer turns them into one margin.
 """
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -52,8 +52,10 @@ class CharCNN(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, steps: int = 500, rate: float = 0.01) -> Self:
-        """Minimise the logistic loss by Adam on random batches. The same input gives the same network."""
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, steps: int = 500, rate: float = 0.01
+    ) -> Self:
+        """Minimise the logistic loss by Adam, on batches that are drawn with a fixed seed."""
         random = np.random.default_rng(0)
         network = cls._initial(random)
         means, squares = ([np.zeros_like(values) for values in network] for _ in range(2))
@@ -88,7 +90,8 @@ class CharCNN(NamedTuple):
         examples, filters = np.indices((len(rows), _FILTERS))
         for part, (at_max, at_mean) in zip(_PARTS, at_pools.transpose(1, 2, 0, 3)):
             at_responses[:, part] = at_mean[:, None] / (part.stop - part.start)
-            at_responses[examples, part.start + responses[:, part].argmax(axis=1), filters] += at_max
+            peaks = part.start + responses[:, part].argmax(axis=1)
+            at_responses[examples, peaks, filters] += at_max
         at_sums = (at_responses * (responses > 0)).reshape(-1, _FILTERS)
 
         at_patches = (at_sums @ self.filters.T).reshape(len(rows), _POSITIONS, _SPAN, _EMBEDDING)
@@ -115,10 +118,11 @@ class CharCNN(NamedTuple):
         """Start with small random values, and with like characters close together."""
         shapes = (_ALPHABET, _EMBEDDING), (_SPAN * _EMBEDDING, _FILTERS), _FILTERS, 6 * _FILTERS, 1
         network = cls(*(0.1 * random.standard_normal(shape, np.float32) for shape in shapes))
-        for axis, alike in enumerate((string.ascii_lowercase, string.ascii_uppercase, string.digits)):
+        for axis, alike in enumerate((ascii_lowercase, ascii_uppercase, digits)):
             network.embeddings[list(alike.encode()), axis] += 1
         return network
 
 
 def _pooled(responses: np.ndarray) -> np.ndarray:
-    return np.hstack([pool(responses[:, part], axis=1) for part in _PARTS for pool in (np.max, np.mean)])
+    pools = [pool(responses[:, part], axis=1) for part in _PARTS for pool in (np.max, np.mean)]
+    return np.hstack(pools)

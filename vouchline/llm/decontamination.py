@@ -4,9 +4,9 @@
    stride such that every copy of an item wholly contains a window of the document. Items are
    fingerprinted at every offset, so a copy is found wherever it starts.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``r`` bits differ in at most
-   ``r // 4`` of some block, so each block of an item is listed with all its variants that near, and an
-   equi-join finds every pair within the radius (Norouzi, Punjani and Fleet, "Fast Search in Hamming
-   Space with Multi-Index Hashing", 2012).
+   ``r // 4`` of some block, so each block of an item is listed with all its variants that near, and
+   an equi-join finds every pair within the radius (Norouzi, Punjani and Fleet, "Fast Search in
+   Hamming Space with Multi-Index Hashing", 2012).
 3. The passage at each hit is compared with the whole item, on their exact weighted shingles.
 
 The corpus is never shuffled; only the passages at hits are.
@@ -57,12 +57,14 @@ def find_leaks(
     """Return a row for each ``doc_id`` and ``item_id`` of ``benchmark`` that the document contains.
 
     ``similarity`` is the share, by weight, of the item's shingles in the best passage, at least
-    ``threshold``. ``first_word`` is where it starts by the nearest fingerprint, the earliest on a tie. Case, punctuation
-    and spacing are ignored. A shingle weighs more the longer it is and the fewer items have it, so
-    wording that many items share counts little. An item shorter than a shingle must occur whole.
-
-    Texts and items without words match nothing. Repeated rows change nothing, and a null id counts as
-    one id. A benchmark whose index exceeds ``max_broadcast_rows`` is searched for in several scans.
+    ``threshold``. ``first_word`` is where the first of them stands, the earliest on a tie. Case,
+    punctuation and spacing are ignored. A shingle weighs more the longer it is and the fewer items
+    have it, so wording that many items share counts little. An item shorter than a shingle must
+    occur whole.
+
+    Texts and items without words match nothing. Repeated rows change nothing, and a null id counts
+    as one id. A benchmark whose index exceeds ``max_broadcast_rows`` is searched for in several
+    scans.
     """
     listed = benchmark.select("item_id", words_of("text").alias("words")).distinct()
     listed = listed.select("*", F.size("words").alias("item_words")).where("item_words > 0")
@@ -79,10 +81,12 @@ def find_leaks(
     )
 
     weights = _shingle_weights(items, sum(lengths.values()), shingle_words)
-    verified = _similarities(passages, weights, shingle_words).where(F.col("similarity") >= threshold)
-    best = F.max_by("first_word", F.expr("struct(similarity, -distance, -first_word)"))
-    return verified.groupBy("doc_id", "item_id").agg(
-        F.max("similarity").alias("similarity"), F.greatest(best, F.lit(0)).alias("first_word")
+    measured = _similarities(passages, weights, shingle_words)
+    best = F.max_by("first_word", F.expr("struct(similarity, -first_word)"))
+    return (
+        measured.where(F.col("similarity") >= threshold)
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("similarity").alias("similarity"), best.alias("first_word"))
     )
 
 
@@ -97,7 +101,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 
 def window_sizes(item_lengths: Iterable[int]) -> list[WindowSize]:
-    """Group item lengths that lie within a factor of 1.5. Windows are odd, so no vote is tied."""
+    """Group item lengths that lie within a factor of 1.5. Odd windows seldom tie a vote."""
     sizes = []
     for length in sorted(item_lengths):
         if not sizes or length >= 1.5 * sizes[-1].shortest_item:
@@ -107,10 +111,11 @@ def window_sizes(item_lengths: Iterable[int]) -> list[WindowSize]:
 
 
 def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
-    """Replace ``window``, an odd number of hashes, by ``fingerprint``: the bits set in most of them.
+    """Replace ``window``, a list of hashes, by ``fingerprint``: the bits set in over half of them.
 
     All 64 bit positions are counted at once, by a tree of full adders on whole words. The window is
-    filled up to ``2**n - 1`` votes with as many ones as zeros, so the count's top bit is the majority.
+    filled up to ``2**n - 1`` votes with zeros and ones in turn, so the count's top bit is the
+    majority.
     """
     kept = [name for name in windows.columns if name != "window"]
     votes = [
@@ -149,7 +154,8 @@ def _document_windows(docs: DataFrame, sizes: list[WindowSize]) -> DataFrame:
 
 def _item_windows(items: DataFrame, sizes: list[WindowSize]) -> DataFrame:
     def if_long_enough(smaller: Column, size: WindowSize) -> Column:
-        return F.when(F.col("item_words") >= size.shortest_item, size.window_words).otherwise(smaller)
+        fits = F.col("item_words") >= size.shortest_item
+        return F.when(fits, size.window_words).otherwise(smaller)
 
     sized = _with_hashes(items).withColumn("window_words", reduce(if_long_enough, sizes, F.lit(1)))
     windows = _fingerprinted(sized, F.lit(1), sizes).withColumnRenamed("start", "offset")
@@ -157,7 +163,7 @@ def _item_windows(items: DataFrame, sizes: list[WindowSize]) -> DataFrame:
 
 
 def _size_literal(size: WindowSize) -> Column:
-    return F.struct(F.lit(size.window_words).alias("window_words"), F.lit(size.stride).alias("stride"))
+    return F.expr(f"struct({size.window_words} AS window_words, {size.stride} AS stride)")
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
@@ -191,24 +197,23 @@ def _index(item_windows: DataFrame, flips: list[int]) -> DataFrame:
     )
 
 
-def _passages_at_hits(probes: DataFrame, index: DataFrame, radius: int, threshold: float) -> DataFrame:
-    distance = F.expr("bit_count(fingerprint ^ item_fingerprint)")
-    first_word = F.col("start") - F.col("offset")
-    passage = passage_at("words", first_word, F.col("item_words"), threshold)
-    hits = probes.join(F.broadcast(index), "key").where(distance <= radius)
-    return hits.groupBy(
-        "doc_id", "item", "item_words", first_word.alias("first_word"), passage.alias("words")
-    ).agg(F.min(distance).alias("distance"))
+def _passages_at_hits(
+    probes: DataFrame, index: DataFrame, radius: int, threshold: float
+) -> DataFrame:
+    near = F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius
+    passage = passage_at("words", F.expr("start - offset"), F.col("item_words"), threshold)
+    hits = probes.join(F.broadcast(index), "key").where(near).withColumn("passage", passage)
+    return hits.select("doc_id", "item", "item_words", "passage.*").distinct()
 
 
 def _shingles(shingle_words: int) -> Column:
-    size = F.least("item_words", F.lit(shingle_words))
-    return F.explode(shingles_of(F.col("words"), size)).alias("shingle")
+    return shingles_of(F.col("words"), F.least("item_words", F.lit(shingle_words)))
 
 
 def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
-    """Give each item's shingles a whole ``weight``, so that sums are exact, and the item's total."""
-    shingles = items.select("item", "item_id", _shingles(shingle_words))
+    """Give each item's shingles a whole ``weight``, so that sums are exact, and their ``total``."""
+    shingle = F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle")
+    shingles = items.select("item", "item_id", shingle)
     rarity = F.log1p(item_count / F.col("count"))
     weighted = lookup(shingles, shingles.groupBy("shingle").count(), "shingle", "inner").select(
         *shingles.columns, F.ceil(F.length("shingle") * rarity).alias("weight")
@@ -217,11 +222,19 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
 
 
 def _similarities(passages: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
-    place = ["doc_id", "item", "first_word", "distance"]
-    shingles = passages.distinct().select(
-        *place, F.xxhash64("words").alias("passage"), _shingles(shingle_words)
+    shingles = passages.select(
+        *("doc_id", "item", "start"),
+        F.xxhash64("words").alias("digest"),
+        F.posexplode(_shingles(shingle_words)).alias("position", "shingle"),
     )
-    shared = lookup(shingles, weights, ["item", "shingle"], "inner")
-    return shared.groupBy(*place, "item_id", "passage").agg(
-        (F.sum("weight") / F.max("total")).alias("similarity")
+    passage = "doc_id", "item", "item_id", "start", "digest", "total"
+    return (
+        lookup(shingles, weights, ["item", "shingle"], "inner")
+        .groupBy(*passage, "shingle", "weight")
+        .agg(F.min("position").alias("position"))
+        .groupBy(*passage)
+        .agg(
+            F.expr("sum(weight) / total AS similarity"),
+            F.expr("start + min(position) AS first_word"),
+        )
     )

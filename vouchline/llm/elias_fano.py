@@ -1,9 +1,9 @@
 """Elias-Fano coding of a non-decreasing sequence, with random access.
 
 Each of ``n`` values below ``u`` is split. Its low ``log2(u / n)`` bits are stored as they are, and
-value ``i`` sets bit ``i + high part`` of a bit vector. That takes about ``2 + log2(u / n)`` bits per
-value, within a bit of the minimum. Reading value ``i`` means finding the ``i``-th set bit, which
-starts from a 32-bit note of where every 256th one is (Vigna, "Quasi-Succinct Indices", 2013).
+value ``i`` sets bit ``i + high part`` of a bit vector. That takes about ``2 + log2(u / n)`` bits
+per value, within a bit of the minimum. Reading value ``i`` means finding the ``i``-th set bit,
+which starts from a 32-bit note of where every 256th one is (Vigna, "Quasi-Succinct Indices", 2013).
 """
 
 import struct

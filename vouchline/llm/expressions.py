@@ -10,7 +10,7 @@ from vouchline.sources.scratch import materialize
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``. Inside a lambda it would be computed for every element."""
+    """Compute ``value`` once for ``body``, whose lambdas would else compute it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -26,20 +26,24 @@ def positions(last: Column, step: Column | int = 1) -> Column:
 
 
 def shingles_of(words: Column, size: Column | int) -> Column:
-    """List the distinct runs of ``size`` words, joined by spaces; null if there are too few words."""
+    """List the runs of ``size`` words, joined by spaces; null with too few words."""
 
     def join_runs(bound: Column) -> Column:
         starts = positions(F.size(bound) - size)
         return F.transform(starts, lambda start: F.array_join(F.slice(bound, start + 1, size), " "))
 
-    return F.array_distinct(let(words, join_runs))
+    return let(words, join_runs)
 
 
 def passage_at(words: Column | str, start: Column, length: Column, threshold: float) -> Column:
-    """Cut out ``length`` words from ``start``, and as many around them as edits could add."""
+    """Cut out ``length`` words from ``start``, and as many around them as edits could add.
+
+    Returns a struct of the passage's own ``start`` and its ``words``.
+    """
     slack = F.ceil(length * (1 - threshold)).cast("int")
     first = F.greatest(start - slack, F.lit(0))
-    return F.slice(words, first + 1, start + length + slack - first)
+    cut = F.slice(words, first + 1, start + length + slack - first)
+    return F.struct(first.alias("start"), cut.alias("words"))
 
 
 def bounded_parts(table: DataFrame, key: Sequence[str], max_rows: int) -> Iterator[DataFrame]:

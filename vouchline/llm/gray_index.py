@@ -1,8 +1,8 @@
 """A hierarchical index for Hamming search over fingerprints in Gray order.
 
 Neighbours in Gray order share many bits. Each node of the tree keeps the bits that all fingerprints
-below it share and that no node above it has kept already. A search adds up its differences from those
-bits on the way down, and leaves a whole group as soon as they pass the radius (Tang et al.,
+below it share and that no node above it has kept already. A search adds up its differences from
+those bits on the way down, and leaves a whole group as soon as they pass the radius (Tang et al.,
 "Efficient Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015).
 """
 

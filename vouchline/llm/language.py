@@ -1,9 +1,9 @@
 """Language identification by rank-order profiles.
 
 A profile lists the most frequent character n-grams of a text, most frequent first. A document gets
-the language whose profile is nearest by out-of-place distance: the sum, over the document's n-grams,
-of how far each stands from its rank in that language (Cavnar and Trenkle, "N-Gram-Based Text
-Categorization", 1994).
+the language whose profile is nearest by out-of-place distance: the sum, over the document's
+n-grams, of how far each stands from its rank in that language (Cavnar and Trenkle, "N-Gram-Based
+Text Categorization", 1994).
 """
 
 from collections import defaultdict

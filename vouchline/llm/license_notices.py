@@ -36,11 +36,13 @@ GRANTS = {
         "permitted provided that the following conditions are met"
     ),
     "GPL-2.0": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "you can redistribute it and/or modify it under the terms of "
+        "the GNU General Public License "
         "as published by the Free Software Foundation; either version 2 of the License"
     ),
     "GPL-3.0": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "you can redistribute it and/or modify it under the terms of "
+        "the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License"
     ),
     "ISC": (
@@ -51,7 +53,9 @@ GRANTS = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 

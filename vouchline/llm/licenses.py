@@ -2,9 +2,9 @@
 
 Templates are cut into short *segments* of shingles, and documents into windows that overlap enough
 for any segment to lie wholly in one. A notice that keeps most of its template's shingles keeps a
-whole segment, whose Jaccard similarity to that window has a known floor. The bands are chosen so that
-such a pair collides with high probability. Each template retrieved this way is then compared with
-the passage around the window, on their exact shingles.
+whole segment, whose Jaccard similarity to that window has a known floor. The bands are chosen so
+that such a pair collides with high probability. Each template retrieved this way is then compared
+with the passage around the window, on their exact shingles.
 
 The corpus is never shuffled; only the retrieved passages are.
 """
@@ -39,7 +39,7 @@ class Banding(NamedTuple):
 
 
 def plan_bands(jaccard: float, probability: float, max_hashes: int = 128) -> Banding:
-    """Choose the most selective bands within ``max_hashes`` that make sets collide as often as asked.
+    """Choose the most selective bands within ``max_hashes`` that collide as often as asked.
 
     If even bands of one row need more hashes, they get them.
     """
@@ -66,13 +66,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Return a row for each ``doc_id`` and ``license`` of which the document has a notice.
 
-    ``containment`` is the share of the template's shingles in the best passage, at least ``threshold``,
-    and ``first_word`` is where that passage starts, the earliest on a tie. A match is left out if a
-    better one overlaps it, as version 2 of a notice would beside version 3. Case, punctuation and
-    spacing are ignored. Each intact segment of a notice retrieves it with at least ``probability``.
+    ``containment`` is the share of the template's shingles in the best passage, at least
+    ``threshold``, and ``first_word`` is where that passage starts, the earliest on a tie. A match
+    is left out if a better one overlaps it, as version 2 of a notice would beside version 3. Case,
+    punctuation and spacing are ignored. Each intact segment of a notice retrieves it with at least
+    ``probability``.
 
-    Texts and templates of under two words match nothing. Repeated rows change nothing, and a null id
-    counts as one id. Templates whose bands exceed ``max_broadcast_rows`` take several scans.
+    Texts and templates of under two words match nothing. Repeated rows change nothing, and a null
+    id counts as one id. Templates whose bands exceed ``max_broadcast_rows`` take several scans.
     """
     worded = templates.select("license", words_of("text").alias("words")).distinct()
     known = materialize(worded.withColumn("template", F.monotonically_increasing_id()))
@@ -96,7 +97,7 @@ def scan_licenses(
 
 
 def _shingles(words: str) -> Column:
-    return shingles_of(F.col(words), SHINGLE_WORDS)
+    return F.array_distinct(shingles_of(F.col(words), SHINGLE_WORDS))
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def _with_hashes(texts: DataFrame) -> DataFrame:
     def hash_at(start: Column) -> Column:
         return F.xxhash64(*(F.get("words", start + step) for step in range(SHINGLE_WORDS)))
 
-    return texts.withColumn("hashes", F.transform(positions(F.size("words") - SHINGLE_WORDS), hash_at))
+    starts = positions(F.size("words") - SHINGLE_WORDS)
+    return texts.withColumn("hashes", F.transform(starts, hash_at))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def _segments(templates: DataFrame) -> DataFrame:
-    """Cut templates into segments. The last one reaches back, so that it is as long as the others."""
+    """Cut templates into segments. The last reaches back, to be as long as the others."""
     starts = positions(F.size("hashes") - 1, SEGMENT_SHINGLES)
     start = F.greatest(F.least("cut", F.size("hashes") - SEGMENT_SHINGLES), F.lit(0))
     return (
@@ -155,7 +157,9 @@ def _retrieve(probes: DataFrame, banded_segments: DataFrame, threshold: float) -
     first_word = F.expr("int(start + array_position(window, segment[0]) - 1 - offset)")
     passage = passage_at("words", first_word, F.col("template_words"), threshold)
     return hits.select(
-        "doc_id", "template", "template_words", first_word.alias("first_word"), passage.alias("passage")
+        *("doc_id", "template", "template_words"),
+        first_word.alias("first_word"),
+        passage["words"].alias("passage"),
     ).distinct()
 
 
@@ -165,7 +169,8 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     merit = F.expr("struct(containment, template_words, -first_word)")
     best = matches.groupBy("doc_id", "license").agg(F.max_by(match, merit).alias("match"))
     unbeaten = """inline(filter(matches, own -> NOT exists(matches, other ->
-        other.containment > own.containment AND other.first_word < own.end AND own.first_word < other.end
+        other.containment > own.containment
+        AND other.first_word < own.end AND own.first_word < other.end
     )))"""
     return (
         best.groupBy("doc_id")

@@ -5,7 +5,8 @@ at a time: the longest piece left, and the others that fill it closest to capaci
 subset-sum search (Gupta and Ho, 1999; Fleszar and Hindi, 2002).
 
 The search needs only how many pieces there are of each length, so its cost depends on the capacity
-and not on the corpus. Spark numbers the pieces of each length and deals them into the planned slots.
+and not on the corpus. Spark numbers the pieces of each length and deals them into the planned
+slots.
 """
 
 from collections import Counter
@@ -47,7 +48,7 @@ class Packing:
         return chosen.join(self.layout, "piece_id").drop("piece_id")
 
     def sequences(self, pad_id: int) -> DataFrame:
-        """Return ``sequence_id``, the padded ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces.
+        """Return ``sequence_id``, its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
 
         A sequence is padded to the capacity, unless its length is a power of two: such sequences
         can be batched with their like as they are.
@@ -95,7 +96,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Use up pieces, counted by length. Yields the lengths in a sequence, and how often to make it."""
+    """Use up pieces, counted by length. Yields a sequence's lengths, and how often to make it."""
     left = {length: counts[length] for length in sorted(counts, reverse=True) if counts[length]}
     while left:
         longest = next(iter(left))
@@ -112,8 +113,9 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[C
 def closest_fill(counts: Mapping[int, int], room: int) -> Counter:
     """Choose pieces whose lengths add up to as much of ``room`` as possible.
 
-    Bit ``n`` of ``reachable`` says that the lengths seen so far can add up to ``n``. Earlier lengths
-    of ``counts`` are preferred, so listing the long ones first saves short ones for tight gaps.
+    Bit ``n`` of ``reachable`` says that the lengths seen so far can add up to ``n``. Earlier
+    lengths of ``counts`` are preferred, so listing the long ones first saves short ones for tight
+    gaps.
     """
     within_room = (2 << room) - 1
     reachable, steps = 1, []

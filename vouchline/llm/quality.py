@@ -143,13 +143,14 @@ def order_rules(
 ) -> list[Rule]:
     """Try every rule on about ``sample_rows`` documents, and order them by rejections per cost.
 
-    Each rule is timed on its own, in the tasks. Only the totals for each combination of verdicts are
-    collected. An empty table leaves the order as it is.
+    Each rule is timed on its own, in the tasks. Only the totals for each combination of verdicts
+    are collected. An empty table leaves the order as it is.
     """
 
     def try_rules(texts: list[bytes]) -> pa.Array:
         outcome = pa.struct({"rejects": pa.bool_(), "cost": pa.int64()})
-        return pa.array([[_timed(rule, text) for rule in rules] for text in texts], pa.list_(outcome))
+        outcomes = [[_timed(rule, text) for rule in rules] for text in texts]
+        return pa.array(outcomes, pa.list_(outcome))
 
     sample = docs.select("text").sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
     outcomes = map_texts("text", try_rules, "array<struct<rejects: boolean, cost: long>>")
@@ -181,15 +182,15 @@ def cheapest_order(verdicts: Mapping[tuple[bool, ...], int], costs: Sequence[flo
         best = max(left, key=merit)
         left.remove(best)
         order.append(best)
-        passing = {verdict: documents for verdict, documents in passing.items() if not verdict[best]}
+        passing = {verdict: count for verdict, count in passing.items() if not verdict[best]}
     return order
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
-    """Return ``doc_id``, ``kept`` and ``rejected_by``, the first of ``rules`` that rejects the text.
+    """Return ``doc_id``, ``kept`` and ``rejected_by``, the first rule that rejects the text.
 
-    ``report`` names counts of :class:`Measures` to return for every document as well. A null text has
-    no words. Repeated rows and null ids are returned like any other. Nothing is shuffled.
+    ``report`` names counts of :class:`Measures` to return for every document as well. A null text
+    has no words. Repeated rows and null ids are returned like any other. Nothing is shuffled.
     """
     kind = pa.struct({"rejected_by": pa.string(), **dict.fromkeys(report, pa.int64())})
 

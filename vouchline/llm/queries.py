@@ -79,7 +79,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the certain ones."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of certain ones."""
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -110,7 +110,7 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's basic counts, whether they alone reject it, and whether all rules keep it."""
+    """Each document's basic counts, whether they alone reject it, and whether all rules keep it."""
     docs = read_documents(spark, source_dir)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.apply_rules(docs, quality.order_rules(docs), report=counts)
@@ -120,7 +120,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's toxicity, learned from the labels of the four fifths that are not held out."""
+    """Each document's toxicity, learned from the four fifths of labels that are not held out."""
     docs, held_out = read_documents(spark, source_dir), _in_fold(0, folds=5)
     model = toxicity.train_toxicity(docs, read_labels(spark, source_dir).where(~held_out))
     scored = toxicity.score_toxicity(docs, model)

@@ -1,7 +1,7 @@
 """Labelled findings to train a first secret model on, until reviewed ones exist.
 
-Real credentials cannot be shipped, so every value here is made up: random strings in the public formats
-of credentials, and the harmless strings that look like them.
+Real credentials cannot be shipped, so every value here is made up: random strings in the public
+formats of credentials, and the harmless strings that look like them.
 """
 
 import uuid
@@ -58,11 +58,11 @@ PLACEHOLDERS = (
 
 
 def starter_findings(spark: SparkSession, lines: int = 6000) -> DataFrame:
-    """Return ``kind``, ``before``, ``value``, ``after`` and ``is_secret`` of findings in made-up lines."""
+    """Return the findings in made-up lines, each with its context and ``is_secret``."""
     made = list(made_up_lines(lines, seed=0))
     rows = [
-        {**finding._asdict(), "is_secret": is_secret and finding.start < end and start < finding.end}
-        for (_, start, end, is_secret), found in zip(made, find_all([m[0].encode() for m in made]))
+        {**finding._asdict(), "is_secret": secret and finding.start < end and start < finding.end}
+        for (_, start, end, secret), found in zip(made, find_all([m[0].encode() for m in made]))
         for finding in found
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows).drop_columns(["start", "end"]))
@@ -111,10 +111,12 @@ class _Writer(Random):
             case 3:
                 return self.in_url(self.choice([*PLACEHOLDERS, "password", "pass"]))
             case 4:
-                blob = self.choice(["data:image/png;base64,", 'integrity="sha384-']), self.base64(), '"'
+                lead = self.choice(["data:image/png;base64,", 'integrity="sha384-'])
+                blob = lead, self.base64(), '"'
                 return self.choice([blob, ("commit ", digest, ""), ("", identifier, "")])
         camel_case = "".join(map(str.title, words))
-        return "", self.choice([phrase, phrase, phrase.capitalize(), phrase.upper(), camel_case]), ""
+        spellings = phrase, phrase, phrase.capitalize(), phrase.upper(), camel_case
+        return "", self.choice(spellings), ""
 
     def assigned(self, names: list[str], value: str) -> tuple[str, str, str]:
         name = self.choice([str, str, str.upper])(self.choice(names))

@@ -1,4 +1,4 @@
-"""Where a secret could be: fixed patterns that are always reported, and candidates for the model."""
+"""Where a secret could be: patterns that are always reported, and candidates for the model."""
 
 import re
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,7 @@ from vouchline.llm.tasks import decoded
 
 
 class Finding(NamedTuple):
-    """A span of a text, in code points with an exclusive end, and the value in it with its context."""
+    """A span of a text, in code points with an exclusive end, and its value in context."""
 
     kind: str
     start: int
@@ -44,7 +44,8 @@ class Pattern(NamedTuple):
         for match in re.finditer(self.expression, text, re.ASCII):
             start, end = match.span("value")
             if end - start >= self.min_chars:
-                before, after = text[max(start - BEFORE_CHARS, 0) : start], text[end : end + AFTER_CHARS]
+                before = text[max(start - BEFORE_CHARS, 0) : start]
+                after = text[end : end + AFTER_CHARS]
                 span = match.span() if self.certain else (start, end)
                 yield Finding(self.kind, *span, before, match["value"], after)
 
@@ -62,7 +63,8 @@ PATTERNS = (
     Pattern("hex", r"(?P<value>[0-9a-f]{32,})", certain=True),
     Pattern(
         "named",
-        rf"""(?i:pass|pwd|secret|token|key|credential|auth)\w{{0,12}}{_ASSIGNED}(?P<value>[^\s"',;]{{6,}})""",
+        r"(?i:pass|pwd|secret|token|key|credential|auth)\w{0,12}"
+        rf"""{_ASSIGNED}(?P<value>[^\s"',;]{{6,}})""",
         certain=False,
     ),
     Pattern("url", r"://[^\s/:@]+:(?P<value>[^\s/@]+)@", certain=False),

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +50,11 @@ def train_secret_model(
 ) -> SecretModel:
     """Learn from findings, as :func:`list_findings` gives them, with a boolean ``is_secret``.
 
-    The network is fitted in this process on at most ``max_findings`` distinct findings, chosen by hash.
-    A third of the values are held out, to calibrate it and to lower each kind's threshold from one half
-    until ``recall`` of its secrets pass. A kind with too few secrets to show that is always reported.
-    Rows with a null are ignored, and it is an error if either part of the rest is empty.
+    The network is fitted in this process on at most ``max_findings`` distinct findings, chosen by
+    hash. A third of the values are held out, to calibrate it and to lower each kind's threshold
+    from one half until ``recall`` of its secrets pass. A kind with too few secrets to show that is
+    always reported. Rows with a null are ignored, and it is an error if either part of the rest is
+    empty.
     """
     rows = findings.select("kind", *_CONTEXT, "is_secret").dropna().distinct()
     rows = rows.withColumn("held_out", F.pmod(F.xxhash64("value"), 3) == 0)
@@ -78,9 +78,10 @@ def train_secret_model(
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Return ``doc_id`` and ``secrets`` for every row, in one scan.
 
-    ``secrets`` lists ``kind``, ``start``, ``end`` and ``probability``, by start and then by kind. Offsets
-    count code points, and the end is exclusive. An uncertain finding is left out if one before it covers
-    it. A null text has an empty list. Repeated rows and null ids are returned like any other.
+    ``secrets`` lists ``kind``, ``start``, ``end`` and ``probability``, by start and then by kind.
+    Offsets count code points, and the end is exclusive. An uncertain finding is left out if one
+    before it covers it. A null text has an empty list. Repeated rows and null ids are returned like
+    any other.
     """
     kind = pa.list_(pa.struct({**_PLACE, "probability": pa.float64()}))
     schema = "array<struct<kind: string, start: long, end: long, probability: double>>"
@@ -92,5 +93,6 @@ def list_findings(docs: DataFrame) -> DataFrame:
     """List every finding with its ``doc_id``, value and context, for people to label."""
     kind = pa.list_(pa.struct({**_PLACE, **dict.fromkeys(_CONTEXT, pa.string())}))
     fields = "kind: string, start: long, end: long, before: string, value: string, after: string"
-    found = map_texts("text", lambda texts: pa.array(find_all(texts), kind), f"array<struct<{fields}>>")
+    schema = f"array<struct<{fields}>>"
+    found = map_texts("text", lambda texts: pa.array(find_all(texts), kind), schema)
     return docs.select("doc_id", F.inline(found))

@@ -6,8 +6,8 @@ of at least one order. Spark sorts each order by Gray rank and cuts it into *pag
 so no task holds more than two pages, however many fingerprints share a key.
 
 Pages are the top level of the index. A page is searched for its own fingerprints, and for those of
-another only if they have a key in common and the bits that each page shares do not already differ by
-more than the radius. A search returns at most one link per fingerprint, never all pairs.
+another only if they have a key in common and the bits that each page shares do not already differ
+by more than the radius. A search returns at most one link per fingerprint, never all pairs.
 """
 
 from dataclasses import dataclass
@@ -40,8 +40,8 @@ _LINKS = "left long, right long"
 def simhash(text: bytes, shingle_words: int) -> int:
     """Return the bits that are set in over half of the XXH64 hashes of a text's word shingles.
 
-    Words are separated by ASCII white space, and A-Z are lower-cased. A text with too few words is one
-    shingle, and one without words has the fingerprint 0.
+    Words are separated by ASCII white space, and A-Z are lower-cased. A text with too few words is
+    one shingle, and one without words has the fingerprint 0.
     """
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
@@ -58,17 +58,18 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Return ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id`` for every row.
 
-    Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the least
-    ``doc_id`` that links lead to. Null and empty texts have the fingerprint 0 and so form one group.
-    Repeated rows are returned each time. A row without an id is linked like any other but never
-    names a group; a group of such rows alone has a null ``component_id``.
+    Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
+    least ``doc_id`` that links lead to. Null and empty texts have the fingerprint 0 and so form one
+    group. Repeated rows are returned each time. A row without an id is linked like any other but
+    never names a group; a group of such rows alone has a null ``component_id``.
     """
 
     def fingerprints(texts: list[bytes]) -> pa.Array:
         unsigned = pa.array([simhash(text, shingle_words) for text in texts], pa.uint64())
         return unsigned.view(pa.int64())
 
-    prints = materialize(docs.select("doc_id", map_texts("text", fingerprints, "long").alias("node")))
+    node = map_texts("text", fingerprints, "long").alias("node")
+    prints = materialize(docs.select("doc_id", node))
     links = link_fingerprints(prints.select("node").distinct(), radius, page_size)
     labelled = lookup(prints, connected_components(links), "node")
     grouped = labelled.withColumn("component", F.coalesce("component", "node"))

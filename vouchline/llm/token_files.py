@@ -3,8 +3,8 @@
 A corpus folder holds:
 
 ``shards/<name>.bin``
-    The ids of consecutive documents and nothing else, as little-endian unsigned integers of 16 bits,
-    or of 32 for a larger vocabulary. A trainer can map it into memory.
+    The ids of consecutive documents and nothing else, as little-endian unsigned integers of 16
+    bits, or of 32 for a larger vocabulary. A trainer can map it into memory.
 ``shards/<name>.idx``
     A header, then two Elias-Fano sequences: the bounds of the documents in the id array, and their
     ``doc_id`` less the first. Together they take about two bytes per document.
@@ -53,10 +53,10 @@ def write_token_files(
 ) -> None:
     """Tokenize every text and write the ids, in ascending ``doc_id`` order, to a new folder.
 
-    The texts are shuffled once, into ranges of ids. Each task streams its range into shards of about
-    ``shard_tokens`` ids; a document is never divided. A null or empty text is the end id alone. Rows
-    that share a ``doc_id`` are all written, in the order of their texts, and rows without one are
-    left out. An empty table gives an empty manifest.
+    The texts are shuffled once, into ranges of ids. Each task streams its range into shards of
+    about ``shard_tokens`` ids; a document is never divided. A null or empty text is the end id
+    alone. Rows that share a ``doc_id`` are all written, in the order of their texts, and rows
+    without one are left out. An empty table gives an empty manifest.
     """
     folder = Folder(docs.sparkSession, path)
     if (folder / "manifest").exists():
