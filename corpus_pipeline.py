@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the source
-tables. All but the last return documents with the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+source tables. All but the last return documents with the columns that they were given.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from vouchline.llm.line_dedup import remove_repeated_chunks
 from vouchline.llm.queries import pack_for_training, read_benchmark, read_documents, read_labels
 from vouchline.llm.simhash import drop_near_duplicates
 from vouchline.llm.toxicity import drop_toxic, train_toxicity
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialized
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored as Parquet and read by the next."""
+    """Apply all stages to the documents, and return the packed pieces.
+
+    Each stage's result is stored as Parquet in the shared scratch folder, read by the next stage,
+    and released once that has stored its own.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for _, stage in STAGES[:-1]:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
+        _, last_stage = STAGES[-1]
+        return materialize(last_stage(spark, docs, sf_dir))
