@@ -184,11 +184,14 @@ def test_every_distinct_order_is_stored_whole_and_once(spark, messy_dir, folder)
 def test_an_event_with_text_after_it_is_quarantined_and_starts_no_trial(spark, folder):
     # These corrupt events are made up for the test.
     sound = referred_by("R1")
-    events = [sound + ',"event":"purchase"', sound + ',"complete":true} junk', '{},"value":' + sound]
+    tails = ',"event":"purchase"', ',"complete":true} junk'
+    events = [*(sound + tail for tail in tails), '{},"value":' + sound]
     at = RUN_TIMES[1]
-    rows = [(n, f"{n}@example.com", at.replace(tzinfo=None), "100", e, at) for n, e in enumerate(events)]
+    local_time = at.replace(tzinfo=None)
+    rows = [(n, f"{n}@example.com", local_time, "100", text, at) for n, text in enumerate(events)]
     orders = literal_rows(spark, ORDERS, rows)
-    assert values_of(validate_orders(orders, folder / "orders").read(), "reason") == ["bad_json"] * 3
+    validated = validate_orders(orders, folder / "orders").read()
+    assert values_of(validated, "reason") == ["bad_json"] * 3
     assert attribute_trials(orders).isEmpty()
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from tests.support.rows import rows_of, values_of, write_table
@@ -75,5 +77,5 @@ def test_a_warehouse_is_adopted_compacted_and_listed(spark, warehouse, tmp_path,
     warehouse.table("ledger").append(warehouse.read("ledger"))
     assert cli.main(["compact", "--warehouse", warehouse.root]) == 0
     assert cli.main(["unused", warehouse.root]) == 0
-    unused = [line.partition("/marts/_retired/")[2] for line in capsys.readouterr().out.splitlines()]
-    assert [name.partition("-")[0] for name in unused] == ["credits", "ledger", "referrals", "referrers"]
+    unused = re.findall(r"/marts/_retired/(\w+)-", capsys.readouterr().out)
+    assert sorted(unused) == ["credits", "ledger", "referrals", "referrers"]

@@ -134,7 +134,8 @@ def test_a_request_that_timed_out_is_repeated_unchanged_until_accepted(warehouse
 
 def test_a_backlog_of_any_size_is_one_request_by_default(spark, warehouse, inbox):
     ledger = spark.range(100_001).selectExpr(
-        "string(id) AS pk", "pk AS referrer_id", "1L AS credits", "1L AS points", "1L AS points_agg_new"
+        *("string(id) AS pk", "pk AS referrer_id"),
+        *("1L AS credits", "1L AS points", "1L AS points_agg_new"),
     )
     assert deliver_payouts(warehouse, inbox.receiver(), NOW, ledger=ledger) == 1
     assert len(inbox.take_records()) == 100_001

@@ -128,7 +128,7 @@ def test_staged_rows_count_only_once_they_are_published(folder, table, pairs):
 
 
 @pytest.mark.parametrize(("moves", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
-def test_a_replacement_that_dies_leaves_one_whole_version(table, pairs, monkeypatch, moves, survivor):
+def test_a_dying_replacement_leaves_one_whole_version(table, pairs, monkeypatch, moves, survivor):
     move, allowed = Folder.move_to, iter(range(moves))
 
     def dying(source: Folder, destination: Folder) -> None:

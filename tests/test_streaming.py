@@ -1,11 +1,16 @@
 """Streaming results do not depend on arrival order, batch boundaries, crashes or restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.parquet import read_metadata
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.support.messy import messy_tables
 from tests.support.rows import referred_by, rows_of, utc, values_of, write_sources, write_table
@@ -87,6 +92,22 @@ def test_random_arrival_and_a_crash_before_a_commit_of_every_step(
         assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
 
 
+def test_steps_run_side_by_side_on_an_interval_until_one_is_stopped(spark, messy_dir, folder, land):
+    job = CreditStream(Sources(spark, messy_dir), folder / "job")
+    land("invoice", messy_tables(seed=1)["invoice"])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, folder / "landing", interval="1 second")
+        deadline = time.monotonic() + 120
+        while job.read().isEmpty() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for step in spark.streams.active[:1]:
+            step.processAllAvailable()
+            step.stop()
+        running.result()
+    assert not spark.streams.active
+    assert_matches(job.read(), messy_dir, FINAL_TABLES[CreditStream])
+
+
 def test_streamed_verdicts_follow_the_chosen_lookback_rule(spark, messy_dir, folder):
     sources, rules = Sources(spark, messy_dir), Rules(lookback=Lookback.RECENT)
     streamed = replay(VerdictStream(sources, folder, rules), parts=2)
@@ -108,23 +129,23 @@ def sign_ups(numbers: range) -> dict[str, list[tuple]]:
     return {name: [(*make(n), times[n]) for n in numbers] for name, make in makers.items()}
 
 
-def records_read(spark, after_stage: int = -1) -> tuple[int, int]:
-    """Return the latest stage of the application, and the records read from files since another."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-    latest, records = after_stage, 0
-    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > after_stage:
-        latest, records = max(latest, stage.stageId()), records + stage.inputRecords()
-        if after_stage < 0:
-            break
-    return latest, records
+@pytest.fixture
+def rows_opened(monkeypatch) -> list[int]:
+    """Note the rows of every Parquet file that is opened other than as part of a stream."""
+    counts, read = [], DataFrameReader.parquet
+
+    def noting(reader, *paths):
+        rows = read(reader, *paths)
+        counts.extend(read_metadata(urlparse(uri).path).num_rows for uri in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    return counts
 
 
 @pytest.mark.parametrize("job_type", [VerdictStream, BurstStream, CreditStream, PayoutStream])
 def test_a_small_batch_reads_no_more_after_ten_times_the_history(
-    spark, folder, tmp_path, land, job_type
+    spark, folder, tmp_path, land, rows_opened, job_type
 ):
     rules = {
         "dim_products": [("plan", "monthly", "subscription")],
@@ -137,9 +158,9 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(
     def reads_for(numbers: range) -> int:
         for name in job.streamed:
             land(name, sign_ups(numbers)[name])
-        before, _ = records_read(spark)
+        rows_opened.clear()
         job.run(folder / "landing")
-        return records_read(spark, after_stage=before)[1]
+        return sum(rows_opened)
 
     parts = range(100), range(100, 105), range(105, 1005), range(1005, 1010)
     _, early, _, late = map(reads_for, parts)

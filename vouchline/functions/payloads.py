@@ -90,7 +90,8 @@ def _parse_object(text: Column, struct_type: str, pick: Callable[[Column], Colum
     """
 
     def checked(parsed: Column) -> Column:
-        is_whole = F.when(parsed["doubt"].isNull(), _is_one_value(text)).otherwise(is_json_object(text))
+        is_doubtful = parsed["doubt"].isNotNull()
+        is_whole = F.when(is_doubtful, is_json_object(text)).otherwise(_is_one_value(text))
         return F.when(parsed["complete"] & is_whole, pick(parsed["value"]))
 
     fields = f"value {struct_type}, complete boolean, doubt string"

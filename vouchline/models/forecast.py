@@ -1,6 +1,7 @@
 """How many trials each referrer will bring next quarter, to budget rewards."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,10 @@ FEATURES = ("constant", "prior", "last_quarter", "regularity", "age", "silence")
 def forecast_trials(trials: DataFrame, quarter_start: date) -> DataFrame:
     """Forecast each known referrer's trials in the three months from ``quarter_start``.
 
-    The prior is the referrer's pace since their first trial, drawn towards the typical pace. A ridge
-    regression on logarithms corrects it, learning from rolling past quarters, each described as it
-    looked on its first day. The less history there is, the smaller the correction. ``baseline`` is
-    the last quarter's count, and like ``actual`` it is there for comparison.
+    The prior is the referrer's pace since their first trial, drawn towards the typical pace. A
+    ridge regression on logarithms corrects it, learning from rolling past quarters, each described
+    as it looked on its first day. The less history there is, the smaller the correction.
+    ``baseline`` is the last quarter's count, and like ``actual`` it is there for comparison.
     """
     quarters = materialize(_with_features(_count_quarters(trials, quarter_start)))
     past = quarters.where("months_back > 0").withColumn("miss", F.log1p("actual") - F.col("prior"))
@@ -47,7 +48,8 @@ def forecast_referrer_trials(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ridge(rows: DataFrame, target: str) -> dict[str, float]:
     """Sum up the normal equations in Spark, and solve them. Without rows all weights are 0."""
-    products = [total(F.col(one) * F.col(other)) for one in FEATURES for other in (*FEATURES, target)]
+    pairs = product(FEATURES, (*FEATURES, target))
+    products = [total(F.col(one) * F.col(other)) for one, other in pairs]
     sums = np.reshape(rows.agg(*products).first(), (len(FEATURES), -1))
     weights = np.linalg.solve(sums[:, :-1] + RIDGE_PENALTY * np.eye(len(FEATURES)), sums[:, -1])
     return dict(zip(FEATURES, weights.tolist(), strict=True))
@@ -84,7 +86,8 @@ def _with_features(counts: DataFrame) -> DataFrame:
         F.expm1(F.sum(known * log_pace) / F.sum(known)).alias("typical_pace"),
         F.greatest(F.max(known), F.lit(1.0)).alias("program_age"),
     )
-    pace = (F.col("further_trials") + PRIOR_QUARTERS * F.col("typical_pace")) / (known + PRIOR_QUARTERS)
+    assumed_trials = PRIOR_QUARTERS * F.col("typical_pace")
+    pace = (F.col("further_trials") + assumed_trials) / (known + PRIOR_QUARTERS)
     measures = "baseline", F.col("active_days") / F.col("program_age"), known, "quarters_silent"
     features = F.lit(1.0), _expected_log_count(pace), *map(F.log1p, measures)
     described = counts.join(F.broadcast(per_quarter), "months_back")

@@ -58,7 +58,7 @@ def match_trials(
 
 
 def with_verdict(matched: DataFrame) -> DataFrame:
-    """Add ``is_good_referral`` and ``rejection_reason``. Without a match, ``is_paid`` becomes false."""
+    """Add ``is_good_referral`` and ``rejection_reason``. An unmatched trial counts as unpaid."""
     is_paid = F.col("is_paid").eqNullSafe(True)
     is_matched = F.col("billing_subscription_id").isNotNull()
     reason = rejection_reason(F.col("is_blocked"), is_matched, is_paid)

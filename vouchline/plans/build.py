@@ -189,7 +189,7 @@ class Build:
         return [stored, *checks]
 
     def _check_key(self, name: str, written: DataFrame) -> list[StepResult]:
-        """Check stored and new rows together, and keep the keys that fail for whoever repairs them."""
+        """Check stored and new rows together, and store the keys that fail."""
         rows, key = self._kept(name).union(written), CHECKED_KEYS[name]
         counts = key_failures(rows, key).first()
         if any(counts):
@@ -205,7 +205,8 @@ class Build:
     def _require_newest(self, entries: DataFrame, ledger: DataFrame) -> None:
         """An entry that is not its referrer's newest would be entered, and paid, by every run."""
         not_earlier = ledger.where(F.col("row_load_date_time") >= instant(self.run_at))
-        if clash := not_earlier.join(entries, "referrer_id", "left_semi").select("referrer_id").first():
+        clashes = not_earlier.select("referrer_id").join(entries, "referrer_id", "left_semi")
+        if clash := clashes.first():
             raise ValueError(f"{clash.referrer_id} already has entries at or after {self.run_at}")
 
     def _keeps_rows(self, name: str) -> bool:

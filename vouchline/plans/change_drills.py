@@ -1,4 +1,4 @@
-"""Rehearsals of a takeover and of a change of rules, to see what either would pay before it does."""
+"""Rehearsals of a takeover and of a change of rules, to see beforehand what either would pay."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def _adopted(sources: Sources) -> Warehouse:
 
 
 def _paid_and_added(warehouse: Warehouse, steps: list[StepResult], delivery: int) -> DataFrame:
-    """Return a delivery's records, with the awards and tiers that a build added for each referrer."""
+    """Return a delivery's records, with the awards and tiers that a build added for each."""
     added = union_all(
         warehouse.table(step.table)
         .read(step.load)
@@ -75,4 +75,5 @@ def _paid_and_added(warehouse: Warehouse, steps: list[StepResult], delivery: int
     names = list(_ADDITIONS.values())
     counts = added.groupBy("affiliate_code").agg(*(total(name).alias(name) for name in names))
     records = received_records(warehouse).where(F.col("delivery") == delivery)
-    return records.select(*PAYOUT_RECORD.names).join(counts, "affiliate_code", "left").fillna(0, names)
+    counted = records.select(*PAYOUT_RECORD.names).join(counts, "affiliate_code", "left")
+    return counted.fillna(0, names)

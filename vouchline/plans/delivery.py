@@ -148,7 +148,8 @@ def _repeat_doubtful_requests(warehouse: Warehouse) -> bool:
     if refused.isEmpty():
         return False
     unpaid = lookup(outbox.read(load), refused, "batch_id", "inner")
-    return _open_delivery(warehouse, unpaid.where("status_code IS NULL OR is_repeat"), is_repeat=True)
+    doubtful = unpaid.where("status_code IS NULL OR is_repeat")
+    return _open_delivery(warehouse, doubtful, is_repeat=True)
 
 
 def _require_acceptance(answers: DataFrame) -> int:

@@ -13,7 +13,7 @@ from vouchline.sources.warehouse import LAYOUT, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The state that cannot be worked out again from the sources, and the source table that exports each.
+# The state that cannot be worked out again from the sources, and the name of each table's export.
 ADOPTABLE = {
     "referrers": "reward_referrers",
     "referrals": "reward_awards",

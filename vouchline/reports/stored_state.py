@@ -38,11 +38,11 @@ def audit_stored_rewards(
         .withColumn("stored_points", or_zero("awarded"))
         .withColumn("tiers", tiers.agg(F.collect_list(F.struct("level", "points"))).scalar())
     )
-    missing = "filter(tiers, t -> t.points <= awarded AND NOT array_contains(granted.level, t.level))"
+    is_missing = "t.points <= awarded AND NOT array_contains(granted.level, t.level)"
     return holdings.selectExpr(
         *("referrer_id", "registered", "stored_points", "stored_credits"),
         *("ledger_points", "ledger_credits"),
-        f"bigint(size({missing})) AS missing_tiers",
+        f"bigint(size(filter(tiers, t -> {is_missing}))) AS missing_tiers",
         "bigint(size(filter(granted, t -> t.points > stored_points))) AS unearned_tiers",
         """registered AND stored_points = ledger_points AND stored_credits = ledger_credits
            AND missing_tiers + unearned_tiers = 0 AS consistent""",

@@ -117,10 +117,11 @@ def diagnose_unmatched(
 
 
 def find_ambiguous_matches(verdicts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """List the trials that had several billed subscriptions to match, and whether a paid one lost."""
+    """List the trials that had several subscriptions to match, and whether a paid one lost."""
     crowded_days = (
         subscriptions.where("is_good_subscription")
-        .select("email", utc_day(F.col("created")).alias("day"), "billing_subscription_id", "is_paid")
+        .withColumn("day", utc_day(F.col("created")))
+        .select("email", "day", "billing_subscription_id", "is_paid")
         .distinct()
         .groupBy("email", "day")
         .agg(F.count("*").alias("candidates"), F.count_if("is_paid").alias("paid_candidates"))
@@ -249,7 +250,8 @@ def superseded_version_verdicts(spark: SparkSession, source_dir: str) -> DataFra
     program = Program.open(spark, source_dir)
     current = program.sources.using(subscription_history=current_versions(program.sources.history))
     trials = materialize(program.trials.select("id_tracking_order", "email", "dt", "referrer_id"))
-    verdicts = (judge_trials(trials, seen.billed_subscriptions) for seen in (program, Program(current)))
+    readings = program.billed_subscriptions, Program(current).billed_subscriptions
+    verdicts = (judge_trials(trials, subscriptions) for subscriptions in readings)
     return overturned_verdicts(*verdicts).selectExpr(
         "old_order AS id_tracking_order",
         "old_referrer AS referrer_id",

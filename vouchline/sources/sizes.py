@@ -12,7 +12,8 @@ def file_bytes(rows: DataFrame) -> int:
     """Return the size of the data files that a frame scans, as Spark has listed them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+    relations = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(relation.sizeInBytes() for relation in relations)
 
 
 def row_counts(frames: Sequence[DataFrame]) -> list[int]:

@@ -67,7 +67,8 @@ class PointStream(StreamJob):
         matched = match_trials(program.trials, program.subscriptions, self.rules)
         priced = lookup(matched, self.sources.point_rules, "sub_category", "inner")
         trial = F.struct("id_tracking_order", "referrer_id", "sub_category", "points")
-        return priced.where("NOT is_blocked").select("billing_subscription_id", trial.alias("prospect"))
+        unblocked = priced.where("NOT is_blocked")
+        return unblocked.select("billing_subscription_id", trial.alias("prospect"))
 
 
 class CreditStream(PointStream):

@@ -61,7 +61,8 @@ class BurstStream(StreamJob):
     def _bursts_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         fortnights = _values(arrived.select(_around_order("fortnight", MAX_GAP_MINUTES)))
         revisions = self._stored("bursts", BURST_REVISIONS, fortnights)
-        bursts = _current(revisions.where(F.col("batch_id") < batch_id)).select("*", _spanned("hour"))
+        before_batch = revisions.where(F.col("batch_id") < batch_id)
+        bursts = _current(before_batch).select("*", _spanned("hour"))
         near = arrived.select("referrer_id", _around_order("hour", MAX_GAP_MINUTES)).distinct()
         return bursts.join(near, ["referrer_id", "hour"], "left_semi").drop("hour").distinct()
 

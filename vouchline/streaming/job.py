@@ -36,8 +36,8 @@ _STARTING = Lock()
 class Step:
     """One streaming query of a job, which keeps state under one key.
 
-    ``store`` gets each micro-batch of ``rows`` with its number. After a failure the same batch comes
-    again, and must count once.
+    ``store`` gets each micro-batch of ``rows`` with its number. After a failure the same batch
+    comes again, and must count once.
     """
 
     name: str
@@ -63,7 +63,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def steps(self, *streams: DataFrame) -> Iterator[Step]:
-        """Turn the streams of :attr:`streamed` into steps. One may follow an earlier one's table."""
+        """Turn the streams of :attr:`streamed` into steps. One may follow an earlier one."""
 
     @abstractmethod
     def read(self) -> DataFrame:

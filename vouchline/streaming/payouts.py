@@ -41,8 +41,9 @@ class PayoutStream(StreamJob):
 
     def steps(self, ledger: DataFrame) -> Iterator[Step]:
         paid_before = self.preload("paid_before", self.sources.applied.select("pk"))
+        entries = ledger.select("pk", F.struct("*").alias("entry"))
         due = (
-            with_batch_time(union_all([ledger.select("pk", F.struct("*").alias("entry")), paid_before]))
+            with_batch_time(union_all([entries, paid_before]))
             .groupBy("pk")
             .agg(
                 F.min("entry").alias("entry"),
@@ -56,7 +57,7 @@ class PayoutStream(StreamJob):
         return self.warehouse.read("acknowledgements")
 
     def _pay(self, batch: DataFrame, batch_id: int) -> None:
-        """Only earlier attempts at this batch can have paid its rows, so it notes where they began."""
+        """Only attempts at this very batch can have paid its rows, so note where they began."""
         rows = batch.withColumn("first_delivery", F.lit(next_delivery(self.warehouse)))
         due = append_batch(Table(self.folder / "due", DUE_ROWS), rows, batch_id)
         if first := due.select("first_delivery").first():

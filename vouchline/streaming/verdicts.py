@@ -6,8 +6,8 @@ Three steps keep the evidence in keyed state, and each passes on only the keys t
 2. By email and day: the first order, and the best of the subscriptions that began that day.
 3. By email: the first order of all with its day's match, and what could block it.
 
-Later evidence can only make an order earlier, a match better or a payment sooner. So each step keeps
-minima, and neither the order of arrival nor a repeated row matters.
+Later evidence can only make an order earlier, a match better or a payment sooner. So each step
+keeps minima, and neither the order of arrival nor a repeated row matters.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,8 @@ LIVE_VERDICTS = schema(
 class VerdictStream(StreamJob):
     """Judges again the emails that a batch concerns, without reading any earlier batch.
 
-    Verdicts are kept by email, which is how a trial that an earlier order displaces leaves the table.
+    Verdicts are kept by email, which is how a trial that an earlier order displaces leaves the
+    table.
     """
 
     streamed = ("tracking_orders", "subscription_history", "invoice")
@@ -101,7 +102,8 @@ class VerdictStream(StreamJob):
         subscriptions = versions.selectExpr("billing_subscription_id AS subscription_id")
         items = _among(self.sources.items, subscriptions)
         customers = _among(self.sources.customers, versions.selectExpr("customer_id AS id"))
-        return describe_versions(versions, items, customers, self.sources.products, self.rules).select(
+        described = describe_versions(versions, items, customers, self.sources.products, self.rules)
+        return described.select(
             "email",
             utc_day(F.col("created")).alias("day"),
             utc_day(F.col("ref_date")).alias("end"),
