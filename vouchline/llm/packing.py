@@ -26,7 +26,7 @@ from vouchline.operators.sequences import numbered
 from vouchline.sources.scratch import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "first_sequence", "offset")
+_SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "first_sequence", "offset", "copies")
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
     ranked = numbered(pieces.select("length", *order), ["length"], order, "rank")
     in_slot = F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")
     layout = ranked.join(F.broadcast(slots), in_slot).selectExpr(
-        "piece_id", "first_sequence + rank - first_rank AS sequence_id", "offset"
+        "piece_id",
+        "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+        "offset + (rank - first_rank) % copies * length AS offset",
     )
     return Packing(pieces, layout, capacity)
 
@@ -136,14 +138,15 @@ def closest_fill(counts: Mapping[int, int], room: int) -> Counter:
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Give each place of each planned pattern a range of the ranks among pieces of its length."""
+    """Give each length of each planned pattern a range of the ranks among such pieces."""
     taken, sequences = Counter(), 0
     for pattern, repeats in plan_sequences(counts, capacity):
         offset = 0
-        for length in sorted(pattern.elements(), reverse=True):
-            yield length, taken[length] + 1, taken[length] + repeats, sequences, offset
-            taken[length] += repeats
-            offset += length
+        for length, copies in sorted(pattern.items(), reverse=True):
+            first_rank = taken[length] + 1
+            taken[length] += copies * repeats
+            yield length, first_rank, taken[length], sequences, offset, copies
+            offset += copies * length
         sequences += repeats
 
 
