@@ -20,6 +20,7 @@ JUNK = {
     "repeated_passages": f"{prose(1, 20)} {prose(2, 50)} {prose(1, 20)}",
     "repeated_lines": "\n".join(line for own in lines(1, 10) for line in (own, "Share", "Like")),
     "repeated_word": " buy ".join(prose(1, 30).split()),
+    "stutter": " ".join(f"{word} {word}" for word in prose(1, 15).split()),
     "symbols": "## ".join(prose(1, 30).split()),
     "word_length": " ".join(prose(seed, 4).replace(" ", "") for seed in range(30)),
     "few_letters": " ".join(map(str, range(1000, 1030))),

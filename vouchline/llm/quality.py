@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
+from operator import eq
 from time import thread_time_ns
 
 import numpy as np
@@ -83,6 +84,11 @@ class Measures:
         """How often the most frequent word occurs."""
         return max(Counter(self.words).values(), default=0)
 
+    @cached_property
+    def n_echoed_words(self) -> int:
+        """The words that equal the word before."""
+        return sum(map(eq, self.words, islice(self.words, 1, None)))
+
     @cached_property
     def n_cut_lines(self) -> int:
         """The lines that end in an ellipsis, as teasers do."""
@@ -130,6 +136,7 @@ RULES = (
     Rule("repeated_passages", lambda m: 100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words),
     Rule("repeated_lines", lambda m: m.n_dup_lines > 0.4 * len(m.lines)),
     Rule("repeated_word", lambda m: m.n_top_word > 0.3 * m.n_words),
+    Rule("stutter", lambda m: m.n_echoed_words > 0.3 * m.n_words),
     Rule("symbols", lambda m: m.n_symbols > 0.1 * m.n_words),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 12 * m.n_words),
     Rule("few_letters", lambda m: m.n_letters < 0.5 * m.word_chars),
