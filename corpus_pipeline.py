@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return documents with the columns that they were given.
+source tables. All but the last return documents with the columns that they were given, whatever
+those are named, and only ``text`` and ``n_chars`` ever change.
+
+Texts of any length are worked on whole, and an empty table stays empty. Null and empty texts are
+never toxic and count as copies of each other, so one of them stays. Of copies, ties and repeated
+rows, one with the least ``doc_id`` stays. Rows without an id go with the near duplicates.
 """
 
 from contextlib import ExitStack
