@@ -78,7 +78,8 @@ def describe_versions(
 
     A subscription without items is left out. A plan is eligible if it is among ``products``, and a
     version appears once for each row that lists its plan there. Given ``invoices``, ``is_paid``
-    and ``first_paid`` are added too.
+    and ``first_paid`` are added too. The latter is the earliest due date of a qualifying invoice,
+    and null if none has one, so it cannot tell whether a subscription was paid for.
     """
     plans = _plans(items) if invoices is None else _plans_and_payments(items, invoices, rules)
     eligible = products.selectExpr("product", "sub_category", "true AS is_good_subscription")
@@ -130,17 +131,6 @@ def qualifying_invoices(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return paid_invoices(invoices).where(F.col("subtotal") > rules.min_subtotal)
 
 
-def first_payments(qualifying: DataFrame) -> DataFrame:
-    """Reduce qualifying invoices to one row per subscription: ``first_paid`` and ``is_paid``.
-
-    ``first_paid`` is the earliest due date. It is null if no invoice has one, so it cannot tell
-    whether a subscription was paid for.
-    """
-    return qualifying.groupBy("billing_subscription_id").agg(
-        F.min("due_date").alias("first_paid"), F.lit(True).alias("is_paid")
-    )
-
-
 def _plans(items: DataFrame) -> DataFrame:
     return latest_items(items).selectExpr(
         "subscription_id AS billing_subscription_id", "plan_id AS product"
