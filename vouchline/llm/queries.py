@@ -30,7 +30,7 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{source_dir}/documents.parquet"
     docs = spark.read.parquet(path)
     if len(docs.inputFiles()) == 1 and Folder(spark, path).size() < _SMALL_TABLE_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return docs
 
 
