@@ -7,11 +7,11 @@ anywhere is repaired by running it again.
 
 import logging
 import time
+from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
-from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,26 +141,27 @@ class Build:
 
     def with_sizes(self, steps: list[StepResult]) -> list[StepResult]:
         """Add to each step that stored a table the size of its whole inputs, and its new rows."""
-        stored = [step for step in steps if step.load]
-        if not stored:
-            return steps
-        inputs = [self._inputs(step.table) for step in stored]
-        outputs = [self.warehouse.table(step.table).read(step.load) for step in stored]
-        counts = iter(row_counts([*outputs, *chain(*inputs)]))
-        measured = {
-            step: replace(
+        loads = {step.table: step.load for step in steps if step.load}
+        outputs = {name: self.warehouse.table(name).read(load) for name, load in loads.items()}
+        inputs = {name: self._inputs(name) for name in loads}
+        counts = row_counts(ChainMap(outputs, *inputs.values()))
+
+        def measured(step: StepResult) -> StepResult:
+            return replace(
                 step,
-                output_rows=output_rows,
-                input_rows=sum(islice(counts, len(read))),
-                input_bytes=sum(map(file_bytes, read)),
+                input_bytes=sum(map(file_bytes, inputs[step.table].values())),
+                input_rows=sum(counts[name] for name in inputs[step.table]),
+                output_rows=counts[step.table],
             )
-            for step, read, output_rows in zip(stored, inputs, list(islice(counts, len(stored))))
-        }
-        return [measured.get(step, step) for step in steps]
 
-    def _inputs(self, name: str) -> list[DataFrame]:
-        sources = map(self.sources.as_of(None).table, SOURCES_READ.get(name, ()))
-        return [*sources, *map(self.warehouse.read, READS.get(name, ()))]
+        return [measured(step) if step.load else step for step in steps]
+
+    def _inputs(self, table: str) -> dict[str, DataFrame]:
+        unfiltered = self.sources.as_of(None)
+        return {
+            **{f"source {name}": unfiltered.table(name) for name in SOURCES_READ.get(table, ())},
+            **{f"stored {name}": self.warehouse.read(name) for name in READS.get(table, ())},
+        }
 
     def _attempt(self, name: str, unusable: set[str]) -> list[StepResult]:
         if READS.get(name, set()) & unusable:

@@ -1,6 +1,6 @@
 """How much data lies behind frames, found without reading their columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ def file_bytes(rows: DataFrame) -> int:
     return sum(relation.sizeInBytes() for relation in relations)
 
 
-def row_counts(frames: Sequence[DataFrame]) -> list[int]:
-    """Count the rows of at least one frame, all in one job."""
-    numbered = (rows.select(F.lit(number).alias("frame")) for number, rows in enumerate(frames))
-    counts = dict(union_all(numbered).groupBy("frame").count().collect())
-    return [counts.get(number, 0) for number in range(len(frames))]
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count the rows of named frames, all in one job."""
+    counts = dict.fromkeys(frames, 0)
+    if frames:
+        named = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
+        counts.update(named.groupBy("name").count().collect())
+    return counts
