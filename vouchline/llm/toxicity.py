@@ -12,6 +12,7 @@ A text's margin is the mean of those of its two worst words, so that a long text
 insults and a single lookalike weighs less. It is calibrated on the labelled documents.
 """
 
+import pickle
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from vouchline.llm.arrays import WordMemo, bounds_of
 from vouchline.llm.calibration import Calibration
 from vouchline.llm.string_kernel import KernelSum, NystromMap, by_length, spell
-from vouchline.llm.tasks import decoded, map_texts, text_slices
+from vouchline.llm.tasks import Batches, decoded, map_batches, map_texts, text_slices
 from vouchline.operators.relational import union_all
 from vouchline.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
+_SAMPLE = pa.schema({"text": pa.string(), "toxic": pa.int32()})
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _CUE_SYMBOLS = 5
 _CUES_PER_DOCUMENT = 4
@@ -65,6 +67,9 @@ class ToxicityModel:
         return scores
 
 
+_UNTRAINED = ToxicityModel(KernelSum(np.empty(0, int), np.empty(0)), 0.0, Calibration(0.0, -10.0))
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -75,26 +80,19 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-    The machine is fitted in this process on a sample, chosen by hash, of at most ``rows_per_label``
+    One task fits the machine on a sample, chosen by hash, of at most ``rows_per_label``
     documents and ``bytes_per_label`` bytes for each label. ``cost`` is the penalty on margin
     errors. Null labels and ids are ignored, and copies of a text count once. If no word tells the
     labels apart, or one label has no words, the model finds nothing toxic.
     """
-    sentences = _LabelledSentences(_sample(docs, labels, rows_per_label, bytes_per_label))
-    clean = np.flatnonzero(sentences.clean_documents)
-    if not len(clean) or not len(sentences.witnesses):
-        return ToxicityModel(KernelSum(np.empty(0, int), np.empty(0)), 0.0, Calibration(0.0, -10.0))
 
-    random = np.random.default_rng(0)
-    negatives = random.permutation(clean)[: 2 * _NEGATIVES_PER_PASS]
-    # Each pass adds the clean words that score highest, starting with the commonest.
-    margins = sentences.clean_documents
-    for _ in range(_PASSES):
-        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_PASS]])
-        negatives = negatives[np.argsort(-margins[negatives])]
-        decision, bias = _fit(sentences, negatives, landmarks, cost, random)
-        margins = decision(sentences.vocabulary) + bias
-    return ToxicityModel(decision, bias, Calibration.fit(*sentences.document_margins(margins)))
+    def train(batches: Batches) -> Batches:
+        sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+        yield pa.record_batch({"model": [pickle.dumps(_train(sample, landmarks, cost))]})
+
+    sample = _sample(docs, labels, rows_per_label, bytes_per_label)
+    trained = map_batches(sample, train, "model binary").collect()
+    return pickle.loads(trained[0].model) if trained else _UNTRAINED
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -190,7 +188,8 @@ def _text_margins(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([fmean(np.sort(own)[-_WORST_WORDS:].tolist()) for own in texts])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Gather the bounded sample in one partition, in an order that depends on its rows alone."""
     chosen = union_all(
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows)
         for label in (0, 1)
@@ -202,8 +201,26 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     so_far = F.expr("sum(size) OVER (PARTITION BY toxic ORDER BY digest)")
     fitting = sizes.where(F.col("size") <= max_bytes).withColumn("so_far", so_far)
     fitting = fitting.where(F.col("so_far") <= max_bytes)
-    sample = texts.join(fitting, ["toxic", "digest"], "left_semi").distinct().toArrow()
-    return sample.sort_by([("digest", "ascending"), ("toxic", "ascending")])
+    sample = texts.join(fitting, ["toxic", "digest"], "left_semi").distinct().repartition(1)
+    return sample.sortWithinPartitions("digest", "toxic").select(*_SAMPLE.names)
+
+
+def _train(sample: pa.Table, landmarks: int, cost: float) -> ToxicityModel:
+    sentences = _LabelledSentences(sample)
+    clean = np.flatnonzero(sentences.clean_documents)
+    if not len(clean) or not len(sentences.witnesses):
+        return _UNTRAINED
+
+    random = np.random.default_rng(0)
+    negatives = random.permutation(clean)[: 2 * _NEGATIVES_PER_PASS]
+    # Each pass adds the clean words that score highest, starting with the commonest.
+    margins = sentences.clean_documents
+    for _ in range(_PASSES):
+        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_PASS]])
+        negatives = negatives[np.argsort(-margins[negatives])]
+        decision, bias = _fit(sentences, negatives, landmarks, cost, random)
+        margins = decision(sentences.vocabulary) + bias
+    return ToxicityModel(decision, bias, Calibration.fit(*sentences.document_margins(margins)))
 
 
 def _cues(vocabulary: pa.Array, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
