@@ -171,8 +171,9 @@ def _with_hashes(texts: DataFrame) -> DataFrame:
 
 
 def _fingerprinted(sized: DataFrame, stride: Column, sizes: list[WindowSize]) -> DataFrame:
+    """Each distinct word votes once, or all windows that repeat a common word would be near."""
     starts = F.explode(positions(F.size("hashes") - F.col("window_words"), stride))
-    window = F.expr("slice(hashes, start + 1, window_words)")
+    window = F.expr("array_distinct(slice(hashes, start + 1, window_words))")
     windows = sized.withColumn("start", starts).withColumn("window", window)
     return with_simhash(windows.drop("hashes", "stride"), sizes[-1].window_words)
 
