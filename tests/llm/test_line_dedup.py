@@ -8,6 +8,7 @@ from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, line
 from tests.support.rows import rows_of
 from vouchline.llm import line_dedup
 from vouchline.llm.line_dedup import line_chunks, remove_repeated_chunks
+from vouchline.session import changed_settings
 from vouchline.sources.scratch import materialize
 
 PASSAGE = lines("shared", 40)
@@ -60,9 +61,20 @@ def test_only_the_first_copy_of_a_chunk_stays(spark, written_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_the_corpus_is_shuffled_once(spark, capsys):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = remove_repeated_chunks(materialize(documents(spark, ROWS[:9])))
+        result.collect()
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    executed = re.findall(r" Exchange \((\d+)\)", plan.partition("Initial Plan")[0])
+    with_rows = re.findall(r"\((\d+)\) Exchange\nInput.*\brow#", plan)
+    assert len(set(executed) & set(with_rows)) == 1
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def everything(chunks):
-        return chunks.groupBy("doc_id", "digest").agg(F.collect_set("pos").alias("suspects"))
+        return chunks.groupBy("document").agg(F.collect_set("pos").alias("suspects"))
 
     monkeypatch.setattr(line_dedup, "_suspects", everything)
     rows = [(1, "a\nb"), (2, "A\nb"), (3, "a\nb "), (4, "a\nb")]

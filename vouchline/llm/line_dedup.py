@@ -4,8 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and the text is cut where
 minimum. The cuts depend only on nearby lines, so a passage is cut at the same places wherever it
 stands, and its inner chunks are equal in every document that has it.
 
-Chunks are first counted by hash, which moves no text. Only those whose hash repeats are then grouped
-by their bytes. Both steps are aggregations, so a chunk that is everywhere costs one row per task.
+Chunks are first counted by hash, which moves no text. Only those whose hash repeats are then
+grouped by their bytes. Both steps are aggregations, so a chunk that is everywhere costs one row per
+task.
 """
 
 from functools import reduce
@@ -13,48 +14,60 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.llm.expressions import let
+from vouchline.llm.expressions import let, positions
 from vouchline.operators.relational import lookup
 from vouchline.sources.scratch import materialize
 
 ROLLING_LINES = 2
 
-# A document is told apart by its text as well, since an id may be missing or repeated.
-_DOCUMENT = ["doc_id", "digest"]
-
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Remove from each ``text`` the chunks of two or more non-blank lines that occur earlier.
 
-    The corpus is in the order of ``doc_id``, null first, so the document with the least id keeps its
-    first copy of a chunk. Every row is returned with all of its columns. A text that loses nothing
-    stays as it is, null included, and one that loses every line becomes empty. Rows that are equal in id
-    and text count as one document.
+    The corpus is in the order of ``doc_id``, null first, so the document with the least id keeps
+    its first copy of a chunk. Every row is returned with all of its columns. A text that loses
+    nothing stays as it is, null included, and one that loses every line becomes empty. Rows that
+    are equal in id and text count as one document.
     """
-    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    chunks = line_chunks(F.col("row.text"))
-    suspects = materialize(_suspects(rows.select(*_DOCUMENT, F.posexplode(chunks))))
-
-    touched = lookup(rows, suspects, _DOCUMENT, "inner", nulls_match=True)
-    compared = touched.select(*_DOCUMENT, "suspects", F.posexplode(chunks))
-    firsts = (
-        compared.where(F.array_contains("suspects", F.col("pos")))
+    # A document is told apart by its text as well, since an id may be missing or repeated.
+    document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")
+    rows = docs.select(document, F.struct("*").alias("row"))
+    all_chunks = rows.select("document", F.posexplode(line_chunks("row.text")))
+    suspects = materialize(_suspects(all_chunks))
+
+    # Both joins read one shuffle of the corpus. For that they must need the same columns of it, so
+    # the text is reached through a lambda, into which column pruning does not look.
+    rows, text = rows.repartition("document"), let(F.col("row"), lambda row: row["text"])
+
+    def suspected(chunks: Column) -> Column:
+        texts = F.transform("suspects", lambda at: chunks[at])
+        return F.arrays_zip(F.col("suspects").alias("pos"), texts.alias("col"))
+
+    def without_repeats(chunks: Column) -> Column:
+        remaining = F.array_except(positions(F.size(chunks) - 1), "repeats")
+        return F.array_join(F.transform(remaining, lambda at: chunks[at]), "\n")
+
+    kept = (
+        rows.join(suspects, "document")
+        .select("row.doc_id", "document", let(line_chunks(text), suspected).alias("chunks"))
+        .select("doc_id", "document", F.inline_outer("chunks"))
         .groupBy(F.col("col").cast("binary"))
-        .agg(F.min(F.struct(*_DOCUMENT, "pos")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "document", "pos")).alias("first"))
+        .select("first.*")
+        .groupBy("document")
+        .agg(F.collect_list("pos").alias("kept"))
     )
-    kept = firsts.select("first.*").groupBy(*_DOCUMENT).agg(F.collect_list("pos").alias("kept"))
-    repeats = lookup(suspects, kept, _DOCUMENT, nulls_match=True).selectExpr(
-        *_DOCUMENT, "coalesce(array_except(suspects, kept), suspects) AS repeats"
+    repeats = suspects.join(kept, "document", "left").selectExpr(
+        "document", "coalesce(array_except(suspects, kept), suspects) AS repeats"
     )
 
-    remaining = F.filter(chunks, lambda _, position: ~F.array_contains("repeats", position))
-    text = F.when(F.size("repeats") > 0, F.array_join(remaining, "\n")).otherwise(F.col("row.text"))
-    marked = lookup(rows, repeats, _DOCUMENT, nulls_match=True)
-    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    shortened = F.when(F.size("repeats") > 0, let(line_chunks(text), without_repeats))
+    row = let(F.col("row"), lambda whole: whole.withField("text", shortened.otherwise(text)))
+    return rows.join(repeats, "document", "left").select(F.inline(F.array(row)))
 
 
-def line_chunks(text: Column) -> Column:
-    """Cut a text into chunks, three lines long on average, that give it back if joined by line feeds.
+def line_chunks(text: Column | str) -> Column:
+    """Cut a text into chunks of about three lines, which give it back if joined by line feeds.
 
     No chunk is a single line, unless the text is.
     """
@@ -96,18 +109,18 @@ def _chunk_starts(rolled: Column) -> Column:
         dip, before, after = (F.get(rolled, line - back) for back in (1, 2, 0))
         return (line == 0) | ((dip < before) & (dip < after) & (line < F.size(rolled) - 1))
 
-    return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), starts_chunk)
+    return F.filter(positions(F.size(rolled) - 1), starts_chunk)
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
     """List for each document the positions of its multi-line chunks whose hash is not unique."""
     multi_line = F.size(F.filter(F.split("col", "\n"), lambda line: line.rlike(r"\S"))) >= 2
     hashes = materialize(
-        chunks.where(multi_line).select(*_DOCUMENT, "pos", F.xxhash64("col").alias("hash"))
+        chunks.where(multi_line).select("document", "pos", F.xxhash64("col").alias("hash"))
     )
     repeated = hashes.groupBy("hash").count().where("count > 1")
     return (
         lookup(hashes, repeated, "hash", "left_semi")
-        .groupBy(*_DOCUMENT)
+        .groupBy("document")
         .agg(F.collect_set("pos").alias("suspects"))
     )
