@@ -12,6 +12,7 @@ from tests.support.rows import frame, rows_of, values_of
 from vouchline.llm import gray_index
 from vouchline.llm.queries import near_duplicate_groups, read_documents
 from vouchline.llm.simhash import (
+    bit_orders,
     drop_near_duplicates,
     gray_rank,
     group_near_duplicates,
@@ -68,6 +69,16 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(monkeypatch, size):
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(prints[:, None] ^ indexed) <= 4)))
 
 
+@pytest.mark.parametrize(("size", "order_count"), [(10**5, 5), (10**8, 15), (5 * 10**10, 70)])
+def test_near_fingerprints_share_a_key_at_any_size(size, order_count):
+    random, orders = Random(0), bit_orders(4, size)
+    flips = [sum(1 << bit for bit in random.sample(range(64), 4)) for _ in range(5000)]
+    arranged = [order.arrange(np.array(flips, np.uint64)) for order in orders]
+    in_key = [bits & order.key_mask for bits, order in zip(arranged, orders)]
+    assert len(orders) == order_count and (np.bitwise_count(arranged) == 4).all()
+    assert not np.all(in_key, axis=0).any()
+
+
 @pytest.mark.parametrize(("radius", "page_size"), [(4, 16), (4, 4096), (2, 50), (0, 50)])
 def test_links_connect_what_all_pairs_would_also_across_pages(spark, radius, page_size):
     unsigned = clustered_fingerprints()

@@ -29,7 +29,9 @@ from vouchline.sources.scratch import materialize
 SEED = 42
 LINKS_PER_TASK = 500_000
 
-_KEY_BLOCKS = 2
+# Keys are made long enough for about this many unrelated fingerprints, at most, to share one.
+FINGERPRINTS_PER_KEY = 256
+
 _HASHES_AT_ONCE = 2**16 - 1
 _ENTRIES = "bit_order int, gray_rank long, fingerprint long"
 _PAGES = """bit_order long, page long, end_keys array<long>, shared_mask long, shared_bits long,
@@ -92,8 +94,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, page_size: int) -> DataFrame:
     """Link a column of distinct fingerprints so that all within ``radius`` are connected."""
-    orders = bit_orders(radius)
-    entries = map_batches(materialize(fingerprints), partial(_rank, orders), _ENTRIES)
+    stored = materialize(fingerprints)
+    orders = bit_orders(radius, stored.count())
+    entries = map_batches(stored, partial(_rank, orders), _ENTRIES)
     in_order = entries.repartitionByRange("bit_order", "gray_rank")
     in_order = in_order.sortWithinPartitions("bit_order", "gray_rank")
     pages = materialize(map_batches(in_order, partial(_paginate, orders, page_size), _PAGES))
@@ -114,14 +117,15 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, page_size: int) -> D
 
 @dataclass(frozen=True)
 class BitOrder:
-    """An order of a fingerprint's blocks, each a range of bits. The first blocks are the key."""
+    """An order of a fingerprint's blocks, each a range of bits: first the key, then the rest."""
 
-    blocks: tuple[range, ...]
+    key: tuple[range, ...]
+    rest: tuple[range, ...]
 
     @property
     def key_mask(self) -> int:
         """The leading bits of an arranged fingerprint that make up its key."""
-        return (1 << 64) - (1 << sum(map(len, self.blocks[_KEY_BLOCKS:])))
+        return (1 << 64) - (1 << sum(map(len, self.rest)))
 
     def arrange(self, fingerprints: np.ndarray) -> np.ndarray:
         """Put the blocks of each fingerprint into this order, which changes no distance."""
@@ -130,16 +134,21 @@ class BitOrder:
             bits = fingerprints.view(np.uint64) >> block.start & (1 << len(block)) - 1
             return arranged << len(block) | bits
 
-        return reduce(append, self.blocks, np.zeros(len(fingerprints), np.uint64))
+        return reduce(append, self.key + self.rest, np.zeros(len(fingerprints), np.uint64))
+
 
+def bit_orders(radius: int, fingerprints: int) -> list[BitOrder]:
+    """Cut the bits into blocks, and list an order for each way to leave ``radius`` out of the key.
 
-def bit_orders(radius: int) -> list[BitOrder]:
-    """List an order for each choice of key blocks. ``radius`` differences leave one key intact."""
-    count = radius + _KEY_BLOCKS
+    More blocks make longer keys but also more orders, so there are as few as the number of
+    ``fingerprints`` allows. That decides the cost only: any number finds every pair.
+    """
+    key_bits = (fingerprints // FINGERPRINTS_PER_KEY).bit_length()
+    count = next(n for n in range(radius + 1, 65) if 64 * (n - radius) >= n * key_bits)
     blocks = [range(*ends) for ends in pairwise(64 * part // count for part in range(count + 1))]
     return [
-        BitOrder((*key, *(block for block in blocks if block not in key)))
-        for key in combinations(blocks, _KEY_BLOCKS)
+        BitOrder(tuple(block for block in blocks if block not in rest), rest)
+        for rest in combinations(blocks, radius)
     ]
 
 
