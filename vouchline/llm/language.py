@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A null text, a text without a letter, and any text when no language was learned give ``und``
     with score 0. Of equally near languages the alphabetically first wins. Repeated rows and null
-    ids are returned like any other.
+    ids are returned like any other. Texts of any length are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def predict(texts: list[bytes]) -> pa.Array:

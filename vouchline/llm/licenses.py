@@ -74,6 +74,7 @@ def scan_licenses(
 
     Texts and templates of under two words match nothing. Repeated rows change nothing, and a null
     id counts as one id. Templates whose bands exceed ``max_broadcast_rows`` take several scans.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     worded = templates.select("license", words_of("text").alias("words")).distinct()
     known = materialize(worded.withColumn("template", F.monotonically_increasing_id()))

@@ -27,7 +27,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     The corpus is in the order of ``doc_id``, null first, so the document with the least id keeps
     its first copy of a chunk. Every row is returned with all of its columns. A text that loses
     nothing stays as it is, null included, and one that loses every line becomes empty. Rows that
-    are equal in id and text count as one document.
+    are equal in id and text count as one document. Texts may have any length and other columns any
+    name, and an empty table stays empty.
     """
     # A document is told apart by its text as well, since an id may be missing or repeated.
     document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")

@@ -75,6 +75,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like
     any other. Pieces of equal length take their slots in the order of ``doc_id`` and ``start``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")

@@ -197,7 +197,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
     """Return ``doc_id``, ``kept`` and ``rejected_by``, the first rule that rejects the text.
 
     ``report`` names counts of :class:`Measures` to return for every document as well. A null text
-    has no words. Repeated rows and null ids are returned like any other. Nothing is shuffled.
+    has no words. Repeated rows and null ids are returned like any other. Nothing is shuffled. Texts
+    of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     kind = pa.struct({"rejected_by": pa.string(), **dict.fromkeys(report, pa.int64())})
 

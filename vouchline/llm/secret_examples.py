@@ -60,11 +60,11 @@ PLACEHOLDERS = (
 def starter_findings(spark: SparkSession, lines: int = 6000) -> DataFrame:
     """Return the findings in made-up lines, each with its context and ``is_secret``."""
     made = list(made_up_lines(lines, seed=0))
-    rows = [
-        {**finding._asdict(), "is_secret": secret and finding.start < end and start < finding.end}
-        for (_, start, end, secret), found in zip(made, find_all([m[0].encode() for m in made]))
-        for finding in found
-    ]
+    rows, findings = [], find_all([line.encode() for line, *_ in made])
+    for (_, start, end, is_secret), found in zip(made, findings):
+        for finding in found:
+            overlaps_value = finding.start < end and start < finding.end
+            rows.append({**finding._asdict(), "is_secret": is_secret and overlaps_value})
     return spark.createDataFrame(pa.Table.from_pylist(rows).drop_columns(["start", "end"]))
 
 

@@ -81,7 +81,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     ``secrets`` lists ``kind``, ``start``, ``end`` and ``probability``, by start and then by kind.
     Offsets count code points, and the end is exclusive. An uncertain finding is left out if one
     before it covers it. A null text has an empty list. Repeated rows and null ids are returned like
-    any other.
+    any other. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     kind = pa.list_(pa.struct({**_PLACE, "probability": pa.float64()}))
     schema = "array<struct<kind: string, start: long, end: long, probability: double>>"

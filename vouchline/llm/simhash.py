@@ -3,7 +3,7 @@
 Copies collapse to one fingerprint first. The distinct fingerprints are then indexed under several
 orders of their bits, chosen so that any two within the radius agree in the leading bits, the *key*,
 of at least one order. Spark sorts each order by Gray rank and cuts it into *pages* of a fixed size,
-so no task holds more than two pages, however many fingerprints share a key.
+so no search involves more than two pages, however many fingerprints share a key.
 
 Pages are the top level of the index. A page is searched for its own fingerprints, and for those of
 another only if they have a key in common and the bits that each page shares do not already differ
@@ -63,7 +63,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     least ``doc_id`` that links lead to. Null and empty texts have the fingerprint 0 and so form one
     group. Repeated rows are returned each time. A row without an id is linked like any other but
-    never names a group; a group of such rows alone has a null ``component_id``.
+    never names a group; a group of such rows alone has a null ``component_id``. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprints(texts: list[bytes]) -> pa.Array:

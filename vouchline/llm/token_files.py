@@ -56,7 +56,7 @@ def write_token_files(
     The texts are shuffled once, into ranges of ids. Each task streams its range into shards of
     about ``shard_tokens`` ids; a document is never divided. A null or empty text is the end id
     alone. Rows that share a ``doc_id`` are all written, in the order of their texts, and rows
-    without one are left out. An empty table gives an empty manifest.
+    without one are left out. An empty table gives an empty manifest. Other columns are ignored.
     """
     folder = Folder(docs.sparkSession, path)
     if (folder / "manifest").exists():

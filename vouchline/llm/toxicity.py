@@ -98,7 +98,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, ``score`` and ``predicted`` (0 or 1) for every row, in one scan.
 
-    Repeated rows and null ids are returned like any other.
+    Repeated rows and null ids are returned like any other. A null text, or one without letters,
+    scores 0, and a score of exactly one half counts as toxic. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
