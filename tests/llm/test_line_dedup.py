@@ -1,13 +1,17 @@
-"""Content-defined chunks, and their removal against a direct pass over the corpus."""
+"""The removal of repeated chunks, on planted passages and against a direct pass over the corpus."""
 
 import re
+from collections import Counter
+from itertools import pairwise
+from random import Random
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, lines
 from tests.support.rows import rows_of
 from vouchline.llm import line_dedup
-from vouchline.llm.line_dedup import line_chunks, remove_repeated_chunks
+from vouchline.llm.line_dedup import remove_repeated_chunks
 from vouchline.session import changed_settings
 from vouchline.sources.scratch import materialize
 
@@ -27,40 +31,81 @@ ROWS = [
 ]
 
 
-def chunked(spark, rows) -> list[tuple]:
-    return rows_of(documents(spark, rows).select("doc_id", "text", line_chunks(F.col("text"))))
+def split(text: str) -> list[str]:
+    parts = []
+    for line in text.split("\n"):
+        if line.strip() or not parts:
+            parts.append(line)
+        else:
+            parts[-1] += f"\n{line}"
+    return parts
 
 
-def by_direct_pass(chunked_rows: list[tuple]) -> list[tuple]:
+def joint_hash(before: str, after: str) -> int | None:
+    one, other = (xxh64_intdigest(line.encode(), 42) for line in (before, after))
+    return (((one << 1 | one >> 63) ^ other) + 2**63) % 2**64 if before.strip() else None
+
+
+def by_direct_pass(rows: list[tuple]) -> list[tuple]:
+    ordered = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
+    joints = {row: [joint_hash(*two) for two in pairwise(split(row[1] or ""))] for row in ordered}
+    counts = Counter(value for own in joints.values() for value in own if value is not None)
     seen, results = set(), {}
-    for doc_id, text, chunks in chunked_rows:
-        kept = []
-        for chunk in chunks or []:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
+    for row in ordered:
+        parts, kept = split(row[1] or ""), []
+        values = [-1, *(value if counts[value] > 1 else -1 for value in joints[row]), -1]
+        cuts = [
+            at
+            for at, value in enumerate(values)
+            if value == -1 or values[at - 1] > value < values[at + 1]
+        ]
+        for chunk in (tuple(parts[first:stop]) for first, stop in pairwise(cuts)):
+            if len(chunk) == 1 or chunk not in seen:
+                kept += chunk
             seen.add(chunk)
-        results.setdefault((doc_id, text), text and "\n".join(kept))
-    return [(doc_id, results[doc_id, text]) for doc_id, text, _ in chunked_rows]
+        results[row] = row[1] and "\n".join(kept)
+    return [(row[0], results[row]) for row in rows]
 
 
-def test_chunks_rebuild_the_text_and_resist_shifts(spark):
-    rows = [row for row in chunked(spark, ROWS) if row[1] is not None]
-    assert all("\n".join(chunks) == text for _, text, chunks in rows)
-    assert all("\n" in chunk for _, text, chunks in rows for chunk in chunks if "\n" in text)
-    common = set.intersection(*(set(chunks) for doc_id, _, chunks in rows if doc_id in range(1, 7)))
-    assert sum(chunk.count("\n") + 1 for chunk in common) >= 30
+def shortened(spark, rows) -> list[tuple]:
+    return rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")
 
 
 def test_only_the_first_copy_of_a_chunk_stays(spark, written_plans):
     result = materialize(remove_repeated_chunks(documents(spark, ROWS)))
     texts = rows_of(result, "doc_id", "text")
-    assert sorted(texts, key=repr) == sorted(by_direct_pass(chunked(spark, ROWS)), key=repr)
+    assert sorted(texts, key=repr) == sorted(by_direct_pass(ROWS), key=repr)
     before, after = dict(ROWS), dict(texts)
     assert [n for n in range(1, 18) if before.get(n) != after.get(n)] == [2, 3, 4, 5, 6, 11, 12, 13]
     assert_extras_untouched(result)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_passages_go_whole_at_any_length_and_shift(spark):
+    rows, expected = [], []
+    for gap in ("\n", "\r\n", "\n \n"):
+        for length in (1, 2, 3, 5, 8, 40):
+            for shift in range(4):
+                own = lines(len(rows), 5)
+                text = gap.join(own[:shift] + lines((gap, length), length) + own[shift:])
+                expected.append((len(rows), gap.join(own) if shift and length > 1 else text))
+                rows.append((len(rows), text))
+    assert shortened(spark, rows) == expected
+
+
+def test_passages_that_overlap_in_part_share_their_inner_chunks(spark):
+    rows = [(n, "\n".join(PASSAGE[n : n + 30])) for n in range(11)]
+    left = Counter(line for _, text in shortened(spark, rows) for line in text.splitlines())
+    assert set(left) == set(PASSAGE)
+    assert {left[line] for line in PASSAGE[15:25]} == {1}
+
+
+def test_texts_drawn_from_few_lines(spark):
+    random, pool = Random(0), [*lines("pool", 24), "", " "]
+    rows = [(n, "\n".join(random.choices(pool, k=random.randrange(12)))) for n in range(300)]
+    assert shortened(spark, rows) == by_direct_pass(rows) != rows
+
+
 def test_the_corpus_is_shuffled_once(spark, capsys):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = remove_repeated_chunks(materialize(documents(spark, ROWS[:9])))
@@ -73,13 +118,12 @@ def test_the_corpus_is_shuffled_once(spark, capsys):
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    def everything(chunks):
-        return chunks.groupBy("document").agg(F.collect_set("pos").alias("suspects"))
+    def all_equal(parts):
+        return F.array_repeat(F.lit(0), F.size(parts) - 1)
 
-    monkeypatch.setattr(line_dedup, "_suspects", everything)
+    monkeypatch.setattr(line_dedup, "_rolling_hashes", all_equal)
     rows = [(1, "a\nb"), (2, "A\nb"), (3, "a\nb "), (4, "a\nb")]
-    result = remove_repeated_chunks(documents(spark, rows))
-    assert rows_of(result, "doc_id", "text") == [*rows[:3], (4, "")]
+    assert shortened(spark, rows) == [*rows[:3], (4, "")]
 
 
 def test_an_empty_table(spark):

@@ -1,15 +1,17 @@
 """Removing repeated runs of lines by content-defined chunking, in DataFrame functions.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut wherever it has a local
-minimum. The cuts depend only on nearby lines, so a passage is cut at the same places wherever it
-stands, and its inner chunks are equal in every document that has it.
+A rolling hash over the hashes of a text's lines gives each *joint* between two lines a value, and
+those values alone choose where the text is cut:
 
-Chunks are first counted by hash, which moves no text. Only those whose hash repeats are then
-grouped by their bytes. Both steps are aggregations, so a chunk that is everywhere costs one row per
-task.
-"""
+- at a joint whose value occurs nowhere else, since no repeated chunk can span it. This puts cuts
+  exactly at the ends of a repeated passage, however short it is (compare Lu, Jin and Du, "Frequency
+  Based Chunking for Data De-Duplication", 2010);
+- within a passage, at each local minimum. These cuts depend only on nearby lines, so passages that
+  are shifted, or overlap in part, still have chunks in common.
 
-from functools import reduce
+Counting the joints moves no text. Only the chunks that they leave are then grouped by their bytes.
+Both steps are aggregations, so a passage that is everywhere costs a few rows per task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,110 +20,103 @@ from vouchline.llm.expressions import let, positions
 from vouchline.operators.relational import lookup
 from vouchline.sources.scratch import materialize
 
-ROLLING_LINES = 2
-
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Remove from each ``text`` the chunks of two or more non-blank lines that occur earlier.
 
     The corpus is in the order of ``doc_id``, null first, so the document with the least id keeps
-    its first copy of a chunk. Every row is returned with all of its columns. A text that loses
-    nothing stays as it is, null included, and one that loses every line becomes empty. Rows that
-    are equal in id and text count as one document. Texts may have any length and other columns any
-    name, and an empty table stays empty.
+    its first copy of a chunk, and no line vanishes from the corpus. Blank lines go with the line
+    before them. Every row is returned with all of its columns. A text that loses nothing stays as
+    it is, null included, and one that loses every line becomes empty. Rows that are equal in id and
+    text count as one document. Texts may have any length and other columns any name, and an empty
+    table stays empty.
     """
     # A document is told apart by its text as well, since an id may be missing or repeated.
     document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")
-    rows = docs.select(document, F.struct("*").alias("row"))
-    all_chunks = rows.select("document", F.posexplode(line_chunks("row.text")))
-    suspects = materialize(_suspects(all_chunks))
+    recurring = _recurring_joints(docs.select(document, "text"))
+    chunked = materialize(recurring.select("document", _chunks(F.col("joints")).alias("chunks")))
 
     # Both joins read one shuffle of the corpus. For that they must need the same columns of it, so
     # the text is reached through a lambda, into which column pruning does not look.
-    rows, text = rows.repartition("document"), let(F.col("row"), lambda row: row["text"])
+    rows = docs.select(document, F.struct("*").alias("row")).repartition("document")
+    text = let(F.col("row"), lambda row: row["text"])
+
+    def with_bytes(lines: Column) -> Column:
+        def spelt_out(chunk: Column) -> Column:
+            content = _joined(lines, chunk).cast("binary")
+            return F.struct(chunk.alias("chunk"), content.alias("bytes"))
 
-    def suspected(chunks: Column) -> Column:
-        texts = F.transform("suspects", lambda at: chunks[at])
-        return F.arrays_zip(F.col("suspects").alias("pos"), texts.alias("col"))
+        return F.transform("chunks", spelt_out)
 
-    def without_repeats(chunks: Column) -> Column:
-        remaining = F.array_except(positions(F.size(chunks) - 1), "repeats")
-        return F.array_join(F.transform(remaining, lambda at: chunks[at]), "\n")
+    def without_repeats(lines: Column) -> Column:
+        return _joined(lines, F.array_except(positions(F.size(lines) - 1), "repeats"))
 
     kept = (
-        rows.join(suspects, "document")
-        .select("row.doc_id", "document", let(line_chunks(text), suspected).alias("chunks"))
-        .select("doc_id", "document", F.inline_outer("chunks"))
-        .groupBy(F.col("col").cast("binary"))
-        .agg(F.min(F.struct("doc_id", "document", "pos")).alias("first"))
-        .select("first.*")
-        .groupBy("document")
-        .agg(F.collect_list("pos").alias("kept"))
+        rows.join(chunked, "document")
+        .select("row.doc_id", "document", F.inline_outer(let(_lines(text), with_bytes)))
+        .groupBy("bytes")
+        .agg(F.min(F.struct("doc_id", "document", "chunk")).alias("first"))
+        .groupBy("first.document")
+        .agg(F.flatten(F.collect_list("first.chunk")).alias("kept"))
     )
-    repeats = suspects.join(kept, "document", "left").selectExpr(
-        "document", "coalesce(array_except(suspects, kept), suspects) AS repeats"
+    repeats = chunked.join(kept, "document", "left").selectExpr(
+        "document", "array_except(flatten(chunks), coalesce(kept, array())) AS repeats"
     )
 
-    shortened = F.when(F.size("repeats") > 0, let(line_chunks(text), without_repeats))
+    shortened = F.when(F.size("repeats") > 0, let(_lines(text), without_repeats))
     row = let(F.col("row"), lambda whole: whole.withField("text", shortened.otherwise(text)))
     return rows.join(repeats, "document", "left").select(F.inline(F.array(row)))
 
 
-def line_chunks(text: Column | str) -> Column:
-    """Cut a text into chunks of about three lines, which give it back if joined by line feeds.
+def _lines(text: Column | str) -> Column:
+    """Split before each line that is not blank. So only the first part can be blank."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-    No chunk is a single line, unless the text is.
-    """
 
-    def cut(lines: Column) -> Column:
-        def chunk(starts: Column, start: Column, number: Column) -> Column:
-            stop = F.coalesce(F.get(starts, number + 1), F.size(lines))
-            return F.array_join(F.slice(lines, start + 1, stop - start), "\n")
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), _rolling_hashes)
-        return let(
-            let(rolled, _chunk_starts),
-            lambda starts: F.transform(starts, lambda start, number: chunk(starts, start, number)),
-        )
 
-    return let(F.split(text, "\n"), cut)
+def _rolling_hashes(lines: Column) -> Column:
+    """Hash the joint after each line but the last: its hash, rotated by a bit, with the next."""
 
+    def roll(hashes: Column, line: Column) -> Column:
+        rotated = F.shiftleft(hashes[line], 1).bitwiseOR(F.shiftrightunsigned(hashes[line], 63))
+        return rotated.bitwiseXOR(hashes[line + 1])
 
-def _rolling_hashes(hashes: Column) -> Column:
-    """Combine each line's hash with those before it, each rotated by its distance."""
+    return let(
+        F.transform(lines, lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line))),
+        lambda hashes: F.transform(positions(F.size(hashes) - 2), lambda line: roll(hashes, line)),
+    )
 
-    def rotated(value: Column, bits: int) -> Column:
-        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
-    def roll(own: Column, line: Column) -> Column:
-        before = (
-            rotated(F.coalesce(F.get(hashes, line - back), F.lit(0)), back)
-            for back in range(1, ROLLING_LINES)
-        )
-        return reduce(lambda rolled, other: rolled.bitwiseXOR(other), before, own)
+def _recurring_joints(texts: DataFrame) -> DataFrame:
+    """List each document's ``joints`` whose ``hash`` also occurs elsewhere, by ``line``."""
+    rolled = F.posexplode_outer(let(_lines("text"), _rolling_hashes)).alias("line", "hash")
+    joints = materialize(texts.select("document", rolled).dropna())
+    place = F.xxhash64("document", "line")
+    counted = joints.groupBy("hash").agg((F.min(place) != F.max(place)).alias("recurs"))
+    return (
+        lookup(joints, counted.where("recurs"), "hash", "left_semi")
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set(F.struct("line", "hash"))).alias("joints"))
+    )
 
-    return F.transform(hashes, roll)
 
+def _chunks(joints: Column) -> Column:
+    """List the line numbers of each chunk that recurring joints hold together: two or more."""
 
-def _chunk_starts(rolled: Column) -> Column:
-    """List the first line, and those but the last that follow a strict local minimum."""
+    def holds(joint: Column, number: Column) -> Column:
+        def is_below(step: int) -> Column:
+            other = F.get(joints, number + step)
+            return other.line.eqNullSafe(joint.line + step) & (joint.hash < other.hash)
 
-    def starts_chunk(line: Column) -> Column:
-        dip, before, after = (F.get(rolled, line - back) for back in (1, 2, 0))
-        return (line == 0) | ((dip < before) & (dip < after) & (line < F.size(rolled) - 1))
+        return ~(is_below(-1) & is_below(1))
 
-    return F.filter(positions(F.size(rolled) - 1), starts_chunk)
+    def runs(held: Column) -> Column:
+        def ends(step: int) -> Column:
+            return F.filter(held, lambda line, at: ~F.get(held, at + step).eqNullSafe(line + step))
 
+        return F.zip_with(ends(-1), ends(1), lambda first, last: F.sequence(first, last + 1))
 
-def _suspects(chunks: DataFrame) -> DataFrame:
-    """List for each document the positions of its multi-line chunks whose hash is not unique."""
-    multi_line = F.size(F.filter(F.split("col", "\n"), lambda line: line.rlike(r"\S"))) >= 2
-    hashes = materialize(
-        chunks.where(multi_line).select("document", "pos", F.xxhash64("col").alias("hash"))
-    )
-    repeated = hashes.groupBy("hash").count().where("count > 1")
-    return (
-        lookup(hashes, repeated, "hash", "left_semi")
-        .groupBy("document")
-        .agg(F.collect_set("pos").alias("suspects"))
-    )
+    return let(F.filter(joints, holds)["line"], runs)
