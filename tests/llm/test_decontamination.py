@@ -23,6 +23,13 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def similarity(item: list[str], text: list[str]) -> float:
+    def shingles(words: list[str]) -> set[str]:
+        return {" ".join(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    return sum(map(len, shingles(item) & shingles(text))) / sum(map(len, shingles(item)))
+
+
 def test_the_adders_take_the_majority_of_every_bit(spark):
     random = Random(0)
     windows = [[random.getrandbits(64) for _ in range(size)] for size in range(1, 64)]
@@ -50,10 +57,11 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     assert set(rows_of(probes.join(index, "key"), "window_words", "fingerprint")) == set(prints)
 
 
-def test_every_item_holds_a_window_at_any_offset():
-    for size in window_sizes(range(1, 85)):
+def test_seven_eighths_of_an_item_hold_a_window_at_any_offset():
+    for length in range(1, 85):
+        [size] = window_sizes([length])
         assert size.window_words % 2 == 1 and size.window_words <= 63
-        assert size.window_words + size.stride - 1 <= size.shortest_item
+        assert size.window_words + size.stride - 1 <= length - length // 8
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 12_000])
@@ -80,18 +88,30 @@ def test_edits_are_tolerated_but_not_fragments_or_shuffled_words(spark):
         words[::-1],
     ]
     docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
-
-    def shingles(text: list[str]) -> set[str]:
-        return {" ".join(text[at : at + 5]) for at in range(len(text) - 4)}
-
-    def similarity(text: list[str]) -> float:
-        return sum(map(len, shingles(words) & shingles(text))) / sum(map(len, shingles(words)))
-
     leaks = find_leaks(docs, benchmark(spark, list(ITEMS.items())))
-    expected = [(n, pytest.approx(similarity(texts[n]), abs=0.003)) for n in range(3)]
+    expected = [(n, pytest.approx(similarity(words, texts[n]), abs=0.003)) for n in range(3)]
     assert rows_of(leaks, "doc_id", "similarity") == expected
 
 
+def test_recall_on_edited_copies_against_brute_force(spark):
+    random = Random(0)
+    items = {length: prose(("edited", length), length).split() for length in range(15, 75)}
+    rows, similarities = [], {}
+    for doc_id, item_id in enumerate([*items] * 30):
+        copy = list(items[item_id])
+        for _ in range(random.randint(1, 2)):
+            at, inserted = random.randrange(len(copy)), prose(random.random(), random.randint(0, 1))
+            copy[at : at + random.randint(0, 2)] = inserted.split()
+        rows.append((doc_id, " ".join([prose(doc_id, random.randrange(20)), *copy, prose("", 9)])))
+        similarities[doc_id, item_id] = similarity(items[item_id], copy)
+    listed = benchmark(spark, [(item_id, " ".join(words)) for item_id, words in items.items()])
+    found = set(rows_of(find_leaks(documents(spark, rows), listed), "doc_id", "item_id"))
+    # Weights are rounded up, which may move a similarity across the threshold.
+    alike = {pair for pair, share in similarities.items() if share >= 0.803}
+    assert len(alike) > 700 and len(found & alike) >= 0.995 * len(alike)
+    assert min(similarities[pair] for pair in found) >= 0.797
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     instructions = prose("instructions", 70)
     items = [(number, f"{instructions} {prose(number, 8)}") for number in range(20)]

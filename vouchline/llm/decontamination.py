@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus by the SimHash of item-sized windows, in DataFrame functions.
 
 1. Items are grouped by length. Each group has a window nearly as long as its shortest item, and a
-   stride such that every copy of an item wholly contains a window of the document. Items are
-   fingerprinted at every offset, so a copy is found wherever it starts.
+   stride such that any seven eighths of an item wholly contain a window of the document. Items are
+   fingerprinted at every offset, so a copy is found wherever it starts, and an edited one has
+   several windows that can stay within the radius.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``r`` bits differ in at most
    ``r // 4`` of some block, so each block of an item is listed with all its variants that near, and
    an equi-join finds every pair within the radius (Norouzi, Punjani and Fleet, "Fast Search in
@@ -107,7 +108,7 @@ def window_sizes(item_lengths: Iterable[int]) -> list[WindowSize]:
     for length in sorted(item_lengths):
         if not sizes or length >= 1.5 * sizes[-1].shortest_item:
             words = (length - length // 4 - 1) | 1
-            sizes.append(WindowSize(length, words, stride=length - words + 1))
+            sizes.append(WindowSize(length, words, stride=(length - words) // 2 + 1))
     return sizes
 
 
