@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, prose
-from tests.support.rows import frame, rows_of, values_of
+from tests.support.rows import frame, rows_of
 from vouchline.llm import gray_index
 from vouchline.llm.queries import near_duplicate_groups, read_documents
 from vouchline.llm.simhash import (
@@ -102,8 +102,8 @@ def test_near_copies_and_odd_rows(spark):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(None, "a b"), (None, "alone"), (5, "A B"), *[(4, "a  b")] * 2, (8, None), (9, "")]
-    kept = drop_near_duplicates(documents(spark, rows)).cache()
-    assert values_of(kept, "doc_id") == [4, 8]
+    kept = drop_near_duplicates(documents(spark, [*rows, (7, "second"), (7, "first")])).cache()
+    assert rows_of(kept, "doc_id", "text") == [(4, "a  b"), (7, "first"), (8, None)]
     assert_extras_untouched(kept)
 
 

@@ -88,9 +88,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     groups = group_near_duplicates(docs, shingle_words, radius)
     keepers = groups.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    # The text travels beside the row as the key to sort by, so it need not travel in it as well.
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     kept = first_per_key(rows.join(keepers, "doc_id", "left_semi"), ["doc_id"], ["text"])
-    return kept.select("row.*")
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, page_size: int) -> DataFrame:
