@@ -122,6 +122,13 @@ def test_wording_that_all_items_share_is_no_leak(spark):
     assert_extras_untouched(kept)
 
 
+def test_dropping_a_few_leaks_shuffles_no_text(spark, written_plans):
+    docs = materialize(documents(spark, [(1, ITEMS[20]), (2, prose("clean", 30))]))
+    kept = materialize(drop_contaminated(docs, benchmark(spark, [(1, ITEMS[20])])))
+    assert values_of(kept, "doc_id") == [2]
+    assert "hashpartitioning" not in written_plans[-1]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "an item")])).isEmpty()
     assert find_leaks(documents(spark, [(1, "a text")]), benchmark(spark, [])).isEmpty()

@@ -95,9 +95,10 @@ def find_leaks(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Keep the documents in which :func:`find_leaks` finds nothing, with all of their columns.
 
-    Rows that share a ``doc_id``, null included, stay or go together.
+    Rows that share a ``doc_id``, null included, stay or go together. The leaked ids are stored
+    first, so Spark knows their size and shuffles the corpus only if they are too many to broadcast.
     """
-    leaked = find_leaks(docs, benchmark, **settings).select("doc_id")
+    leaked = materialize(find_leaks(docs, benchmark, **settings).select("doc_id").distinct())
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return lookup(rows, leaked, "doc_id", "left_anti", nulls_match=True).select("row.*")
 
