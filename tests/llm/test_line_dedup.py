@@ -6,7 +6,6 @@ from itertools import pairwise
 from random import Random
 
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, lines
 from tests.support.rows import rows_of
@@ -41,28 +40,20 @@ def split(text: str) -> list[str]:
     return parts
 
 
-def joint_hash(before: str, after: str) -> int | None:
-    one, other = (xxh64_intdigest(line.encode(), 42) for line in (before, after))
-    return (((one << 1 | one >> 63) ^ other) + 2**63) % 2**64 if before.strip() else None
+def bare(part: str) -> str:
+    return part.partition("\n")[0].rstrip("\r")
 
 
 def by_direct_pass(rows: list[tuple]) -> list[tuple]:
-    ordered = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
-    joints = {row: [joint_hash(*two) for two in pairwise(split(row[1] or ""))] for row in ordered}
-    counts = Counter(value for own in joints.values() for value in own if value is not None)
+    """Remove every two lines that stood together before, and so every repeated passage."""
     seen, results = set(), {}
-    for row in ordered:
-        parts, kept = split(row[1] or ""), []
-        values = [-1, *(value if counts[value] > 1 else -1 for value in joints[row]), -1]
-        cuts = [
-            at
-            for at, value in enumerate(values)
-            if value == -1 or values[at - 1] > value < values[at + 1]
-        ]
-        for chunk in (tuple(parts[first:stop]) for first, stop in pairwise(cuts)):
-            if len(chunk) == 1 or chunk not in seen:
-                kept += chunk
-            seen.add(chunk)
+    for row in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
+        parts, repeats = split(row[1] or ""), set()
+        for at, (before, after) in enumerate(pairwise(parts)):
+            if before.strip() and (before, bare(after)) in seen:
+                repeats |= {at, at + 1}
+            seen.add((before, bare(after)))
+        kept = [part for at, part in enumerate(parts) if at not in repeats]
         results[row] = row[1] and "\n".join(kept)
     return [(row[0], results[row]) for row in rows]
 
@@ -93,6 +84,28 @@ def test_passages_go_whole_at_any_length_and_shift(spark):
     assert shortened(spark, rows) == expected
 
 
+def test_a_passage_goes_from_documents_that_have_copies(spark):
+    rows, expected = [], []
+    for length in range(2, 6):
+        for group in range(4):
+            own = lines((length, group), 6)
+            text = "\n".join(own[:3] + lines(("passage", length), length) + own[3:])
+            for left in ("\n".join(own) if group else text, "", ""):
+                expected.append((len(rows), left))
+                rows.append((len(rows), text))
+    assert shortened(spark, rows) == expected
+
+
+def test_a_passage_goes_where_its_neighbours_are_as_frequent(spark):
+    rows = [(1, "b\nc"), (2, "a\nb\nc\nd"), (3, "a\nb"), (4, "c\nd")]
+    assert shortened(spark, rows) == [rows[0], (2, "a\nd"), (3, ""), (4, "")]
+
+
+def test_a_passage_goes_whatever_line_end_follows_it(spark):
+    rows = [(1, "a\r\nb"), (2, "a\r\nb\r\nc"), (3, "a\r\nb\n\nd")]
+    assert shortened(spark, rows) == [rows[0], (2, "c"), (3, "d")]
+
+
 def test_passages_that_overlap_in_part_share_their_inner_chunks(spark):
     rows = [(n, "\n".join(PASSAGE[n : n + 30])) for n in range(11)]
     left = Counter(line for _, text in shortened(spark, rows) for line in text.splitlines())

@@ -3,11 +3,15 @@
 A rolling hash over the hashes of a text's lines gives each *joint* between two lines a value, and
 those values alone choose where the text is cut:
 
-- at a joint whose value occurs nowhere else, since no repeated chunk can span it. This puts cuts
+- at a joint whose value occurs nowhere earlier, since no repeated chunk can span it. This puts cuts
   exactly at the ends of a repeated passage, however short it is (compare Lu, Jin and Du, "Frequency
   Based Chunking for Data De-Duplication", 2010);
-- within a passage, at each local minimum. These cuts depend only on nearby lines, so passages that
-  are shifted, or overlap in part, still have chunks in common.
+- between two joints whose first occurrences, their *origins*, do not follow each other. So every
+  chunk has an earlier counterpart to be compared with, whatever the lines around either are;
+- within a passage, before each local minimum. These cuts depend only on nearby lines, so passages
+  that are shifted, or overlap in part, still have chunks in common.
+
+At the last two kinds of cut both chunks hold the line between the joints, so no joint is lost.
 
 Counting the joints moves no text. Only the chunks that they leave are then grouped by their bytes.
 Both steps are aggregations, so a passage that is everywhere costs a few rows per task.
@@ -24,17 +28,21 @@ from vouchline.sources.scratch import materialize
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Remove from each ``text`` the chunks of two or more non-blank lines that occur earlier.
 
-    The corpus is in the order of ``doc_id``, null first, so the document with the least id keeps
-    its first copy of a chunk, and no line vanishes from the corpus. Blank lines go with the line
-    before them. Every row is returned with all of its columns. A text that loses nothing stays as
-    it is, null included, and one that loses every line becomes empty. Rows that are equal in id and
-    text count as one document. Texts may have any length and other columns any name, and an empty
-    table stays empty.
+    The corpus is in the order of ``doc_id``, null first. A line goes only as part of a chunk that
+    stands earlier too, so no line vanishes from the corpus. Blank lines go with the line before
+    them, and those after a chunk are not compared. Every row is returned with all of its columns.
+    A text that loses nothing stays as it is, null included, and one that loses every line becomes
+    empty. Rows that are equal in id and text count as one document. Texts may have any length and
+    other columns any name, and an empty table stays empty.
     """
     # A document is told apart by its text as well, since an id may be missing or repeated.
     document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")
-    recurring = _recurring_joints(docs.select(document, "text"))
-    chunked = materialize(recurring.select("document", _chunks(F.col("joints")).alias("chunks")))
+    repeated = _repeated_joints(docs.select("doc_id", document, "text"))
+    chunked = materialize(
+        repeated.select(F.inline(_chunks_and_origins(F.col("joints"))))
+        .groupBy("document")
+        .agg(F.collect_set("chunk").alias("chunks"))
+    )
 
     # Both joins read one shuffle of the corpus. For that they must need the same columns of it, so
     # the text is reached through a lambda, into which column pruning does not look.
@@ -43,7 +51,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     def with_bytes(lines: Column) -> Column:
         def spelt_out(chunk: Column) -> Column:
-            content = _joined(lines, chunk).cast("binary")
+            leading = F.slice(lines, chunk[0] + 1, F.size(chunk) - 1)
+            content = F.concat_ws("\n", leading, _bare(lines[F.array_max(chunk)])).cast("binary")
             return F.struct(chunk.alias("chunk"), content.alias("bytes"))
 
         return F.transform("chunks", spelt_out)
@@ -57,10 +66,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         .groupBy("bytes")
         .agg(F.min(F.struct("doc_id", "document", "chunk")).alias("first"))
         .groupBy("first.document")
-        .agg(F.flatten(F.collect_list("first.chunk")).alias("kept"))
+        .agg(F.collect_list("first.chunk").alias("kept"))
     )
     repeats = chunked.join(kept, "document", "left").selectExpr(
-        "document", "array_except(flatten(chunks), coalesce(kept, array())) AS repeats"
+        "document", "flatten(array_except(chunks, coalesce(kept, array()))) AS repeats"
     )
 
     shortened = F.when(F.size("repeats") > 0, let(_lines(text), without_repeats))
@@ -73,6 +82,11 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
 
+def _bare(line: Column) -> Column:
+    """Leave out a line's end and the blank lines after it."""
+    return F.rtrim(F.substring_index(line, "\n", 1), F.lit("\r"))
+
+
 def _joined(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
@@ -82,7 +96,7 @@ def _rolling_hashes(lines: Column) -> Column:
 
     def roll(hashes: Column, line: Column) -> Column:
         rotated = F.shiftleft(hashes[line], 1).bitwiseOR(F.shiftrightunsigned(hashes[line], 63))
-        return rotated.bitwiseXOR(hashes[line + 1])
+        return rotated.bitwiseXOR(F.xxhash64(_bare(lines[line + 1])))
 
     return let(
         F.transform(lines, lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line))),
@@ -90,33 +104,45 @@ def _rolling_hashes(lines: Column) -> Column:
     )
 
 
-def _recurring_joints(texts: DataFrame) -> DataFrame:
-    """List each document's ``joints`` whose ``hash`` also occurs elsewhere, by ``line``."""
+def _repeated_joints(texts: DataFrame) -> DataFrame:
+    """List by ``line`` each document's ``joints`` whose ``hash`` has an earlier ``origin``."""
     rolled = F.posexplode_outer(let(_lines("text"), _rolling_hashes)).alias("line", "hash")
-    joints = materialize(texts.select("document", rolled).dropna())
-    place = F.xxhash64("document", "line")
-    counted = joints.groupBy("hash").agg((F.min(place) != F.max(place)).alias("recurs"))
+    joints = materialize(texts.select("doc_id", "document", rolled).dropna(subset="hash"))
+    place = F.struct("doc_id", "document", "line")
+    counted = joints.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     return (
-        lookup(joints, counted.where("recurs"), "hash", "left_semi")
+        lookup(joints, counted.where("count > 1"), "hash", "inner")
+        .where(place != F.col("origin"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "hash"))).alias("joints"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "hash", "origin"))).alias("joints"))
     )
 
 
-def _chunks(joints: Column) -> Column:
-    """List the line numbers of each chunk that recurring joints hold together: two or more."""
+def _chunks_and_origins(joints: Column) -> Column:
+    """List each chunk of repeated joints, and its origin, as a ``document`` and line numbers."""
+
+    def follows(number: Column) -> Column:
+        joint, before = F.get(joints, number), F.get(joints, number - 1)
+        return (
+            (joint.line == before.line + 1)
+            & (joint.origin.line == before.origin.line + 1)
+            & (joint.origin.document == before.origin.document)
+        ).eqNullSafe(True)
 
-    def holds(joint: Column, number: Column) -> Column:
-        def is_below(step: int) -> Column:
-            other = F.get(joints, number + step)
-            return other.line.eqNullSafe(joint.line + step) & (joint.hash < other.hash)
+    def is_cut_before(number: Column) -> Column:
+        before, own, after = (F.get(joints, number + step).hash for step in (-1, 0, 1))
+        return ~follows(number) | (follows(number + 1) & (own < before) & (own < after))
 
-        return ~(is_below(-1) & is_below(1))
+    def with_origin(start: Column, stop: Column) -> Column:
+        def chunk_at(document: Column, line: Column) -> Column:
+            chunk = F.sequence(line, line + stop - start)
+            return F.struct(document.alias("document"), chunk.alias("chunk"))
 
-    def runs(held: Column) -> Column:
-        def ends(step: int) -> Column:
-            return F.filter(held, lambda line, at: ~F.get(held, at + step).eqNullSafe(line + step))
+        line, origin = joints[start].line, joints[start].origin
+        return F.array(chunk_at(F.col("document"), line), chunk_at(origin.document, origin.line))
 
-        return F.zip_with(ends(-1), ends(1), lambda first, last: F.sequence(first, last + 1))
+    def between(cuts: Column) -> Column:
+        numbers = positions(F.size(cuts) - 2)
+        return F.flatten(F.transform(numbers, lambda at: with_origin(cuts[at], cuts[at + 1])))
 
-    return let(F.filter(joints, holds)["line"], runs)
+    return let(F.filter(positions(F.size(joints)), is_cut_before), between)
