@@ -1,6 +1,8 @@
 """Benchmark leaks: planted ones are found at every offset, and clean documents are left alone."""
 
 import re
+from itertools import product
+from math import ceil, log1p
 from random import Random
 
 import pytest
@@ -23,10 +25,11 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def similarity(item: list[str], text: list[str]) -> float:
-    def shingles(words: list[str]) -> set[str]:
-        return {" ".join(words[at : at + 5]) for at in range(len(words) - 4)}
+def shingles(words: list[str]) -> set[str]:
+    return {" ".join(words[at : at + 5]) for at in range(len(words) - 4)}
+
 
+def similarity(item: list[str], text: list[str]) -> float:
     return sum(map(len, shingles(item) & shingles(text))) / sum(map(len, shingles(item)))
 
 
@@ -112,6 +115,42 @@ def test_recall_on_edited_copies_against_brute_force(spark):
     assert min(similarities[pair] for pair in found) >= 0.797
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_every_copy_with_an_edited_phrase_is_found(spark, threshold):
+    def weight(some: set[str]) -> int:
+        return sum(ceil(len(shingle) * log1p(len(items))) for shingle in some)
+
+    random = Random(0)
+    items = {length: prose(("phrase", length), length).split() for length in range(15, 100)}
+    rows, expected = [], []
+    for item_id, size in product(items, range(3, 11)):
+        for removed, inserted in ((0, size), (size, size), (size, 0)):
+            doc_id, copy = len(rows), list(items[item_id])
+            at = random.randrange(len(copy) // 3, 2 * len(copy) // 3)
+            copy[at : at + removed] = prose(("new", doc_id), inserted).split()
+            rows.append((doc_id, " ".join([prose(doc_id, doc_id % 20), *copy, prose("", 9)])))
+            own = shingles(items[item_id])
+            if (share := weight(own & shingles(copy)) / weight(own)) >= threshold:
+                expected.append((doc_id, item_id, share, doc_id % 20))
+    listed = benchmark(spark, [(item_id, " ".join(words)) for item_id, words in items.items()])
+    found = rows_of(find_leaks(documents(spark, rows), listed, threshold=threshold))
+    assert len(found) == len(expected) > 1000
+    assert found == expected
+
+
+def test_a_copy_is_found_across_a_long_insertion_but_not_across_texts(spark):
+    words = ITEMS[59].split()
+    head, tail = " ".join(words[:30]), " ".join(words[30:])
+    rows = [
+        (1, f"{prose(1, 7)} {head} {prose('between', 500)} {tail}"),
+        (2, f"{head} {prose('between', 500)} {ITEMS[59]}"),
+        (3, head),
+        (3, tail),
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, list(ITEMS.items())))
+    assert rows_of(leaks, "doc_id", "item_id", "first_word") == [(1, 59, 7), (2, 59, 530)]
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     instructions = prose("instructions", 70)
     items = [(number, f"{instructions} {prose(number, 8)}") for number in range(20)]

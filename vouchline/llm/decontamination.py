@@ -9,8 +9,13 @@
    an equi-join finds every pair within the radius (Norouzi, Punjani and Fleet, "Fast Search in
    Hamming Space with Multi-Index Hashing", 2012).
 3. The passage at each hit is compared with the whole item, on their exact weighted shingles.
+4. An edit can move every window beyond the radius, or stretch a copy beyond its passage. So each
+   item also has *anchors*: as many of its rarest shingles as leave the others short of the
+   threshold. A text that reaches the threshold must hold one, and a text that holds one is compared
+   with the item as a whole (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity
+   Joins in Data Cleaning", 2006). Windows tell where a copy stands; anchors let none escape.
 
-The corpus is never shuffled; only the passages at hits are.
+The corpus is never shuffled; only the passages at hits are, and the shingles that items have too.
 """
 
 from collections import defaultdict
@@ -57,11 +62,11 @@ def find_leaks(
 ) -> DataFrame:
     """Return a row for each ``doc_id`` and ``item_id`` of ``benchmark`` that the document contains.
 
-    ``similarity`` is the share, by weight, of the item's shingles in the best passage, at least
-    ``threshold``. ``first_word`` is where the first of them stands, the earliest on a tie. Case,
-    punctuation and spacing are ignored. A shingle weighs more the longer it is and the fewer items
-    have it, so wording that many items share counts little. An item shorter than a shingle must
-    occur whole.
+    ``similarity`` is the share, by weight, of the item's shingles in the text, and every text that
+    reaches ``threshold`` is found. ``first_word`` is where the first of them stands: in the
+    earliest passage at a hit that has them all, or else in the text. Case, punctuation and spacing
+    are ignored. A shingle weighs more the longer it is and the fewer items have it, so wording that
+    many items share counts little. An item shorter than a shingle must occur whole.
 
     Texts and items without words match nothing. Repeated rows change nothing, and a null id counts
     as one id. A benchmark whose index exceeds ``max_broadcast_rows`` is searched for in several
@@ -82,9 +87,12 @@ def find_leaks(
         for part in bounded_parts(_item_windows(items, sizes), ["item", "offset"], max_windows)
     )
 
-    weights = _shingle_weights(items, sum(lengths.values()), shingle_words)
-    measured = _similarities(passages, weights, shingle_words)
-    best = F.max_by("first_word", F.expr("struct(similarity, -first_word)"))
+    weights = materialize(_shingle_weights(items, sum(lengths.values()), shingle_words))
+    shared = _shared_shingles(docs, weights, shingle_words, max_broadcast_rows)
+    in_passages = _similarities(passages, weights, shingle_words).withColumn("at_hit", F.lit(True))
+    in_texts = _text_similarities(shared, weights, threshold).withColumn("at_hit", F.lit(False))
+    measured = union_all([in_passages.select(*in_texts.columns), in_texts])
+    best = F.max_by("first_word", F.expr("struct(similarity, at_hit, -first_word)"))
     return (
         measured.where(F.col("similarity") >= threshold)
         .groupBy("doc_id", "item_id")
@@ -220,7 +228,7 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
     shingles = items.select("item", "item_id", shingle)
     rarity = F.log1p(item_count / F.col("count"))
     weighted = lookup(shingles, shingles.groupBy("shingle").count(), "shingle", "inner").select(
-        *shingles.columns, F.ceil(F.length("shingle") * rarity).alias("weight")
+        *shingles.columns, "count", F.ceil(F.length("shingle") * rarity).alias("weight")
     )
     return weighted.withColumn("total", F.expr("sum(weight) OVER (PARTITION BY item)"))
 
@@ -242,3 +250,49 @@ def _similarities(passages: DataFrame, weights: DataFrame, shingle_words: int) -
             F.expr("start + min(position) AS first_word"),
         )
     )
+
+
+def _shared_shingles(
+    docs: DataFrame, weights: DataFrame, shingle_words: int, max_broadcast_rows: int
+) -> DataFrame:
+    """List each text's shingles that some item has too, with their first ``position``."""
+
+    def key_at(words: Column, position: Column | int) -> Column:
+        return F.xxhash64(*(F.get(words, position + step) for step in range(shingle_words)))
+
+    keys = weights.select(key_at(F.split("shingle", " "), 0).alias("key")).distinct()
+    # A text is told apart by its hash as well, since an id may be missing or repeated.
+    document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")
+    probes = (
+        docs.select("doc_id", document, words_of("text").alias("words"))
+        .withColumn("position", F.explode(positions(F.size("words") - shingle_words)))
+        .withColumn("key", key_at(F.col("words"), F.col("position")))
+    )
+    shingle = F.array_join(F.slice("words", F.col("position") + 1, shingle_words), " ")
+    return union_all(
+        materialize(
+            probes.join(F.broadcast(part), "key")
+            .groupBy("doc_id", "document", shingle.alias("shingle"))
+            .agg(F.min("position").alias("position"))
+        )
+        for part in bounded_parts(keys, ["key"], max_broadcast_rows)
+    )
+
+
+def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
+    """Keep each item's rarest shingles, until the others cannot reach ``threshold`` alone."""
+    rest = F.expr("sum(weight) OVER (PARTITION BY item ORDER BY count DESC, weight, shingle)")
+    shares = weights.withColumn("share", rest / F.col("total"))
+    return shares.where(F.col("share") >= threshold).select("item", "shingle")
+
+
+def _text_similarities(shared: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+    """Compare each whole text with the items of which it holds an anchor."""
+    anchored = lookup(shared, _anchors(weights, threshold), "shingle", "inner")
+    wanted = lookup(anchored.select("document", "item").distinct(), weights, "item", "inner")
+    return (
+        wanted.join(shared, ["document", "shingle"])
+        .groupBy("doc_id", "document", "item", "item_id", "total")
+        .agg(F.expr("sum(weight) / total AS similarity"), F.min("position").alias("first_word"))
+        .select("doc_id", "item_id", "similarity", "first_word")
+    )
