@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, lines
+from tests.llm.support import ODD_ROWS, assert_extras_untouched, documents, lines, prose
 from tests.support.rows import rows_of
 from vouchline.llm import line_dedup
 from vouchline.llm.line_dedup import remove_repeated_chunks
@@ -45,7 +45,7 @@ def bare(part: str) -> str:
 
 
 def by_direct_pass(rows: list[tuple]) -> list[tuple]:
-    """Remove every two lines that stood together before, and so every repeated passage."""
+    """Remove every two lines that stood together before, and every long line seen before."""
     seen, results = set(), {}
     for row in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         parts, repeats = split(row[1] or ""), set()
@@ -53,6 +53,10 @@ def by_direct_pass(rows: list[tuple]) -> list[tuple]:
             if before.strip() and (before, bare(after)) in seen:
                 repeats |= {at, at + 1}
             seen.add((before, bare(after)))
+        for at, line in enumerate(map(bare, parts)):
+            if len(line.split()) > 50 and line in seen:
+                repeats.add(at)
+            seen.add(line)
         kept = [part for at, part in enumerate(parts) if at not in repeats]
         results[row] = row[1] and "\n".join(kept)
     return [(row[0], results[row]) for row in rows]
@@ -106,6 +110,25 @@ def test_a_passage_goes_whatever_line_end_follows_it(spark):
     assert shortened(spark, rows) == [rows[0], (2, "c"), (3, "d")]
 
 
+def test_a_line_of_over_fifty_words_goes_alone(spark):
+    long, short = prose("long line", 51), prose("short line", 50)
+    texts = [
+        (f"a\n{long}\nb\n{short}", f"a\n{long}\nb\n{short}"),
+        (f"c\n{long}\n\nd\n{short}\ne", f"c\nd\n{short}\ne"),
+        (f"{long}\r\nf\r\n{long}\r\ng", "f\r\ng"),
+        (long, ""),
+        (long.upper(), long.upper()),
+    ]
+    before, after = zip(*texts)
+    assert shortened(spark, [*enumerate(before)]) == [*enumerate(after)]
+
+
+def test_texts_drawn_from_long_and_short_lines(spark):
+    random, pool = Random(0), [*(prose(n, 40 + n) for n in range(20)), "", " "]
+    rows = [(n, "\n".join(random.choices(pool, k=random.randrange(12)))) for n in range(200)]
+    assert shortened(spark, rows) == by_direct_pass(rows) != rows
+
+
 def test_passages_that_overlap_in_part_share_their_inner_chunks(spark):
     rows = [(n, "\n".join(PASSAGE[n : n + 30])) for n in range(11)]
     left = Counter(line for _, text in shortened(spark, rows) for line in text.splitlines())

@@ -12,6 +12,7 @@ those values alone choose where the text is cut:
   that are shifted, or overlap in part, still have chunks in common.
 
 At the last two kinds of cut both chunks hold the line between the joints, so no joint is lost.
+A line that is long enough to be a passage is also a chunk of its own, counted by its own hash.
 
 Counting the joints moves no text. Only the chunks that they leave are then grouped by their bytes.
 Both steps are aggregations, so a passage that is everywhere costs a few rows per task.
@@ -24,9 +25,14 @@ from vouchline.llm.expressions import let, positions
 from vouchline.operators.relational import lookup
 from vouchline.sources.scratch import materialize
 
+# A line of up to this many words, such as a heading, goes only together with a neighbour.
+SHORT_LINE_WORDS = 50
+
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove from each ``text`` the chunks of two or more non-blank lines that occur earlier.
+    """Remove from each ``text`` the chunks that occur earlier.
+
+    A chunk is two or more non-blank lines, or one of over ``SHORT_LINE_WORDS`` words.
 
     The corpus is in the order of ``doc_id``, null first. A line goes only as part of a chunk that
     stands earlier too, so no line vanishes from the corpus. Blank lines go with the line before
@@ -104,17 +110,32 @@ def _rolling_hashes(lines: Column) -> Column:
     )
 
 
+def _joints(lines: Column) -> Column:
+    """List the joints, which have a ``reach`` of one line, and long lines as joints of none."""
+
+    def numbered(hashes: Column, reach: int) -> Column:
+        def joint(value: Column, line: Column) -> Column:
+            return F.struct(F.lit(reach).alias("reach"), line.alias("line"), value.alias("hash"))
+
+        return F.transform(F.coalesce(hashes, F.array()), joint)
+
+    long = rf"^\s*+(?:\S++\s++){{{SHORT_LINE_WORDS}}}\S"
+    alone = F.transform(lines, lambda line: F.when(line.rlike(long), F.xxhash64(_bare(line))))
+    return F.concat(numbered(_rolling_hashes(lines), 1), numbered(alone, 0))
+
+
 def _repeated_joints(texts: DataFrame) -> DataFrame:
-    """List by ``line`` each document's ``joints`` whose ``hash`` has an earlier ``origin``."""
-    rolled = F.posexplode_outer(let(_lines("text"), _rolling_hashes)).alias("line", "hash")
-    joints = materialize(texts.select("doc_id", "document", rolled).dropna(subset="hash"))
-    place = F.struct("doc_id", "document", "line")
-    counted = joints.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+    """List in order each document's ``joints`` whose ``hash`` has an earlier ``origin``."""
+    listed = F.inline_outer(let(_lines("text"), _joints))
+    joints = materialize(texts.select("doc_id", "document", listed).dropna(subset="hash"))
+    key, place = ["reach", "hash"], F.struct("doc_id", "document", "line")
+    counted = joints.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+    joint = F.struct("reach", "line", "hash", "origin")
     return (
-        lookup(joints, counted.where("count > 1"), "hash", "inner")
+        lookup(joints, counted.where("count > 1"), key, "inner")
         .where(place != F.col("origin"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "hash", "origin"))).alias("joints"))
+        .agg(F.sort_array(F.collect_set(joint)).alias("joints"))
     )
 
 
@@ -124,7 +145,8 @@ def _chunks_and_origins(joints: Column) -> Column:
     def follows(number: Column) -> Column:
         joint, before = F.get(joints, number), F.get(joints, number - 1)
         return (
-            (joint.line == before.line + 1)
+            (before.reach == 1)
+            & (joint.line == before.line + 1)
             & (joint.origin.line == before.origin.line + 1)
             & (joint.origin.document == before.origin.document)
         ).eqNullSafe(True)
@@ -135,7 +157,7 @@ def _chunks_and_origins(joints: Column) -> Column:
 
     def with_origin(start: Column, stop: Column) -> Column:
         def chunk_at(document: Column, line: Column) -> Column:
-            chunk = F.sequence(line, line + stop - start)
+            chunk = F.sequence(line, line + (stop - start) * joints[start].reach)
             return F.struct(document.alias("document"), chunk.alias("chunk"))
 
         line, origin = joints[start].line, joints[start].origin
