@@ -8,9 +8,10 @@ from email.message import Message
 import pytest
 
 from tests.support.rows import rows_of, utc, values_of
+from vouchline.operators.payouts import request_bodies
 from vouchline.plans.delivery import DeliveryFailed, deliver_payouts, fill_outbox, send_outbox
 from vouchline.session import changed_settings
-from vouchline.sources.receivers import Answer, HttpReceiver, Request
+from vouchline.sources.receivers import Answer, HttpReceiver, Request, StoredBody
 from vouchline.sources.schemas import LEDGER, literal_rows
 
 NOW = utc("2025-06-01 05:00")
@@ -141,6 +142,25 @@ def test_a_backlog_of_any_size_is_one_request_by_default(spark, warehouse, inbox
     assert len(inbox.take_records()) == 100_001
 
 
+def test_one_request_is_streamed_from_the_parts_of_several_tasks(spark, warehouse, enter):
+    def lists_blocks(request: Request) -> Answer:
+        return Answer(200, b"\n".join(request.body).decode())
+
+    lists_blocks.streams_body = True
+    enter(*((f"k{n}", f"R{n}", n, 1, 1) for n in range(200)))
+    settings = {
+        "spark.sql.shuffle.partitions": 12,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with changed_settings(spark, settings):
+        assert deliver_payouts(warehouse, lists_blocks, NOW) == 1
+    (whole,) = request_bodies(warehouse.read("outbox")).collect()
+    (answer,) = warehouse.read("answers").collect()
+    blocks = answer.response.split("\n")
+    assert "".join(blocks) == whole.body and max(map(len, blocks)) < len(whole.body) / 4
+    assert answer.idempotency_key == whole.idempotency_key
+
+
 def test_speculative_tasks_are_refused(spark, warehouse, enter, inbox):
     enter(("k1", "R1", 1, 1, 1))
     with (
@@ -153,7 +173,7 @@ def test_speculative_tasks_are_refused(spark, warehouse, enter, inbox):
 
 
 @pytest.mark.parametrize("status", [200, 302, 500])
-def test_the_http_receiver_posts_once_and_reports_the_status(monkeypatch, status):
+def test_the_http_receiver_posts_once_and_reports_the_status(monkeypatch, tmp_path, status):
     posts = []
 
     def answer_without_network(handler, post):
@@ -176,3 +196,8 @@ def test_the_http_receiver_posts_once_and_reports_the_status(monkeypatch, status
         "Idempotency-key": "key",
     }
     assert "secret" not in repr(receiver)
+
+    (tmp_path / "part-00000-a.c000.txt").write_text("1,2,")
+    assert receiver(Request(0, "key", StoredBody(tmp_path.as_uri()))) == Answer(status, "reply")
+    assert b"".join(posts[1].data) == b'{"payload":[1,2]}'
+    assert posts[1].headers["Content-length"] == "17"

@@ -40,11 +40,8 @@ def request_bodies(batched: DataFrame) -> DataFrame:
     A body is ``{"payload":[...]}`` with its records sorted by affiliate code. The key depends only
     on the ledger rows behind the body, so it is the same whenever those rows are sent again.
     """
-    records = batched.groupBy("batch_id", F.col("referrer_id").alias("affiliate_code")).agg(
-        *_record_amounts(), F.bit_xor(F.xxhash64("pk")).alias("fingerprint")
-    )
     payload = F.sort_array(F.collect_list(F.struct(*PAYOUT_RECORD.names))).alias("payload")
-    bodies = records.groupBy("batch_id").agg(
+    bodies = _batch_records(batched).groupBy("batch_id").agg(
         F.count("*").alias("record_count"),
         F.to_json(F.struct(payload), {"ignoreNullFields": "false"}).alias("body"),
         F.hex(F.bit_xor("fingerprint")).alias("fingerprint"),
@@ -53,11 +50,32 @@ def request_bodies(batched: DataFrame) -> DataFrame:
     return bodies.withColumn("idempotency_key", key).drop("fingerprint")
 
 
+def store_requests(batched: DataFrame, path: str) -> DataFrame:
+    """Write the batches' sorted JSON records, each followed by a comma, to the new folder ``path``.
+
+    A batch's numbered parts lie in ``batch_id=<id>``, so no row or task has to hold a whole body.
+    Returns each ``batch_id``, its ``record_count`` and the ``fingerprint`` of its ledger rows.
+    """
+    records = _batch_records(batched)
+    record = F.to_json(F.struct(*PAYOUT_RECORD.names), {"ignoreNullFields": "false"})
+    in_order = records.orderBy("batch_id", "affiliate_code").select("batch_id", record)
+    in_order.write.partitionBy("batch_id").text(path, compression="none", lineSep=",")
+    return records.groupBy("batch_id").agg(
+        F.count("*").alias("record_count"), F.hex(F.bit_xor("fingerprint")).alias("fingerprint")
+    )
+
+
 def decode_body(body: Column) -> Column:
     """Generator: one row per record of a request body, with the record's fields as columns."""
     return F.inline(F.from_json(body, f"payload array<{PAYOUT_RECORD.simpleString()}>")["payload"])
 
 
+def _batch_records(batched: DataFrame) -> DataFrame:
+    return batched.groupBy("batch_id", F.col("referrer_id").alias("affiliate_code")).agg(
+        *_record_amounts(), F.bit_xor(F.xxhash64("pk")).alias("fingerprint")
+    )
+
+
 def _record_amounts() -> list[Column]:
     return [
         (total("credits") * CREDIT_SCALE).alias("credits"),

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.awards import stamped
-from vouchline.operators.payouts import assign_batches, pending_rows, request_bodies
+from vouchline.operators.payouts import assign_batches, pending_rows, store_requests
 from vouchline.operators.relational import lookup
 from vouchline.sources.receivers import ACCEPTED, Receiver, send_requests
+from vouchline.sources.scratch import temporary_folder
 from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def deliver_payouts(
         run_at: The load time of the acknowledgements.
         ledger: The rows to pay, if not those of the warehouse's own ledger.
         max_records: The most referrers in one request. Without it the whole backlog is one
-            request, which succeeds or fails as a whole and has to fit one task's memory.
+            request, which succeeds or fails as a whole.
         since_delivery: The first delivery that can have held any of the rows, if that is known.
             Earlier acknowledgements are then not read.
 
@@ -105,9 +106,14 @@ def send_outbox(warehouse: Warehouse, receiver: Receiver) -> DataFrame:
     if warehouse.spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off: a speculative task would pay twice")
     number = next_delivery(warehouse) - 1
-    requests = request_bodies(warehouse.table("outbox").read(_load(number)))
-    replies = send_requests(requests, receiver).withColumn("delivery", F.lit(number))
-    return warehouse.table("answers").append_once(replies, _load(number))
+    answers, load = warehouse.table("answers"), _load(number)
+    if answers.has_load(load):
+        return answers.read(load)
+    with temporary_folder(warehouse.spark, "requests") as folder:
+        parts = folder / "parts"
+        requests = store_requests(warehouse.table("outbox").read(load), parts.path)
+        replies = send_requests(requests, parts.uri(), receiver)
+        return answers.append_once(replies.withColumn("delivery", F.lit(number)), load)
 
 
 def _load(delivery: int) -> str:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return _shared_root(spark).make_temporary(f"vouchline-{label}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[Folder]:
+    """Make a new, empty folder that lasts for the length of a block."""
+    return _shared_root(spark).temporary(f"vouchline-{label}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a frame that reads it.
 
