@@ -13,7 +13,7 @@ from vouchline.config import Rules
 from vouchline.definitions import definition
 from vouchline.operators.attribution import attribute_trials
 from vouchline.operators.run_log import run_summary, run_verdict
-from vouchline.plans.build import LedgerRefreshRefused, run_build
+from vouchline.plans.build import READS, SOURCES_READ, Build, LedgerRefreshRefused, run_build
 from vouchline.plans.current_subscriptions import apply_load
 from vouchline.plans.daily import run_daily
 from vouchline.plans.quarantine import validate_orders
@@ -33,6 +33,30 @@ def sources(spark, example_dir) -> Sources:
     return Sources(spark, example_dir)
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """The final plans of the frames that are collected during a test."""
+    frame_type, plans = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def collect_and_record(rows):
+        collected = collect(rows)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan.partition("== Initial Plan ==")[0])
+        return collected
+
+    monkeypatch.setattr(frame_type, "collect", collect_and_record)
+    return plans
+
+
+def assert_rows_are_logged(steps, sources, warehouse) -> None:
+    for step in (step for step in steps if not step.check):
+        inputs = [sources.table(name) for name in SOURCES_READ.get(step.table, ())]
+        inputs += [warehouse.read(name) for name in READS.get(step.table, ())]
+        assert step.input_rows == sum(rows.count() for rows in inputs)
+        assert step.output_rows == warehouse.table(step.table).read(step.load).count()
+
+
 def statuses(steps) -> dict[str, str]:
     return {step.name: step.status for step in steps if step.status not in ("success", "pass")}
 
@@ -60,6 +84,35 @@ def test_a_step_is_billed_for_what_it_read(spark, example_dir):
     assert all(billed > 0 and gigabytes == 0 for *_, billed, gigabytes in logged.values())
 
 
+def test_the_log_takes_its_row_counts_from_footers(spark, sources, warehouse, collected_plans):
+    build = Build(sources, warehouse, RUN_TIMES[4])
+    steps, settings = build.run(), spark.conf.getAll
+    collected_plans.clear()
+    build.with_sizes(steps)
+    scans = [line for plan in collected_plans for line in plan.splitlines() if "Scan " in line]
+    assert len(scans) == 7
+    assert all("PushedAggregation: [COUNT(*)]" in scan for scan in scans)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_first_later_and_idle_runs_log_exact_row_counts(spark, warehouse, request, tables):
+    sources = Sources(spark, request.getfixturevalue(tables))
+    for day, seen in enumerate([sources.as_of(utc("2025-01-01")), sources, sources], start=1):
+        steps = run_build(seen, warehouse, utc(f"2026-01-0{day}"))
+        assert_rows_are_logged(steps, sources, warehouse)
+    assert steps[-1].output_rows == 0
+
+
+def test_views_and_frames_are_logged_by_their_rows_not_their_files(spark, sources, warehouse):
+    sources.invoices.where("subtotal > 40").createTempView("large_invoices")
+    doubled = sources.customers.union(sources.customers)
+    mixed = sources.using(invoice="table:large_invoices", billing_customer=doubled)
+    steps = run_build(mixed, warehouse, RUN_TIMES[4], select=["trials", "verdicts"])
+    assert_rows_are_logged(steps, mixed, warehouse)
+    spark.catalog.dropTempView("large_invoices")
+
+
 def test_a_failed_key_check_withholds_its_rows_and_all_payouts(sources, warehouse, inbox):
     doubled = sources.using(dim_points=sources.point_rules.union(sources.point_rules))
     with pytest.raises(BuildFailed, match="referrals.unique: 7 failures") as failure:

@@ -7,7 +7,6 @@ anywhere is repaired by running it again.
 
 import logging
 import time
-from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -27,7 +26,7 @@ from vouchline.plans.program import Program
 from vouchline.plans.steps import Notifier, StepResult, record_run, require_success
 from vouchline.sources.inputs import Sources
 from vouchline.sources.schemas import no_rows
-from vouchline.sources.sizes import file_bytes, row_counts
+from vouchline.sources.sizes import counting_session, file_bytes, load_counts, row_counts
 from vouchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,6 +68,7 @@ CHECKED_KEYS = {
     "credits": "pk",
 }
 INSERT_ONLY = {"referrers", "referrals", "credits", "ledger"}
+COPIED_SOURCES = {"dim_points", "dim_credit"}
 
 
 class LedgerRefreshRefused(ValueError):
@@ -141,21 +141,32 @@ class Build:
 
     def with_sizes(self, steps: list[StepResult]) -> list[StepResult]:
         """Add to each step that stored a table the size of its whole inputs, and its new rows."""
-        loads = {step.table: step.load for step in steps if step.load}
-        outputs = {name: self.warehouse.table(name).read(load) for name, load in loads.items()}
-        inputs = {name: self._inputs(name) for name in loads}
-        counts = row_counts(ChainMap(outputs, *inputs.values()))
+        inputs = {step.table: self._inputs(step.table) for step in steps if step.load}
+        counts, loads = self._count_rows(set(inputs))
 
         def measured(step: StepResult) -> StepResult:
             return replace(
                 step,
                 input_bytes=sum(map(file_bytes, inputs[step.table].values())),
                 input_rows=sum(counts[name] for name in inputs[step.table]),
-                output_rows=counts[step.table],
+                output_rows=loads[step.table][step.load],
             )
 
         return [measured(step) if step.load else step for step in steps]
 
+    def _count_rows(self, built: set[str]) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+        """Return the rows of the built tables' :meth:`_inputs`, and their own rows by load."""
+        spark = counting_session(self.warehouse.spark)
+        stored = built | {name for table in built for name in READS.get(table, ())}
+        loads = load_counts(replace(self.warehouse, spark=spark), stored)
+        counts = {f"stored {name}": sum(rows.values()) for name, rows in loads.items()}
+        counts |= {f"source {name}": counts[f"stored {name}"] for name in built & COPIED_SOURCES}
+
+        unfiltered = replace(self.sources, spark=spark).as_of(None)
+        read = {name for table in built - COPIED_SOURCES for name in SOURCES_READ.get(table, ())}
+        counts |= row_counts({f"source {name}": unfiltered.table(name) for name in sorted(read)})
+        return counts, loads
+
     def _inputs(self, table: str) -> dict[str, DataFrame]:
         unfiltered = self.sources.as_of(None)
         return {
