@@ -17,7 +17,11 @@ from vouchline.plans.build import READS, SOURCES_READ, Build, LedgerRefreshRefus
 from vouchline.plans.current_subscriptions import apply_load
 from vouchline.plans.daily import run_daily
 from vouchline.plans.quarantine import validate_orders
-from vouchline.plans.run_drills import full_refresh_keep_ledger, log_data_processed
+from vouchline.plans.run_drills import (
+    full_refresh_keep_ledger,
+    log_data_processed,
+    restart_interrupted_build,
+)
 from vouchline.plans.steps import BuildFailed
 from vouchline.plans.upkeep import ADOPTABLE, adopt_tables, compact_warehouse
 from vouchline.reports.ledger import store_statements
@@ -208,6 +212,21 @@ def test_new_point_rules_revise_awards_only_in_a_full_refresh(spark, sources, wa
     assert rows_of(warehouse.read("ledger")) == ledger
 
 
+def test_a_restart_takes_every_step_and_logs_from_footers(
+    spark, messy_dir, warehouse, monkeypatch, collected_plans
+):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    holdings = restart_interrupted_build(spark, messy_dir)
+    assert "".join(collected_plans).count("PushedAggregation: [COUNT(*)]") == 2 * 7
+    assert_matches(holdings, messy_dir, definition("holdings_after_restart"))
+
+    _, (_, restart) = rows_of(warehouse.read("runs"), "started_at", "run_id")
+    logged = warehouse.read("run_results").where(f"run_id = '{restart}'")
+    assert values_of(logged, "status") == ["pass"] * 8 + ["success"] * 8
+    added = dict(rows_of(logged, "node_name", "output_rows"))
+    assert added["referrers"] == added["referrals"] == 0 and added["ledger"] > 0
+
+
 def test_a_refresh_right_after_a_run_reuses_its_verdicts(spark, messy_dir, warehouse, monkeypatch):
     monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
     totals = full_refresh_keep_ledger(spark, messy_dir)
